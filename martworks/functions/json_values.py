@@ -14,9 +14,9 @@ def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of an array, and accepted only if its own hash turns up as the second.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]"))
-    intact = F.try_variant_get(parsed, "$[1]", "string") == seal
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
     return rows.withColumn(parsed, F.try_parse_json(sealed)).withColumn(
         parsed, F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
     )

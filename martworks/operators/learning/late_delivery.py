@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
 from martworks.functions.measures import days_between, is_late, or_zero
+from martworks.operators.skew import lookup
 from martworks.operators.warehouse.quality import LINE_CODES
 from martworks.storage.scratch import materialize
 
@@ -117,7 +118,7 @@ class LateDeliveryModel:
     def score(self, lines: DataFrame) -> DataFrame:
         """Add `late_probability` to `ordered_lines`, from what was known when they were ordered."""
         known = F.array(*_order_time_features())
-        described = lines.join(self.supplier_records, "supplier_id", "left").select(
+        described = lookup(lines, self.supplier_records, "supplier_id", "left").select(
             *lines.columns, _vector(known, F.col("excess_sum"), F.col("excess_count"))
         )
         probability = vector_to_array(F.col("probability"))[1].alias("late_probability")

@@ -34,13 +34,18 @@ def _pick_per_key(
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a per-key aggregate so that adaptive execution can split a hot key.
+    """A many-to-one join in a shape that lets adaptive execution split a hot key.
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
-    An aggregate on the join key does not, as the join reuses its partitioning; rebalancing the
-    aggregate, which is the small side, gives that partitioning up.
+    Spark splits a skewed partition only if the join has shuffles of its own, and not if it shares
+    its partitioning with an aggregate on the same key before or after it. Joining on the key's hash
+    as well as on the key rules that sharing out.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    types = [[dict(side.dtypes)[key] for key in keys] for side in (rows, summary)]
+    if types[0] != types[1]:
+        raise TypeError(f"Keys {keys} hash differently as {types[0]} and as {types[1]}")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def with_position(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named, union_all
 from martworks.functions.measures import or_zero, total_with_tax
+from martworks.operators.skew import lookup
 from martworks.operators.warehouse.models import (
     CUSTOMERS,
     LINES,
@@ -178,8 +179,8 @@ def reconcile_marts(models: Mapping[str, DataFrame]) -> DataFrame:
     lines, offers = models[LINES], models[OFFERS]
     geography = models[NATIONS], models[REGIONS]
     placed = models[ORDERS].join(with_geography(models[CUSTOMERS], *geography), "customer_id")
-    supplied = offers.join(with_geography(models[SUPPLIERS], *geography), "supplier_id")
-    stocked = offers.join(models[PARTS], "part_id")
+    supplied = lookup(offers, with_geography(models[SUPPLIERS], *geography), "supplier_id")
+    stocked = lookup(offers, models[PARTS], "part_id")
     routes = {ORDERS: (placed, ["order_id"]), SUPPLIERS: (supplied, PAIR), PARTS: (stocked, PAIR)}
 
     figures = []

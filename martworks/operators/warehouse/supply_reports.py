@@ -121,11 +121,9 @@ def cheapest_supplier_savings(lines: DataFrame, offers: DataFrame) -> DataFrame:
     bought = line_totals(lines.where("quantity > 0"), *PAIR).join(offer_totals(costed, *PAIR), PAIR)
 
     overpaid = F.expr("greatest(least_cost - best_cost, 0)")
-    # Grouping on a struct keeps the aggregate from tying the join to its unsplit partitioning.
-    best_offer = F.struct("part_id", "best_supplier_id", "best_cost").alias("best")
     totals = (
         lookup(bought, best, "part_id")
-        .groupBy(best_offer)
+        .groupBy(*best.columns)
         .agg(
             *named(
                 units_sold=F.sum("total_quantity"),
@@ -134,7 +132,7 @@ def cheapest_supplier_savings(lines: DataFrame, offers: DataFrame) -> DataFrame:
             )
         )
     )
-    return decimals_as_doubles(totals.select("best.*", *totals.columns[1:]))
+    return decimals_as_doubles(totals)
 
 
 def delivery_days_quantiles(
