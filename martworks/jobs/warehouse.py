@@ -68,6 +68,10 @@ class Warehouse:
         self._versions(mart).restore(version)
         self._show_current_version(mart)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data of the marts' older versions, for the storage's own cleanup to expire."""
+        return [f for mart in MARTS for f in self._versions(mart).unused_folders(keep_versions)]
+
     def export(self, namespace: str, table_format: str) -> None:
         """Replace the marts in a schema of a plug-in catalog, such as a REST catalog.
 
@@ -97,12 +101,12 @@ class Warehouse:
         return union_all(map(summarize, MODELS))
 
     def history(self) -> DataFrame:
-        """Size and net revenue of every version of every mart."""
+        """Size and net revenue of every version of every mart that can still be read."""
         versions = []
         for name, mart in MARTS.items():
             table = self._versions(name)
             current = table.version().number
-            for number in range(1, current + 1):
+            for number in filter(table.is_readable, range(1, current + 1)):
                 measures = named(
                     mart=F.lit(name),
                     version=F.lit(number),

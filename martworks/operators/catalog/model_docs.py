@@ -11,7 +11,6 @@ from martworks.functions.columns import named
 from martworks.functions.measures import or_zero, ratio
 from martworks.functions.text import has_text, list_length
 from martworks.operators.catalog.crawls import RELATION
-from martworks.operators.lineage.models import declared_dependencies
 from martworks.operators.runs.shards import (
     FAILING_STATUSES,
     RUN,
@@ -126,11 +125,11 @@ def apply_docs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _relations_read(readers: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each `reader`, which writes `written`, once for each distinct relation that it reads."""
-    targets = nodes.where("fqn IS NOT NULL").selectExpr("unique_id AS upstream", "lower(fqn) read")
+    targets = nodes.where("fqn IS NOT NULL").selectExpr("unique_id AS input", "lower(fqn) AS read")
     return (
-        declared_dependencies(readers, "lower(fqn) AS written")
-        .join(targets, "upstream")
-        .selectExpr("downstream AS reader", "read", "written")
+        readers.selectExpr("unique_id reader", "lower(fqn) written", "explode(depends_on) input")
+        .join(targets, "input")
+        .drop("input")
         .distinct()
     )
 

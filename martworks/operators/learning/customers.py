@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import days_between, or_zero, ratio
 from martworks.operators.warehouse.sales import orders_with_totals
-from martworks.storage.scratch import Checkpoint, materialize
+from martworks.storage.scratch import materialize
 
 HALF_LIVES_IN_DAYS = (90, 365)
 # A customer's own order value counts as much as the overall mean after this many orders.
@@ -28,23 +28,21 @@ def forecast_customer_value(
     the cutoff and looking ahead. It is multiplied by the customer's mean order value, shrunk
     towards everyone's. With under a year of history, the past order count stands in.
     """
-    snapshots = Checkpoint(
-        _snapshots(lines, orders, customers, cutoff), training=F.col("as_of") < cutoff
-    )
+    snapshots = materialize(_snapshots(lines, orders, customers, cutoff))
     activity = F.array(*(f"activity_{days}" for days in HALF_LIVES_IN_DAYS))
-    described = snapshots.rows.withColumn("features", array_to_vector(activity))
+    described = snapshots.withColumn("features", array_to_vector(activity))
     current = described.where(F.col("as_of") == cutoff)
+    training = described.where(F.col("as_of") < cutoff)
 
-    if snapshots.counts["training"]:
+    if training.isEmpty():
+        predicted = current.withColumn("prediction", F.col("past_orders"))
+    else:
         # Counts vary more for busy customers, who would otherwise decide the whole fit.
-        weight = 1 / (1 + F.array_max(activity))
-        training = described.where(F.col("as_of") < cutoff).withColumn("weight", weight)
+        weighted = training.withColumn("weight", 1 / (1 + F.array_max(activity)))
         learner = LinearRegression(
             labelCol="next_orders", weightCol="weight", regParam=1e-6, solver="normal"
         )
-        predicted = learner.fit(training).transform(current)
-    else:
-        predicted = current.withColumn("prediction", F.col("past_orders"))
+        predicted = learner.fit(weighted).transform(current)
 
     usual_value = current.select(ratio(F.sum("past_net_revenue"), F.sum("past_orders"))).scalar()
     order_value = (F.col("past_net_revenue") + VALUE_PRIOR_ORDERS * usual_value) / (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import union_all
 from martworks.operators.skew import lookup
 from martworks.session import concurrently
-from martworks.storage.scratch import Checkpoint
+from martworks.storage.scratch import Checkpoint, materialize
 
 SHORTCUTS_PER_NODE = 8
 
@@ -41,9 +41,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .where(f"distance > {reach}")
         )
         reach *= 2
-        found = Checkpoint(new_pairs, extendable=F.expr(f"distance = {reach}"))
-        known = known.union(found.rows)
-        if not found.counts["extendable"]:
+        found = materialize(new_pairs)
+        known = known.union(found)
+        if found.where(f"distance = {reach}").isEmpty():
             return known
 
 
@@ -58,35 +58,36 @@ def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) ->
     A node keeps only a few shortcuts, so a hub never pairs all its inputs with all its outputs.
     They merely save passes: the result is exact because the last pass changes nothing.
     """
-    edges = edges.select("upstream", "downstream")
-    single_steps = edges.withColumn("length", F.lit(edge_length))
-    labels = seeds.select("node", "label", "origin", F.lit(0).cast("long").alias("distance"))
+    labels = seeds.selectExpr("node", "label", "origin", "0L AS distance", "true AS improved")
     shortcuts, span, earlier = edges, 1, []
     while True:
-        links = single_steps
+        links = edges.selectExpr("*", "1 AS span")
         if span > 1:
-            links = links.union(shortcuts.withColumn("length", F.lit(span * edge_length)))
-        steps = [(_relax(labels, links), F.col("improved")), (_double(shortcuts), F.lit(True))]
-        relaxed, doubled = concurrently(
-            edges.sparkSession, lambda step: Checkpoint(step[0], useful=step[1]), steps
-        )
+            links = links.unionByName(shortcuts.selectExpr("*", f"{span} AS span"))
+        steps = [_relax(labels, links, edge_length), _double(shortcuts)]
+        relaxed, doubled = concurrently(edges.sparkSession, Checkpoint, steps)
         for checkpoint in earlier:
             checkpoint.release()
-        labels, earlier = relaxed.rows.drop("improved"), [relaxed, doubled]
-        if not relaxed.counts["useful"]:
+        labels, earlier = relaxed.rows, [relaxed, doubled]
+        if labels.where("improved").isEmpty():
             doubled.release()
-            return labels
+            return labels.drop("improved")
         # Shortcuts that have run out, or only go round cycles by now, start again from the edges.
-        can_double = doubled.counts["useful"] and span < 2**30
+        can_double = span < 2**30 and not doubled.rows.isEmpty()
         shortcuts, span = (doubled.rows, 2 * span) if can_double else (edges, 1)
 
 
-def _relax(labels: DataFrame, links: DataFrame) -> DataFrame:
-    offered = labels.join(links, F.expr("node = upstream")).selectExpr(
-        "downstream AS node", "label", "origin", "distance + length AS distance", "true AS improved"
+def _relax(labels: DataFrame, links: DataFrame, edge_length: int) -> DataFrame:
+    """Offer labels along the links they have not taken yet, and keep each node's best."""
+    offered = labels.join(links, F.expr("node = upstream AND (improved OR span > 1)")).selectExpr(
+        "downstream AS node",
+        "label",
+        "origin",
+        f"distance + span * {edge_length} AS distance",
+        "true AS improved",
     )
     return (
-        offered.unionByName(labels.selectExpr("*", "false AS improved"))
+        offered.unionByName(labels.withColumn("improved", F.lit(False)))
         .groupBy("node", "label")
         .agg(F.expr("min(struct(distance, origin, improved)) AS best"))
         .select("node", "label", "best.*")
@@ -112,40 +113,42 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     A node's total is the greatest of its claims. A claim is a known `floor`, and while it is
     pending also the total of `upstream` plus `gain`. Each pass substitutes upstream nodes that are
-    settled or wait for a single node, so chains halve while the number of claims stays the same.
+    settled or wait for a single node, so chains halve and pending claims never multiply.
     """
-    claims = nodes.selectExpr("node", "weight AS floor").unionByName(
-        edges.join(nodes, F.expr("downstream = node")).selectExpr(
-            "node", "weight AS floor", "upstream", "weight AS gain"
-        ),
-        allowMissingColumns=True,
+    waiting = edges.join(nodes, F.expr("downstream = node")).selectExpr(
+        "node", "weight AS floor", "upstream", "weight AS gain"
     )
-    is_pending = F.expr("upstream IS NOT NULL")
-    state = Checkpoint(claims, pending=is_pending)
-    while state.counts["pending"]:
-        previous, state = state, Checkpoint(_substitute(state.rows), pending=is_pending)
-        previous.release()
-        # Without a cycle, some pending claim always waits for a settled node.
-        if state.counts["pending"] == previous.counts["pending"]:
-            break
-    return state.rows.groupBy("node").agg(F.expr("if(count(upstream) = 0, max(floor), NULL) total"))
+    claims = union_all([waiting, nodes.selectExpr("node", "weight AS floor")])
+    is_pending = F.isnotnull("upstream")
+    passes = [materialize(claims)]
+    pending, pending_before = passes[-1].where(is_pending).count(), None
+    # Without a cycle, some pending claim always waits for a settled node and so gets settled too.
+    while pending not in (0, pending_before):
+        passes.append(materialize(_substitute(passes[-1])))
+        pending, pending_before = passes[-1].where(is_pending).count(), pending
+    floors = [earlier.where(~is_pending) for earlier in passes[:-1]]
+    total = F.expr("if(count(upstream) = 0, max(floor), NULL) AS total")
+    return union_all([*floors, passes[-1]]).groupBy("node").agg(total)
 
 
 def _substitute(claims: DataFrame) -> DataFrame:
-    awaited = claims.groupBy("node").agg(
+    """The pending claims one step on, with the floors of the nodes they awaited. Others drop out."""
+    awaited = claims.groupBy(F.col("node").alias("upstream")).agg(
         F.expr("max(floor) AS its_floor"),
         F.expr("max(upstream) AS its_upstream"),
         F.expr("max(gain) AS its_gain"),
         F.expr("min(upstream) <=> max(upstream) AS replaceable"),
     )
-    pending = claims.where("upstream IS NOT NULL")
-    advanced = lookup(pending, awaited.withColumnRenamed("node", "upstream"), "upstream").selectExpr(
-        "node",
-        "greatest(floor, its_floor + gain) AS floor",
-        "if(replaceable, its_upstream, upstream) AS upstream",
-        "if(replaceable, its_gain + gain, gain) AS gain",
+    advanced = """struct(
+        node,
+        greatest(floor, its_floor + gain) AS floor,
+        if(replaceable, its_upstream, upstream) AS upstream,
+        if(replaceable, its_gain + gain, gain) AS gain
+    )"""
+    awaited_floor = "struct(upstream AS node, its_floor AS floor, NULL AS upstream, NULL AS gain)"
+    return lookup(claims.where("upstream IS NOT NULL"), awaited, "upstream").selectExpr(
+        f"inline(array({advanced}, {awaited_floor}))"
     )
-    return claims.where("upstream IS NULL").unionByName(advanced)
 
 
 def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -157,12 +160,17 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     """Every `node` from which a path leads back to itself.
 
-    Nodes with edges both in and out get random colours, and every node learns the least colour
-    upstream and the least downstream of it, its own included. All nodes of a cycle learn the same
-    two, so other edges are dropped. Where the two are equal, the node lies on a cycle through the
-    owner of that colour. The edges left undecided are coloured again; the owner of the least colour
-    has none among them, so this ends. No pass lists the pairs of nodes within a cycle.
+    Edges that lead to no cycle are dropped first. Then nodes with edges both in and out get random
+    colours, and every node learns the least colour upstream and the least downstream of it, its own
+    included. All nodes of a cycle learn the same two, so other edges are dropped. Where the two are
+    equal, the node lies on a cycle through the owner of that colour. The edges left undecided are
+    coloured again; the owner of the least colour has none among them, so this ends. No pass lists
+    the pairs of nodes within a cycle.
     """
+    readers = edges.selectExpr("downstream AS node")
+    all_nodes = readers.union(edges.select("upstream")).distinct()
+    feeding_cycles = depths(all_nodes, reverse(edges)).where("depth IS NULL")
+    edges = materialize(lookup(edges, feeding_cycles.selectExpr("node downstream"), "downstream"))
     confirmed = []
     while True:
         colours = _colours(edges)
@@ -171,11 +179,11 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
         alike = ends.where("colours = next_colours").selectExpr(
             "upstream", "downstream", "colours.above = colours.below AS on_cycle"
         )
-        step = Checkpoint(alike, undecided=F.expr("NOT on_cycle"))
-        confirmed.append(step.rows.where("on_cycle").selectExpr("downstream AS node"))
-        if not step.counts["undecided"]:
+        alike = materialize(alike)
+        confirmed.append(alike.where("on_cycle").selectExpr("downstream AS node"))
+        edges = alike.where("NOT on_cycle").drop("on_cycle")
+        if edges.isEmpty():
             return union_all(confirmed).distinct()
-        edges = step.rows.where("NOT on_cycle").drop("on_cycle")
 
 
 def _colours(edges: DataFrame) -> DataFrame:
@@ -217,11 +225,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     state = None
     while True:
-        previous, state = state, Checkpoint(_small_star(_large_star(links)), moved=F.col("moved"))
+        previous, state = state, Checkpoint(_small_star(_large_star(links)))
         if previous:
             previous.release()
         links = state.rows.drop("moved")
-        if not state.counts["moved"]:
+        if state.rows.where("moved").isEmpty():
             return links
 
 

@@ -7,34 +7,35 @@ from martworks.functions.columns import named
 from martworks.operators.lineage import graph
 from martworks.operators.runs.shards import RUN, current_results, latest_runs
 from martworks.operators.skew import lookup
-from martworks.storage.scratch import Checkpoint, materialize
+from martworks.storage.scratch import materialize
 
 
-def declared_dependencies(nodes: DataFrame, *carried: str) -> DataFrame:
-    """One row per element of `depends_on`, as written, with the reading node's `carried` columns."""
-    return nodes.selectExpr("explode(depends_on) AS upstream", "unique_id AS downstream", *carried)
+def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with a number each, in `node`, and their distinct known dependencies as edges.
 
-
-def dependency_edges(nodes: DataFrame) -> DataFrame:
-    """The distinct dependencies that name a known node."""
-    known = nodes.selectExpr("unique_id AS upstream")
-    listed_once = nodes.withColumn("depends_on", F.array_distinct("depends_on"))
-    return materialize(declared_dependencies(listed_once).join(known, "upstream", "left_semi"))
+    Numbers are far cheaper than names to shuffle and compare in every pass. They are written out
+    before use, as generated ids would not survive a recomputation.
+    """
+    needed = nodes.select("unique_id", "project", "kind", "tags", "depends_on")
+    numbered = materialize(needed.withColumn("node", F.monotonically_increasing_id()))
+    edges = (
+        numbered.selectExpr("node AS downstream", "explode(array_distinct(depends_on)) AS unique_id")
+        .join(numbered, "unique_id")
+        .selectExpr("node AS upstream", "downstream")
+    )
+    return numbered, materialize(edges)
 
 
 def model_lineage(nodes: DataFrame) -> DataFrame:
     """Every upstream and downstream pair of nodes, with their distance."""
-    projects = nodes.select("unique_id", "project")
+    numbered, edges = numbered_graph(nodes)
+    names = numbered.select("node", "unique_id", "project")
     return (
-        graph.shortest_paths(dependency_edges(nodes))
-        .join(projects.toDF("upstream", "upstream_project"), "upstream")
-        .join(projects.toDF("downstream", "downstream_project"), "downstream")
-        .selectExpr(
-            "upstream AS upstream_id",
-            "downstream AS downstream_id",
-            "distance",
-            "upstream_project <> downstream_project AS crosses_project",
-        )
+        graph.shortest_paths(edges)
+        .join(names.toDF("upstream", "upstream_id", "upstream_project"), "upstream")
+        .join(names.toDF("downstream", "downstream_id", "downstream_project"), "downstream")
+        .withColumn("crosses_project", F.expr("upstream_project <> downstream_project"))
+        .select("upstream_id", "downstream_id", "distance", "crosses_project")
     )
 
 
@@ -44,20 +45,16 @@ def build_order(nodes: DataFrame) -> DataFrame:
     `state` is 'cycle' for a node that depends on itself, directly or not, 'blocked' for one
     downstream of a cycle, and 'ready' for the rest.
     """
-    edges = dependency_edges(nodes)
-    waves = Checkpoint(
-        graph.depths(nodes.selectExpr("unique_id AS node"), edges), stuck=F.isnull("depth")
-    )
-    stuck = waves.rows.where("depth IS NULL").select("node")
-    cyclic = stuck
-    if waves.counts["stuck"]:
+    numbered, edges = numbered_graph(nodes)
+    waves = materialize(graph.depths(numbered, edges))
+    cyclic = stuck = waves.where("depth IS NULL").select("node")
+    if not stuck.isEmpty():
         among_stuck = edges.join(stuck.toDF("upstream"), "upstream", "left_semi")
         cyclic = graph.nodes_on_cycles(materialize(among_stuck))
 
     state = F.when(F.isnotnull("depth"), "ready").when(F.col("cyclic"), "cycle").otherwise("blocked")
     return (
-        nodes.withColumn("node", F.col("unique_id"))
-        .join(waves.rows, "node")
+        numbered.join(waves, "node")
         .join(cyclic.withColumn("cyclic", F.lit(True)), "node", "left")
         .select("unique_id", "project", *named(state=state, wave=F.col("depth")))
     )
@@ -65,24 +62,28 @@ def build_order(nodes: DataFrame) -> DataFrame:
 
 def components(nodes: DataFrame) -> DataFrame:
     """Each node's group of linked nodes, named after its least id, with the group's size."""
-    roots = graph.component_roots(dependency_edges(nodes)).withColumnRenamed("node", "unique_id")
-    members = nodes.join(roots, "unique_id", "left").select(
-        "unique_id", "project", F.coalesce("root", "unique_id").alias("component_id")
+    numbered, edges = numbered_graph(nodes)
+    members = numbered.join(graph.component_roots(edges), "node", "left").select(
+        "unique_id", "project", F.coalesce("root", "node").alias("root")
     )
-    sizes = members.groupBy("component_id").agg(
-        *named(component_size=F.count("*"), project_count=F.count_distinct("project"))
+    groups = members.groupBy("root").agg(
+        *named(
+            component_id=F.min("unique_id"),
+            component_size=F.count("*"),
+            project_count=F.count_distinct("project"),
+        )
     )
-    return lookup(members, sizes, "component_id").select("unique_id", *sizes.columns)
+    return lookup(members, groups, "root").drop("root", "project")
 
 
 def inherited_tags(nodes: DataFrame) -> DataFrame:
     """Each tag that a source or model has or inherits, with the nearest node that declares it."""
-    data_nodes = nodes.where("kind <> 'test'")
-    seeds = data_nodes.selectExpr(
-        "unique_id AS node", "explode(array_compact(tags)) AS label", "unique_id AS origin"
-    )
-    return graph.nearest_origins(seeds, dependency_edges(data_nodes)).selectExpr(
-        "node AS unique_id", "label AS tag", "origin AS origin_id", "int(distance) AS distance"
+    numbered, edges = numbered_graph(nodes.where("kind <> 'test'"))
+    seeds = numbered.selectExpr("node", "explode(array_compact(tags)) label", "unique_id origin")
+    return (
+        graph.nearest_origins(seeds, edges)
+        .join(numbered, "node")
+        .selectExpr("unique_id", "label AS tag", "origin AS origin_id", "int(distance) AS distance")
     )
 
 
@@ -96,11 +97,12 @@ def failed_models(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def failure_impact(failed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node downstream of `failed` models, with their number and the nearest of them."""
-    seeds = failed.selectExpr("unique_id AS node", "unique_id AS label", "unique_id AS origin")
+    numbered, edges = numbered_graph(nodes)
+    seeds = numbered.join(failed, "unique_id").selectExpr("node", "node label", "unique_id origin")
     affected = (
-        graph.nearest_origins(materialize(seeds), dependency_edges(nodes))
-        .where("node <> origin")
-        .groupBy(F.col("node").alias("unique_id"))
+        graph.nearest_origins(materialize(seeds), edges)
+        .where("node <> label")
+        .groupBy("node")
         .agg(
             *named(
                 failed_upstreams=F.count("*"),
@@ -109,7 +111,7 @@ def failure_impact(failed: DataFrame, nodes: DataFrame) -> DataFrame:
             )
         )
     )
-    return nodes.select("unique_id", "project", "kind").join(affected, "unique_id")
+    return numbered.select("node", "unique_id", "project", "kind").join(affected, "node").drop("node")
 
 
 def critical_paths(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -117,7 +119,6 @@ def critical_paths(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
 
     All runs form one graph of separate parts, so a huge run is spread out like many small ones.
     """
-    # The steps are written out before use, as generated ids would not survive a recomputation.
     steps = materialize(
         current_results(uploads, "unique_id", "execution_time")
         .where("unique_id IS NOT NULL")

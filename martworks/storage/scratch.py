@@ -4,8 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from martworks.storage.files import OwnFolder
 
@@ -38,21 +37,13 @@ class Checkpoint:
     """A frame computed once and written to the shared folder as Parquet.
 
     Unlike `DataFrame.checkpoint`, the copy keeps column pruning and has true size statistics,
-    whereas inherited estimates multiply with every join of an iterative job.
-
-    `rows` reads the copy. `counts` holds, for each keyword, the number of rows that meet its
-    condition. They are observed during the write, so a loop needs no extra job to test for its end.
+    whereas inherited estimates multiply with every join of an iterative job. `rows` reads the copy.
     """
 
-    def __init__(self, rows: DataFrame, **conditions: Column):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "checkpoint")
-        observation = Observation()
-        if conditions:
-            counters = [F.count_if(holds).alias(name) for name, holds in conditions.items()]
-            rows = rows.observe(observation, *counters)
         rows.write.parquet(self._folder.location)
-        self.counts: dict[str, int] = observation.get if conditions else {}
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
 
     def release(self) -> None:

@@ -3,12 +3,13 @@
 Overwriting Parquet in place deletes the old files before the new ones are complete. Here each
 change goes to a new folder under `data/` and takes effect when a small file under `versions/`
 lists it. A job that stops halfway therefore leaves the earlier rows readable, and a table can be
-rewritten from its own rows. One writer at a time is assumed.
+rewritten from its own rows. There should be one writer at a time: a write fails if another one
+took effect since this object last looked at the table.
 """
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,9 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int | None = None
 
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and self.last_batch is not None and batch <= self.last_batch
+
     def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
         names = self.folders if partitions is None else sorted(set(partitions))
         return [folder for name in names for folder in self.folders.get(name, [])]
@@ -85,8 +89,7 @@ class VersionedTable:
         return self._latest
 
     def has_batch(self, batch: int | None) -> bool:
-        last_batch = self.version().last_batch
-        return batch is not None and last_batch is not None and batch <= last_batch
+        return self.version().has_batch(batch)
 
     def partitions(self) -> list[str]:
         return sorted(self.version().folders)
@@ -127,7 +130,8 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows without a shuffle; best for rows that arrive roughly by partition."""
-        self._write(rows, [], batch, cluster=False)
+        if not self.has_batch(batch):
+            self._write(rows, [], batch, cluster=False)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
@@ -156,7 +160,7 @@ class VersionedTable:
         state = self.version()
         kept = {name: held for name, held in state.folders.items() if name not in partitions}
         if kept != state.folders:
-            self._commit(Version(state.number + 1, state.schema, kept, state.last_batch))
+            self._commit(replace(state, number=state.number + 1, folders=kept))
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders`."""
@@ -164,14 +168,18 @@ class VersionedTable:
         if scattered:
             self._write(self.read(scattered), scattered, None)
 
+    def is_readable(self, number: int) -> bool:
+        """Whether a version exists and all its data is still there."""
+        if not 1 <= number <= self.version().number:
+            return False
+        folders = self.version(number).folders_of()
+        return all(files.exists(self.spark, f"{self.location}/{folder}") for folder in folders)
+
     def restore(self, number: int) -> None:
         """Make an earlier version the current one again, without copying data."""
-        earlier = self.version(number)
-        for folder in earlier.folders_of():
-            if not files.exists(self.spark, f"{self.location}/{folder}"):
-                raise FileNotFoundError(f"The data of version {number} is gone: {folder}")
-        following = self.version().number + 1
-        self._commit(Version(following, earlier.schema, earlier.folders, earlier.last_batch))
+        if not self.is_readable(number):
+            raise FileNotFoundError(f"{self.location} has no readable version {number}")
+        self._commit(replace(self.version(number), number=self.version().number + 1))
 
     def discard_superseded(self, keep_versions: int = 1) -> None:
         """Remove the folders written by this very object that recent versions no longer use."""
@@ -205,9 +213,9 @@ class VersionedTable:
     def _write(
         self, rows: DataFrame, dropped: Collection[str], batch: int | None, cluster: bool = True
     ) -> None:
-        if self.has_batch(batch):
+        state = self._latest or self.version()
+        if state.has_batch(batch):
             return
-        state = self.version()
         rows = self._conform(rows)
         folders = {name: held for name, held in state.folders.items() if name not in dropped}
         for name, folder in self._write_folders(rows, cluster).items():
