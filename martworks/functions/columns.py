@@ -13,7 +13,7 @@ def named(**expressions: Column) -> list[Column]:
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
-    """Present amounts as doubles, after all arithmetic has been done exactly."""
+    """Present the decimal columns as doubles, the type in which marts and reports give amounts."""
     return rows.selectExpr(
         *(
             f"CAST(`{field.name}` AS DOUBLE) AS `{field.name}`"

@@ -1,13 +1,15 @@
 """Business measures over the staging column names.
 
-Money stays decimal, so sums are exact and do not depend on partitioning or on how rows were
-divided into batches. Every measure is null where one of its inputs is.
+Every measure of a row is null where one of its inputs is, and aggregates skip nulls.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 RETURNED_FLAG = "R"
+# Prices and rates have two decimals each, so a net amount has four and a taxed one six.
+NET_DECIMALS = 4
+TAXED_DECIMALS = 6
 
 
 def _column(value: Column | str) -> Column:
@@ -44,21 +46,33 @@ def is_returned() -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient as a double, null for a zero denominator.
+    """A quotient as a double, since decimal division rounds; null for a zero denominator."""
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+
+
+def amount_sum(
+    amount: Column | str, decimals: int = NET_DECIMALS, over: WindowSpec | None = None
+) -> Column:
+    """The sum over a group or a window of amounts with at most `decimals` places, as a double.
 
-    Means are taken as the ratio of a sum and a count, since decimal division would round them.
+    The amounts are added as whole numbers of their last place, which doubles hold without error.
+    So, as with decimals, the sum is exact and the same however the rows are split into partitions,
+    batches or subtotals, at well under the cost of Spark's wide decimals. Only totals beyond about
+    10^15 such units, 100 billion at four places, fall back to the usual precision of doubles.
     """
-    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
+    units = 10.0**decimals
+    total = F.sum(F.rint(_column(amount) * units))
+    return (total if over is None else total.over(over)) / units
 
 
-def mean(value: Column | str) -> Column:
-    """The unrounded mean of a group's non-null values."""
-    return ratio(F.sum(value), F.count(value))
+def mean(amount: Column | str) -> Column:
+    """The unrounded mean of a group's amounts."""
+    return ratio(amount_sum(amount), F.count(amount))
 
 
-def weighted_sum(value: Column | str, weight: Column | str) -> Column:
-    """A group's sum, as if each row were repeated `weight` times."""
-    return F.sum(_column(value) * _column(weight))
+def weighted_sum(amount: Column | str, weight: Column | str) -> Column:
+    """A group's sum of amounts, as if each row were repeated `weight` times."""
+    return amount_sum(_column(amount).cast("double") * _column(weight))
 
 
 def weight_of(value: Column | str, weight: Column | str) -> Column:
@@ -66,9 +80,9 @@ def weight_of(value: Column | str, weight: Column | str) -> Column:
     return F.sum(F.when(_column(value).isNotNull(), _column(weight)))
 
 
-def weighted_mean(value: Column | str, weight: Column | str) -> Column:
-    """A group's mean, as if each row were repeated `weight` times."""
-    return ratio(weighted_sum(value, weight), weight_of(value, weight))
+def weighted_mean(amount: Column | str, weight: Column | str) -> Column:
+    """A group's mean amount, as if each row were repeated `weight` times."""
+    return ratio(weighted_sum(amount, weight), weight_of(amount, weight))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -76,5 +90,10 @@ def or_zero(value: Column | str) -> Column:
 
 
 def sums(*names: str) -> list[Column]:
-    """Add up partial results, keeping their column names."""
+    """Add up partial counts or times, keeping their column names."""
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+
+
+def amount_sums(*names: str) -> list[Column]:
+    """Add up subtotals of amounts, keeping their column names."""
+    return [amount_sum(name).alias(name) for name in names]

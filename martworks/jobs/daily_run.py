@@ -63,8 +63,8 @@ class DailyRun:
 
         uploads = self.shards.read_run(PROJECT, run_id)
         listings = self.crawl()
-        self.artifacts.publish(uploads, self.manifest(), listings)
-        self.shards.remove(uploads)
+        published_run = self.artifacts.publish(uploads, self.manifest(), listings)
+        self.shards.remove(published_run)
 
         self.catalog.sync(listings)
         published_nodes = self.artifacts.manifest_nodes()

@@ -1,17 +1,17 @@
 """Marts that take in numbered batches and always equal a full rebuild.
 
-They store exact totals and not the presented figures, so earlier batches are never read again.
+They store sums and counts and not means, so earlier batches are never read again.
 Batch numbers must increase, and a batch that is already in is ignored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import decimals_as_doubles, named, union_all
-from martworks.functions.measures import sums
+from martworks.functions.columns import named, union_all
+from martworks.functions.measures import TAXED_DECIMALS, amount_sum, amount_sums, sums
 from martworks.operators.warehouse import customer_marts
 from martworks.operators.warehouse.customer_marts import ORDER_TOTALS
-from martworks.storage.ledger import KeyLedger
+from martworks.storage.ledger import DistinctCounter
 from martworks.storage.versioned import VersionedTable
 
 
@@ -21,8 +21,8 @@ class IncrementalOrderSummary:
     SCHEMA = """
         order_id BIGINT, order_date DATE, order_status STRING, order_priority STRING,
         customer_name STRING, market_segment STRING, customer_nation STRING, customer_region STRING,
-        total_price DECIMAL(12,2), line_item_count BIGINT, total_quantity DECIMAL(38,2),
-        gross_revenue DECIMAL(38,2), net_revenue DECIMAL(38,4), total_with_tax DECIMAL(38,6),
+        total_price DOUBLE, line_item_count BIGINT, total_quantity DOUBLE,
+        gross_revenue DOUBLE, net_revenue DOUBLE, total_with_tax DOUBLE,
         first_batch BIGINT, last_batch BIGINT
     """
 
@@ -41,7 +41,7 @@ class IncrementalOrderSummary:
         )
 
     def merge(self, lines: DataFrame, batch: int) -> None:
-        totals = customer_marts.order_totals(lines, *self._dimensions)
+        totals = customer_marts.order_summary(lines, *self._dimensions)
         stamped = totals.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
         self._table.merge(stamped, self._add_up, batch)
         self._table.discard_superseded(keep_versions=2)
@@ -52,8 +52,10 @@ class IncrementalOrderSummary:
         return (
             partials.groupBy("order_id")
             .agg(
-                *sums(*ORDER_TOTALS),
+                *sums("line_item_count"),
+                *amount_sums("total_quantity", "gross_revenue", "net_revenue"),
                 *named(
+                    total_with_tax=amount_sum("total_with_tax", TAXED_DECIMALS),
                     first_batch=F.min("first_batch"),
                     newest=F.max_by(F.struct(*header), "last_batch"),
                 ),
@@ -69,8 +71,7 @@ class IncrementalOrderSummary:
             .when(F.col("last_batch") == latest, "updated")
             .otherwise("unchanged")
         )
-        stored = self._table.read().withColumn("action", action)
-        return decimals_as_doubles(stored.drop("first_batch", "last_batch"))
+        return self._table.read().withColumn("action", action).drop("first_batch", "last_batch")
 
 
 class IncrementalCustomerValue:
@@ -78,9 +79,9 @@ class IncrementalCustomerValue:
 
     SCHEMA = """
         customer_id BIGINT, customer_name STRING, market_segment STRING, customer_nation STRING,
-        customer_region STRING, account_balance DECIMAL(12,2), first_order_date DATE,
-        last_order_date DATE, last_batch BIGINT, total_orders BIGINT, net_revenue DECIMAL(38,4),
-        total_quantity DECIMAL(38,2), line_item_count BIGINT, price_sum DECIMAL(38,2),
+        customer_region STRING, account_balance DOUBLE, first_order_date DATE,
+        last_order_date DATE, last_batch BIGINT, total_orders BIGINT, net_revenue DOUBLE,
+        total_quantity DOUBLE, line_item_count BIGINT, price_sum DOUBLE,
         price_weight BIGINT, distinct_parts BIGINT, distinct_suppliers BIGINT
     """
 
@@ -88,27 +89,28 @@ class IncrementalCustomerValue:
         spark = customers.sparkSession
         self._profiles = customer_marts.customer_profiles(customers, nations, regions)
         self._table = VersionedTable(spark, f"{location}/mart", self.SCHEMA)
-        self._variety = KeyLedger(
-            spark, f"{location}/variety", "customer_id BIGINT, kind STRING, key BIGINT"
-        )
+        variety = {"distinct_parts": "part_id", "distinct_suppliers": "supplier_id"}
+        self._variety = DistinctCounter(spark, f"{location}/variety", "customer_id", variety)
 
     def merge(self, lines: DataFrame, orders: DataFrame, batch: int) -> None:
         """Add orders that no earlier batch had, with all their lines. Other lines are ignored."""
         if self._table.has_batch(batch):
             return
-        new_variety = self._variety.admit(customer_marts.customer_variety(lines, orders), batch)
+        new_variety = self._variety.count_new(lines.join(orders, "order_id"), batch)
         added = (
             customer_marts.customer_totals(lines, orders)
-            .join(customer_marts.count_variety(new_variety), "customer_id", "left")
+            .join(new_variety, "customer_id", "left")
             .withColumn("last_batch", F.lit(batch))
         )
         extremes = {"first_order_date": F.min, "last_order_date": F.max, "last_batch": F.max}
+        amounts = ["net_revenue", "total_quantity", "price_sum"]
         totals = (
             union_all([self._table.read(), added])
             .groupBy("customer_id")
             .agg(
                 *(extreme(name).alias(name) for name, extreme in extremes.items()),
-                *sums(*added.drop("customer_id", *extremes).columns),
+                *amount_sums(*amounts),
+                *sums(*added.drop("customer_id", *extremes, *amounts).columns),
             )
         )
         self._table.replace(self._profiles.join(totals, "customer_id", "left"), batch)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import union_all
 from martworks.operators.runs import documents
-from martworks.operators.runs.shards import RUN, SHARD, latest_uploads
+from martworks.operators.runs.shards import RUN, latest_uploads, typed_results
 from martworks.operators.skew import last_per_key, lookup
 from martworks.sources.schemas import SCHEMAS
 from martworks.sources.tables import from_records
@@ -49,12 +50,12 @@ class ShardStore:
             raise RunNotFoundError(f"No shard of run {run_id!r} of project {project!r} is stored")
         return shards
 
-    def remove(self, shards: DataFrame) -> None:
-        """Take out exactly these uploads; a shard that has been uploaded again since stays."""
-        touched = self._table.partitions_of(shards)
+    def remove(self, runs: DataFrame) -> None:
+        """Take out each run's shards up to its `last_upload_id`; any uploaded since then stay."""
+        touched = self._table.partitions_of(runs)
         if touched:
-            upload = [*SHARD, "upload_id"]
-            kept = self._table.read(touched).join(shards.select(*upload), upload, "left_anti")
+            marked = lookup(self._table.read(touched), runs.select(*RUN, "last_upload_id"), RUN, "left")
+            kept = marked.where("last_upload_id IS NULL OR upload_id > last_upload_id")
             self._table.replace_partitions(kept, touched)
             self._table.discard_superseded()
 
@@ -78,6 +79,10 @@ class DocumentStore:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def results(self) -> DataFrame:
+        """The `unique_id` and `status` of every result in the documents."""
+        return self.read().select(F.inline(typed_results("unique_id", "status")))
+
 
 class RunResultStore(DocumentStore):
     """The merged result document of every finalized run."""
@@ -92,10 +97,10 @@ class RunResultStore(DocumentStore):
         same documents once more. Blocked and unreadable runs keep their shards for a retry.
         """
         uploads = shards.read_run(*run) if run else shards.read()
-        contents = materialize(documents.shard_contents(uploads))
-        runs = materialize(documents.good_runs(contents))
-        self.put(documents.run_documents(runs, contents), runs)
-        shards.remove(documents.shards_of(runs, contents))
+        facts = materialize(documents.shard_facts(uploads))
+        runs = materialize(documents.good_runs(facts))
+        self.put(documents.run_documents(runs, facts, uploads), runs)
+        shards.remove(runs)
 
 
 class ArtifactStore(DocumentStore):
@@ -104,18 +109,18 @@ class ArtifactStore(DocumentStore):
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, location, documents.ARTIFACT_SCHEMA, ["project"], buckets)
 
-    def publish(self, uploads: DataFrame, nodes: DataFrame, crawls: DataFrame) -> None:
-        """Publish each project's newest good run. Projects without one keep what they had."""
-        contents = materialize(documents.shard_contents(uploads))
-        runs = materialize(last_per_key(documents.good_runs(contents), ["project"], "last_upload_id"))
-        self.put(documents.project_artifacts(runs, contents, nodes, crawls), runs)
+    def publish(self, uploads: DataFrame, nodes: DataFrame, crawls: DataFrame) -> DataFrame:
+        """Publish and return each project's newest good run. Other projects keep what they had."""
+        facts = materialize(documents.shard_facts(uploads))
+        runs = materialize(last_per_key(documents.good_runs(facts), ["project"], "last_upload_id"))
+        artifacts = {
+            "run_results": documents.run_documents(runs, facts, uploads),
+            "manifest": documents.node_documents(runs, nodes),
+            "catalog": documents.node_documents(runs, materialize(documents.cataloged(nodes, crawls))),
+        }
+        labelled = (rows.withColumn("artifact", F.lit(name)) for name, rows in artifacts.items())
+        self.put(union_all(labelled), runs)
+        return runs
 
     def manifest_nodes(self) -> DataFrame:
-        return self._items(documents.MANIFEST, "nodes", SCHEMAS["manifest_nodes"])
-
-    def results(self) -> DataFrame:
-        fields = "unique_id STRING, status STRING, execution_time DOUBLE"
-        return self._items(documents.RUN_RESULTS, "results", fields)
-
-    def _items(self, artifact: str, column: str, fields: str) -> DataFrame:
-        return documents.listed_items(self.read().where(F.col("artifact") == artifact), column, fields)
+        return self.read().where("artifact = 'manifest'").select(F.inline("nodes")).drop("column_list")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named, union_all
+from martworks.functions.measures import amount_sum
 from martworks.operators.warehouse import glossary
 from martworks.operators.warehouse.models import LAYERS, MARTS, MODELS, models_read_by
 from martworks.operators.warehouse.staging import STAGING_MODELS
@@ -95,7 +96,7 @@ class Warehouse:
                 column_count=F.lit(len(rows.columns)),
             )
             if model in MARTS:
-                measures += named(net_revenue=F.sum(MARTS[model].revenue_column))
+                measures += named(net_revenue=amount_sum(MARTS[model].revenue_column))
             return rows.agg(*measures)
 
         return union_all(map(summarize, MODELS))
@@ -112,7 +113,7 @@ class Warehouse:
                     version=F.lit(number),
                     is_current=F.lit(number == current),
                     row_count=F.count("*"),
-                    net_revenue=F.sum(mart.revenue_column),
+                    net_revenue=amount_sum(mart.revenue_column),
                 )
                 versions.append(table.read(version=number).agg(*measures))
         return union_all(versions)

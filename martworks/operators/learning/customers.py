@@ -8,8 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import decimals_as_doubles, named
-from martworks.functions.measures import days_between, or_zero, ratio
+from martworks.functions.columns import named
+from martworks.functions.measures import amount_sum, days_between, or_zero, ratio
 from martworks.operators.warehouse.sales import orders_with_totals
 from martworks.storage.scratch import materialize
 
@@ -63,7 +63,7 @@ def _snapshots(lines: DataFrame, orders: DataFrame, customers: DataFrame, cutoff
     in_past = F.expr("order_date < as_of")
     in_next_year = F.expr("order_date >= as_of AND order_date < add_months(as_of, 12)")
     age = days_between("order_date", "as_of")
-    snapshots = (
+    return (
         orders_with_totals(lines, orders, "left")
         .withColumn("as_of", F.explode(F.array(F.add_months(F.lit(cutoff), -12), F.lit(cutoff))))
         .groupBy("customer_id", "as_of")
@@ -71,8 +71,8 @@ def _snapshots(lines: DataFrame, orders: DataFrame, customers: DataFrame, cutoff
             *named(
                 past_orders=F.count_if(in_past),
                 next_orders=F.count_if(in_next_year),
-                past_net_revenue=or_zero(F.sum(F.when(in_past, F.col("net_revenue")))),
-                actual_net_revenue=or_zero(F.sum(F.when(in_next_year, F.col("net_revenue")))),
+                past_net_revenue=or_zero(amount_sum(F.when(in_past, F.col("net_revenue")))),
+                actual_net_revenue=or_zero(amount_sum(F.when(in_next_year, F.col("net_revenue")))),
             ),
             *(
                 F.sum(F.when(in_past, F.pow(0.5, age / days))).alias(f"activity_{days}")
@@ -82,7 +82,6 @@ def _snapshots(lines: DataFrame, orders: DataFrame, customers: DataFrame, cutoff
         .where("past_orders > 0")
         .join(customers, "customer_id", "left_semi")
     )
-    return decimals_as_doubles(snapshots)
 
 
 def segment_customers(orders: DataFrame, customers: DataFrame, segments: int = 5) -> DataFrame:
@@ -94,7 +93,7 @@ def segment_customers(orders: DataFrame, customers: DataFrame, segments: int = 5
             *named(
                 last_day=F.unix_date(F.max("order_date")),
                 order_count=F.count("*"),
-                total_spend=or_zero(F.sum("total_price")).cast("double"),
+                total_spend=or_zero(amount_sum("total_price")),
             )
         )
         .join(customers, "customer_id", "left_semi")

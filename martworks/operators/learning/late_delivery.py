@@ -8,13 +8,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import named
+from martworks.functions.columns import named, union_all
 from martworks.functions.measures import days_between, is_late, or_zero
 from martworks.operators.skew import lookup
 from martworks.operators.warehouse.quality import LINE_CODES
 from martworks.storage.scratch import materialize
 
-PRIORITY_LEVELS = "12345"
+SHIP_MODES = LINE_CODES["shipmode"]
+PRIORITIES = ["1", "2", "3", "4", "5"]
 # A supplier's own record counts as much as the overall mean once it has this many lines.
 SUPPLIER_PRIOR_LINES = 2
 # Day counts beyond this are data errors, which must not dominate a linear model.
@@ -45,23 +46,35 @@ def _plausible_days(start: str, end: str) -> Column:
     return F.when(F.abs(days) <= MAX_PLAUSIBLE_DAYS, days)
 
 
-def _order_time_features() -> list[Column]:
-    """What is known of a line when it is ordered. Unknown and missing codes count as none."""
-    promised_days = _plausible_days("order_date", "commit_date")
-    features = [
-        promised_days,
-        promised_days.isNull(),
-        F.expr("customer_region = supplier_region"),
-        *(F.col("ship_mode").rlike(f"(?i)^ *{mode} *$") for mode in LINE_CODES["shipmode"]),
-        *(F.col("order_priority").startswith(level) for level in PRIORITY_LEVELS),
-    ]
-    return [or_zero(feature.cast("double")) for feature in features]
+def _traits() -> Column:
+    """What is known of a line when it is ordered, in a few small numbers. Unknown codes are 0."""
+    return F.struct(
+        *named(
+            promised_days=_plausible_days("order_date", "commit_date"),
+            same_region=F.expr("customer_region = supplier_region"),
+            mode=F.find_in_set("ship_mode", F.lit(",".join(SHIP_MODES))),
+            priority=F.find_in_set(F.left("order_priority", F.lit(1)), F.lit(",".join(PRIORITIES))),
+        )
+    ).alias("traits")
+
 
+def _slowness(excess_sum: Column, excess_count: Column) -> Column:
+    """How many whole days longer than usual the supplier takes to ship."""
+    return or_zero(F.rint(excess_sum / (excess_count + SUPPLIER_PRIOR_LINES))).alias("slowness")
 
-def _vector(known: Column, excess_sum: Column, excess_count: Column) -> Column:
-    """The features, ending with how many days longer than usual the supplier takes to ship."""
-    slowness = or_zero(excess_sum / (excess_count + SUPPLIER_PRIOR_LINES))
-    return array_to_vector(F.array_append(known, slowness)).alias("features")
+
+def _features() -> Column:
+    """`traits` and `slowness` as the classifier's input."""
+    features = [
+        "slowness",
+        "traits.promised_days",
+        "traits.promised_days IS NULL",
+        "traits.same_region",
+        *(f"traits.mode = {number + 1}" for number in range(len(SHIP_MODES))),
+        *(f"traits.priority = {number + 1}" for number in range(len(PRIORITIES))),
+    ]
+    values = [F.expr(f"coalesce(double({feature}), 0)") for feature in features]
+    return array_to_vector(F.array(*values)).alias("features")
 
 
 @dataclass(frozen=True)
@@ -74,13 +87,12 @@ class LateDeliveryModel:
     @classmethod
     def train(cls, lines: DataFrame, cutoff: date) -> "LateDeliveryModel":
         """Learn from those `ordered_lines` that were both ordered and received before `cutoff`."""
-        features = _order_time_features()
         settled = (F.col("order_date") < cutoff) & (F.col("receipt_date") < cutoff)
         history = materialize(
             lines.where(settled & is_late().isNotNull()).select(
                 "supplier_id",
+                _traits(),
                 *named(
-                    known=F.array(*features),
                     handling_days=_plausible_days("order_date", "ship_date"),
                     label=is_late().cast("double"),
                 ),
@@ -97,14 +109,17 @@ class LateDeliveryModel:
         # A line is left out of its own supplier's record, as it will be when it is scored.
         others_sum = F.col("excess_sum") - or_zero(excess)
         others_count = F.col("excess_count") - excess.isNotNull().cast("int")
-        examples = history.join(records, "supplier_id", "left").select(
-            _vector(F.col("known"), others_sum, others_count), "label"
+        # Equal examples become one with a weight, so the fit's many passes don't grow with the data.
+        examples = (
+            history.join(records, "supplier_id", "left")
+            .groupBy("traits", _slowness(others_sum, others_count), "label")
+            .count()
         )
         # Laplace smoothing: one blank example of each outcome gives even odds without history.
-        blank = _vector(F.lit([0.0] * len(features)), F.lit(0), F.lit(0))
-        prior = lines.sparkSession.range(2, numPartitions=1).select(blank, F.expr("double(id)"))
-        learner = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4)
-        return cls(learner.fit(examples.union(prior)), records)
+        prior = lines.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS count")
+        training = materialize(union_all([examples, prior])).select("*", _features())
+        learner = LogisticRegression(weightCol="count", maxIter=25, tol=1e-4, regParam=1e-4)
+        return cls(learner.fit(training), records)
 
     def save(self, location: str) -> None:
         self.classifier.save(f"{location}/classifier")
@@ -117,9 +132,11 @@ class LateDeliveryModel:
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add `late_probability` to `ordered_lines`, from what was known when they were ordered."""
-        known = F.array(*_order_time_features())
-        described = lookup(lines, self.supplier_records, "supplier_id", "left").select(
-            *lines.columns, _vector(known, F.col("excess_sum"), F.col("excess_count"))
+        slowness = _slowness(F.col("excess_sum"), F.col("excess_count"))
+        described = (
+            lookup(lines, self.supplier_records, "supplier_id", "left")
+            .select(*lines.columns, _traits(), slowness)
+            .select("*", _features())
         )
         probability = vector_to_array(F.col("probability"))[1].alias("late_probability")
         return self.classifier.transform(described).select(*lines.columns, probability)

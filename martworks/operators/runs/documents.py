@@ -5,13 +5,10 @@ on in further rows with rising `page` numbers; the envelope stands on page 0. Th
 any size from being gathered in a single task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martworks.functions.columns import named, union_all
+from martworks.functions.columns import named
 from martworks.functions.json_values import is_json_object, json_array, json_field, json_string
 from martworks.functions.measures import sums
 from martworks.functions.text import list_length
@@ -23,146 +20,113 @@ from martworks.operators.runs.shards import (
     failed_result_count,
 )
 from martworks.operators.skew import last_per_key, lookup, with_position
+from martworks.sources.schemas import SCHEMAS
 
 PAGE_SIZE = 10_000
-ENVELOPE = ["metadata", "args", "elapsed_time"]
+PAGE = [*RUN, "page"]
 RUN_DOCUMENT_SCHEMA = """
     project STRING, run_id STRING, page BIGINT, metadata VARIANT, args VARIANT,
     elapsed_time DOUBLE, results ARRAY<VARIANT>
 """
-ARTIFACT_SCHEMA = f"artifact STRING, {RUN_DOCUMENT_SCHEMA}, nodes ARRAY<VARIANT>"
-ARTIFACTS = RUN_RESULTS, MANIFEST, COLUMN_CATALOG = ["run_results", "manifest", "catalog"]
+ARTIFACT_SCHEMA = f"""
+    artifact STRING, {RUN_DOCUMENT_SCHEMA},
+    nodes ARRAY<STRUCT<
+        {SCHEMAS["manifest_nodes"]}, column_list ARRAY<STRUCT<name: STRING, data_type: STRING>>
+    >>
+"""
 
 
-def shard_contents(uploads: DataFrame) -> DataFrame:
-    """What a merge needs of each current shard. JSON stays text, so unknown fields survive."""
+def shard_facts(uploads: DataFrame) -> DataFrame:
+    """What decides whether and how each current shard can be merged."""
     document = F.col("document")
+    has_metadata, has_args = (json_field(document, p).isNotNull() for p in ("$.metadata", "$.args"))
     return current_shards(
         uploads,
         readable=is_json_object(document),
+        has_envelope=has_metadata & has_args,
         failed=failed_result_count() > 0,
+        result_count=F.array_size("results"),
         elapsed_time=execution_seconds(),
-        metadata=F.to_json(json_field(document, "$.metadata")),
-        args=F.to_json(json_field(document, "$.args")),
-        items=F.transform("results", lambda result: F.to_json(result)),
     )
 
 
-def run_outcomes(contents: DataFrame) -> DataFrame:
-    """Per run, its envelope and whether it can be 'published', or is 'blocked' or 'unreadable'.
+def run_outcomes(facts: DataFrame) -> DataFrame:
+    """Whether each run can be 'published', is 'blocked' by a failed result, or is 'unreadable'.
 
-    A failed result blocks a run. `metadata` and `args` come from the shard with the least task id.
+    Only the shard with the least task id needs an envelope, as the document takes that one's.
     """
-    runs = contents.groupBy(*RUN).agg(
-        *sums("elapsed_time"),
-        *named(
-            shard_count=F.count("*"),
-            last_upload_id=F.max("upload_id"),
-            failed=F.bool_or("failed"),
-            readable=F.bool_and("readable"),
-            metadata=F.min_by("metadata", "task_id"),
-            args=F.min_by("args", "task_id"),
-        ),
-    )
     outcome = (
-        F.when(F.col("failed"), "blocked")
-        .when(F.expr("NOT readable OR metadata IS NULL OR args IS NULL"), "unreadable")
-        .otherwise("published")
+        F.when(F.bool_or("failed"), "blocked")
+        .when(F.bool_and("readable") & F.min_by("has_envelope", "task_id"), "published")
+        .otherwise("unreadable")
+    )
+    return facts.groupBy(*RUN).agg(
+        *named(outcome=outcome, shard_count=F.count("*"), last_upload_id=F.max("upload_id")),
+        *sums("elapsed_time"),
     )
-    return runs.select(*RUN, outcome.alias("outcome"), "shard_count", "last_upload_id", *ENVELOPE)
-
-
-def good_runs(contents: DataFrame) -> DataFrame:
-    return run_outcomes(contents).where("outcome = 'published'")
-
-
-def shards_of(runs: DataFrame, contents: DataFrame) -> DataFrame:
-    return lookup(contents, runs.select(*RUN), RUN, "left_semi")
 
 
-def run_documents(runs: DataFrame, contents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The merged result document of each of `runs`, with results by task and place in the shard."""
-    pages = _pages(_result_items(runs, contents), RUN, page_size)
-    return _with_envelopes(pages, runs, RUN).withColumnRenamed("items", "results")
+def good_runs(facts: DataFrame) -> DataFrame:
+    return run_outcomes(facts).where("outcome = 'published'")
 
 
-def project_artifacts(
-    runs: DataFrame,
-    contents: DataFrame,
-    nodes: DataFrame,
-    crawls: DataFrame,
-    page_size: int = PAGE_SIZE,
+def run_documents(
+    runs: DataFrame, facts: DataFrame, uploads: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """The three documents of each project in `runs`, which has one run per project.
+    """The merged document of each of the good `runs`, with results by task and place in the shard.
 
-    They are that run's result, the manifest of the project's nodes, and the column catalog of
-    those nodes whose relation a latest crawl lists.
+    Envelope and results are carried as variants, so fields that nobody here knows survive.
     """
-    own_nodes = lookup(nodes, runs.select(*RUN), "project")
-    listings = in_latest_crawl(crawls).selectExpr(
-        "lower(fqn) AS relation", "listing_id", "column_list"
-    )
-    cataloged_nodes = lookup(
-        own_nodes.withColumn("relation", F.lower("fqn")),
-        last_per_key(listings, ["relation"], "listing_id"),
-        "relation",
+    shards = lookup(facts, runs.select(*RUN), RUN, "left_semi")
+    bodies = F.sort_array(F.collect_list(F.struct("task_id", "body")))["body"]
+    pages = (
+        _with_page(shards, "task_id", F.expr("greatest(result_count, 1)"), page_size)
+        .join(uploads.select("upload_id", "project", "body"), ["upload_id", "project"])
+        .groupBy(*PAGE)
+        .agg(F.transform(bodies, lambda body: F.parse_json(body)).alias("shards"))
     )
-    items = {
-        RUN_RESULTS: _result_items(runs, contents),
-        MANIFEST: _node_items(own_nodes, nodes.columns),
-        COLUMN_CATALOG: _node_items(cataloged_nodes, ["unique_id", "fqn", "column_list"]),
-    }
-    all_items = union_all(rows.withColumn("artifact", F.lit(name)) for name, rows in items.items())
-
-    keys = [*RUN, "artifact"]
-    envelopes = runs.withColumn("artifact", F.explode(F.lit(ARTIFACTS)))
-    documents = _with_envelopes(_pages(all_items, keys, page_size), envelopes, keys)
-    is_result = F.col("artifact") == RUN_RESULTS
-    return documents.withColumns(
-        {
-            "args": F.when(is_result, F.col("args")),
-            "elapsed_time": F.when(is_result, F.col("elapsed_time")),
-            "results": F.when(is_result, F.col("items")),
-            "nodes": F.when(~is_result, F.col("items")),
-        }
-    ).drop("items")
-
-
-def _result_items(runs: DataFrame, contents: DataFrame) -> DataFrame:
-    return shards_of(runs, contents).select(
-        *RUN, F.col("task_id").alias("sort_key"), F.posexplode("items").alias("position", "item")
+    first_shard = F.when(F.col("page") == 0, F.get("shards", 0))
+    return pages.join(runs.selectExpr(*RUN, "0L AS page", "elapsed_time"), PAGE, "left").select(
+        *PAGE,
+        *named(
+            metadata=json_field(first_shard, "$.metadata"),
+            args=json_field(first_shard, "$.args"),
+            elapsed_time=F.col("elapsed_time"),
+            results=F.flatten(F.transform("shards", lambda shard: json_array(shard, "$.results"))),
+        ),
     )
 
 
-def _node_items(nodes: DataFrame, fields: Sequence[str]) -> DataFrame:
-    item = F.to_json(F.struct(*fields))
-    return nodes.select(*RUN, *named(sort_key=F.col("unique_id"), position=F.lit(0), item=item))
+def cataloged(nodes: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The nodes whose relation is in a service's latest crawl, with its `column_list` there."""
+    listings = in_latest_crawl(crawls).selectExpr("lower(fqn) relation", "listing_id", "column_list")
+    return lookup(
+        nodes.withColumn("relation", F.lower("fqn")),
+        last_per_key(listings, ["relation"], "listing_id"),
+        "relation",
+    ).select("unique_id", "project", "fqn", "column_list")
 
 
-def _pages(items: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("index", "item")))
+def node_documents(runs: DataFrame, nodes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """For each of `runs`, at most one per project, a document listing the project's `nodes`."""
+    own_nodes = lookup(nodes, runs.select(*RUN), "project")
+    node = F.struct("unique_id", *nodes.drop("unique_id").columns)
     return (
-        with_position(items, keys, ["sort_key", "position"], "index")
-        .groupBy(*keys, F.expr(f"index DIV {page_size} AS page"))
-        .agg(F.transform(in_order, lambda entry: F.parse_json(entry["item"])).alias("items"))
-    )
-
-
-def _with_envelopes(pages: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    envelopes = runs.selectExpr(*keys, "0L AS page", *ENVELOPE)
-    return envelopes.join(pages, [*keys, "page"], "full").withColumns(
-        {
-            "metadata": F.parse_json("metadata"),
-            "args": F.parse_json("args"),
-            "items": F.coalesce("items", F.array()),
-        }
+        _with_page(own_nodes, "unique_id", F.lit(1), page_size)
+        .select(*PAGE, node.alias("node"))
+        .unionByName(runs.selectExpr(*RUN, "0L AS page", "NULL AS node"))
+        .groupBy(*PAGE)
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     )
 
 
-def listed_items(documents: DataFrame, column: str, fields: str) -> DataFrame:
-    """The elements of a list in the documents, as rows with the fields of a DDL string."""
-    item = F.variant_get("item", "$", StructType.fromDDL(fields).simpleString()).alias("item")
-    return documents.select(F.explode(column).alias("item")).select(item).select("item.*")
+def _with_page(items: DataFrame, order: str, size: Column, page_size: int) -> DataFrame:
+    """Add each item's `page` in its run's document. Nothing is sorted if all fit on one page."""
+    too_long = items.groupBy(*RUN).agg(F.sum(size).alias("size")).where(F.col("size") > page_size)
+    if too_long.isEmpty():
+        return items.withColumn("page", F.lit(0).cast("long"))
+    placed = with_position(items, RUN, [order], "page", size)
+    return placed.withColumn("page", F.expr(f"page DIV {page_size}"))
 
 
 def finalization_report(documents: DataFrame, remaining_uploads: DataFrame) -> DataFrame:
@@ -174,7 +138,7 @@ def finalization_report(documents: DataFrame, remaining_uploads: DataFrame) -> D
             invocation_id=F.max(json_string(F.col("metadata"), "$.invocation_id")),
         )
     )
-    waiting = run_outcomes(shard_contents(remaining_uploads)).select(*RUN, "outcome", "shard_count")
+    waiting = run_outcomes(shard_facts(remaining_uploads)).select(*RUN, "outcome", "shard_count")
     return published.join(waiting, RUN, "full").selectExpr(
         *RUN,
         "coalesce(outcome, 'published') AS outcome",
@@ -192,13 +156,13 @@ def artifact_report(artifacts: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("artifact") == artifact, amount).otherwise(0))
 
     column_count = F.aggregate(
-        "nodes", F.lit(0), lambda total, node: total + F.size(json_array(node, "$.column_list"))
+        "nodes", F.lit(0), lambda total, node: total + list_length(node["column_list"])
     )
     return artifacts.groupBy(*RUN).agg(
         *named(
-            result_count=total_in(RUN_RESULTS, list_length("results")),
-            node_count=total_in(MANIFEST, list_length("nodes")),
-            cataloged_nodes=total_in(COLUMN_CATALOG, list_length("nodes")),
-            cataloged_columns=total_in(COLUMN_CATALOG, column_count),
+            result_count=total_in("run_results", list_length("results")),
+            node_count=total_in("manifest", list_length("nodes")),
+            cataloged_nodes=total_in("catalog", list_length("nodes")),
+            cataloged_columns=total_in("catalog", column_count),
         )
     )

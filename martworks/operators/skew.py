@@ -2,11 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import named
-from martworks.functions.measures import mean
+from martworks.functions.measures import mean, or_zero, sums
 from martworks.storage.scratch import materialize
 
 
@@ -49,27 +48,28 @@ def lookup(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: Column | None = None
 ) -> DataFrame:
     """Number each key's rows from 0 in `order`, without gathering a key in one task.
 
-    The rows are range-sorted into even slices, which cut through large keys. A row's position is
-    its place in its slice plus the rows of its key in earlier slices. The slices are written out,
-    because recomputing them could cut at other places.
+    A row takes up `size` numbers, by default one. The rows are range-partitioned into even slices,
+    which cut through large keys, and a position is the offset of the slice plus that within it.
+    The slices are written out, because recomputing them could cut at other places.
     """
-    ordered = rows.orderBy(*keys, *order)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(ordered.withColumns(places))
+    added = {"_slice": F.spark_partition_id(), "_size": F.lit(1) if size is None else size}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(added))
 
-    up_to_slice = Window.partitionBy(*keys).orderBy("_slice")
-    rows_before = F.sum("_rows").over(up_to_slice) - F.col("_rows")
+    def size_before(window: WindowSpec) -> Column:
+        return or_zero(F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    piece = [*keys, "_slice"]
     offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*named(_rows=F.count("*"), _first=F.min("_place")))
-        .select(*keys, "_slice", (rows_before - F.col("_first")).alias("_offset"))
+        sliced.groupBy(*piece)
+        .agg(*sums("_size"))
+        .select(*piece, size_before(Window.partitionBy(*keys).orderBy("_slice")).alias("_offset"))
     )
-    position = (F.col("_place") + F.col("_offset")).alias(name)
-    return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, position)
+    position = F.col("_offset") + size_before(Window.partitionBy(*piece).orderBy(*order))
+    return sliced.join(offsets, piece).select(*rows.columns, position.alias(name))
 
 
 def with_preceding(

@@ -1,6 +1,6 @@
 """The four marts that look at sales from the customer's side.
 
-Each is split into exact totals, which can be added up across batches, and a last step that
+Each is split into totals, which can be added up across batches, and a last step that
 presents them. The incremental and streaming versions of the marts share both parts.
 
 The measures are defined over the fully joined lines, so an order's recorded price weighs in a
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import (
+    amount_sum,
+    amount_sums,
     days_between,
     is_late,
     is_returned,
@@ -30,7 +32,6 @@ from martworks.operators.warehouse.sales import (
 )
 
 PLACE = ["region_name", "nation_name"]
-REGION_TOTALS = ["customer_count", "order_count", "net_revenue", "price_sum", "price_weight"]
 ORDER_TOTALS = [
     "line_item_count",
     "total_quantity",
@@ -46,9 +47,10 @@ SHIPPING_SPANS = {
 }
 
 
-def weighted_prices(weight: Column | str) -> list[Column]:
-    """Numerator and denominator of the mean order value."""
+def revenue_and_prices(weight: Column | str) -> list[Column]:
+    """The net revenue of a group of orders, with numerator and denominator of their mean value."""
     return named(
+        net_revenue=amount_sum("net_revenue"),
         price_sum=weighted_sum("total_price", weight),
         price_weight=weight_of("total_price", weight),
     )
@@ -69,7 +71,7 @@ def revenue_by_region(
     per_customer = (
         orders_with_totals(lines, orders)
         .groupBy("customer_id")
-        .agg(F.count("*").alias("order_count"), *sums("net_revenue"), *weighted_prices("line_count"))
+        .agg(F.count("*").alias("order_count"), *revenue_and_prices("line_count"))
         .join(customers, "customer_id")
         .withColumn("customer_count", F.lit(1))
     )
@@ -77,14 +79,15 @@ def revenue_by_region(
 
 
 def add_region_totals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*PLACE).agg(*sums(*REGION_TOTALS))
+    return partials.groupBy(*PLACE).agg(
+        *sums("customer_count", "order_count", "price_weight"),
+        *amount_sums("net_revenue", "price_sum"),
+    )
 
 
 def present_regions(totals: DataFrame) -> DataFrame:
     order_value = ratio("price_sum", "price_weight").alias("avg_order_value")
-    return decimals_as_doubles(
-        totals.select(*PLACE, "customer_count", "order_count", "net_revenue", order_value)
-    )
+    return totals.select(*PLACE, "customer_count", "order_count", "net_revenue", order_value)
 
 
 def order_summary(
@@ -95,17 +98,7 @@ def order_summary(
     regions: DataFrame,
 ) -> DataFrame:
     """One row per order that has lines: its customer, geography and line totals."""
-    return decimals_as_doubles(order_totals(lines, orders, customers, nations, regions))
-
-
-def order_totals(
-    lines: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    nations: DataFrame,
-    regions: DataFrame,
-) -> DataFrame:
-    return (
+    return decimals_as_doubles(
         orders_with_totals(lines, orders)
         .join(with_geography(customers, nations, regions), "customer_id")
         .select(
@@ -129,8 +122,13 @@ def customer_lifetime_value(
     nations: DataFrame,
     regions: DataFrame,
 ) -> DataFrame:
-    """Spend, order frequency and variety per customer, those without orders included."""
-    variety = count_variety(customer_variety(lines, orders))
+    """Spend, order frequency and variety per customer, those without orders included.
+
+    Distinct parts and suppliers don't add up over orders, so they are counted on narrow rows of
+    their own. Spark shuffles those by value as well as by customer, which spreads a large one.
+    """
+    counts = [F.count_distinct(f"{key}_id").alias(f"distinct_{key}s") for key in ("part", "supplier")]
+    variety = lines.join(orders, "order_id").groupBy("customer_id").agg(*counts)
     totals = customer_totals(lines, orders).join(variety, "customer_id", "left")
     profiles = customer_profiles(customers, nations, regions)
     return present_customers(profiles.join(totals, "customer_id", "left"))
@@ -157,30 +155,9 @@ def customer_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
                 first_order_date=F.min("order_date"),
                 last_order_date=F.max("order_date"),
             ),
-            *sums("net_revenue", "total_quantity", "line_item_count"),
-            *weighted_prices(F.coalesce("line_count", F.lit(1))),
-        )
-    )
-
-
-def customer_variety(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each part and each supplier that a customer has bought from, as a `kind` and a `key`.
-
-    These stay rows, not a set per customer, so a very large customer is spread over all tasks.
-    """
-    return (
-        lines.join(orders, "order_id")
-        .unpivot("customer_id", ["part_id", "supplier_id"], "kind", "key")
-        .dropna()
-        .distinct()
-    )
-
-
-def count_variety(variety: DataFrame) -> DataFrame:
-    return variety.groupBy("customer_id").agg(
-        *named(
-            distinct_parts=F.count_if(F.col("kind") == "part_id"),
-            distinct_suppliers=F.count_if(F.col("kind") == "supplier_id"),
+            *sums("line_item_count"),
+            *amount_sums("total_quantity"),
+            *revenue_and_prices(F.coalesce("line_count", F.lit(1))),
         )
     )
 
@@ -238,8 +215,8 @@ def shipping_totals(
         .agg(
             *named(
                 shipment_count=F.count("*"),
-                total_quantity_shipped=F.sum("quantity"),
-                net_revenue=F.sum(net_revenue()),
+                total_quantity_shipped=amount_sum("quantity"),
+                net_revenue=amount_sum(net_revenue()),
                 late_deliveries=F.count_if(is_late()),
                 returned_items=F.count_if(is_returned()),
             ),
@@ -250,12 +227,13 @@ def shipping_totals(
 
 
 def add_shipping_totals(partials: DataFrame) -> DataFrame:
-    measures = [column for column in partials.columns if column not in SHIPPING_GROUP]
-    return partials.groupBy(*SHIPPING_GROUP).agg(*sums(*measures))
+    amounts = ["total_quantity_shipped", "net_revenue"]
+    counts = partials.drop(*SHIPPING_GROUP, *amounts).columns
+    return partials.groupBy(*SHIPPING_GROUP).agg(*amount_sums(*amounts), *sums(*counts))
 
 
 def present_shipping(totals: DataFrame) -> DataFrame:
-    presented = totals.select(
+    return totals.select(
         *SHIPPING_GROUP,
         "shipment_count",
         "total_quantity_shipped",
@@ -266,4 +244,3 @@ def present_shipping(totals: DataFrame) -> DataFrame:
         "returned_items",
         ratio("returned_items", "shipment_count").alias("return_rate"),
     )
-    return decimals_as_doubles(presented)

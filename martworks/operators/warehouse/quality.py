@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named, union_all
-from martworks.functions.measures import or_zero, total_with_tax
+from martworks.functions.measures import amount_sum, or_zero, total_with_tax
 from martworks.operators.skew import lookup
 from martworks.operators.warehouse.models import (
     CUSTOMERS,
@@ -189,7 +189,7 @@ def reconcile_marts(models: Mapping[str, DataFrame]) -> DataFrame:
         weighed = _weigh_lines(lines, partners, keys)
         figures.append(weighed.select(F.explode(F.lit(marts)).alias("mart"), "*"))
     for name, mart in MARTS.items():
-        reported = named(mart=F.lit(name), mart_net=or_zero(F.sum(mart.revenue_column)))
+        reported = named(mart=F.lit(name), mart_net=or_zero(amount_sum(mart.revenue_column)))
         figures.append(models[name].agg(*reported))
 
     stacked = union_all(figures)
@@ -209,7 +209,7 @@ def _weigh_lines(lines: DataFrame, partners: DataFrame, keys: list[str]) -> Data
                 source_lines=or_zero(F.sum("line_count")),
                 dropped_lines=lines_where("weight IS NULL"),
                 multiplied_lines=lines_where("weight > 1"),
-                source_net=or_zero(F.sum("net_revenue")).cast("double"),
+                source_net=or_zero(amount_sum("net_revenue")),
             )
         )
     )

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
-from martworks.functions.measures import mean, or_zero, ratio, sums, weighted_mean
+from martworks.functions.measures import (
+    amount_sum,
+    amount_sums,
+    mean,
+    or_zero,
+    ratio,
+    sums,
+    weighted_mean,
+)
 from martworks.operators.skew import median_per_key
-from martworks.operators.warehouse.customer_marts import PLACE, order_totals
+from martworks.operators.warehouse.customer_marts import PLACE
 from martworks.operators.warehouse.sales import (
     customer_sales,
     orders_with_totals,
@@ -36,10 +44,11 @@ def revenue_rollup(
         .agg(
             F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
             F.count_distinct("customer_id").alias("customer_count"),
-            *sums("order_count", "line_count", "net_revenue"),
+            *sums("order_count", "line_count"),
+            *amount_sums("net_revenue"),
         )
     )
-    return decimals_as_doubles(totals.select("grain", *totals.drop("grain").columns))
+    return totals.select("grain", *totals.drop("grain").columns)
 
 
 def revenue_monthly_trend(
@@ -54,7 +63,7 @@ def revenue_monthly_trend(
     monthly = (
         with_nation(sales, nations)
         .groupBy("nation_name", "month")
-        .agg(*sums("order_count", "net_revenue"))
+        .agg(*sums("order_count"), *amount_sums("net_revenue"))
     )
 
     of_nation = Window.partitionBy("nation_name")
@@ -75,10 +84,10 @@ def revenue_monthly_trend(
 
     in_year = Window.partitionBy("nation_name", F.year("month_start")).orderBy("month_start")
     comparisons = {
-        "year_to_date": F.sum("net_revenue").over(in_year),
+        "year_to_date": amount_sum("net_revenue", over=in_year),
         "year_before": F.lag("net_revenue", 12).over(of_nation.orderBy("month_start")),
     }
-    return decimals_as_doubles(filled.withColumns(comparisons))
+    return filled.withColumns(comparisons)
 
 
 def top_customers_by_nation(
@@ -88,8 +97,11 @@ def top_customers_by_nation(
 
     Spark applies the rank limit within each task first, so a nation's customers never meet in one.
     """
-    valued = with_nation(customer_sales(lines, orders, customers), nations)
-    valued = valued.where("net_revenue IS NOT NULL")
+    valued = (
+        with_nation(customer_sales(lines, orders, customers), nations)
+        .withColumn("net_revenue", F.col("decimal_revenue"))
+        .where("net_revenue IS NOT NULL")
+    )
     by_value = Window.partitionBy("nation_name").orderBy(F.desc("net_revenue"), "customer_id")
     leaders = valued.withColumn("revenue_rank", F.row_number().over(by_value)).where(
         F.col("revenue_rank") <= count
@@ -118,8 +130,10 @@ def top_orders(
     """The orders with the highest net revenue. Only the `count` survivors are ranked together."""
     by_value = [F.desc_nulls_last("net_revenue"), F.asc("order_id")]
     largest = (
-        order_totals(lines, orders, customers, nations, regions)
-        .select("order_id", "order_date", "customer_name", "customer_nation", "net_revenue")
+        orders_with_totals(lines, orders)
+        .join(with_geography(customers, nations, regions), "customer_id")
+        .select("order_id", "order_date", "customer_name", "nation_name", "decimal_revenue")
+        .withColumnsRenamed({"nation_name": "customer_nation", "decimal_revenue": "net_revenue"})
         .orderBy(*by_value)
         .limit(count)
     )
@@ -135,26 +149,25 @@ def customer_cohorts(lines: DataFrame, orders: DataFrame, customers: DataFrame)
     active_months = (
         orders_with_totals(lines, orders.where("order_date IS NOT NULL"), "left")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(*sums("net_revenue"))
+        .agg(*amount_sums("net_revenue"))
         .join(customers, "customer_id", "left_semi")
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     offset = F.months_between("month", "cohort_month").cast("int").alias("month_offset")
     cohorts = active_months.groupBy("cohort_month", offset).agg(
-        *named(active_customers=F.count("*"), net_revenue=or_zero(F.sum("net_revenue")))
+        *named(active_customers=F.count("*"), net_revenue=or_zero(amount_sum("net_revenue")))
     )
 
     so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
-    report = cohorts.withColumn("cohort_size", F.first("active_customers").over(so_far)).select(
+    return cohorts.withColumn("cohort_size", F.first("active_customers").over(so_far)).select(
         "cohort_month",
         "month_offset",
         "cohort_size",
         "active_customers",
         ratio("active_customers", "cohort_size").alias("retention"),
         "net_revenue",
-        ratio(F.sum("net_revenue").over(so_far), "cohort_size").alias("value_per_customer"),
+        ratio(amount_sum("net_revenue", over=so_far), "cohort_size").alias("value_per_customer"),
     )
-    return decimals_as_doubles(report)
 
 
 def order_value_per_order(

@@ -5,11 +5,12 @@ so repeats on both sides multiply and an offer's cost and stock count once per l
 pairs are never produced: each side's count is carried as the weight of the other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import (
+    amount_sum,
     net_revenue,
     or_zero,
     ratio,
@@ -22,11 +23,31 @@ from martworks.operators.warehouse.sales import (
     CATEGORY,
     PAIR,
     geography_of,
+    margin_total,
     offer_totals,
     with_geography,
 )
 
 
+def _sales_per_pair(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*PAIR).agg(
+        *named(
+            line_count=F.count("*"),
+            quantity=amount_sum("quantity"),
+            net_revenue=amount_sum(net_revenue()),
+            price_sum=amount_sum("extended_price"),
+            price_count=F.count("extended_price"),
+            discount_sum=amount_sum("discount"),
+            discount_count=F.count("discount"),
+        )
+    )
+
+
+def _mean_of(measure: str, weight: str) -> Column:
+    """The mean of a measure that comes as `<measure>_sum` and `<measure>_count` per pair."""
+    return ratio(weighted_sum(f"{measure}_sum", weight), F.expr(f"sum({measure}_count * {weight})"))
+
+
 def supplier_performance(
     lines: DataFrame,
     offers: DataFrame,
@@ -35,26 +56,31 @@ def supplier_performance(
     regions: DataFrame,
 ) -> DataFrame:
     """Orders, revenue, supply cost and stock per supplier that has sold something it offers."""
+    offered = offer_totals(offers, *PAIR)
+    orders = (
+        lookup(lines, offered.select(*PAIR), PAIR)
+        .groupBy("supplier_id")
+        .agg(F.count_distinct("order_id").alias("orders_fulfilled"))
+    )
     totals = (
-        lookup(lines, offer_totals(offers, *PAIR), PAIR)
+        offered.join(_sales_per_pair(lines), PAIR)
         .groupBy("supplier_id")
         .agg(
             *named(
-                orders_fulfilled=F.count_distinct("order_id"),
                 total_quantity_supplied=weighted_sum("quantity", "offer_count"),
-                total_revenue=weighted_sum("extended_price", "offer_count"),
-                net_revenue=weighted_sum(net_revenue(), "offer_count"),
-                avg_item_price=weighted_mean("extended_price", "offer_count"),
+                total_revenue=weighted_sum("price_sum", "offer_count"),
+                net_revenue=weighted_sum("net_revenue", "offer_count"),
+                avg_item_price=_mean_of("price", "offer_count"),
                 min_supply_cost=F.min("least_cost"),
-                avg_supply_cost=ratio(F.sum("cost_sum"), F.sum("cost_count")),
-                total_available_quantity=F.sum("stock"),
+                avg_supply_cost=_mean_of("cost", "line_count"),
+                total_available_quantity=F.expr("sum(stock * line_count)"),
             )
         )
     )
     profiles = with_geography(suppliers, nations, regions).select(
         "supplier_id", "supplier_name", *geography_of("supplier")
     )
-    return decimals_as_doubles(profiles.join(totals, "supplier_id"))
+    return decimals_as_doubles(profiles.join(orders, "supplier_id", "left").join(totals, "supplier_id"))
 
 
 def part_pricing_analysis(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:
@@ -62,40 +88,26 @@ def part_pricing_analysis(lines: DataFrame, offers: DataFrame, parts: DataFrame)
 
     An offer that never sold weighs as much as one that sold once.
     """
-    sold = lines.groupBy(*PAIR).agg(
-        *named(
-            line_count=F.count("*"),
-            quantity=F.sum("quantity"),
-            net_revenue=F.sum(net_revenue()),
-            discount_sum=F.sum("discount"),
-            discount_count=F.count("discount"),
-        )
+    pairs = (
+        offer_totals(offers, *PAIR)
+        .join(_sales_per_pair(lines), PAIR, "left")
+        .fillna({"line_count": 1})
+        .join(parts, "part_id")
     )
-    pairs = offer_totals(offers, *PAIR).join(sold, PAIR, "left").join(parts, "part_id")
-
-    per_offer = F.coalesce("line_count", F.lit(1))
-    costed_rows = F.col("cost_count") * per_offer
-    margin_sum = F.expr("retail_price * cost_count - cost_sum")
+    margin_weight = weight_of("retail_price", F.expr("cost_count * line_count"))
     totals = pairs.groupBy(*CATEGORY).agg(
         *named(
             part_count=F.count_distinct("part_id"),
-            avg_retail_price=weighted_mean("retail_price", F.col("offer_count") * per_offer),
+            avg_retail_price=weighted_mean("retail_price", F.expr("offer_count * line_count")),
             min_retail_price=F.min("retail_price"),
             max_retail_price=F.max("retail_price"),
             supplier_count=F.count_distinct("supplier_id"),
-            avg_supply_cost=ratio(weighted_sum("cost_sum", per_offer), F.sum(costed_rows)),
-            avg_margin=ratio(
-                weighted_sum(margin_sum, per_offer), weight_of("retail_price", costed_rows)
-            ),
-            total_available_inventory=weighted_sum("stock", per_offer),
+            avg_supply_cost=_mean_of("cost", "line_count"),
+            avg_margin=ratio(weighted_sum(margin_total(), "line_count"), margin_weight),
+            total_available_inventory=F.expr("sum(stock * line_count)"),
             total_quantity_sold=or_zero(weighted_sum("quantity", "offer_count")),
             total_net_revenue=or_zero(weighted_sum("net_revenue", "offer_count")),
-            avg_discount_applied=or_zero(
-                ratio(
-                    weighted_sum("discount_sum", "offer_count"),
-                    weighted_sum("discount_count", "offer_count"),
-                )
-            ),
+            avg_discount_applied=or_zero(_mean_of("discount", "offer_count")),
         )
     )
     return decimals_as_doubles(totals)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import (
+    amount_sum,
     days_between,
     is_late,
     is_returned,
+    mean,
     or_zero,
     ratio,
     sums,
     weight_of,
-    weighted_mean,
     weighted_sum,
 )
 from martworks.operators.skew import first_per_key, lookup
@@ -21,6 +22,7 @@ from martworks.operators.warehouse.sales import (
     PAIR,
     customer_lines,
     line_totals,
+    margin_total,
     offer_totals,
     with_geography,
 )
@@ -33,7 +35,7 @@ def supplier_stock_per_offer(
 ) -> DataFrame:
     """Every supplier's cost and stock over all its offers, and the part that never sold."""
     unsold = F.col("line_count").isNull()
-    stock_value = F.expr("available_quantity * supply_cost")
+    stock_value = F.expr("available_quantity * double(supply_cost)")
     totals = (
         lookup(offers, line_totals(lines, *PAIR), PAIR, "left")
         .groupBy("supplier_id")
@@ -41,11 +43,11 @@ def supplier_stock_per_offer(
             *named(
                 offer_count=F.count("*"),
                 min_supply_cost=F.min("supply_cost"),
-                avg_supply_cost=ratio(F.sum("supply_cost"), F.count("supply_cost")),
+                avg_supply_cost=mean("supply_cost"),
                 total_available_quantity=F.sum("available_quantity"),
-                stock_value=F.sum(stock_value),
+                stock_value=amount_sum(stock_value),
                 unsold_offers=F.count_if(unsold),
-                unsold_stock_value=F.sum(F.when(unsold, stock_value)),
+                unsold_stock_value=amount_sum(F.when(unsold, stock_value)),
             )
         )
     )
@@ -56,24 +58,23 @@ def supplier_stock_per_offer(
 
 def part_pricing_per_part(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:
     """Prices, margins, stock and sales per part category, without weighting by sales."""
-    margin_sum = F.sum(F.expr("retail_price * cost_count - cost_sum"))
-    totals = (
+    margin_sum = amount_sum(margin_total())
+    return (
         parts.join(offer_totals(offers, "part_id"), "part_id", "left")
         .join(line_totals(lines, "part_id"), "part_id", "left")
         .groupBy(*CATEGORY)
         .agg(
             *named(
                 part_count=F.count("*"),
-                avg_retail_price=ratio(F.sum("retail_price"), F.count("retail_price")),
-                avg_supply_cost=ratio(F.sum("cost_sum"), F.sum("cost_count")),
+                avg_retail_price=mean("retail_price"),
+                avg_supply_cost=ratio(amount_sum("cost_sum"), F.sum("cost_count")),
                 avg_margin=ratio(margin_sum, weight_of("retail_price", "cost_count")),
                 total_available_inventory=or_zero(F.sum("stock")),
-                total_quantity_sold=or_zero(F.sum("total_quantity")),
-                total_net_revenue=or_zero(F.sum("net_revenue")),
+                total_quantity_sold=or_zero(amount_sum("total_quantity")),
+                total_net_revenue=or_zero(amount_sum("net_revenue")),
             )
         )
     )
-    return decimals_as_doubles(totals)
 
 
 def supplier_delivery_scorecard(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def supplier_delivery_scorecard(lines: DataFrame, suppliers: DataFrame) -> DataF
                 judged_lines=F.sum("judged"),
                 late_lines=F.sum("late"),
                 late_rate=late_rate,
-                expected_late_rate=weighted_mean("mode_rate", "judged"),
+                expected_late_rate=F.expr("sum(mode_rate * judged) / sum(judged)"),
                 avg_days_late=ratio(F.sum("days_late"), F.sum("late")),
                 returned_lines=F.sum("returned"),
             )
@@ -126,7 +127,7 @@ def cheapest_supplier_savings(lines: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy(*best.columns)
         .agg(
             *named(
-                units_sold=F.sum("total_quantity"),
+                units_sold=amount_sum("total_quantity"),
                 actual_cost=weighted_sum("least_cost", "total_quantity"),
                 possible_savings=weighted_sum(overpaid, "total_quantity"),
             )

@@ -86,7 +86,7 @@ def variety_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and revenue per ship mode over all lines, before any join drops some."""
-    return decimals_as_doubles(line_totals(_lines(spark, data_dir), "ship_mode"))
+    return line_totals(_lines(spark, data_dir), "ship_mode").drop("decimal_revenue")
 
 
 def means_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +175,4 @@ def part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, parts = read_staged(spark, data_dir, LINES, PARTS)
     sold = parts.join(line_totals(lines, "part_id"), "part_id", "left")
     totals = [measures.or_zero(name).alias(name) for name in ("total_quantity", "net_revenue")]
-    return decimals_as_doubles(sold.select("part_id", *totals))
+    return sold.select("part_id", *totals)

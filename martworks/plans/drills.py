@@ -8,7 +8,6 @@ from martworks.jobs.model_run import PROJECT, RunFailedError, model_id, run_mode
 from martworks.jobs.run_records import RunResultStore, ShardStore
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.logs.search import rows_per_index
-from martworks.operators.runs.documents import listed_items
 from martworks.operators.warehouse.models import MODELS, ORDERS
 from martworks.sources.tables import from_records, read_table, stream_table, table_location
 from martworks.storage.scratch import scratch_location
@@ -52,9 +51,8 @@ def warehouse_build_resume(spark: SparkSession, data_dir: str, broken: str = ORD
         ),
         "model STRING, unique_id STRING, first_status STRING, first_attempts INT, resumed_attempts INT",
     )
-    published = listed_items(results.read(), "results", "unique_id STRING, status STRING")
     return (
-        passes.join(published, "unique_id", "left")
+        passes.join(results.results(), "unique_id", "left")
         .join(warehouse.summary(), "model")
         .select(*passes.drop("unique_id").columns, *named(final_status=F.col("status")), "row_count")
     )

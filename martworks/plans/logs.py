@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
 from martworks.jobs.log_indexes import LogIndexes

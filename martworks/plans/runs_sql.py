@@ -10,10 +10,17 @@ def _string(value: str, path: str) -> str:
     return _typed(value, path, "'VARCHAR'", "VARCHAR")
 
 
+# DuckDB also accepts NaN, infinities and trailing commas, so these are looked for outside strings.
+_IS_STRICT_JSON = r"""
+    json_valid(body) AND NOT regexp_matches(
+        regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]'
+    )
+"""
+
 # Common table expressions: every upload and its results, and the same for current shards only.
 RESULTS = f"""
     uploads AS (
-        SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc,
+        SELECT *, CASE WHEN {_IS_STRICT_JSON} THEN body END::JSON AS doc,
             json_type(doc) IS NOT DISTINCT FROM 'OBJECT' AS readable,
             ifnull(json_extract(doc, '$.results[*]'), []) AS items,
             upload_id = max(upload_id) OVER (PARTITION BY project, run_id, task_id) AS is_current

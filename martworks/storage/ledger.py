@@ -1,5 +1,7 @@
 """Remembering which keys have been seen, so that distinct counts stay exact across batches."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +31,23 @@ class KeyLedger:
             new_keys = keys.join(known, keys.columns, "left_anti")
             self._table.append(new_keys.withColumn("batch", F.lit(batch)), batch)
         return self._table.read().where(F.col("batch") == batch).drop("batch")
+
+
+class DistinctCounter:
+    """Exact distinct counts per group that can be added up over batches.
+
+    `counts` maps the name of each count to the column it counts. Groups and values are integers.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, group: str, counts: Mapping[str, str]):
+        self._group = group
+        self._counts = counts
+        self._ledger = KeyLedger(spark, location, f"{group} BIGINT, counted INT, value BIGINT")
+
+    def count_new(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Per group, how many of the values in `rows` it has not had in an earlier batch."""
+        counted = F.posexplode(F.array(*self._counts.values())).alias("counted", "value")
+        new_values = self._ledger.admit(rows.select(self._group, counted).dropna().distinct(), batch)
+        return new_values.groupBy(self._group).agg(
+            *(F.count_if(F.col("counted") == i).alias(name) for i, name in enumerate(self._counts))
+        )

@@ -1,13 +1,11 @@
 """Marts kept current from a stream of staged order lines, while the other tables stand still."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martworks.functions.columns import named, union_all
-from martworks.functions.measures import sums
+from martworks.functions.columns import union_all
 from martworks.operators.warehouse import customer_marts
 from martworks.operators.warehouse.sales import orders_with_totals, with_geography
-from martworks.storage.ledger import KeyLedger
+from martworks.storage.ledger import DistinctCounter
 from martworks.storage.scratch import cached
 from martworks.streaming.base import StreamingJob
 
@@ -17,7 +15,7 @@ class LiveRevenueByRegion(StreamingJob):
 
     TOTALS = """
         region_name STRING, nation_name STRING, customer_count BIGINT, order_count BIGINT,
-        net_revenue DECIMAL(38,4), price_sum DECIMAL(38,2), price_weight BIGINT
+        net_revenue DOUBLE, price_sum DOUBLE, price_weight BIGINT
     """
 
     def __init__(
@@ -31,7 +29,8 @@ class LiveRevenueByRegion(StreamingJob):
         super().__init__(orders.sparkSession, location)
         self._orders, self._customers, self._geography = orders, customers, (nations, regions)
         self._totals = self._table("mart", self.TOTALS)
-        self._seen = KeyLedger(self.spark, f"{location}/seen", "nation_id INT, kind STRING, key BIGINT")
+        counts = {"customer_count": "customer_id", "order_count": "order_id"}
+        self._seen = DistinctCounter(self.spark, f"{location}/seen", "nation_id", counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("order_id", "line_number", "quantity", "extended_price", "discount", "tax")
@@ -43,17 +42,9 @@ class LiveRevenueByRegion(StreamingJob):
             .select("nation_id", "customer_id", "order_id", "total_price", "line_count", "net_revenue")
         )
         with cached(per_order):
-            keys = per_order.unpivot("nation_id", ["customer_id", "order_id"], "kind", "key")
-            newcomers = self._seen.admit(keys.distinct(), batch)
-            counts = newcomers.groupBy("nation_id").agg(
-                *named(
-                    customer_count=F.count_if(F.col("kind") == "customer_id"),
-                    order_count=F.count_if(F.col("kind") == "order_id"),
-                )
-            )
-            amounts = per_order.groupBy("nation_id").agg(
-                *sums("net_revenue"), *customer_marts.weighted_prices("line_count")
-            )
+            counts = self._seen.count_new(per_order, batch)
+            measures = customer_marts.revenue_and_prices("line_count")
+            amounts = per_order.groupBy("nation_id").agg(*measures)
             added = with_geography(union_all([counts, amounts]), *self._geography)
             totals = customer_marts.add_region_totals(union_all([self._totals.read(), added]))
             self._totals.replace(totals, batch)
@@ -67,7 +58,7 @@ class LiveShippingAnalysis(StreamingJob):
 
     TOTALS = """
         ship_mode STRING, customer_region STRING, customer_nation STRING, shipment_count BIGINT,
-        total_quantity_shipped DECIMAL(38,2), net_revenue DECIMAL(38,4), late_deliveries BIGINT,
+        total_quantity_shipped DOUBLE, net_revenue DOUBLE, late_deliveries BIGINT,
         returned_items BIGINT, delivery_days_sum BIGINT, delivery_days_count BIGINT,
         receipt_vs_commit_days_sum BIGINT, receipt_vs_commit_days_count BIGINT,
         days_to_ship_sum BIGINT, days_to_ship_count BIGINT

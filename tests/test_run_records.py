@@ -98,8 +98,9 @@ def test_shards_stay_if_the_document_cannot_be_written(spark, shards, tmp_path):
 
 def test_a_long_run_goes_on_in_further_pages(spark):
     uploads = [upload(n, "r", f"t{n:02}", result(f"m{n}a"), result(f"m{n}b")) for n in range(20)]
-    contents = documents.shard_contents(table(spark, "run_shards", *uploads))
-    pages = documents.run_documents(documents.good_runs(contents), contents, page_size=7)
+    stored = table(spark, "run_shards", *uploads)
+    facts = documents.shard_facts(stored)
+    pages = documents.run_documents(documents.good_runs(facts), facts, stored, page_size=7)
     written = sorted(map(json.loads, pages.toJSON().collect()), key=lambda page: page["page"])
     assert [len(page["results"]) for page in written] == [7, 7, 7, 7, 7, 5]
     assert ["metadata" in page for page in written] == [True] + [False] * 5
