@@ -17,6 +17,7 @@ from martworks.plans.index import all_queries
 from martworks.session import build_session
 from martworks.sources.tables import read_table, stream_table
 from martworks.storage.metastore import Schema
+from martworks.storage.scratch import temporary_scratch
 from martworks.streaming.logs import LogAggregator
 
 SHOWN_ROWS = 50
@@ -92,7 +93,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martworks", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set up with")
+    parser.add_argument("--master", help="Spark master, if not the configured one")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what they do.")
 
@@ -115,14 +116,15 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (daily, finalize):
         subparser.add_argument("--state", required=True, help="folder for what the job keeps")
     daily.add_argument("--run-id", default=f"scheduled__{utc_now().date()}")
-    daily.add_argument("--create-schema", action="store_true", help="instead of stopping without it")
+    daily.add_argument("--create-schema", action="store_true", help="do not stop if it is missing")
 
     sql = command("sql", _sql)
     sql.add_argument("folder")
     sql.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     sql.add_argument("--restarts", type=int, default=0)
 
-    aggregate, expire = command("aggregate-logs", _aggregate_logs), command("expire-logs", _expire_logs)
+    aggregate = command("aggregate-logs", _aggregate_logs)
+    expire = command("expire-logs", _expire_logs)
     for subparser in (aggregate, expire):
         subparser.add_argument("--target", required=True, help="folder of the two sinks")
     aggregate.add_argument("producers", nargs="+", help="data folders that hold log_events.parquet")
@@ -140,4 +142,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("martworks").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with temporary_scratch():
+        args.run(spark, args)

@@ -9,7 +9,7 @@ from martworks.session import concurrently
 from martworks.sources.schemas import SCHEMAS
 from martworks.storage.versioned import VersionedTable
 
-# Beside its entry, a row notes what the last sync did to it and how many nodes the last import found.
+# A row also notes what the last sync did to its entry, and how many nodes the last import found.
 BOOKKEEPING = {"action": "STRING", "matched_nodes": "BIGINT"}
 
 
@@ -20,7 +20,9 @@ class Catalog:
     complete. Until the first change the entries are `initial_entries`, or none.
     """
 
-    def __init__(self, spark: SparkSession, location: str, initial_entries: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, initial_entries: DataFrame | None = None
+    ):
         notes = ", ".join(f"{name} {data_type}" for name, data_type in BOOKKEEPING.items())
         self.spark = spark
         self._initial_entries = initial_entries
@@ -63,8 +65,8 @@ class Catalog:
     def import_statuses(self, nodes: DataFrame, results: DataFrame) -> None:
         """Note against each model's relation how the model fared in a run."""
         outcomes = model_docs.documenting_nodes(nodes).join(results, "unique_id")
-        statuses = outcomes.select("relation", "precedence", "status")
-        self._statuses.replace(first_per_key(statuses, ["relation"], "precedence").drop("precedence"))
+        statuses = first_per_key(outcomes, ["relation"], "precedence")
+        self._statuses.replace(statuses.select("relation", "status"))
 
     def rebuild_search_index(self) -> None:
         self._index.replace(search.search_index(self.entries()))

@@ -24,7 +24,7 @@ LAYER_TAGS = SOURCE, STAGING, MART = ["source", "staging", "mart"]
 
 
 class SchemaMissingError(RuntimeError):
-    """The warehouse's schemas have not been created yet."""
+    """The schema that the models are to be built in has not been created yet."""
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,9 @@ class DailyRun:
 
         Repeating the id of a failed run resumes it without building its finished models again.
         """
-        for schema in (self.warehouse.schema, self.warehouse.sources):
-            if not schema.exists():
-                raise SchemaMissingError(f"Create the schema {schema.name} before the first run")
+        if not self.warehouse.schema.exists():
+            raise SchemaMissingError(f"The schema {self.warehouse.schema.name} does not exist")
+        self.warehouse.sources.create()
 
         run_models(self.warehouse.build_model, self.shards, run_id)
 
@@ -119,14 +119,11 @@ class DailyRun:
         def short_name(fqn: str) -> Column:
             return F.substring_index(fqn, ".", -1)
 
-        sizes = (
-            union_all(
-                node.schema.read(node.name).select(F.lit(self._fqn(node.schema, node.name)).alias("fqn"))
-                for node in self._nodes()
-            )
-            .groupBy("fqn")
-            .agg(F.count("*").alias("row_count"))
-        )
+        def size_of(node: _Node) -> DataFrame:
+            fqn = F.lit(self._fqn(node.schema, node.name))
+            return node.schema.read(node.name).agg(*named(fqn=fqn, row_count=F.count("*")))
+
+        sizes = union_all(map(size_of, self._nodes()))
         inputs = (
             self.catalog.lineage()
             .groupBy(F.col("downstream_fqn").alias("fqn"))
@@ -143,7 +140,7 @@ class DailyRun:
                     name=short_name("fqn"),
                     layer=F.get(F.array_intersect("tags", F.lit(LAYER_TAGS)), 0),
                     kind=F.col("kind"),
-                    row_count=F.coalesce("row_count", F.lit(0)),
+                    row_count=F.col("row_count"),
                     column_count=list_length("column_list"),
                     status=F.col("status"),
                     upstream=F.concat_ws(",", "inputs"),
@@ -163,5 +160,6 @@ class DailyRun:
             nodes.append(_Node(source_id, sources, staging.source, SOURCE))
             nodes.append(_Node(model_id(name), models, name, STAGING, (source_id,)))
         for name, mart in MARTS.items():
-            nodes.append(_Node(model_id(name), models, name, MART, tuple(map(model_id, mart.reads))))
+            inputs = tuple(map(model_id, mart.reads))
+            nodes.append(_Node(model_id(name), models, name, MART, inputs))
         return nodes

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import named, union_all
 from martworks.functions.measures import TAXED_DECIMALS, amount_sum, amount_sums, sums
 from martworks.operators.warehouse import customer_marts
-from martworks.operators.warehouse.customer_marts import ORDER_TOTALS
+from martworks.operators.warehouse.customer_marts import ORDER_TOTALS, VARIETY
 from martworks.storage.ledger import DistinctCounter
 from martworks.storage.versioned import VersionedTable
 
 
 class IncrementalOrderSummary:
-    """The order summary, partitioned by the orders' `period` so that new lines rewrite few of them."""
+    """The order summary, partitioned by `period` of the order date so that merges stay local."""
 
     SCHEMA = """
         order_id BIGINT, order_date DATE, order_status STRING, order_priority STRING,
@@ -89,8 +89,7 @@ class IncrementalCustomerValue:
         spark = customers.sparkSession
         self._profiles = customer_marts.customer_profiles(customers, nations, regions)
         self._table = VersionedTable(spark, f"{location}/mart", self.SCHEMA)
-        variety = {"distinct_parts": "part_id", "distinct_suppliers": "supplier_id"}
-        self._variety = DistinctCounter(spark, f"{location}/variety", "customer_id", variety)
+        self._variety = DistinctCounter(spark, f"{location}/variety", "customer_id", VARIETY)
 
     def merge(self, lines: DataFrame, orders: DataFrame, batch: int) -> None:
         """Add orders that no earlier batch had, with all their lines. Other lines are ignored."""

@@ -54,7 +54,8 @@ class ShardStore:
         """Take out each run's shards up to its `last_upload_id`; any uploaded since then stay."""
         touched = self._table.partitions_of(runs)
         if touched:
-            marked = lookup(self._table.read(touched), runs.select(*RUN, "last_upload_id"), RUN, "left")
+            limits = runs.select(*RUN, "last_upload_id")
+            marked = lookup(self._table.read(touched), limits, RUN, "left")
             kept = marked.where("last_upload_id IS NULL OR upload_id > last_upload_id")
             self._table.replace_partitions(kept, touched)
             self._table.discard_superseded()
@@ -104,7 +105,7 @@ class RunResultStore(DocumentStore):
 
 
 class ArtifactStore(DocumentStore):
-    """Each project's run result, manifest and column catalog, where the catalog import finds them."""
+    """Each project's run result, manifest and column catalog, for the catalog import to read."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, location, documents.ARTIFACT_SCHEMA, ["project"], buckets)
@@ -113,14 +114,16 @@ class ArtifactStore(DocumentStore):
         """Publish and return each project's newest good run. Other projects keep what they had."""
         facts = materialize(documents.shard_facts(uploads))
         runs = materialize(last_per_key(documents.good_runs(facts), ["project"], "last_upload_id"))
+        cataloged = materialize(documents.cataloged(nodes, crawls))
         artifacts = {
             "run_results": documents.run_documents(runs, facts, uploads),
             "manifest": documents.node_documents(runs, nodes),
-            "catalog": documents.node_documents(runs, materialize(documents.cataloged(nodes, crawls))),
+            "catalog": documents.node_documents(runs, cataloged),
         }
         labelled = (rows.withColumn("artifact", F.lit(name)) for name, rows in artifacts.items())
         self.put(union_all(labelled), runs)
         return runs
 
     def manifest_nodes(self) -> DataFrame:
-        return self.read().where("artifact = 'manifest'").select(F.inline("nodes")).drop("column_list")
+        manifests = self.read().where("artifact = 'manifest'")
+        return manifests.select(F.inline("nodes")).drop("column_list")

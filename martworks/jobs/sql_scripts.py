@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from fnmatch import fnmatchcase
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -22,7 +23,7 @@ def read_statements(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 
     Every semicolon ends a statement, even one inside a literal or a comment.
     """
-    scripts = [name for name in files.list_files(spark, folder) if name.endswith(".sql")]
+    scripts = [name for name in files.list_files(spark, folder) if fnmatchcase(name, "[!.]*.sql")]
     if not scripts:
         raise FileNotFoundError(f"{folder} holds no SQL script")
     return [

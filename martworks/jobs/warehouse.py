@@ -141,4 +141,5 @@ class Warehouse:
         table = self._versions(mart)
         (folder,) = table.version().folders_of()
         columns = glossary.commented(mart, table.schema())
-        self.schema.point_table(mart, f"{table.location}/{folder}", columns, glossary.RELATIONS[mart])
+        location = f"{table.location}/{folder}"
+        self.schema.point_table(mart, location, columns, glossary.RELATIONS[mart])

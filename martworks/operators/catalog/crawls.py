@@ -43,7 +43,7 @@ def sync_entries(entries: DataFrame, crawls: DataFrame) -> DataFrame:
     crawler found none.
     """
     listed = distinct_listings(in_latest_crawl(crawls))
-    crawled_services = crawls.select("service", F.lit(True).alias("crawled")).distinct()
+    crawled_services = latest_crawls(crawls).withColumnRenamed("crawled_at", "crawled")
     merged = lookup(entries, crawled_services, "service", "left").join(
         listed.select(*RELATION, F.struct(*CONTENT).alias("listed")), RELATION, "full"
     )
@@ -80,7 +80,8 @@ def sightings(listings: DataFrame) -> DataFrame:
 
 def combine_sightings(seen: DataFrame) -> DataFrame:
     """Reduce sightings to one per relation, `deleted` if its service has been crawled since."""
-    newest = F.max_by(F.struct("last_seen", "listing_id", *CONTENT), F.expr("(last_seen, listing_id)"))
+    age = ["last_seen", "listing_id"]
+    newest = F.max_by(F.struct(*age, *CONTENT), F.struct(*age))
     relations = (
         seen.groupBy(*RELATION)
         .agg(*named(first_seen=F.min("first_seen"), newest=newest))

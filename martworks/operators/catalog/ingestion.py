@@ -51,8 +51,8 @@ def _shown_state(status: str) -> Column:
 
 
 def _triggers(events: DataFrame) -> DataFrame:
-    triggers = events.where(is_trigger())
-    return triggers.selectExpr("record_id AS trigger_id", "ingestion", "ts_ms trigger_ms").distinct()
+    triggers = events.where(is_trigger()).select("record_id", "ingestion", "ts_ms")
+    return triggers.toDF("trigger_id", *START).distinct()
 
 
 def _starts(events: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def apply_docs(entries: DataFrame, nodes: DataFrame) -> DataFrame:
         "column_list": F.transform("column_list", documented),
         "matched_nodes": or_zero("matched_nodes"),
     }
-    return matched.withColumns(updates).drop("relation", "node_description", "node_tags", "overrides")
+    working_columns = ["relation", "node_description", "node_tags", "overrides"]
+    return matched.withColumns(updates).drop(*working_columns)
 
 
 def _relations_read(readers: DataFrame, nodes: DataFrame) -> DataFrame:

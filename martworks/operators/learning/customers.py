@@ -58,7 +58,9 @@ def forecast_customer_value(
     )
 
 
-def _snapshots(lines: DataFrame, orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def _snapshots(
+    lines: DataFrame, orders: DataFrame, customers: DataFrame, cutoff: date
+) -> DataFrame:
     """Each customer's history and following year, as of the cutoff and as of a year earlier."""
     in_past = F.expr("order_date < as_of")
     in_next_year = F.expr("order_date >= as_of AND order_date < add_months(as_of, 12)")
@@ -98,17 +100,22 @@ def segment_customers(orders: DataFrame, customers: DataFrame, segments: int = 5
         )
         .join(customers, "customer_id", "left_semi")
     )
-    axes = [F.expr(axis) for axis in ("-last_day", "ln(order_count)", "log1p(greatest(total_spend, 0))")]
+    axes = [-F.col("last_day"), F.ln("order_count"), F.expr("log1p(greatest(total_spend, 0))")]
     latest_day, *scales = histories.agg(
         F.max("last_day"), *(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
     ).first()
 
-    point = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)]
+    point = [
+        (axis - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, scales)
+    ]
     points = histories.withColumn("features", array_to_vector(F.array(*point)))
     if latest_day is None:
         clustered = points.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, seed=CLUSTERING_SEED, maxIter=40, tol=0.01, predictionCol="segment")
+        learner = KMeans(
+            k=segments, seed=CLUSTERING_SEED, maxIter=40, tol=0.01, predictionCol="segment"
+        )
         clustered = learner.fit(points).transform(points)
     recency = (F.lit(latest_day) - F.col("last_day")).alias("recency_days")
     return clustered.select("customer_id", recency, "order_count", "total_spend", "segment")

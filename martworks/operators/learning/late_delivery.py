@@ -33,7 +33,8 @@ def ordered_lines(
     """Lines with their order and, where known, the regions of customer and supplier."""
 
     def regions_of(parties: DataFrame, role: str) -> DataFrame:
-        return parties.join(nations, "nation_id").selectExpr(f"{role}_id", f"region_id {role}_region")
+        located = parties.join(nations, "nation_id")
+        return located.selectExpr(f"{role}_id", f"region_id AS {role}_region")
 
     placed = orders.join(regions_of(customers, "customer"), "customer_id", "left")
     return lines.join(placed, "order_id").join(
@@ -109,7 +110,7 @@ class LateDeliveryModel:
         # A line is left out of its own supplier's record, as it will be when it is scored.
         others_sum = F.col("excess_sum") - or_zero(excess)
         others_count = F.col("excess_count") - excess.isNotNull().cast("int")
-        # Equal examples become one with a weight, so the fit's many passes don't grow with the data.
+        # Equal examples become one with a weight, so the fit's passes don't grow with the data.
         examples = (
             history.join(records, "supplier_id", "left")
             .groupBy("traits", _slowness(others_sum, others_count), "label")

@@ -25,8 +25,8 @@ def forecast_revenue(
     """Forecast each region's net revenue for the months of `year`, beside the actual figures.
 
     The forecast is the region's mean month in the year before, times the damped growth of that
-    year, times the month's seasonal index. Growth and seasons are learned from all regions together,
-    and only from years with sales in every month; without such years they are neutral.
+    year, times the month's seasonal index. Growth and seasons are learned from all regions
+    together, and only from years with sales in every month; without such years they are neutral.
     """
     sales = customer_sales(lines, orders, customers, month_start=F.trunc("order_date", "month"))
     first_month, last_month = F.lit(date(year - HISTORY_YEARS, 1, 1)), F.lit(date(year, 12, 1))

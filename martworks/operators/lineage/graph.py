@@ -132,7 +132,7 @@ def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _substitute(claims: DataFrame) -> DataFrame:
-    """The pending claims one step on, with the floors of the nodes they awaited. Others drop out."""
+    """The pending claims one step on, and the floors of the nodes they awaited; others drop out."""
     awaited = claims.groupBy(F.col("node").alias("upstream")).agg(
         F.expr("max(floor) AS its_floor"),
         F.expr("max(upstream) AS its_upstream"),
@@ -187,7 +187,7 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
 
 
 def _colours(edges: DataFrame) -> DataFrame:
-    """The nodes that learn both colours. The two searches run at once, on two copies of the graph."""
+    """The nodes that learn both colours. Both searches run at once, on two copies of the graph."""
     both_ways = union_all(
         directed.selectExpr(
             f"struct(upstream AS id, {forward} AS forward) AS upstream",
@@ -200,7 +200,7 @@ def _colours(edges: DataFrame) -> DataFrame:
         .distinct()
         .intersect(edges.select("downstream").distinct())
         .selectExpr("upstream AS id", "explode(array(true, false)) AS forward")
-        .selectExpr("struct(id, forward) AS node", "0 AS label", "struct(xxhash64(id), id) AS origin")
+        .selectExpr("(id, forward) AS node", "0 AS label", "(xxhash64(id), id) AS origin")
     )
     return (
         nearest_origins(seeds, both_ways, edge_length=0)

@@ -1,6 +1,6 @@
 """Lineage, build order and impact analysis over manifest nodes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
@@ -10,6 +10,11 @@ from martworks.operators.skew import lookup
 from martworks.storage.scratch import materialize
 
 
+def _dependency() -> Column:
+    """One row for each different `unique_id` that a node depends on."""
+    return F.explode(F.array_distinct("depends_on")).alias("unique_id")
+
+
 def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with a number each, in `node`, and their distinct known dependencies as edges.
 
@@ -19,7 +24,7 @@ def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     needed = nodes.select("unique_id", "project", "kind", "tags", "depends_on")
     numbered = materialize(needed.withColumn("node", F.monotonically_increasing_id()))
     edges = (
-        numbered.selectExpr("node AS downstream", "explode(array_distinct(depends_on)) AS unique_id")
+        numbered.select(F.col("node").alias("downstream"), _dependency())
         .join(numbered, "unique_id")
         .selectExpr("node AS upstream", "downstream")
     )
@@ -52,7 +57,7 @@ def build_order(nodes: DataFrame) -> DataFrame:
         among_stuck = edges.join(stuck.toDF("upstream"), "upstream", "left_semi")
         cyclic = graph.nodes_on_cycles(materialize(among_stuck))
 
-    state = F.when(F.isnotnull("depth"), "ready").when(F.col("cyclic"), "cycle").otherwise("blocked")
+    state = F.when(F.col("cyclic"), "cycle").when(F.isnull("depth"), "blocked").otherwise("ready")
     return (
         numbered.join(waves, "node")
         .join(cyclic.withColumn("cyclic", F.lit(True)), "node", "left")
@@ -111,7 +116,8 @@ def failure_impact(failed: DataFrame, nodes: DataFrame) -> DataFrame:
             )
         )
     )
-    return numbered.select("node", "unique_id", "project", "kind").join(affected, "node").drop("node")
+    described = numbered.select("node", "unique_id", "project", "kind")
+    return described.join(affected, "node").drop("node")
 
 
 def critical_paths(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def critical_paths(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     edges = (
         steps.join(nodes.select("unique_id", "depends_on"), "unique_id")
-        .selectExpr(*RUN, "node AS downstream", "explode(array_distinct(depends_on)) AS unique_id")
+        .select(*RUN, F.col("node").alias("downstream"), _dependency())
         .join(steps, [*RUN, "unique_id"])
         .selectExpr("node AS upstream", "downstream")
     )

@@ -38,7 +38,9 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return first_per_key(events, ["event_id"], "received_at")
 
 
-def first_deliveries_where(events: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+def first_deliveries_where(
+    events: DataFrame, condition: Column, *columns: Column | str
+) -> DataFrame:
     """`columns` of the events whose first delivery meets a condition.
 
     A resend may differ from the first delivery, so all rows take part in finding that. Those that

@@ -69,7 +69,8 @@ def error_spikes(events: DataFrame, min_errors: int = 5, factor: int = 3) -> Dat
             count,
             or_zero(F.sum(count).over(day_before)).alias("errors_day_before"),
         )
-        .where((count >= min_errors) & (count * HOURS_PER_DAY > F.col("errors_day_before") * factor))
+        .where(count >= min_errors)
+        .where(count * HOURS_PER_DAY > F.col("errors_day_before") * factor)
     )
 
 

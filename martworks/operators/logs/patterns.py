@@ -62,12 +62,9 @@ def assign_templates(events: DataFrame, new_within: timedelta = timedelta(days=1
             events.select("event_id", "received_at", event_time().alias("time"), "message")
         )
     )
+    message_lines = F.split(F.coalesce("message", F.lit("")), r"[\r\n]+")
     lines = (
-        messages.select(
-            "event_id",
-            "time",
-            F.posexplode(F.split(F.coalesce("message", F.lit("")), r"[\r\n]+")).alias("place", "line"),
-        )
+        messages.select("event_id", "time", F.posexplode(message_lines).alias("place", "line"))
         .withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
         .withColumn("line_id", _fingerprint(F.col("line")))
     )

@@ -35,7 +35,7 @@ def rows_per_index(**stores: DataFrame) -> DataFrame:
 
 
 def sample(events: DataFrame, pattern: str, count: int) -> DataFrame:
-    """The earliest `count` documents of the indexes that match a `*` wildcard, numbered by `hit`."""
+    """The earliest `count` documents of the indexes that match a wildcard, numbered by `hit`."""
     earliest_first = [event_time(), "event_id", "received_at"]
     hits = (
         events.withColumn("log_index", log_index())

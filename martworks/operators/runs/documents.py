@@ -99,7 +99,9 @@ def run_documents(
 
 def cataloged(nodes: DataFrame, crawls: DataFrame) -> DataFrame:
     """The nodes whose relation is in a service's latest crawl, with its `column_list` there."""
-    listings = in_latest_crawl(crawls).selectExpr("lower(fqn) relation", "listing_id", "column_list")
+    listings = in_latest_crawl(crawls).select(
+        F.lower("fqn").alias("relation"), "listing_id", "column_list"
+    )
     return lookup(
         nodes.withColumn("relation", F.lower("fqn")),
         last_per_key(listings, ["relation"], "listing_id"),

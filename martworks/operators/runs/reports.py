@@ -44,7 +44,9 @@ def run_summaries(uploads: DataFrame) -> DataFrame:
         invocation_id=json_string(document, "$.metadata.invocation_id"),
         command=json_string(document, "$.args.which"),
     )
-    envelope = F.expr("if(readable, struct(task_id AS first_task_id, invocation_id, command), NULL)")
+    # The least of these structs is that of the first readable shard.
+    fields = F.struct(F.col("task_id").alias("first_task_id"), "invocation_id", "command")
+    envelope = F.when(F.col("readable"), fields)
     runs = shards.groupBy(*RUN).agg(
         *named(shard_count=F.count("*"), unreadable_count=F.count_if(~F.col("readable"))),
         *sums("result_count", "elapsed_time"),

@@ -48,7 +48,11 @@ def lookup(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    size: Column | None = None,
 ) -> DataFrame:
     """Number each key's rows from 0 in `order`, without gathering a key in one task.
 

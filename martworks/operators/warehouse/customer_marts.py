@@ -39,6 +39,7 @@ ORDER_TOTALS = [
     "net_revenue",
     "total_with_tax",
 ]
+VARIETY = {"distinct_parts": "part_id", "distinct_suppliers": "supplier_id"}
 SHIPPING_GROUP = ["ship_mode", "customer_region", "customer_nation"]
 SHIPPING_SPANS = {
     "delivery_days": ("ship_date", "receipt_date"),
@@ -127,7 +128,7 @@ def customer_lifetime_value(
     Distinct parts and suppliers don't add up over orders, so they are counted on narrow rows of
     their own. Spark shuffles those by value as well as by customer, which spreads a large one.
     """
-    counts = [F.count_distinct(f"{key}_id").alias(f"distinct_{key}s") for key in ("part", "supplier")]
+    counts = [F.count_distinct(column).alias(name) for name, column in VARIETY.items()]
     variety = lines.join(orders, "order_id").groupBy("customer_id").agg(*counts)
     totals = customer_totals(lines, orders).join(variety, "customer_id", "left")
     profiles = customer_profiles(customers, nations, regions)

@@ -1,7 +1,7 @@
 """What the warehouse's relations and columns mean.
 
 These texts become table and column comments, and reach the data catalog through the manifest.
-A column name means the same wherever it occurs, and a raw column takes the text of its staging name.
+A column name means the same wherever it occurs; a raw column takes the text of its staging name.
 """
 
 from pyspark.sql.types import StructField, StructType

@@ -80,7 +80,8 @@ def supplier_performance(
     profiles = with_geography(suppliers, nations, regions).select(
         "supplier_id", "supplier_name", *geography_of("supplier")
     )
-    return decimals_as_doubles(profiles.join(orders, "supplier_id", "left").join(totals, "supplier_id"))
+    figures = orders.join(totals, "supplier_id")
+    return decimals_as_doubles(profiles.join(figures, "supplier_id"))
 
 
 def part_pricing_analysis(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:

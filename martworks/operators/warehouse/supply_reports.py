@@ -26,6 +26,7 @@ from martworks.operators.warehouse.sales import (
     offer_totals,
     with_geography,
 )
+from martworks.storage.scratch import materialize
 
 DELIVERY_PERCENTILES = (50, 90, 99)
 
@@ -51,9 +52,9 @@ def supplier_stock_per_offer(
             )
         )
     )
-    report = decimals_as_doubles(suppliers.select("supplier_id").join(totals, "supplier_id", "left"))
+    report = suppliers.select("supplier_id").join(totals, "supplier_id", "left")
     counts_and_sums = [name for name in report.columns if not name.endswith("_supply_cost")]
-    return report.fillna(0, counts_and_sums)
+    return decimals_as_doubles(report).fillna(0, counts_and_sums)
 
 
 def part_pricing_per_part(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def supplier_delivery_scorecard(lines: DataFrame, suppliers: DataFrame) -> DataF
     """Each supplier's late rate beside the rate that its mix of ship modes would predict."""
     days_late = F.when(is_late(), days_between("commit_date", "receipt_date"))
     # Wrapped in a struct, a null ship mode joins like any other.
-    per_mode = (
+    per_mode = materialize(
         lines.where(is_late().isNotNull())
         .groupBy("supplier_id", F.struct("ship_mode").alias("mode"))
         .agg(

@@ -25,7 +25,9 @@ def catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _stored_catalog(spark, data_dir)
     catalog.sync(read_table(spark, data_dir, "catalog_crawls"))
     sizes = named(column_count=list_length("column_list"), tag_count=list_length("tags"))
-    return catalog.entries().select("service", "fqn", "kind", "description", *sizes, "deleted", "action")
+    return catalog.entries().select(
+        "service", "fqn", "kind", "description", *sizes, "deleted", "action"
+    )
 
 
 def catalog_model_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,13 @@ def catalog_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.search_index()
 
 
+def catalog_search(spark: SparkSession, data_dir: str, words: str = "price date") -> DataFrame:
+    """Index the catalog and find the entries that have all the words, with a relevance score."""
+    catalog = _stored_catalog(spark, data_dir)
+    catalog.rebuild_search_index()
+    return catalog.search(words)
+
+
 def catalog_column_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description of every cataloged column, taken from the models where they have one."""
     return model_docs.column_docs(*_entries_and_nodes(spark, data_dir)).drop("service")
@@ -60,7 +69,8 @@ def catalog_doc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data tests of each relation, with their latest outcome and how often they failed."""
-    return model_docs.data_test_outcomes(*read_tables(spark, data_dir, "run_shards", "manifest_nodes"))
+    uploads, nodes = read_tables(spark, data_dir, "run_shards", "manifest_nodes")
+    return model_docs.data_test_outcomes(uploads, nodes)
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:

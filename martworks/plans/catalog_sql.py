@@ -80,6 +80,14 @@ CATALOG_SEARCH_INDEX = r"""
     GROUP BY term, fqn
 """
 
+CATALOG_SEARCH = f"""
+    SELECT fqn, sum((1 + ln(occurrences) + in_name::INT) / ln(1 + entry_count)) AS score
+    FROM ({CATALOG_SEARCH_INDEX})
+    WHERE term IN ('price', 'date')
+    GROUP BY fqn
+    HAVING count(*) = 2
+"""
+
 CATALOG_COLUMN_DOCS = f"""
     WITH {_MATCHES}, stored AS (
         SELECT fqn, generate_subscripts(column_list, 1)::INT AS ordinal, unnest(column_list) AS col
@@ -185,7 +193,8 @@ CATALOG_SCHEMA_DRIFT = """
         FROM listings WHERE len(column_list) > 0
         WINDOW in_time AS (PARTITION BY service, fqn ORDER BY crawled_at)
     ), cols AS (
-        SELECT service, fqn, crawled_at, earlier, later, col.name AS column_name, col.data_type, place
+        SELECT service, fqn, crawled_at, earlier, later, place, col.name AS column_name,
+            col.data_type
         FROM (
             SELECT *, unnest(column_list) AS col, generate_subscripts(column_list, 1) AS place
             FROM readable

@@ -80,7 +80,8 @@ def line_counts_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variety_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of different orders, parts and suppliers per ship mode."""
-    counts = [F.count_distinct(f"{key}_id").alias(f"{key}s") for key in ("order", "part", "supplier")]
+    keys = ("order", "part", "supplier")
+    counts = [F.count_distinct(f"{key}_id").alias(f"{key}s") for key in keys]
     return _lines(spark, data_dir).groupBy("ship_mode").agg(*counts)
 
 
@@ -137,7 +138,8 @@ def line_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list price less the unit cost, for each offer of a known part."""
     offers, parts = read_staged(spark, data_dir, OFFERS, PARTS)
-    return offers.join(parts, "part_id").select(*PAIR, measures.margin().cast("double").alias("margin"))
+    margin = measures.margin().cast("double").alias("margin")
+    return offers.join(parts, "part_id").select(*PAIR, margin)
 
 
 def line_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:

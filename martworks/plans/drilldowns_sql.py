@@ -83,7 +83,8 @@ INCIDENTS_BY_SUPPLIER = """
 """
 
 INCIDENT_RATES_BY_SHIP_MODE = """
-    SELECT shipmode AS ship_mode, count(*) FILTER (receiptdate > commitdate) / count(*) AS late_rate,
+    SELECT shipmode AS ship_mode,
+        count(*) FILTER (receiptdate > commitdate) / count(*) AS late_rate,
         count(*) FILTER (returnflag = 'R') / count(*) AS return_rate
     FROM src_lineitem GROUP BY ALL
 """

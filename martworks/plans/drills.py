@@ -1,10 +1,8 @@
 """Recovery drills: interrupt a job on real data, restart it, and report what came of it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martworks.functions.columns import named
-from martworks.jobs.model_run import PROJECT, RunFailedError, model_id, run_models
+from martworks.jobs.model_run import PROJECT, ModelOutcome, RunFailedError, model_id, run_models
 from martworks.jobs.run_records import RunResultStore, ShardStore
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.logs.search import rows_per_index
@@ -14,6 +12,9 @@ from martworks.storage.scratch import scratch_location
 from martworks.streaming.logs import LogAggregator
 
 DRILL_RUN = "resume_drill"
+PASSES_SCHEMA = """
+    model STRING, unique_id STRING, first_status STRING, first_attempts INT, resumed_attempts INT
+"""
 RECEIVED_BEFORE_STOP = "received_at < TIMESTAMP_NTZ '2024-03-01 00:00:00'"
 
 
@@ -36,28 +37,31 @@ def warehouse_build_resume(spark: SparkSession, data_dir: str, broken: str = ORD
     second_pass = run_models(warehouse.build_model, shards, DRILL_RUN)
     results.finalize(shards, (PROJECT, DRILL_RUN))
 
-    first, second = ({o.model: o for o in outcomes} for outcomes in (first_pass, second_pass))
-    passes = from_records(
-        spark,
-        (
-            {
-                "model": model,
-                "unique_id": model_id(model),
-                "first_status": first[model].status if model in first else "not run",
-                "first_attempts": first[model].attempts if model in first else 0,
-                "resumed_attempts": second[model].attempts if model in second else 0,
-            }
-            for model in MODELS
-        ),
-        "model STRING, unique_id STRING, first_status STRING, first_attempts INT, resumed_attempts INT",
-    )
+    passes = _side_by_side(spark, first_pass, second_pass)
     return (
         passes.join(results.results(), "unique_id", "left")
         .join(warehouse.summary(), "model")
-        .select(*passes.drop("unique_id").columns, *named(final_status=F.col("status")), "row_count")
+        .selectExpr(*passes.drop("unique_id").columns, "status AS final_status", "row_count")
     )
 
 
+def _side_by_side(
+    spark: SparkSession, first_pass: list[ModelOutcome], second_pass: list[ModelOutcome]
+) -> DataFrame:
+    first, second = ({o.model: o for o in outcomes} for outcomes in (first_pass, second_pass))
+    records = [
+        {
+            "model": model,
+            "unique_id": model_id(model),
+            "first_status": first[model].status if model in first else "not run",
+            "first_attempts": first[model].attempts if model in first else 0,
+            "resumed_attempts": second[model].attempts if model in second else 0,
+        }
+        for model in MODELS
+    ]
+    return from_records(spark, records, PASSES_SCHEMA)
+
+
 def log_aggregation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop log aggregation, restart it on the backlog and once more idle, and count both sinks."""
     events = read_table(spark, data_dir, "log_events")

@@ -16,17 +16,23 @@ from martworks.storage.scratch import scratch_location
 HOLDOUT_YEAR = 2023
 
 
-def late_delivery_prediction(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def late_delivery_prediction(
+    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """Train on earlier deliveries, save the model, and score every line ordered since with it."""
     cutoff = date(year, 1, 1)
-    lines = ordered_lines(*read_staged(spark, data_dir, LINES, ORDERS, CUSTOMERS, SUPPLIERS, NATIONS))
+    inputs = read_staged(spark, data_dir, LINES, ORDERS, CUSTOMERS, SUPPLIERS, NATIONS)
+    lines = ordered_lines(*inputs)
     location = scratch_location(spark, "late_delivery_model")
     LateDeliveryModel.train(lines, cutoff).save(location)
-    scored = LateDeliveryModel.load(spark, location).score(lines.where(F.col("order_date") >= cutoff))
+    model = LateDeliveryModel.load(spark, location)
+    scored = model.score(lines.where(F.col("order_date") >= cutoff))
     return scored.select("order_id", "line_number", is_late().alias("was_late"), "late_probability")
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """Each existing customer's predicted and actual net revenue in a year."""
     inputs = read_staged(spark, data_dir, LINES, ORDERS, CUSTOMERS)
     return forecast_customer_value(*inputs, date(year, 1, 1))

@@ -59,7 +59,8 @@ LOG_SEARCH = f"""
 
 LOG_MESSAGE_PATTERNS = rf"""
     WITH {EVENTS}, split AS (
-        SELECT *, regexp_extract_all(regexp_split_to_array(message, '[\r\n]')[1], '[^ \t]+') AS tokens
+        SELECT *,
+            regexp_extract_all(regexp_split_to_array(message, '[\r\n]')[1], '[^ \t]+') AS tokens
         FROM firsts WHERE message IS NOT NULL
     )
     SELECT container_name,

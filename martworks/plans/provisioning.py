@@ -31,7 +31,7 @@ def storage_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the bundled scripts, which load the order lines into a table and report on their status."""
+    """Run the bundled scripts, which load the order lines and report on their status."""
     schema = Schema.scratch(spark, "line_status")
     parameters = {
         "schema": schema.name,

@@ -47,7 +47,11 @@ def line_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, orders = read_tables(spark, data_dir, "src_lineitem", "src_orders")
     quarantine.add(quality.with_line_faults(lines, orders))
     return quarantine.quarantined().selectExpr(
-        "orderkey order_id", "linenumber line_number", "partkey part_id", "suppkey supplier_id", "reasons"
+        "orderkey AS order_id",
+        "linenumber AS line_number",
+        "partkey AS part_id",
+        "suppkey AS supplier_id",
+        "reasons",
     )
 
 

@@ -70,7 +70,8 @@ def part_pricing_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each supplier is late, against what its ship modes would lead one to expect."""
-    return supply_reports.supplier_delivery_scorecard(*read_staged(spark, data_dir, LINES, SUPPLIERS))
+    lines, suppliers = read_staged(spark, data_dir, LINES, SUPPLIERS)
+    return supply_reports.supplier_delivery_scorecard(lines, suppliers)
 
 
 def cheapest_supplier_savings(spark: SparkSession, data_dir: str) -> DataFrame:

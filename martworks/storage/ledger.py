@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.storage.scratch import Checkpoint
 from martworks.storage.versioned import VersionedTable
 
 
@@ -25,13 +26,24 @@ class KeyLedger:
         Asked again for the same batch, as after a crash, it gives the same answer.
         """
         if not self._table.has_batch(batch):
-            self._table.compact()
-            self._table.discard_superseded()
-            known = self._table.read(self._table.partitions_of(keys))
-            new_keys = keys.join(known, keys.columns, "left_anti")
-            self._table.append(new_keys.withColumn("batch", F.lit(batch)), batch)
+            self._record(keys, batch)
         return self._table.read().where(F.col("batch") == batch).drop("batch")
 
+    def _record(self, keys: DataFrame, batch: int) -> None:
+        stamped = keys.withColumn("batch", F.lit(batch))
+        if not self._table.partitions():
+            self._table.append(stamped, batch)
+            return
+        self._table.compact()
+        self._table.discard_superseded()
+        # Written out, the batch has a known size. Spark broadcasts it if it is small, and the
+        # ledger is then filtered where it lies instead of being shuffled.
+        offered = Checkpoint(stamped)
+        known = self._table.read(self._table.partitions_of(offered.rows))
+        repeats = known.join(offered.rows, keys.columns, "left_semi")
+        self._table.append(offered.rows.join(repeats, keys.columns, "left_anti"), batch)
+        offered.release()
+
 
 class DistinctCounter:
     """Exact distinct counts per group that can be added up over batches.
@@ -47,7 +59,8 @@ class DistinctCounter:
     def count_new(self, rows: DataFrame, batch: int) -> DataFrame:
         """Per group, how many of the values in `rows` it has not had in an earlier batch."""
         counted = F.posexplode(F.array(*self._counts.values())).alias("counted", "value")
-        new_values = self._ledger.admit(rows.select(self._group, counted).dropna().distinct(), batch)
+        values = rows.select(self._group, counted).dropna().distinct()
+        new_values = self._ledger.admit(values, batch)
         return new_values.groupBy(self._group).agg(
             *(F.count_if(F.col("counted") == i).alias(name) for i, name in enumerate(self._counts))
         )

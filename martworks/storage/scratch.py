@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.storage.files import OwnFolder
 
+_scratch_folders: set[OwnFolder] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -25,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    return OwnFolder(spark, shared_folder(spark), purpose)
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    _scratch_folders.add(folder)
+    return folder
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +37,25 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return scratch_folder(spark, purpose).location
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process, in any thread, made in the block.
+
+    Frames read lazily from such folders, so their results must be used or saved inside the block.
+    """
+    earlier = set(_scratch_folders)
+    try:
+        yield
+    finally:
+        for folder in _scratch_folders - earlier:
+            _release(folder)
+
+
+def _release(folder: OwnFolder) -> None:
+    folder.remove()
+    _scratch_folders.discard(folder)
+
+
 class Checkpoint:
     """A frame computed once and written to the shared folder as Parquet.
 
@@ -48,7 +71,7 @@ class Checkpoint:
 
     def release(self) -> None:
         """Free the space; `rows` cannot be read afterwards."""
-        self._folder.remove()
+        _release(self._folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martworks.functions.columns import union_all
+from martworks.functions.columns import named, union_all
 from martworks.functions.measures import ratio
 from martworks.jobs.log_indexes import LogIndexes
 from martworks.operators.logs import monitoring
@@ -18,7 +18,7 @@ from martworks.operators.logs.events import (
 )
 from martworks.storage.ledger import KeyLedger
 from martworks.storage.scratch import cached
-from martworks.streaming.base import StreamingJob, triggered
+from martworks.streaming.base import StreamingJob, triggered, within_range_of
 
 
 class JsonLineSink:
@@ -69,16 +69,13 @@ class DeduplicatingIndexSink(IndexSink):
             self.indexes.replace_partitions(arrivals, [], batch)
             return
 
-        # Ids mostly rise with time, so their range lets Parquet skip nearly all stored row groups.
-        least_id, greatest_id = rows.agg(F.min("event_id"), F.max("event_id")).first()
-        stored = (
-            self.indexes.read()
-            .where(F.col("event_id").between(least_id, greatest_id))
-            .select("event_id", F.col("received_at").alias("stored_at"), log_index().alias("stored_in"))
+        stored = within_range_of(rows, self.indexes.read(), "event_id").select(
+            "event_id", *named(stored_at=F.col("received_at"), stored_in=log_index())
         )
         compared = arrivals.join(stored, "event_id", "left")
         with cached(compared.where("stored_at IS NULL OR received_at < stored_at")) as winners:
-            outdated = [name for (name,) in winners.select("stored_in").dropna().distinct().collect()]
+            displaced_from = winners.select("stored_in").dropna().distinct()
+            outdated = [name for (name,) in displaced_from.collect()]
             kept = self.indexes.read(outdated).join(winners, "event_id", "left_anti")
             changed = kept.unionByName(winners.select(*rows.columns))
             self.indexes.replace_partitions(changed, outdated, batch)
@@ -94,7 +91,9 @@ class LogAggregator:
         self.json_sink = JsonLineSink(spark, f"{location}/json")
         self.index_sink = IndexSink(spark, f"{location}/index")
 
-    def start(self, producers: Iterable[DataFrame], every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, producers: Iterable[DataFrame], every: str | None = None
+    ) -> list[StreamingQuery]:
         events = union_all(producers)
         return [sink.start(events, every) for sink in (self.json_sink, self.index_sink)]
 
@@ -117,7 +116,9 @@ class LiveErrorRates(StreamingJob):
     """
 
     output_mode = "update"
-    WINDOWS = "window_start TIMESTAMP_NTZ, container_name STRING, row_count BIGINT, error_count BIGINT"
+    WINDOWS = """
+        window_start TIMESTAMP_NTZ, container_name STRING, row_count BIGINT, error_count BIGINT
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -151,7 +152,9 @@ class LiveErrorBursts(StreamingJob):
     """
 
     ERRORS = "pod_name STRING, ts TIMESTAMP_NTZ, event_id BIGINT"
-    BURSTS = "pod_name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ, error_count BIGINT"
+    BURSTS = """
+        pod_name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ, error_count BIGINT
+    """
 
     def __init__(self, spark: SparkSession, location: str, min_errors: int = 3):
         super().__init__(spark, location)

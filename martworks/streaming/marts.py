@@ -1,13 +1,15 @@
 """Marts kept current from a stream of staged order lines, while the other tables stand still."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
+from martworks.functions.measures import amount_sums, net_revenue
 from martworks.operators.warehouse import customer_marts
-from martworks.operators.warehouse.sales import orders_with_totals, with_geography
+from martworks.operators.warehouse.sales import with_geography
 from martworks.storage.ledger import DistinctCounter
 from martworks.storage.scratch import cached
-from martworks.streaming.base import StreamingJob
+from martworks.streaming.base import StreamingJob, within_range_of
 
 
 class LiveRevenueByRegion(StreamingJob):
@@ -33,13 +35,15 @@ class LiveRevenueByRegion(StreamingJob):
         self._seen = DistinctCounter(self.spark, f"{location}/seen", "nation_id", counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("order_id", "line_number", "quantity", "extended_price", "discount", "tax")
+        return stream.select("order_id", net_revenue().alias("net_revenue"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        orders = within_range_of(rows, self._orders, "order_id")
         per_order = (
-            orders_with_totals(rows, self._orders)
-            .join(self._customers, "customer_id")
-            .select("nation_id", "customer_id", "order_id", "total_price", "line_count", "net_revenue")
+            rows.groupBy("order_id")
+            .agg(F.count("*").alias("line_count"), *amount_sums("net_revenue"))
+            .join(orders.select("order_id", "customer_id", "total_price"), "order_id")
+            .join(self._customers.select("customer_id", "nation_id"), "customer_id")
         )
         with cached(per_order):
             counts = self._seen.count_new(per_order, batch)
@@ -73,7 +77,7 @@ class LiveShippingAnalysis(StreamingJob):
         regions: DataFrame,
     ):
         super().__init__(orders.sparkSession, location)
-        self._dimensions = (orders, customers, nations, regions)
+        self._orders, self._dimensions = orders, (customers, nations, regions)
         self._totals = self._table("mart", self.TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ class LiveShippingAnalysis(StreamingJob):
         return stream.select("order_id", "ship_mode", "return_flag", *amounts, *dates)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = customer_marts.shipping_totals(rows, *self._dimensions)
+        orders = within_range_of(rows, self._orders, "order_id")
+        added = customer_marts.shipping_totals(rows, orders, *self._dimensions)
         totals = customer_marts.add_shipping_totals(self._totals.read().unionByName(added))
         self._totals.replace(totals, batch)
 

@@ -38,7 +38,8 @@ class LiveRunProgress(StreamingJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._tasks.merge(reports.task_progress(rows), latest_uploads, batch)
         touched = self._tasks.last_changed()
-        self._runs.replace_partitions(reports.run_progress(self._tasks.read(touched)), touched, batch)
+        progress = reports.run_progress(self._tasks.read(touched))
+        self._runs.replace_partitions(progress, touched, batch)
 
     def read(self) -> DataFrame:
         return self._runs.read()
@@ -59,7 +60,8 @@ class LiveCatalog(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, location)
-        self._relations = self._table("relations", self.RELATIONS, hash_bucket(["service"], buckets))
+        by_service = hash_bucket(["service"], buckets)
+        self._relations = self._table("relations", self.RELATIONS, by_service)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._relations.merge(crawls.sightings(rows), crawls.combine_sightings, batch)

@@ -20,13 +20,15 @@ from martworks.sources.schemas import SCHEMAS
 
 Records = list[dict[str, Any]]
 
-TEXTS = ["", "  ", "\t", "Plain text.", "Größe_2 größe", "a,b \"c\"", "x9.x9", None]
+TEXTS = ["", "  ", "\t", "Price by date.", "Größe_2 größe", "a,b \"c\"", "x9.x9", None]
 RUN_IDS = ["r1", "R1", "2024-03-01T06:00:00+00:00", "back/a=b*c ~50% #ü", "r2", "r3", "r4"]
 TASK_IDS = ["a", "B", "a.b", "ä", "z"]
 PROJECTS = ["p", "q"]
 COLUMN_NAMES = ["id", "ID", "amount", "größe", None]
 NODE_IDS = [f"n{number}" for number in range(30)]
-BROKEN_BODIES = [None, "", " ", "[]", "null", '"text"', "7", "{}", "{'a': 1}", '{"a": NaN}', "{} {}"]
+BROKEN_BODIES = [None, "", " ", "[]", "null", '"a"', "7", "{}", "{'a': 1}", '{"a": NaN}', "{} {}"]
+AMOUNTS = ["0", "-5.25", "10", "10.01", "999.99", "1000", "2500.50"]
+MONTH_ENDS = [date(2021, 1, 30), date(2022, 1, 30), date(2022, 12, 30), date(2023, 11, 29)]
 MESSAGES = [
     None,
     "",
@@ -55,13 +57,13 @@ class _Maker(random.Random):
         return self.maybe(self.randint(0, count + 1))
 
     def money(self) -> Decimal | None:
-        return self.maybe(Decimal(self.pick("0", "-5.25", "10", "10.01", "999.99", "1000", "2500.50")))
+        return self.maybe(Decimal(self.choice(AMOUNTS)))
 
     def rate(self) -> Decimal | None:
         return self.maybe(Decimal(self.pick("0", "0", "0.08", "0.10", "0.11", "-0.01", "1")))
 
     def day(self) -> date | None:
-        start = self.pick(date(2021, 1, 30), date(2022, 1, 30), date(2022, 12, 30), date(2023, 11, 29))
+        start = self.choice(MONTH_ENDS)
         return self.maybe(start + timedelta(days=self.randint(0, 4)))
 
     def moment(self) -> datetime:
@@ -87,7 +89,8 @@ def _warehouse(m: _Maker) -> dict[str, list[tuple]]:
 
     def order(key: int) -> tuple:
         priority = m.pick("1-URGENT", "5-low ", None)
-        return key, m.key(40), m.pick("F", "o", None), m.money(), m.day(), priority, text(), 0, text()
+        status = m.pick("F", "o", None)
+        return key, m.key(40), status, m.money(), m.day(), priority, text(), 0, text()
 
     def line() -> tuple:
         keys = m.randint(0, 130), m.key(3), m.key(10), m.key(6)
@@ -135,7 +138,8 @@ def _body(m: _Maker) -> str | None:
         "elapsed_time": 99,
         "results": mostly([result() for _ in range(m.randint(0, 4))], {"status": "error"}, "[]"),
     }
-    text = json.dumps(without_some(document), indent=m.pick(None, 1), ensure_ascii=m.pick(True, False))
+    layout = {"indent": m.pick(None, 1), "ensure_ascii": m.pick(True, False)}
+    text = json.dumps(without_some(document), **layout)
     return m.pick(*[text] * 50, text[:-1], f"{text}]", f"{text},1")
 
 
@@ -149,13 +153,13 @@ def _runs(m: _Maker) -> dict[str, list[tuple]]:
         head = NODE_IDS[number], m.choice(PROJECTS), kind, m.maybe("view"), m.maybe(m.fqn())
         return *head, m.choice(TEXTS), tags, inputs, docs
 
-    ids = m.sample(range(0, 6_000_000, 1000), 160)
+    def upload(upload_id: int) -> tuple:
+        run = m.choice(PROJECTS), m.pick(*RUN_IDS * 3, f"solo{upload_id}")
+        return upload_id, *run, m.choice(TASK_IDS), m.moment(), _body(m)
+
     return {
         "manifest_nodes": [node(number) for number in range(len(NODE_IDS))],
-        "run_shards": [
-            (i, m.choice(PROJECTS), m.pick(*RUN_IDS * 3, f"solo{i}"), m.choice(TASK_IDS), m.moment(), _body(m))
-            for i in ids
-        ],
+        "run_shards": [upload(number) for number in m.sample(range(0, 6_000_000, 1000), 160)],
     }
 
 
@@ -167,21 +171,24 @@ def _catalog(m: _Maker) -> dict[str, list[tuple]]:
         tags = m.some(lambda: m.pick("pii", "Gold", "ü"), 3)
         columns = m.some(lambda: (*column(), m.choice(TEXTS)), 4)
         service = m.pick("s1", "s2", "never crawled")
-        return fqn, service, m.pick("table", "view"), m.choice(TEXTS), tags, m.random() < 0.3, columns
+        kind, deleted = m.pick("table", "view"), m.random() < 0.3
+        return fqn, service, kind, m.choice(TEXTS), tags, deleted, columns
 
     column_lists = [None, [], [None], *(m.some(column, 4) for _ in range(5))]
 
     def listing(listing_id: int) -> tuple:
         crawl = m.pick("s1", "s2", "new"), datetime(2024, 3, 10, m.randint(0, 4), 30)
-        changed = m.random() < 0.4
-        content = (m.pick(None, "", "d"), m.choice(column_lists)) if changed else (None, [("id", "int")])
+        content = None, [("id", "int")]
+        if m.random() < 0.4:
+            content = m.pick(None, "", "d"), m.choice(column_lists)
         return listing_id, *crawl, m.fqn(), "table", *content
 
     def report(record_id: int) -> tuple:
         start = m.pick(-300_000, 86_100_000, 86_100_000, 150_900_000, m.randint(0, 20) * 21_600_000)
         ts_ms = start + 5000 * m.randint(0, 180) + m.pick(0, 0, 0, 1, -1)
-        state = m.pick(*["running"] * 6, "success", "partialSuccess", "failed", "error", "Success", None)
-        return record_id, m.pick("i", "I", "j"), m.pick("trigger", "status", "status", "other"), ts_ms, state
+        ending = m.pick("success", "partialSuccess", "failed", "error", "Success", None)
+        kind = m.pick("trigger", "status", "status", "other")
+        return record_id, m.pick("i", "I", "j"), kind, ts_ms, m.pick("running", ending)
 
     reports = [report(record_id) for record_id in m.sample(range(1000), 500)]
     return {

@@ -59,7 +59,7 @@ def test_import_stores_column_docs_and_lineage_and_is_repeatable(spark, awkward_
 
 def test_search_needs_every_term_and_prefers_names(spark, tmp_path):
     texts = {"db.daily_orders": None, "db.sales": "Orders, daily.", "db.orders": "All of them."}
-    entries = [ORDERS | {"fqn": fqn, "description": d, "deleted": False} for fqn, d in texts.items()]
+    entries = [ORDERS | {"fqn": n, "description": d, "deleted": False} for n, d in texts.items()]
     catalog = Catalog(spark, str(tmp_path), table(spark, "catalog_entries", *entries))
     catalog.rebuild_search_index()
     found = catalog.search("DAILY orders").orderBy("score", ascending=False)
@@ -68,7 +68,7 @@ def test_search_needs_every_term_and_prefers_names(spark, tmp_path):
 
 def test_polling_sees_only_the_state_that_holds_at_a_poll(spark):
     cases = {
-        "replaced between polls": ([(1000, "failed"), (9000, "running")], "timeout", 600, "running"),
+        "gone before a poll": ([(1000, "failed"), (9000, "running")], "timeout", 600, "running"),
         "exactly on a poll": ([(20_000, "partialSuccess")], "succeeded", 20, "partialSuccess"),
         "with the trigger": ([(0, "error"), (10_001, "success")], "failed", 10, "error"),
         "outside the wait": ([(-1, "success"), (600_001, "success")], "timeout", 600, None),
@@ -79,7 +79,8 @@ def test_polling_sees_only_the_state_that_holds_at_a_poll(spark):
     for name, (statuses, *_) in cases.items():
         events.append({"ingestion": name, "kind": "trigger", "ts_ms": start})
         for offset, state in statuses:
-            events.append({"ingestion": name, "kind": "status", "ts_ms": start + offset, "state": state})
+            status = {"kind": "status", "ts_ms": start + offset, "state": state}
+            events.append({"ingestion": name} | status)
     numbered = (event | {"record_id": number} for number, event in enumerate(events))
 
     outcomes = ingestion.polled_outcomes(table(spark, "ingestion_events", *numbered))

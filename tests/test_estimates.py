@@ -32,7 +32,8 @@ def test_column_profile(spark, data_dir):
 def test_revenue_reach(spark, data_dir):
     exact_rows = connect(data_dir).sql(reports_sql.EXACT_REVENUE_REACH).fetchall()
     exact = {row[:4]: row[4:] for row in exact_rows}
-    estimated = {row[:4]: row[4:] for row in reports.revenue_reach_approx(spark, data_dir).collect()}
+    estimated_rows = reports.revenue_reach_approx(spark, data_dir).collect()
+    estimated = {row[:4]: row[4:] for row in estimated_rows}
     assert estimated.keys() == exact.keys()
     assert all(all(map(_is_close, estimated[group], exact[group])) for group in exact)
 

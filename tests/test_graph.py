@@ -12,7 +12,7 @@ from tests.compare import assert_rows
 
 
 def _tangle() -> set[tuple[int, int]]:
-    """Random edges, a ladder, a hub, two cycles with a bridge, and a self-loop, under random ids."""
+    """Random edges, a ladder, a hub, two bridged cycles and a self-loop, under random ids."""
     rng = random.Random(5)
     edges = {(rng.randrange(60), rng.randrange(60)) for _ in range(70)}
     edges |= {(n, n + step) for n in range(60, 70) for step in (1, 2)}

@@ -66,7 +66,8 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, query):
 
 
 def test_late_deliveries_are_ranked_well_and_calibrated(spark, medium_dir):
-    scored = _checked(spark, forecasts.late_delivery_prediction, medium_dir).dropna(subset="was_late")
+    found = _checked(spark, forecasts.late_delivery_prediction, medium_dir)
+    scored = found.dropna(subset="was_late")
     late = scored.was_late.astype(bool)
     rank_sum = scored.late_probability.rank()[late].sum()
     area_under_curve = (rank_sum - late.sum() * (late.sum() + 1) / 2) / (late.sum() * (~late).sum())
@@ -114,10 +115,13 @@ def test_forecasts_do_not_look_at_later_orders(spark, small_dir):
 
 
 def test_late_probabilities_do_not_look_at_what_became_of_the_line(spark, small_dir):
-    lines, orders, customers, nations, _, suppliers = read_staged(spark, small_dir, *SALES, SUPPLIERS)
+    staged = read_staged(spark, small_dir, *SALES, SUPPLIERS)
+    lines, orders, customers, nations, _, suppliers = staged
     full = ordered_lines(lines, orders, customers, suppliers, nations)
     is_new = F.col("order_date") >= CUTOFF
     outcomes = ["ship_date", "receipt_date", "return_flag", "line_status", "order_status"]
     blinded = full.withColumns({name: F.when(~is_new, F.col(name)) for name in outcomes})
-    scores = (LateDeliveryModel.train(rows, CUTOFF).score(rows.where(is_new)) for rows in (full, blinded))
+    scores = (
+        LateDeliveryModel.train(rows, CUTOFF).score(rows.where(is_new)) for rows in (full, blinded)
+    )
     _assert_same_predictions(*scores, "late_probability")

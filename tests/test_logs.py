@@ -85,9 +85,12 @@ def test_learned_templates_recover_the_statements_that_wrote_the_log(spark):
         "Listening on 443": lambda: "Listening on 443",
         "": lambda: rng.choice([None, "", " "]),
     }
-    written = [(template, write(), NOON) for template, write in statements.items() for _ in range(40)]
+    written = [(template, write(), NOON) for template, write in list(statements.items()) * 40]
     written.append(("Disk quota was raised", "Disk quota was raised", NOON + timedelta(days=2)))
-    events = [{"event_id": i, "message": m, "received_at": t} for i, (_, m, t) in enumerate(written)]
+    events = [
+        {"event_id": number, "message": message, "received_at": time}
+        for number, (_, message, time) in enumerate(written)
+    ]
 
     found = patterns.assign_templates(table(spark, "log_events", *events, *events[:9]))
     expected = [(i, template, time > NOON) for i, (template, _, time) in enumerate(written)]

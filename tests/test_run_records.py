@@ -36,7 +36,8 @@ def shards(spark, tmp_path) -> ShardStore:
 
 def test_the_object_key_percent_encodes_the_run_id(shards):
     keys = shards.read_run("p", ODD_RUN).select(object_key())
-    assert_rows(keys, [(f"p/_runs/back%2Ffill%20~50%25%2A%2B%C3%BC/run_results/{t}.json",) for t in "ab"])
+    folder = "p/_runs/back%2Ffill%20~50%25%2A%2B%C3%BC/run_results"
+    assert_rows(keys, [(f"{folder}/a.json",), (f"{folder}/b.json",)])
 
 
 def test_an_upload_replaces_only_its_own_older_shard(spark, shards):
@@ -85,7 +86,10 @@ def test_a_stop_before_removing_the_shards_is_repaired_by_a_restart(
         results.finalize(shards)
         assert_rows(
             documents.finalization_report(results.read(), shards.read()),
-            [("p", ODD_RUN, "published", 3, 2.5, "i2", 0), ("p", "broken", "blocked", *[None] * 3, 1)],
+            [
+                ("p", ODD_RUN, "published", 3, 2.5, "i2", 0),
+                ("p", "broken", "blocked", None, None, None, 1),
+            ],
         )
 
 

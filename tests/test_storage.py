@@ -10,7 +10,7 @@ from martworks.jobs.sql_scripts import ScriptError, run_scripts
 from martworks.storage import files
 from martworks.storage.ledger import KeyLedger
 from martworks.storage.metastore import Schema
-from martworks.storage.scratch import Checkpoint, shared_folder
+from martworks.storage.scratch import Checkpoint, materialize, shared_folder, temporary_scratch
 from martworks.storage.versioned import VersionedTable
 from tests.builders import failing_when_read
 from tests.compare import assert_rows
@@ -120,6 +120,13 @@ def test_a_checkpoint_lies_in_the_shared_folder_until_it_is_released(spark):
     assert not files.exists(spark, file)
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside(spark):
+    before = materialize(spark.range(1, numPartitions=1))
+    with temporary_scratch():
+        (inside,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not files.exists(spark, inside) and _ids(before) == [0]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

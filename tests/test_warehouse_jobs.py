@@ -114,7 +114,8 @@ def test_daily_run_fails_resumes_and_repeats(schema, tmp_path):
     assert by_name["src_orders"][1:7] == ("source", "table", 120, 9, None, "")
     assert by_name["stg_orders"][1:7] == ("staging", "view", 120, 9, "success", "src_orders")
     pricing = by_name["part_pricing_analysis"]
-    assert (pricing.layer, pricing.upstream) == ("mart", "stg_line_items,stg_part_suppliers,stg_parts")
+    assert pricing.layer == "mart"
+    assert pricing.upstream == "stg_line_items,stg_part_suppliers,stg_parts"
     for model, *size, _ in connect(source_dir).sql(warehouse_sql.WAREHOUSE_BUILD).fetchall():
         assert by_name[model][2:6] == (*size, "success")
     columns = daily.catalog.entries().selectExpr("inline(column_list)")
