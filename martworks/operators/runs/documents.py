@@ -12,6 +12,7 @@ from martworks.functions.columns import named
 from martworks.functions.json_values import is_json_object, json_array, json_field, json_string
 from martworks.functions.measures import sums
 from martworks.functions.text import list_length
+from martworks.functions.times import floor_div
 from martworks.operators.catalog.crawls import in_latest_crawl
 from martworks.operators.runs.shards import (
     RUN,
@@ -62,6 +63,7 @@ def run_outcomes(facts: DataFrame) -> DataFrame:
     )
     return facts.groupBy(*RUN).agg(
         *named(outcome=outcome, shard_count=F.count("*"), last_upload_id=F.max("upload_id")),
+        F.min("task_id").alias("first_task_id"),
         *sums("elapsed_time"),
     )
 
@@ -77,22 +79,28 @@ def run_documents(
 
     Envelope and results are carried as variants, so fields that nobody here knows survive.
     """
-    shards = lookup(facts, runs.select(*RUN), RUN, "left_semi")
+    shards = lookup(facts, runs.select(*RUN, "first_task_id"), RUN).where(
+        "result_count > 0 OR task_id = first_task_id"
+    )
     bodies = F.sort_array(F.collect_list(F.struct("task_id", "body")))["body"]
     pages = (
-        _with_page(shards, "task_id", F.expr("greatest(result_count, 1)"), page_size)
+        _with_pages(shards, "task_id", F.col("result_count"), page_size)
         .join(uploads.select("upload_id", "project", "body"), ["upload_id", "project"])
         .groupBy(*PAGE)
-        .agg(F.transform(bodies, lambda body: F.parse_json(body)).alias("shards"))
+        .agg(
+            F.transform(bodies, lambda body: F.parse_json(body)).alias("shards"),
+            F.max("on_earlier_pages").alias("skipped"),
+        )
     )
     first_shard = F.when(F.col("page") == 0, F.get("shards", 0))
+    results = F.flatten(F.transform("shards", lambda shard: json_array(shard, "$.results")))
     return pages.join(runs.selectExpr(*RUN, "0L AS page", "elapsed_time"), PAGE, "left").select(
         *PAGE,
         *named(
             metadata=json_field(first_shard, "$.metadata"),
             args=json_field(first_shard, "$.args"),
             elapsed_time=F.col("elapsed_time"),
-            results=F.flatten(F.transform("shards", lambda shard: json_array(shard, "$.results"))),
+            results=F.slice(results, F.col("skipped") + 1, page_size),
         ),
     )
 
@@ -114,7 +122,7 @@ def node_documents(runs: DataFrame, nodes: DataFrame, page_size: int = PAGE_SIZE
     own_nodes = lookup(nodes, runs.select(*RUN), "project")
     node = F.struct("unique_id", *nodes.drop("unique_id").columns)
     return (
-        _with_page(own_nodes, "unique_id", F.lit(1), page_size)
+        _with_pages(own_nodes, "unique_id", F.lit(1), page_size)
         .select(*PAGE, node.alias("node"))
         .unionByName(runs.selectExpr(*RUN, "0L AS page", "NULL AS node"))
         .groupBy(*PAGE)
@@ -122,13 +130,23 @@ def node_documents(runs: DataFrame, nodes: DataFrame, page_size: int = PAGE_SIZE
     )
 
 
-def _with_page(items: DataFrame, order: str, size: Column, page_size: int) -> DataFrame:
-    """Add each item's `page` in its run's document. Nothing is sorted if all fit on one page."""
-    too_long = items.groupBy(*RUN).agg(F.sum(size).alias("size")).where(F.col("size") > page_size)
+def _with_pages(rows: DataFrame, order: str, items: Column, page_size: int) -> DataFrame:
+    """Each row once for every `page` of its run's document that some of its `items` fall on.
+
+    `on_earlier_pages` counts those that come before that page. If every run fits on one page, as
+    is usual, nothing needs to be sorted.
+    """
+    too_long = rows.groupBy(*RUN).agg(F.sum(items).alias("items")).where(F.col("items") > page_size)
     if too_long.isEmpty():
-        return items.withColumn("page", F.lit(0).cast("long"))
-    placed = with_position(items, RUN, [order], "page", size)
-    return placed.withColumn("page", F.expr(f"page DIV {page_size}"))
+        return rows.selectExpr("*", "0L AS page", "0 AS on_earlier_pages")
+    start = F.col("start")
+    end = F.greatest(start, start + items - 1)
+    pages = F.sequence(floor_div(start, page_size), floor_div(end, page_size))
+    return (
+        with_position(rows, RUN, [order], "start", items)
+        .withColumn("page", F.explode(pages))
+        .withColumn("on_earlier_pages", F.expr(f"int(greatest(page * {page_size} - start, 0))"))
+    )
 
 
 def finalization_report(documents: DataFrame, remaining_uploads: DataFrame) -> DataFrame:

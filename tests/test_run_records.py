@@ -112,6 +112,14 @@ def test_a_long_run_goes_on_in_further_pages(spark):
     assert ids == [f"m{n}{half}" for n in range(20) for half in "ab"]
 
 
+def test_a_long_manifest_goes_on_in_further_pages(spark):
+    names = [f"m{number}" for number in range(7)]
+    nodes = table(spark, "manifest_nodes", *({"unique_id": n, "project": "p"} for n in names))
+    runs = table(spark, "run_shards", upload(1, "r", "t"))
+    pages = documents.node_documents(runs, nodes, page_size=3).select("page", "nodes.unique_id")
+    assert_rows(pages, [(0, names[:3]), (1, names[3:6]), (2, names[6:])])
+
+
 def test_artifacts_are_replaced_per_project_and_all_three_or_none(spark, tmp_path):
     node = {"unique_id": "m", "project": "p", "kind": "model", "fqn": "db.T", "tags": [None, "x"]}
     listing = {"listing_id": 1, "service": "s", "crawled_at": NOON, "fqn": "DB.t", "kind": "table"}
