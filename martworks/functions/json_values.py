@@ -50,4 +50,5 @@ def json_array(value: Column, path: str) -> Column:
 
 
 def is_json_object(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "map<string, variant>").isNotNull()
+    """Only an object casts to a struct, whichever fields it has."""
+    return F.try_variant_get(value, path, "struct<any_field: variant>").isNotNull()

@@ -59,7 +59,7 @@ class DailyRun:
             raise SchemaMissingError(f"The schema {self.warehouse.schema.name} does not exist")
         self.warehouse.sources.create()
 
-        run_models(self.warehouse.build_model, self.shards, run_id)
+        run_models(self.warehouse.build_model, self.shards, run_id, reuse=self.warehouse.register)
 
         uploads = self.shards.read_run(PROJECT, run_id)
         listings = self.crawl()

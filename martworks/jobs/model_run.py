@@ -49,18 +49,23 @@ class RunFailedError(RuntimeError):
 
 
 def run_models(
-    build: Callable[[str], None], shards: ShardStore, run_id: str, retries: int = 1
+    build: Callable[[str], None],
+    shards: ShardStore,
+    run_id: str,
+    reuse: Callable[[str], None] = lambda model: None,
+    retries: int = 1,
 ) -> list[ModelOutcome]:
     """Call `build` for each model that has not yet succeeded in this run, and store the outcomes.
 
     What has succeeded is read from the run's shards alone, so calling this again with the same run
-    id resumes it. A model that reads a failed one is not tried; all others are, before
-    `RunFailedError` is raised.
+    id resumes it; such models are passed to `reuse` instead. A model that reads a failed one is not
+    tried; all others are, before `RunFailedError` is raised.
     """
     spark = shards.spark
     stored = shards.read_run(PROJECT, run_id, missing_ok=True)
     earlier = current_results(stored, "status").select("task_id", "status", "upload_id").collect()
     succeeded = {shard.task_id for shard in earlier if shard.status == "success"}
+    concurrently(spark, reuse, succeeded)
     # Ids follow the clock, which orders runs, but a clock set back must not let old shards win.
     next_upload_id = max([time.time_ns(), *(shard.upload_id + 1 for shard in earlier)])
 
@@ -87,8 +92,8 @@ def _attempt(build: Callable[[str], None], model: str, retries: int) -> ModelOut
         try:
             build(model)
         except Exception as error:
-            logger.warning("Attempt %d at %s failed", attempt, model, exc_info=True)
-            status, message = "error", str(error)
+            logger.warning("Attempt %d at %s failed: %s", attempt, model, error)
+            status, message = "error", f"{type(error).__name__}: {error}"
         else:
             status, message = "success", "built"
             break

@@ -54,9 +54,17 @@ class Warehouse:
         if name in MARTS:
             mart = MARTS[name]
             self._versions(name).replace(mart.compute(*map(self.read, mart.reads)))
-            self._show_current_version(name)
+        self.register(name)
+
+    def register(self, name: str) -> None:
+        """Enter a view, or the current version of a mart, in the catalog. No rows are written.
+
+        This also brings back a finished model in a new session that has no lasting metastore.
+        """
+        if name in MARTS:
+            self._register_mart(name)
         else:
-            self._build_view(name)
+            self._register_view(name)
 
     def read(self, model: str) -> DataFrame:
         return self.schema.read(model)
@@ -67,7 +75,7 @@ class Warehouse:
     def roll_back(self, mart: str, version: int) -> None:
         """Publish an earlier version of a mart again."""
         self._versions(mart).restore(version)
-        self._show_current_version(mart)
+        self._register_mart(mart)
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The data of the marts' older versions, for the storage's own cleanup to expire."""
@@ -118,7 +126,7 @@ class Warehouse:
                 versions.append(table.read(version=number).agg(*measures))
         return union_all(versions)
 
-    def _build_view(self, name: str) -> None:
+    def _register_view(self, name: str) -> None:
         model = STAGING_MODELS[name]
         source = model.source
         self.sources.point_table(
@@ -137,7 +145,7 @@ class Warehouse:
     def _versions(self, mart: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.schema.location}/{mart}")
 
-    def _show_current_version(self, mart: str) -> None:
+    def _register_mart(self, mart: str) -> None:
         table = self._versions(mart)
         (folder,) = table.version().folders_of()
         columns = glossary.commented(mart, table.schema())

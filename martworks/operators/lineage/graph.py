@@ -72,7 +72,7 @@ def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) ->
         if labels.where("improved").isEmpty():
             doubled.release()
             return labels.drop("improved")
-        # Shortcuts that have run out, or only go round cycles by now, start again from the edges.
+        # Shortcuts that have run out, or only circle in cycles by now, start again from the edges.
         can_double = span < 2**30 and not doubled.rows.isEmpty()
         shortcuts, span = (doubled.rows, 2 * span) if can_double else (edges, 1)
 

@@ -11,6 +11,8 @@ from martworks.sources.schemas import SCHEMAS
 INDEX_PREFIX = "logs-"
 # Spark's default would cut times to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+# Controls and line separators that JSON allows as they are, but at which some tools break a line.
+UNESCAPED_CONTROLS = "".join(map(chr, [*range(0x7F, 0xA0), 0x2028, 0x2029]))
 
 
 def event_time() -> Column:
@@ -63,7 +65,14 @@ def flattened(events: DataFrame) -> DataFrame:
 
 def to_json_lines(events: DataFrame) -> DataFrame:
     """Each event as one self-contained line of JSON, in the column `value`."""
-    return events.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("value"))
+    escaped = "value"
+    for character in UNESCAPED_CONTROLS:
+        code = f"u{ord(character):04x}"
+        escaped = rf"replace({escaped}, '\{code}', '\\{code}')"
+    needs_escapes = F.col("value").rlike(f"[{UNESCAPED_CONTROLS}]")
+    return events.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("value")).withColumn(
+        "value", F.when(needs_escapes, F.expr(escaped)).otherwise(F.col("value"))
+    )
 
 
 def from_json_lines(lines: DataFrame) -> DataFrame:

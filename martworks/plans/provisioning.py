@@ -1,6 +1,6 @@
 """Setting up storage, by API or by a folder of SQL scripts, in ways that are safe to repeat."""
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from martworks.sources.tables import read_table, table_location
 from martworks.storage import files
 from martworks.storage.metastore import Schema
 
-LINE_STATUS_SCRIPTS = Path(__file__).resolve().with_name("line_status_scripts")
+LINE_STATUS_SCRIPTS = resources.files("martworks.plans") / "line_status_scripts"
 LOGGER_ACTIVITY_COLUMNS = "id BIGINT, name STRING, created_at TIMESTAMP_NTZ"
 IN_FIRST_LOAD = "received_at < TIMESTAMP_NTZ '2024-03-01 00:00:00'"
 
@@ -38,4 +38,5 @@ def sql_script_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "schema_location": schema.location,
         "source_location": files.qualified(spark, table_location(data_dir, "src_lineitem")),
     }
-    return run_scripts(spark, f"file:{LINE_STATUS_SCRIPTS}", parameters, restarts=1)
+    with resources.as_file(LINE_STATUS_SCRIPTS) as folder:
+        return run_scripts(spark, f"file:{folder}", parameters, restarts=1)

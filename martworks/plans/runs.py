@@ -7,6 +7,7 @@ from martworks.jobs.quarantine import Quarantine
 from martworks.jobs.run_records import ArtifactStore, RunResultStore, ShardStore
 from martworks.operators.runs import documents, reports
 from martworks.operators.runs.shards import SHARD, latest_runs, object_key, with_upload_faults
+from martworks.operators.skew import first_per_key
 from martworks.sources.tables import read_table, read_tables
 from martworks.storage.scratch import scratch_location
 
@@ -18,10 +19,10 @@ def _listing(shards: DataFrame) -> DataFrame:
 def run_shards_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every task's first upload and then the retries, and list the shards that result."""
     uploads = read_table(spark, data_dir, "run_shards")
-    first_attempts = uploads.groupBy(*SHARD).agg(F.min("upload_id").alias("upload_id"))
+    first_ids = uploads.groupBy(*SHARD).agg(F.min("upload_id").alias("upload_id"))
     store = ShardStore(spark, scratch_location(spark, "shards"))
-    store.put(uploads.join(first_attempts, "upload_id", "left_semi"))
-    store.put(uploads.join(first_attempts, "upload_id", "left_anti"))
+    store.put(first_per_key(uploads, SHARD, "upload_id"))
+    store.put(uploads.join(first_ids, "upload_id", "left_anti"))
     return _listing(store.read())
 
 

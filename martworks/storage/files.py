@@ -26,7 +26,7 @@ def modified_at(spark: SparkSession, location: str) -> int:
     """When a file or folder last changed, in epoch milliseconds."""
     system, path = _resolve(spark, location)
     if not system.exists(path):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"{location} does not exist")
     return system.getFileStatus(path).getModificationTime()
 
 

@@ -37,7 +37,7 @@ MESSAGES = [
     "Connection to host-7 hit a TIMEOUT",
     "timeout_connection\r\n\tat a.b(C:1) connection",
     "reconnection timeouts",
-    "ätimeoutä connection 📦",
+    "ätimeoutä connection 📦 \x7f\\\x85\u2028",
     'took  12ms\tfor "q1" \x1b[0m\x00',
 ]
 

@@ -21,7 +21,7 @@ def test_json_lines_parse_back_to_the_events(spark, request, tables):
     written = logs.log_json_sink(spark, data_dir)
     assert_matches_sql(written.drop("json_line"), logs_sql.FLAT_LOG_EVENTS, data_dir)
     for row in written.collect():
-        assert min(row.json_line) >= " "
+        assert row.json_line.isprintable()
         assert json.loads(row.json_line).get("message") == row.message
 
 

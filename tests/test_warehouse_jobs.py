@@ -103,6 +103,9 @@ def test_daily_run_fails_resumes_and_repeats(schema, tmp_path):
     assert failed.artifacts.read().isEmpty() and failed.catalog.entries().isEmpty()
 
     awkward.write_tables(source_dir, orders)
+    # A session without a lasting metastore would have forgotten the finished models by now.
+    schema.spark.sql(f"DROP VIEW {schema.identifier('stg_customers')}")
+    schema.spark.sql(f"DROP TABLE {schema.identifier('supplier_performance')}")
     daily = DailyRun(warehouse, state)
     daily.run("first")
     assert warehouse.history().where("version > 1").isEmpty()
