@@ -12,7 +12,7 @@ from martworks.operators.skew import last_per_key, lookup
 from martworks.sources.schemas import SCHEMAS
 from martworks.sources.tables import from_records
 from martworks.storage.scratch import materialize
-from martworks.storage.versioned import DEFAULT_BUCKETS, VersionedTable, hash_bucket
+from martworks.storage.versioned import DEFAULT_BUCKETS, bucketed_table
 
 
 class RunNotFoundError(LookupError):
@@ -24,9 +24,7 @@ class ShardStore:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self._table = VersionedTable(
-            spark, location, SCHEMAS["run_shards"], hash_bucket(RUN, buckets)
-        )
+        self._table = bucketed_table(spark, location, SCHEMAS["run_shards"], RUN, buckets)
 
     def put(self, uploads: DataFrame) -> None:
         """Load uploads. Each replaces its own shard if its `upload_id` is greater, and no other."""
@@ -68,7 +66,7 @@ class DocumentStore:
         self, spark: SparkSession, location: str, schema: str, owner: Sequence[str], buckets: int
     ):
         self._owner = list(owner)
-        self._table = VersionedTable(spark, location, schema, hash_bucket(owner, buckets), "json")
+        self._table = bucketed_table(spark, location, schema, owner, buckets, "json")
 
     def put(self, new_documents: DataFrame, owners: DataFrame) -> None:
         """Replace the documents of `owners`: either all new ones are published or none is."""
@@ -95,7 +93,8 @@ class RunResultStore(DocumentStore):
         """Merge and publish all good runs, or one (project, run id), then remove their shards.
 
         A stop between the two steps leaves the shards in place, and running again publishes the
-        same documents once more. Blocked and unreadable runs keep their shards for a retry.
+        same documents once more. Blocked and unreadable runs keep their shards for a retry. A
+        document holds the shards stored at the time, so finalize only runs that have ended.
         """
         uploads = shards.read_run(*run) if run else shards.read()
         facts = materialize(documents.shard_facts(uploads))

@@ -13,7 +13,7 @@ from martworks.operators.skew import lookup
 from martworks.session import concurrently
 from martworks.storage.scratch import Checkpoint, materialize
 
-SHORTCUTS_PER_NODE = 8
+SHORTCUTS_PER_NODE = 4
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) ->
         links = edges.selectExpr("*", "1 AS span")
         if span > 1:
             links = links.unionByName(shortcuts.selectExpr("*", f"{span} AS span"))
-        steps = [_relax(labels, links, edge_length), _double(shortcuts)]
+        steps = [_relax(labels, links, edge_length), double_shortcuts(shortcuts)]
         relaxed, doubled = concurrently(edges.sparkSession, Checkpoint, steps)
         for checkpoint in earlier:
             checkpoint.release()
@@ -94,16 +94,12 @@ def _relax(labels: DataFrame, links: DataFrame, edge_length: int) -> DataFrame:
     )
 
 
-def _double(shortcuts: DataFrame) -> DataFrame:
-    into_node = Window.partitionBy("downstream").orderBy("upstream")
-    return (
-        shortcuts.withColumnRenamed("downstream", "via")
-        .join(shortcuts.withColumnRenamed("upstream", "via"), "via")
-        .withColumn("choice", F.dense_rank().over(into_node))
-        .where(f"choice <= {SHORTCUTS_PER_NODE}")
-        .select("upstream", "downstream")
-        .distinct()
-    )
+def double_shortcuts(shortcuts: DataFrame) -> DataFrame:
+    """Chain links in twos, using only a few of those that lead into each node."""
+    choice = F.row_number().over(Window.partitionBy("downstream").orderBy("upstream"))
+    few = shortcuts.withColumn("choice", choice).where(f"choice <= {SHORTCUTS_PER_NODE}")
+    first, second = (few.withColumnRenamed(end, "via") for end in ("downstream", "upstream"))
+    return lookup(second, first, "via").select("upstream", "downstream").distinct()
 
 
 def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -77,12 +77,19 @@ def error_spikes(events: DataFrame, min_errors: int = 5, factor: int = 3) -> Dat
 def windowed_error_counts(
     events: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
 ) -> DataFrame:
-    """Rows and errors per container in sliding windows of event time, for batches and streams."""
-    return (
-        events.groupBy(F.window(event_time(), length, slide), _container_name())
-        .agg(*named(row_count=F.count("*"), error_count=F.count_if(is_error())))
-        .selectExpr("window.start AS window_start", "container_name", "row_count", "error_count")
+    """Rows and errors per container in sliding windows whose length is a multiple of the slide.
+
+    Events are counted per slide first, so that only those counts are copied to each window.
+    """
+    slides = events.groupBy(F.window(event_time(), slide).alias("slide"), _container_name()).agg(
+        *named(row_count=F.count("*"), error_count=F.count_if(is_error()))
     )
+    window_start = F.window("slide.start", length, slide)["start"]
+    return add_window_counts(slides.withColumn("window_start", window_start))
+
+
+def add_window_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "container_name").agg(*sums("row_count", "error_count"))
 
 
 def pod_errors(events: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _pick_per_key(
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A many-to-one join in a shape that lets adaptive execution split a hot key.
+    """Join rows with the one or few of their key, so that adaptive execution can split a hot key.
 
     Spark splits a skewed partition only if the join has shuffles of its own, and not if it shares
     its partitioning with an aggregate on the same key before or after it. Joining on the key's hash

@@ -7,6 +7,7 @@ from martworks.functions.columns import named
 from martworks.functions.text import list_length
 from martworks.jobs.catalog import Catalog
 from martworks.operators.catalog import crawls, ingestion, model_docs
+from martworks.plans.inputs import read_uploads
 from martworks.sources.tables import read_table, read_tables
 from martworks.storage.scratch import scratch_location
 
@@ -69,7 +70,7 @@ def catalog_doc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data tests of each relation, with their latest outcome and how often they failed."""
-    uploads, nodes = read_tables(spark, data_dir, "run_shards", "manifest_nodes")
+    uploads, nodes = read_uploads(spark, data_dir), read_table(spark, data_dir, "manifest_nodes")
     return model_docs.data_test_outcomes(uploads, nodes)
 
 

@@ -8,7 +8,8 @@ from martworks.functions.columns import union_all
 from martworks.jobs.log_indexes import LogIndexes
 from martworks.operators.logs import monitoring, patterns, search
 from martworks.operators.logs.events import flattened
-from martworks.sources.tables import read_table, read_tables, stream_table
+from martworks.plans.inputs import read_uploads
+from martworks.sources.tables import read_table, stream_table
 from martworks.storage.scratch import scratch_location
 from martworks.streaming.logs import JsonLineSink, LogAggregator
 
@@ -96,4 +97,4 @@ def log_noisy_pods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_task_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed task with the first error in its logs."""
-    return monitoring.failed_task_logs(*read_tables(spark, data_dir, "run_shards", "log_events"))
+    return monitoring.failed_task_logs(read_uploads(spark, data_dir), _events(spark, data_dir))

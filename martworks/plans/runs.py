@@ -8,6 +8,7 @@ from martworks.jobs.run_records import ArtifactStore, RunResultStore, ShardStore
 from martworks.operators.runs import documents, reports
 from martworks.operators.runs.shards import SHARD, latest_runs, object_key, with_upload_faults
 from martworks.operators.skew import first_per_key
+from martworks.plans.inputs import read_uploads
 from martworks.sources.tables import read_table, read_tables
 from martworks.storage.scratch import scratch_location
 
@@ -46,42 +47,45 @@ def run_results_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_artifacts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every project's three artifacts, and report how much each of them holds."""
     store = ArtifactStore(spark, scratch_location(spark, "artifacts"))
-    store.publish(*read_tables(spark, data_dir, "run_shards", "manifest_nodes", "catalog_crawls"))
+    nodes, crawls = read_tables(spark, data_dir, "manifest_nodes", "catalog_crawls")
+    store.publish(read_uploads(spark, data_dir), nodes, crawls)
     return documents.artifact_report(store.read())
 
 
 def run_shards_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the uploads into accepted and quarantined ones, and list the latter."""
     quarantine = Quarantine(spark, scratch_location(spark, "checked_uploads"), "reason")
-    quarantine.add(with_upload_faults(read_table(spark, data_dir, "run_shards")))
+    quarantine.add(with_upload_faults(read_uploads(spark, data_dir)))
     return quarantine.quarantined().select("upload_id", *SHARD, "reason")
 
 
 def run_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All results of all runs as one table, numbered within each run."""
-    return reports.merged_results(read_table(spark, data_dir, "run_shards"))
+    return reports.merged_results(read_uploads(spark, data_dir))
 
 
 def run_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, execution time and envelope of every run."""
-    return reports.run_summaries(read_table(spark, data_dir, "run_shards"))
+    return reports.run_summaries(read_uploads(spark, data_dir))
 
 
 def model_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every model and test fared in every run of its project."""
-    return reports.node_statuses(*read_tables(spark, data_dir, "run_shards", "manifest_nodes"))
+    nodes = read_table(spark, data_dir, "manifest_nodes")
+    return reports.node_statuses(read_uploads(spark, data_dir), nodes)
 
 
 def task_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each task needed a retry, and how often that helped."""
-    return reports.task_retries(read_table(spark, data_dir, "run_shards"))
+    return reports.task_retries(read_uploads(spark, data_dir))
 
 
 def model_runtime_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The builds that took more than twice as long as the ones before them."""
-    return reports.runtime_regressions(read_table(spark, data_dir, "run_shards"))
+    return reports.runtime_regressions(read_uploads(spark, data_dir))
 
 
 def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models are fresh, older than their inputs, or have never been built."""
-    return reports.model_staleness(*read_tables(spark, data_dir, "run_shards", "manifest_nodes"))
+    nodes = read_table(spark, data_dir, "manifest_nodes")
+    return reports.model_staleness(read_uploads(spark, data_dir), nodes)

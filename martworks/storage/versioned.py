@@ -8,7 +8,7 @@ took effect since this object last looked at the table.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -19,17 +19,11 @@ from pyspark.sql.types import StructType
 from martworks.storage import files
 from martworks.storage.scratch import cached
 
-# More buckets make a small change rewrite less. A table must keep the number it began with.
 DEFAULT_BUCKETS = 16
 NULL_PARTITION = "none"
 _PARTITION = "partition"
 
 
-def hash_bucket(columns: Collection[str], buckets: int) -> Column:
-    """A partitioning for tables whose keys have no natural time order."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
-
-
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its schema, its folders by partition and the last batch in it."""
@@ -70,6 +64,7 @@ class VersionedTable:
         self.location = location
         self._schema = StructType.fromDDL(schema) if schema else None
         self._format = file_format
+        self.partition_by = partition_by
         self._partition = None
         if partition_by is not None:
             self._partition = F.coalesce(partition_by.cast("string"), F.lit(NULL_PARTITION))
@@ -255,3 +250,23 @@ class VersionedTable:
         folder, name = self._version_file(state.number).rsplit("/", 1)
         files.create_text(self.spark, folder, name, json.dumps(asdict(state)))
         self._latest = state
+
+
+def bucketed_table(
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    keys: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    file_format: str = "parquet",
+) -> VersionedTable:
+    """A table partitioned by the hash of keys that have no natural order in time.
+
+    More buckets make a small change rewrite less. Their number is part of each partition's name,
+    and a table that holds rows keeps the number it has, whatever `buckets` says.
+    """
+    stored = VersionedTable(spark, location).partitions()
+    if stored:
+        buckets = int(stored[0].partition("_of_")[2])
+    bucket = F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(f"_of_{buckets}"))
+    return VersionedTable(spark, location, schema, bucket, file_format)

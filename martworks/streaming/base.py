@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,21 +24,20 @@ def within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 class StreamingJob(ABC):
-    """Keeps tables under `location` current from a stream.
+    """Keeps `tables` current from a stream, saving its progress under `location`.
 
     After a stop, Spark offers the last micro-batch again under the same number, and tables skip a
     number that they already have. So nothing is lost or counted twice, even if the stop came
     between the writes to two tables. No job sets a watermark, since no row may be dropped as late.
     """
 
-    output_mode = "append"
     # Superseded files are kept for this many versions, for readers that are still using them.
     keep_versions = 3
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, *tables: VersionedTable):
         self.spark = spark
         self.location = location
-        self._tables: list[VersionedTable] = []
+        self._tables = tables
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Only filters and projections made here reach the scan."""
@@ -54,12 +53,8 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream from where this job last stopped."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self._process)
-        )
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process)
+        writer = writer.option("checkpointLocation", f"{self.location}/checkpoint")
         return triggered(writer, every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,11 +62,6 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: str, partition_by: Column | None = None) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.location}/{name}", schema, partition_by)
-        self._tables.append(table)
-        return table
-
     def _process(self, rows: DataFrame, batch: int) -> None:
         self.apply(rows, batch)
         for table in self._tables:

@@ -18,6 +18,7 @@ from martworks.operators.logs.events import (
 )
 from martworks.storage.ledger import KeyLedger
 from martworks.storage.scratch import cached
+from martworks.storage.versioned import VersionedTable
 from martworks.streaming.base import StreamingJob, triggered, within_range_of
 
 
@@ -42,9 +43,8 @@ class IndexSink(StreamingJob):
     """Appends every event, resends included, to the index of its own day."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
         self.indexes = LogIndexes(spark, f"{location}/indexes")
-        self._tables.append(self.indexes)
+        super().__init__(spark, location, self.indexes)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.indexes.append(rows, batch)
@@ -111,33 +111,25 @@ class LogAggregator:
 class LiveErrorRates(StreamingJob):
     """Log volume and error rate per container in sliding one-hour windows.
 
-    Spark's state store holds two counters per window and container, whatever the volume, and hands
-    on only the windows that a micro-batch changed.
+    Each micro-batch's counts are added to the stored windows of the days it touches. Without a
+    watermark, Spark's state store would only hold a second copy of that table for ever.
     """
 
-    output_mode = "update"
     WINDOWS = """
         window_start TIMESTAMP_NTZ, container_name STRING, row_count BIGINT, error_count BIGINT
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self._windows = self._table("windows", self.WINDOWS, F.col("window_start").cast("date"))
+        start_day = F.col("window_start").cast("date")
+        self._windows = VersionedTable(spark, f"{location}/windows", self.WINDOWS, start_day)
+        super().__init__(spark, location, self._windows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monitoring.windowed_error_counts(stream)
+        return stream.select("ts", "received_at", "severity", "kubernetes")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if self._windows.has_batch(batch):
-            # The state store moves on only when the micro-batch is evaluated, even a replayed one.
-            rows.write.format("noop").mode("append").save()
-        self._windows.merge(rows, self._newest_counts, batch)
-
-    @staticmethod
-    def _newest_counts(windows: DataFrame) -> DataFrame:
-        """Counts only ever grow, so the greater ones are the newer."""
-        counts = [F.max(name).alias(name) for name in ("row_count", "error_count")]
-        return windows.groupBy("window_start", "container_name").agg(*counts)
+        counts = monitoring.windowed_error_counts(rows)
+        self._windows.merge(counts, monitoring.add_window_counts, batch)
 
     def read(self) -> DataFrame:
         return self._windows.read().withColumn("error_rate", ratio("error_count", "row_count"))
@@ -157,10 +149,11 @@ class LiveErrorBursts(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, min_errors: int = 3):
-        super().__init__(spark, location)
         self._min_errors = min_errors
         self._seen = KeyLedger(spark, f"{location}/seen", self.ERRORS, F.col("ts").cast("date"))
-        self._bursts = self._table("bursts", self.BURSTS, F.col("burst_end").cast("date"))
+        end_day = F.col("burst_end").cast("date")
+        self._bursts = VersionedTable(spark, f"{location}/bursts", self.BURSTS, end_day)
+        super().__init__(spark, location, self._bursts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return monitoring.pod_errors(stream)

@@ -9,6 +9,7 @@ from martworks.operators.warehouse import customer_marts
 from martworks.operators.warehouse.sales import with_geography
 from martworks.storage.ledger import DistinctCounter
 from martworks.storage.scratch import cached
+from martworks.storage.versioned import VersionedTable
 from martworks.streaming.base import StreamingJob, within_range_of
 
 
@@ -28,11 +29,12 @@ class LiveRevenueByRegion(StreamingJob):
         nations: DataFrame,
         regions: DataFrame,
     ):
-        super().__init__(orders.sparkSession, location)
+        spark = orders.sparkSession
         self._orders, self._customers, self._geography = orders, customers, (nations, regions)
-        self._totals = self._table("mart", self.TOTALS)
         counts = {"customer_count": "customer_id", "order_count": "order_id"}
-        self._seen = DistinctCounter(self.spark, f"{location}/seen", "nation_id", counts)
+        self._seen = DistinctCounter(spark, f"{location}/seen", "nation_id", counts)
+        self._totals = VersionedTable(spark, f"{location}/mart", self.TOTALS)
+        super().__init__(spark, location, self._totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("order_id", net_revenue().alias("net_revenue"))
@@ -76,9 +78,9 @@ class LiveShippingAnalysis(StreamingJob):
         nations: DataFrame,
         regions: DataFrame,
     ):
-        super().__init__(orders.sparkSession, location)
         self._orders, self._dimensions = orders, (customers, nations, regions)
-        self._totals = self._table("mart", self.TOTALS)
+        self._totals = VersionedTable(orders.sparkSession, f"{location}/mart", self.TOTALS)
+        super().__init__(orders.sparkSession, location, self._totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         amounts = ["quantity", "extended_price", "discount"]

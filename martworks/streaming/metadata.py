@@ -11,7 +11,7 @@ from martworks.operators.catalog import crawls, ingestion
 from martworks.operators.runs import reports
 from martworks.operators.runs.shards import RUN, latest_uploads
 from martworks.sources.schemas import SCHEMAS
-from martworks.storage.versioned import DEFAULT_BUCKETS, hash_bucket
+from martworks.storage.versioned import DEFAULT_BUCKETS, VersionedTable, bucketed_table
 from martworks.streaming.base import StreamingJob
 
 
@@ -31,9 +31,9 @@ class LiveRunProgress(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, location)
-        self._tasks = self._table("tasks", self.TASKS, hash_bucket(RUN, buckets))
-        self._runs = self._table("runs", self.RUNS, hash_bucket(RUN, buckets))
+        self._tasks = bucketed_table(spark, f"{location}/tasks", self.TASKS, RUN, buckets)
+        self._runs = VersionedTable(spark, f"{location}/runs", self.RUNS, self._tasks.partition_by)
+        super().__init__(spark, location, self._tasks, self._runs)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._tasks.merge(reports.task_progress(rows), latest_uploads, batch)
@@ -59,9 +59,10 @@ class LiveCatalog(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, location)
-        by_service = hash_bucket(["service"], buckets)
-        self._relations = self._table("relations", self.RELATIONS, by_service)
+        self._relations = bucketed_table(
+            spark, f"{location}/relations", self.RELATIONS, ["service"], buckets
+        )
+        super().__init__(spark, location, self._relations)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._relations.merge(crawls.sightings(rows), crawls.combine_sightings, batch)
@@ -78,8 +79,8 @@ class LiveCatalog(StreamingJob):
         )
 
 
-def _day(epoch_millis: Column) -> Column:
-    return floor_div(epoch_millis, millis(timedelta(days=1)))
+def _day(epoch_millis: str) -> Column:
+    return floor_div(F.col(epoch_millis), millis(timedelta(days=1)))
 
 
 class LiveIngestionOutcomes(StreamingJob):
@@ -95,9 +96,13 @@ class LiveIngestionOutcomes(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self._events = self._table("events", SCHEMAS["ingestion_events"], _day(F.col("ts_ms")))
-        self._outcomes = self._table("outcomes", self.OUTCOMES, _day(F.col("trigger_ms")))
+        self._events = VersionedTable(
+            spark, f"{location}/events", SCHEMAS["ingestion_events"], _day("ts_ms")
+        )
+        self._outcomes = VersionedTable(
+            spark, f"{location}/outcomes", self.OUTCOMES, _day("trigger_ms")
+        )
+        super().__init__(spark, location, self._events, self._outcomes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(ingestion.is_trigger() | ingestion.is_final_status())
@@ -110,7 +115,7 @@ class LiveIngestionOutcomes(StreamingJob):
         changed = {int(day) for day in self._events.last_changed()}
         days = changed | {day - 1 for day in changed}
         events = self._events.read([str(day + ahead) for day in days for ahead in (0, 1)])
-        wanted = events.where(~ingestion.is_trigger() | _day(F.col("ts_ms")).isin(days))
+        wanted = events.where(~ingestion.is_trigger() | _day("ts_ms").isin(days))
         outcomes = ingestion.first_final_statuses(wanted)
         self._outcomes.replace_partitions(outcomes, [str(day) for day in days], batch)
 

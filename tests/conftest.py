@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from martworks.session import build_session
+from martworks.sources.schemas import SCHEMAS
 from tests import awkward
 
 
@@ -45,3 +46,10 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder, awkward.make_tables(seed=1))
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    awkward.write_tables(folder, {name: [] for name in SCHEMAS})
+    return str(folder)

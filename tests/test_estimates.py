@@ -8,7 +8,7 @@ from martworks.plans import logs, logs_sql, quality, reports, reports_sql
 from tests.compare import connect
 
 
-@pytest.fixture(params=["large_dir", "awkward_dir"])
+@pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -88,6 +88,11 @@ def test_component_roots(spark):
     assert_rows(graph.component_roots(_edge_frame(spark)), expected)
 
 
+def test_shortcuts_do_not_pair_all_inputs_of_a_hub_with_all_its_outputs(spark):
+    hub = [(n, 0) for n in range(1, 301)] + [(0, -n) for n in range(1, 301)]
+    assert graph.double_shortcuts(_edge_frame(spark, hub)).count() == 300 * graph.SHORTCUTS_PER_NODE
+
+
 @pytest.fixture
 def checkpoints(monkeypatch) -> list:
     written, write = [], graph.Checkpoint

@@ -65,6 +65,11 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, query):
     _checked(spark, query, awkward_dir)
 
 
+@pytest.mark.parametrize("query", FACTS, ids=lambda query: query.__name__)
+def test_nothing_to_learn_from_is_no_error(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_late_deliveries_are_ranked_well_and_calibrated(spark, medium_dir):
     found = _checked(spark, forecasts.late_delivery_prediction, medium_dir)
     scored = found.dropna(subset="was_late")

@@ -1,5 +1,6 @@
 """The per-key helpers give exact answers, and really spread a hot key over several tasks."""
 
+import re
 import statistics
 from collections import defaultdict
 
@@ -8,6 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martworks.operators import skew
+from martworks.operators.warehouse.models import MARTS
+from martworks.plans.inputs import read_staged
+from martworks.storage.scratch import materialize
 from tests.compare import assert_rows
 
 # With these, a few thousand rows are planned like a table that is far too large to broadcast.
@@ -51,6 +55,23 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(rows):
     assert_rows(skew.lookup(rows, counts, "key"), rows.join(counts, "key").collect())
 
 
+@pytest.mark.parametrize("name", ["order_summary", "customer_lifetime_value", "shipping_analysis"])
+def test_marts_split_the_join_of_a_hot_order_or_customer(rows, medium_dir, capsys, name):
+    lines, orders, *others = read_staged(rows.sparkSession, medium_dir, *MARTS[name].reads)
+    hot = orders.where("customer_id IS NOT NULL").first()
+
+    def with_hot(frame, key):
+        a_third = F.xxhash64(*frame.columns) % 3 == 0
+        skewed = frame.withColumn(key, F.when(a_third, hot[key]).otherwise(F.col(key)))
+        return materialize(skewed.repartition(8))
+
+    lines, orders = with_hot(lines, "order_id"), with_hot(orders, "customer_id")
+    mart = MARTS[name].compute(lines, orders, *others)
+    mart.collect()
+    mart.explain()
+    assert re.search(r"skew=true\) \[(order|customer)_id", capsys.readouterr().out)
+
+
 def test_lookup_refuses_keys_of_different_types(rows):
     with pytest.raises(TypeError):
         skew.lookup(rows, rows.selectExpr("int(key) AS key"), "key")

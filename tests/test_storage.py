@@ -11,7 +11,7 @@ from martworks.storage import files
 from martworks.storage.ledger import KeyLedger
 from martworks.storage.metastore import Schema
 from martworks.storage.scratch import Checkpoint, materialize, shared_folder, temporary_scratch
-from martworks.storage.versioned import VersionedTable
+from martworks.storage.versioned import VersionedTable, bucketed_table
 from tests.builders import failing_when_read
 from tests.compare import assert_rows
 
@@ -104,6 +104,13 @@ def test_compaction_keeps_rows_and_batch_number(spark, tmp_path):
     assert _ids(table.read()) == [0, 1, 2] and table.has_batch(2)
 
 
+def test_a_bucketed_table_keeps_its_number_of_buckets(spark, tmp_path):
+    for buckets in (3, 7):
+        table = bucketed_table(spark, str(tmp_path), "id BIGINT", ["id"], buckets)
+        table.merge(spark.range(30), lambda rows: rows.distinct())
+    assert len(table.partitions()) == 3 and _ids(table.read()) == list(range(30))
+
+
 def test_the_ledger_admits_a_key_once_and_repeats_its_answer(spark, tmp_path):
     ledger = KeyLedger(spark, str(tmp_path), "id BIGINT")
     assert _ids(ledger.admit(spark.range(3), 0)) == [0, 1, 2]
