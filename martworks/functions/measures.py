@@ -57,7 +57,7 @@ def amount_sum(
 
     The amounts are added as whole numbers of their last place, which doubles hold without error.
     So, as with decimals, the sum is exact and the same however the rows are split into partitions,
-    batches or subtotals, at well under the cost of Spark's wide decimals. Only totals beyond about
+    batches or subtotals, yet faster than with Spark's wide decimals. Only totals beyond about
     10^15 such units, 100 billion at four places, fall back to the usual precision of doubles.
     """
     units = 10.0**decimals

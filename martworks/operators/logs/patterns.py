@@ -23,7 +23,7 @@ MIN_SUPPORT = 3
 def masked_headline(message: str) -> Column:
     """A message's first line with single spaces, and a wildcard for each token with a digit."""
     headline = F.regexp_extract(message, r"\A[^\r\n]*", 0)
-    spaced = F.trim(F.regexp_replace(headline, r"[ \t]+", " "))
+    spaced = F.trim(F.regexp_replace(headline, r"[ \t]{2,}|\t", " "))
     return F.regexp_replace(spaced, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
 
 
@@ -57,21 +57,17 @@ def assign_templates(events: DataFrame, new_within: timedelta = timedelta(days=1
     A message's template is the distinct templates of its lines, so stack traces of any depth fall
     together. A template `is_new` if it first appeared within `new_within` of the latest event.
     """
-    messages = materialize(
-        first_deliveries(
-            events.select("event_id", "received_at", event_time().alias("time"), "message")
-        )
-    )
+    timed = events.select("event_id", "received_at", event_time().alias("time"), "message")
     message_lines = F.split(F.coalesce("message", F.lit("")), r"[\r\n]+")
-    lines = (
-        messages.select("event_id", "time", F.posexplode(message_lines).alias("place", "line"))
-        .withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
-        .withColumn("line_id", _fingerprint(F.col("line")))
+    lines = materialize(
+        first_deliveries(timed)
+        .select("event_id", "time", F.posexplode(message_lines).alias("place", "line"))
+        .withColumn("line", F.trim(F.regexp_replace("line", r"\s{2,}|\t", " ")))
     )
-    line_templates = learn_line_templates(lines.select("line_id", "line").distinct())
+    line_templates = learn_line_templates(lines.select("line").distinct())
     template = F.array_remove(F.array_distinct(_in_order("place", "template")), "")
     assigned = materialize(
-        lookup(lines, line_templates, "line_id")
+        lookup(lines, line_templates, "line")
         .groupBy("event_id", "time")
         .agg(F.array_join(template, "\n").alias("template"))
     )
@@ -87,7 +83,7 @@ def assign_templates(events: DataFrame, new_within: timedelta = timedelta(days=1
 
 
 def learn_line_templates(lines: DataFrame) -> DataFrame:
-    """The `template` of each distinct `line`, by its `line_id`.
+    """The `template` of each distinct `line`, whose tokens are separated by single spaces.
 
     A token's support is the number of different lines of the same length that have it in the same
     place. The fixed words of a log statement occur together, so they share one support, while its
@@ -95,8 +91,9 @@ def learn_line_templates(lines: DataFrame) -> DataFrame:
     the bar for being fixed. Lines that agree on their fixed words form a cluster, and in the end
     only the places in which a cluster's lines really differ become wildcards.
     """
-    tokens = lines.withColumn("tokens", F.split("line", " ")).select(
-        "line_id", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token")
+    split = lines.select(*named(line_id=_fingerprint(F.col("line")), tokens=F.split("line", " ")))
+    tokens = split.withColumn("length", F.size("tokens")).select(
+        "line_id", "length", F.posexplode("tokens").alias("place", "token")
     )
     occurrence = ["length", "place", "token"]
     supports = tokens.groupBy(*occurrence).agg(F.count("*").alias("support"))
@@ -120,7 +117,8 @@ def learn_line_templates(lines: DataFrame) -> DataFrame:
         .groupBy("cluster")
         .agg(F.array_join(_in_order("place", "token"), " ").alias("template"))
     )
-    return lookup(clustered, templates, "cluster").select("line_id", "template")
+    line = F.array_join("token", " ").alias("line")
+    return lookup(clustered, templates, "cluster").select(line, "template")
 
 
 def _fingerprint(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
-import importlib
+import importlib.util
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path

@@ -1,5 +1,8 @@
 """Every query that SQL can state gives what its SQL gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from martworks.plans.index import all_queries
@@ -8,8 +11,23 @@ from tests.compare import assert_matches_sql, sql_of
 QUERIES_WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, medium_dir, awkward_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, a few at a time, since one small query leaves most cores idle."""
+    data_dirs = {"sample": medium_dir, "awkward": awkward_dir}
+
+    def compare(tables: str, name: str) -> None:
+        query, data_dir = QUERIES_WITH_SQL[name], data_dirs[tables]
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(params["tables"], params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    query, data_dir = QUERIES_WITH_SQL[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
