@@ -7,8 +7,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from martworks.functions.times import utc_now
 from martworks.jobs.daily_run import DailyRun
-from martworks.jobs.model_run import utc_now
 from martworks.jobs.run_records import RunResultStore, ShardStore
 from martworks.jobs.sql_scripts import run_scripts
 from martworks.jobs.warehouse import Warehouse
@@ -23,6 +23,10 @@ from martworks.streaming.logs import LogAggregator
 SHOWN_ROWS = 50
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=int(text))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(args.source, Schema(spark, args.schema, args.target))
 
@@ -64,7 +68,7 @@ def _finalize_runs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _aggregate_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver the producers' log events to JSON lines and daily indexes."""
-    aggregator = LogAggregator(spark, args.target)
+    aggregator = LogAggregator(spark, args.target, args.days)
     producers = [stream_table(spark, folder, "log_events") for folder in args.producers]
     if args.every:
         aggregator.start(producers, args.every)
@@ -76,7 +80,7 @@ def _aggregate_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 def _expire_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop old daily indexes, and print the folders that are no longer in use."""
     indexes = LogAggregator(spark, args.target).index_sink.indexes
-    for name in indexes.expire(args.as_of, timedelta(days=args.days)):
+    for name in indexes.expire(args.as_of, args.days):
         print(f"dropped\t{name}")
     for folder in indexes.unused_folders():
         print(f"unused\t{folder}")
@@ -109,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     build, daily = command("build", _build), command("daily-run", _daily_run)
     finalize = command("finalize-runs", _finalize_runs)
     for subparser in (query, build, daily, finalize):
-        subparser.add_argument("--source", required=True, help="folder of the raw tables")
+        subparser.add_argument("--source", required=True, help="data folder or catalog:<schema>")
     for subparser in (build, daily):
         subparser.add_argument("--target", required=True, help="location of the schema")
         subparser.add_argument("--schema", default="warehouse")
@@ -129,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--target", required=True, help="folder of the two sinks")
     aggregate.add_argument("producers", nargs="+", help="data folders that hold log_events.parquet")
     aggregate.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    expire.add_argument("--days", type=int, required=True, help="retention period")
+    aggregate.add_argument("--days", type=_days, help="retention period of the indexes, if any")
+    expire.add_argument("--days", type=_days, required=True, help="retention period")
     expire.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())
     return parser
 

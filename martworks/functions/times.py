@@ -4,7 +4,7 @@
 shifts times that fall into a daylight-saving gap there. These expressions never do.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 

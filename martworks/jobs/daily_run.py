@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import named, union_all
 from martworks.functions.text import list_length
+from martworks.functions.times import utc_now
 from martworks.jobs.catalog import Catalog
-from martworks.jobs.model_run import PROJECT, model_id, run_models, utc_now
+from martworks.jobs.model_run import PROJECT, model_id, run_models
 from martworks.jobs.run_records import ArtifactStore, ShardStore
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse import glossary

@@ -6,10 +6,10 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Any
 
 from martworks import __version__
+from martworks.functions.times import utc_now
 from martworks.jobs.run_records import ShardStore
 from martworks.operators.runs.shards import current_results
 from martworks.operators.warehouse.models import LAYERS, models_read_by
@@ -26,10 +26,6 @@ def model_id(model: str) -> str:
     return f"model.{PROJECT}.{model}"
 
 
-def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 @dataclass(frozen=True)
 class ModelOutcome:
     model: str

@@ -9,7 +9,7 @@ from martworks.operators.warehouse import glossary
 from martworks.operators.warehouse.models import LAYERS, MARTS, MODELS, models_read_by
 from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.session import concurrently
-from martworks.sources.tables import table_location, verified_schema
+from martworks.sources.tables import casts_to, catalog_table, table_location, verified_schema
 from martworks.storage.metastore import Schema
 from martworks.storage.versioned import VersionedTable
 
@@ -126,15 +126,22 @@ class Warehouse:
                 versions.append(table.read(version=number).agg(*measures))
         return union_all(versions)
 
+    def _register_source(self, source: str) -> None:
+        declared = verified_schema(self.spark, self.source_dir, source)
+        description = glossary.RELATIONS[source]
+        if table := catalog_table(self.source_dir, source):
+            query = f"SELECT {', '.join(casts_to(declared))} FROM {table}"
+            docs = {column: glossary.describe_column(source, column) for column in declared.names}
+            self.sources.replace_view(source, query, description, docs)
+        else:
+            location = table_location(self.source_dir, source)
+            columns = glossary.commented(source, declared)
+            self.sources.point_table(source, location, columns, description)
+
     def _register_view(self, name: str) -> None:
         model = STAGING_MODELS[name]
         source = model.source
-        self.sources.point_table(
-            source,
-            table_location(self.source_dir, source),
-            glossary.commented(source, verified_schema(self.spark, self.source_dir, source)),
-            glossary.RELATIONS[source],
-        )
+        self._register_source(source)
         self.schema.replace_view(
             name,
             f"SELECT {', '.join(model.select_list())} FROM {self.sources.identifier(source)}",

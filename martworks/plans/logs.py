@@ -1,5 +1,6 @@
 """Delivering, keeping, searching and analysing log events."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,17 @@ def log_index_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.index_counts(_events(spark, data_dir))
 
 
-def log_sample(spark: SparkSession, data_dir: str, requests=SAMPLE_REQUESTS) -> DataFrame:
+def log_sample(
+    spark: SparkSession, data_dir: str, requests: Collection[tuple[str, int]] = SAMPLE_REQUESTS
+) -> DataFrame:
     """The first events of the indexes that match a wildcard, for each (wildcard, count) request."""
     events = _events(spark, data_dir)
     return union_all(search.sample(events, pattern, count) for pattern, count in requests)
 
 
-def log_search(spark: SparkSession, data_dir: str, words=SEARCH_WORDS) -> DataFrame:
+def log_search(
+    spark: SparkSession, data_dir: str, words: Collection[str] = SEARCH_WORDS
+) -> DataFrame:
     """The events whose message has all of the given words."""
     return search.search(_events(spark, data_dir), words)
 

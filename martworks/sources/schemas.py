@@ -1,6 +1,7 @@
 """Declared schemas of the raw tables. Every TIMESTAMP_NTZ holds a UTC time."""
 
 SCHEMAS = {
+    # The warehouse's sources. Offers (partsupp) and order lines may repeat; other keys are unique.
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
     "src_supplier": """
@@ -28,27 +29,33 @@ SCHEMAS = {
         linestatus STRING, shipdate DATE, commitdate DATE, receiptdate DATE, shipinstruct STRING,
         shipmode STRING, comment STRING
     """,
+    # The sources, models and tests of all projects; `fqn` is the relation a node reads or writes.
     "manifest_nodes": """
         unique_id STRING, project STRING, kind STRING, materialization STRING, fqn STRING,
         description STRING, tags ARRAY<STRING>, depends_on ARRAY<STRING>,
         column_docs ARRAY<STRUCT<name: STRING, description: STRING>>
     """,
+    # Every upload of a task's JSON result file; a greater `upload_id` is a later one.
     "run_shards": """
         upload_id BIGINT, project STRING, run_id STRING, task_id STRING,
         uploaded_at TIMESTAMP_NTZ, body STRING
     """,
+    # The data catalog as it stood before the crawls, one row per table or view.
     "catalog_entries": """
         fqn STRING, service STRING, kind STRING, description STRING, tags ARRAY<STRING>,
         deleted BOOLEAN,
         column_list ARRAY<STRUCT<name: STRING, data_type: STRING, description: STRING>>
     """,
+    # The tables and views that the crawler found each time it visited a database service.
     "catalog_crawls": """
         listing_id BIGINT, service STRING, crawled_at TIMESTAMP_NTZ, fqn STRING, kind STRING,
         description STRING, column_list ARRAY<STRUCT<name: STRING, data_type: STRING>>
     """,
+    # Triggers and status reports of the catalog's ingestion jobs; rows with one id are copies.
     "ingestion_events": """
         record_id BIGINT, ingestion STRING, kind STRING, ts_ms BIGINT, state STRING
     """,
+    # Log events as the collector received them; a resent event has the same `event_id`.
     "log_events": """
         event_id BIGINT, ts TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, severity STRING,
         logger STRING, message STRING,

@@ -1,4 +1,8 @@
-"""Readers for a data folder, in which table `t` is the Parquet file or folder `t.parquet`."""
+"""Readers for a data folder, in which table `t` is the Parquet file or folder `t.parquet`.
+
+In place of a folder, `catalog:<schema>` names a schema of any configured catalog. Its tables may
+have any format that Spark can read, and are cast to the declared types.
+"""
 
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
@@ -12,6 +16,7 @@ from pyspark.sql.types import StructType
 from martworks.sources.schemas import SCHEMAS
 from martworks.storage import files
 
+CATALOG_PREFIX = "catalog:"
 MICRO_BATCH_BYTES = 64 * 1024**3
 
 
@@ -23,29 +28,45 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def catalog_table(data_dir: str, name: str) -> str | None:
+    """The table's name in its catalog, or None if it lies in a folder."""
+    in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if in_catalog else None
+
+
+def casts_to(schema: StructType) -> list[str]:
+    """A select list that gives a table the columns and types of a schema."""
+    return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
+
+
 def verified_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The declared schema of a table, after checking that the stored one has all its columns.
 
-    Left to itself, Spark would read a missing column as nulls without a word.
+    Left to itself, Spark would read a column that Parquet files lack as nulls without a word.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
-    location = table_location(data_dir, name)
-    stored = _stored_columns(spark, location, files.modified_at(spark, location))
-    missing = [column for column in declared.names if column not in stored]
+    if source := catalog_table(data_dir, name):
+        stored = spark.table(source).columns
+    else:
+        source = table_location(data_dir, name)
+        stored = _stored_columns(spark, source, files.modified_at(spark, source))
+    missing = [column for column in declared.names if column not in map(str.lower, stored)]
     if missing:
-        raise MissingColumnsError(f"{location} lacks the declared columns {', '.join(missing)}")
+        raise MissingColumnsError(f"{source} lacks the declared columns {', '.join(missing)}")
     return declared
 
 
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, location: str, _modified_at: int) -> frozenset[str]:
+def _stored_columns(spark: SparkSession, location: str, _modified_at: int) -> tuple[str, ...]:
     """Reading a footer takes a Spark job, so the answer is kept until the table changes."""
-    return frozenset(column.lower() for column in spark.read.parquet(location).columns)
+    return tuple(spark.read.parquet(location).columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
     schema = verified_schema(spark, data_dir, name)
+    if table := catalog_table(data_dir, name):
+        return spark.table(table).selectExpr(*casts_to(schema))
     return spark.read.schema(schema).parquet(table_location(data_dir, name))
 
 
@@ -57,9 +78,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Follow a raw table as files are added, working off a backlog in bounded micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if table := catalog_table(data_dir, name):
+        return reader.table(table).selectExpr(*casts_to(verified_schema(spark, data_dir, name)))
     # A file stream refuses the plain path of a single file, but accepts a glob that matches it.
-    return reader.parquet(table_location(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_location(data_dir, f"{{{name}}}"))
 
 
 def from_records(

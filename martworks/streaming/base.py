@@ -62,7 +62,11 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _process(self, rows: DataFrame, batch: int) -> None:
-        self.apply(rows, batch)
+    def tidy(self) -> None:
+        """Housekeeping after each micro-batch."""
         for table in self._tables:
             table.discard_superseded(self.keep_versions)
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        self.apply(rows, batch)
+        self.tidy()

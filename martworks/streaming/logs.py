@@ -1,6 +1,7 @@
 """Delivering, deduplicating and watching streams of log events."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martworks.functions.columns import named, union_all
 from martworks.functions.measures import ratio
+from martworks.functions.times import utc_now
 from martworks.jobs.log_indexes import LogIndexes
 from martworks.operators.logs import monitoring
 from martworks.operators.logs.events import (
@@ -40,15 +42,24 @@ class JsonLineSink:
 
 
 class IndexSink(StreamingJob):
-    """Appends every event, resends included, to the index of its own day."""
+    """Appends every event, resends included, to the index of its own day.
 
-    def __init__(self, spark: SparkSession, location: str):
+    With a `retention`, the sink also expires old indexes, so that no second writer is needed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, retention: timedelta | None = None):
+        self._retention = retention
         self.indexes = LogIndexes(spark, f"{location}/indexes")
         super().__init__(spark, location, self.indexes)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.indexes.append(rows, batch)
 
+    def tidy(self) -> None:
+        if self._retention is not None:
+            self.indexes.expire(utc_now().date(), self._retention)
+        super().tidy()
+
     def read(self) -> DataFrame:
         return self.indexes.read()
 
@@ -87,9 +98,9 @@ class LogAggregator:
     Each sink saves its own progress, so one that is slow or down holds back nothing in the other.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, retention: timedelta | None = None):
         self.json_sink = JsonLineSink(spark, f"{location}/json")
-        self.index_sink = IndexSink(spark, f"{location}/index")
+        self.index_sink = IndexSink(spark, f"{location}/index", retention)
 
     def start(
         self, producers: Iterable[DataFrame], every: str | None = None

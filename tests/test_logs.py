@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from martworks.functions.times import utc_now
 from martworks.jobs.log_indexes import LogIndexes
 from martworks.operators.logs import patterns, search
 from martworks.plans import logs, logs_sql
 from martworks.sources.tables import read_table, stream_table
-from martworks.streaming.logs import JsonLineSink
+from martworks.storage.metastore import Schema
+from martworks.streaming.logs import IndexSink, JsonLineSink
 from tests.builders import NOON, table
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -61,6 +63,19 @@ def test_expiry_removes_old_indexes_and_leaves_the_other_files_alone(indexes, tm
     assert indexes.version() == version and sorted(indexes.read().inputFiles()) == kept_files
 
 
+def test_a_sink_with_a_retention_expires_indexes_as_it_follows_a_catalog_table(spark, tmp_path):
+    now = utc_now()
+    events = [{"event_id": age, "received_at": now - timedelta(days=age)} for age in (0, 3, 30)]
+    raw = Schema.scratch(spark, "raw")
+    raw.create()
+    table(spark, "log_events", *events).write.saveAsTable(raw.identifier("log_events"))
+
+    sink = IndexSink(spark, str(tmp_path), retention=timedelta(days=7))
+    kept = sink.catch_up(stream_table(spark, f"catalog:{raw.name}", "log_events"))
+    assert_rows(kept.select("event_id"), [(0,), (3,)])
+    assert sink.indexes.unused_folders() == []
+
+
 def test_search_rejects_what_is_not_a_word(indexes):
     for words in ([], ["time.*"]):
         with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse.models import MODELS, SALES
 from martworks.plans import warehouse_sql
 from martworks.plans.inputs import read_staged
-from martworks.sources.tables import MissingColumnsError
+from martworks.sources.tables import MissingColumnsError, read_table
 from martworks.storage.metastore import Schema
 from martworks.storage.versioned import VersionedTable
 from tests import awkward
@@ -63,6 +63,22 @@ def test_a_missing_source_column_fails_the_build(small_dir, schema, tmp_path):
         _warehouse(tmp_path, schema).build("stg_orders")
 
 
+def test_sources_may_be_catalog_tables_of_any_format(spark, awkward_dir, schema):
+    raw = Schema.scratch(spark, "raw")
+    raw.create()
+    for name in ("src_part", "src_partsupp", "src_lineitem"):
+        rows = read_table(spark, awkward_dir, name)
+        narrower = rows.withColumn("partkey", rows.partkey.cast("int"))
+        narrower.write.saveAsTable(raw.identifier(name), format="orc")
+
+    warehouse = _warehouse(f"catalog:{raw.name}", schema)
+    warehouse.build("part_pricing_analysis")
+    mart = warehouse.read("part_pricing_analysis")
+    assert_matches_sql(mart, warehouse_sql.PART_PRICING_ANALYSIS, awkward_dir)
+    lines = read_table(spark, warehouse.source_dir, "src_lineitem")
+    assert_matches_sql(lines, "FROM src_lineitem", awkward_dir)
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, small_dir, schema):
     warehouse = _warehouse(small_dir, schema)
     spark.range(3).write.saveAsTable(warehouse.sources.identifier("region"))
