@@ -55,10 +55,11 @@ def amount_sum(
 ) -> Column:
     """The sum over a group or a window of amounts with at most `decimals` places, as a double.
 
-    The amounts are added as whole numbers of their last place, which doubles hold without error.
-    So, as with decimals, the sum is exact and the same however the rows are split into partitions,
-    batches or subtotals, yet faster than with Spark's wide decimals. Only totals beyond about
-    10^15 such units, 100 billion at four places, fall back to the usual precision of doubles.
+    The amounts are added as whole numbers of their last place, which doubles hold without error;
+    `rint` removes only binary noise and never a digit. So, as with decimals, the sum is exact and
+    the same however the rows are split into partitions, batches or subtotals, yet it is faster
+    than with Spark's wide decimals. Only totals beyond about 10^15 such units, 100 billion at four
+    places, fall back to the usual precision of doubles.
     """
     units = 10.0**decimals
     total = F.sum(F.rint(_column(amount) * units))

@@ -106,6 +106,8 @@ class RunResultStore(DocumentStore):
 class ArtifactStore(DocumentStore):
     """Each project's run result, manifest and column catalog, for the catalog import to read."""
 
+    ARTIFACTS = ("run_results", "manifest", "catalog")
+
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, location, documents.ARTIFACT_SCHEMA, ["project"], buckets)
 
@@ -113,14 +115,18 @@ class ArtifactStore(DocumentStore):
         """Publish and return each project's newest good run. Other projects keep what they had."""
         facts = materialize(documents.shard_facts(uploads))
         runs = materialize(last_per_key(documents.good_runs(facts), ["project"], "last_upload_id"))
-        cataloged = materialize(documents.cataloged(nodes, crawls))
-        artifacts = {
-            "run_results": documents.run_documents(runs, facts, uploads),
-            "manifest": documents.node_documents(runs, nodes),
-            "catalog": documents.node_documents(runs, cataloged),
-        }
-        labelled = (rows.withColumn("artifact", F.lit(name)) for name, rows in artifacts.items())
-        self.put(union_all(labelled), runs)
+
+        def document(artifact: str) -> DataFrame:
+            if artifact == "run_results":
+                pages = documents.run_documents(runs, facts, uploads)
+            elif artifact == "manifest":
+                pages = documents.node_documents(runs, nodes)
+            else:
+                cataloged = materialize(documents.cataloged(nodes, crawls))
+                pages = documents.node_documents(runs, cataloged)
+            return pages.withColumn("artifact", F.lit(artifact))
+
+        self.put(union_all(concurrently(runs.sparkSession, document, self.ARTIFACTS)), runs)
         return runs
 
     def manifest_nodes(self) -> DataFrame:

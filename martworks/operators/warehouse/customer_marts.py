@@ -1,6 +1,6 @@
 """The four marts that look at sales from the customer's side.
 
-Each is split into totals, which can be added up across batches, and a last step that
+Where a mart has means, its totals, which add up across batches, are kept apart from the step that
 presents them. The incremental and streaming versions of the marts share both parts.
 
 The measures are defined over the fully joined lines, so an order's recorded price weighs in a
