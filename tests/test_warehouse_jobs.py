@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet
 import pytest
+from pyspark import TaskContext
 
 from martworks.jobs.daily_run import DailyRun, SchemaMissingError
 from martworks.jobs.incremental_marts import IncrementalCustomerValue, IncrementalOrderSummary
@@ -162,6 +163,20 @@ def test_order_summary_survives_a_failed_merge_and_ignores_a_repeat(spark, awkwa
     assert_matches_sql(reopened.read(), warehouse_sql.ORDER_SUMMARY_UPSERT, awkward_dir)
 
 
+def test_tasks_that_fail_late_and_are_retried_count_once(spark, awkward_dir, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    lines, *dimensions = read_staged(spark, awkward_dir, *SALES)
+    mart = IncrementalOrderSummary(str(tmp_path), *dimensions)
+    for batch, test in enumerate(("IS NULL", "IS NOT NULL")):
+        load = lines.where(f"ship_date {test}")
+        mart.merge(load.mapInArrow(fail_at_the_end_of_the_first_attempt, load.schema), batch)
+    assert_matches_sql(mart.read().drop("action"), warehouse_sql.ORDER_SUMMARY, awkward_dir)
+
+
 def test_customer_value_survives_a_stop_between_its_two_writes(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
