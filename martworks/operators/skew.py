@@ -53,12 +53,14 @@ def with_position(
     order: Sequence[str],
     name: str,
     size: Column | None = None,
+    tie_breaks: Sequence[str] = (),
 ) -> DataFrame:
     """Number each key's rows from 0 in `order`, without gathering a key in one task.
 
     A row takes up `size` numbers, by default one. The rows are range-partitioned into even slices,
     which cut through large keys, and a position is the offset of the slice plus that within it.
-    The slices are written out, because recomputing them could cut at other places.
+    The slices are written out, because recomputing them could cut at other places. `tie_breaks`
+    continue the order but play no part in the cuts, so they may be large values.
     """
     added = {"_slice": F.spark_partition_id(), "_size": F.lit(1) if size is None else size}
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(added))
@@ -72,7 +74,8 @@ def with_position(
         .agg(*sums("_size"))
         .select(*piece, size_before(Window.partitionBy(*keys).orderBy("_slice")).alias("_offset"))
     )
-    position = F.col("_offset") + size_before(Window.partitionBy(*piece).orderBy(*order))
+    in_slice = Window.partitionBy(*piece).orderBy(*order, *tie_breaks)
+    position = F.col("_offset") + size_before(in_slice)
     return sliced.join(offsets, piece).select(*rows.columns, position.alias(name))
 
 
