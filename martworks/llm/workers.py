@@ -1,0 +1,87 @@
+"""Running this package's Python code on the executors, with rows travelling as Arrow."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from typing import Any
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+import martworks
+from martworks.storage import files
+from martworks.storage.scratch import shared_folder
+
+# A task holds no more than this as Python objects at a time, unless a single row is larger.
+SLICE_ROWS = 2048
+SLICE_BYTES = 4 * 1024**2
+
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable on executors on which it is not installed."""
+    package = Path(martworks.__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    # Executors that join later fetch the archive too, so it is not kept among the scratch folders.
+    folder = files.OwnFolder(spark, shared_folder(spark), "code")
+    files.create_file(spark, folder.location, f"{folder.name}.zip", content.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(spark, f"{folder.location}/{folder.name}.zip"))
+    _supplied_contexts.add(spark.sparkContext)
+
+
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition, in its order, through a generator from tuples to tuples."""
+    ship_package(rows.sparkSession)
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(transform(_tuples(batches))):
+            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
+
+    return rows.mapInArrow(run, declared)
+
+
+def map_values(function: Callable[[Any], Any], values: Column | str, result_type: str) -> Column:
+    """Apply a function to each value of a column, nulls included."""
+    ship_package(SparkSession.active())
+    declared = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(declared)
+
+    def run(batch: pa.Array) -> pa.Array:
+        return pa.array([function(value.as_py()) for value in batch], arrow_type)
+
+    return F.arrow_udf(run, declared)(values)
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        step = min(SLICE_ROWS, 1 + batch.num_rows * SLICE_BYTES // (batch.nbytes + 1))
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+
+
+def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += sum([len(value) for value in row if isinstance(value, (str, bytes))])
+        if len(chunk) == SLICE_ROWS or size >= SLICE_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
