@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from martworks.plans.index import Query
-from martworks.sources.schemas import SCHEMAS
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -25,11 +24,9 @@ def sql_of(query: Query) -> str | None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        location = Path(data_dir, f"{name}.parquet")
-        if location.exists():
-            pattern = location / "*.parquet" if location.is_dir() else location
-            connection.read_parquet(str(pattern)).create_view(name)
+    for location in Path(data_dir).glob("*.parquet"):
+        pattern = location / "*.parquet" if location.is_dir() else location
+        connection.read_parquet(str(pattern)).create_view(location.stem)
     return connection
 
 
