@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,6 @@ RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A repeated key is valid JSON; without this such a result file counts as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the call site of each column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,5 +41,8 @@ def concurrently(
     calls have ended.
     """
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [call.result() for call in calls]

@@ -46,6 +46,13 @@ def _list(spark: SparkSession, folder: str, want_folders: bool) -> list[str]:
     return sorted(e.getPath().getName() for e in entries if e.isDirectory() == want_folders)
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size in bytes of each file that Spark's writers put directly into a folder."""
+    system, path = _resolve(spark, folder)
+    parts = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
+    return [entry.getLen() for entry in system.listStatus(path, parts)]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     stream = system.open(path)

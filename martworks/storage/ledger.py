@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.storage.keyed import near_keys
 from martworks.storage.scratch import Checkpoint
 from martworks.storage.versioned import VersionedTable
 
@@ -12,13 +13,13 @@ from martworks.storage.versioned import VersionedTable
 class KeyLedger:
     """An append-only set of keys, kept as a table so that it can outgrow any memory.
 
-    `partition_by` lets a batch be compared with only those partitions that it falls in.
+    Its files are sorted by the key column `sort_by`, and a batch is compared only with the
+    stretches of them that lie near its own values.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: str, partition_by: Column | None = None
-    ):
-        self._table = VersionedTable(spark, location, f"{keys}, batch BIGINT", partition_by)
+    def __init__(self, spark: SparkSession, location: str, keys: str, sort_by: str):
+        self._sort_by = sort_by
+        self._table = VersionedTable(spark, location, f"{keys}, batch BIGINT", sort_by=[sort_by])
 
     def admit(self, keys: DataFrame, batch: int) -> DataFrame:
         """Record distinct, non-null keys and return those that no earlier batch brought.
@@ -39,7 +40,7 @@ class KeyLedger:
         # Written out, the batch has a known size. Spark broadcasts it if it is small, and the
         # ledger is then filtered where it lies instead of being shuffled.
         offered = Checkpoint(stamped)
-        known = self._table.read(self._table.partitions_of(offered.rows))
+        known = self._table.read().where(near_keys(offered.rows, self._sort_by))
         repeats = known.join(offered.rows, keys.columns, "left_semi")
         self._table.append(offered.rows.join(repeats, keys.columns, "left_anti"), batch)
         offered.release()
@@ -49,12 +50,21 @@ class DistinctCounter:
     """Exact distinct counts per group that can be added up over batches.
 
     `counts` maps the name of each count to the column it counts. Groups and values are integers.
+    The ledger is searched by group if there are `many_groups`, and otherwise by value.
     """
 
-    def __init__(self, spark: SparkSession, location: str, group: str, counts: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        group: str,
+        counts: Mapping[str, str],
+        many_groups: bool = False,
+    ):
         self._group = group
         self._counts = counts
-        self._ledger = KeyLedger(spark, location, f"{group} BIGINT, counted INT, value BIGINT")
+        keys = f"{group} BIGINT, counted INT, value BIGINT"
+        self._ledger = KeyLedger(spark, location, keys, group if many_groups else "value")
 
     def count_new(self, rows: DataFrame, batch: int) -> DataFrame:
         """Per group, how many of the values in `rows` it has not had in an earlier batch."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,13 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _with_fields(record: JavaObject, **changes: JavaObject) -> JavaObject:
+    """A copy of one of the catalog's records with some fields changed."""
+    names = map(record.productElementName, range(record.productArity()))
+    fields = {name: record.productElement(place) for place, name in enumerate(names)}
+    return record.copy(*(fields | changes).values())
+
+
 class Schema:
     """A schema of the session catalog whose tables lie under `location`.
 
@@ -57,21 +65,32 @@ class Schema:
     def point_table(self, table: str, location: str, columns: StructType, description: str) -> None:
         """Make a table show the Parquet data at `location`.
 
-        While the columns stay the same this is a single catalog update, so readers switch from
-        the old rows to the new ones at once.
+        An existing table is never dropped. Its location, columns and description change in one
+        update of the catalog, so readers find either the old table or the new one.
         """
         catalog, name = self.spark.catalog, self.identifier(table)
         location = files.qualified(self.spark, location)
-        if catalog.tableExists(name):
-            existing = catalog.getTable(name)
-            if existing.tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            if self.read(table).schema == columns and existing.description == description:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :to", args={"to": location})
-                catalog.refreshTable(name)
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, location, "parquet", columns, description)
+        if not catalog.tableExists(name):
+            catalog.createTable(name, location, "parquet", columns, description)
+        elif catalog.getTable(name).tableType == "EXTERNAL":
+            self._redefine(table, location, columns.toNullable(), description)
+            catalog.refreshTable(name)
+        else:
+            raise ValueError(f"{name} exists and is not an external table")
+
+    def _redefine(self, table: str, location: str, columns: StructType, description: str) -> None:
+        """SQL needs a statement for each of the three, so this makes their common call itself."""
+        jvm, state = self.spark._jvm, self.spark._jsparkSession.sessionState()
+        name = state.sqlParser().parseTableIdentifier(self.identifier(table))
+        stored = state.catalog().getTableMetadata(name)
+        uri = jvm.scala.Some(getattr(jvm, "org.apache.hadoop.fs.Path")(location).toUri())
+        schema = self.spark._jsparkSession.parseDataType(columns.json())
+        storage = _with_fields(stored.storage(), locationUri=uri)
+        changes = {"storage": storage, "schema": schema, "comment": jvm.scala.Some(description)}
+        state.catalog().alterTable(_with_fields(stored, **changes))
+        # A Hive metastore takes new columns only in a call of their own.
+        if not state.catalog().getTableMetadata(name).schema().equals(schema):
+            state.catalog().alterTableSchema(name, schema)
 
     def replace_view(
         self, view: str, query: str, description: str, column_docs: Mapping[str, str]

@@ -1,14 +1,17 @@
 """Intermediate results, kept where the loss of an executor cannot take them away."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.storage.files import OwnFolder
 
 _scratch_folders: set[OwnFolder] = set()
+_checkpoints_of_call: ContextVar[list[OwnFolder]] = ContextVar("checkpoints_of_call")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +69,7 @@ class Checkpoint:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "checkpoint")
+        _checkpoints_of_call.get([]).append(self._folder)
         rows.write.parquet(self._folder.location)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
 
@@ -79,6 +83,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Checkpoint(rows).rows
 
 
+def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator free the copies that it materialized and that its result does not read.
+
+    The result must not read any of them from within a subquery, where Spark does not list files.
+    """
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        made: list[OwnFolder] = []
+        outer = _checkpoints_of_call.set(made)
+        try:
+            result = operator(*args, **kwargs)
+        finally:
+            _checkpoints_of_call.reset(outer)
+        read = {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
+        for folder in made:
+            if folder.name in read:
+                _checkpoints_of_call.get([]).append(folder)
+            else:
+                _release(folder)
+        return result
+
+    return run
+
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the actions inside the block."""
+    checkpoint = Checkpoint(rows)
+    try:
+        yield checkpoint.rows
+    finally:
+        checkpoint.release()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions inside the block. Lost blocks are recomputed from lineage."""

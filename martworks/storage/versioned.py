@@ -3,8 +3,8 @@
 Overwriting Parquet in place deletes the old files before the new ones are complete. Here each
 change goes to a new folder under `data/` and takes effect when a small file under `versions/`
 lists it. A job that stops halfway therefore leaves the earlier rows readable, and a table can be
-rewritten from its own rows. There should be one writer at a time: a write fails if another one
-took effect since this object last looked at the table.
+rewritten from its own rows. Appends and compactions may overlap. Any other write fails if another
+one took effect since this object last looked at the table.
 """
 
 import json
@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from martworks.storage import files
 from martworks.storage.scratch import cached
 
-DEFAULT_BUCKETS = 16
+MAX_FOLDERS = 16
 NULL_PARTITION = "none"
 _PARTITION = "partition"
+_PIECE_MARK = "@"
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,21 @@ class Version:
         return [folder for name in names for folder in self.folders.get(name, [])]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written folders, by partition, that no reader sees yet, and those that they will replace."""
+
+    schema: StructType
+    added: list[tuple[str, str]]
+    replaced: Collection[str] = ()
+
+
 class VersionedTable:
     """A table at `location`, split into partitions by the value of `partition_by`.
 
     Partitions are the unit of reading, replacing and dropping. They should number in the
-    thousands at most, such as days or hash buckets, but each may hold any amount of data.
+    thousands at most, such as days, but each may hold any amount of data. Every file is sorted by
+    `sort_by`, so that filters on those columns skip most of it.
 
     With a `schema`, rows are cast to it and a table that was never written reads as empty.
     Writes may carry an increasing `batch` number; one that is already in the table is skipped,
@@ -58,13 +69,12 @@ class VersionedTable:
         location: str,
         schema: str | None = None,
         partition_by: Column | None = None,
-        file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location
         self._schema = StructType.fromDDL(schema) if schema else None
-        self._format = file_format
-        self.partition_by = partition_by
+        self._sort_by = list(sort_by)
         self._partition = None
         if partition_by is not None:
             self._partition = F.coalesce(partition_by.cast("string"), F.lit(NULL_PARTITION))
@@ -114,25 +124,38 @@ class VersionedTable:
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """The rows of a version, or of some of its partitions; later writes don't affect them."""
-        folders = self.version(version).folders_of(partitions)
-        locations = [f"{self.location}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(self.schema(version)).format(self._format).load(locations)
-        # The limit tells the optimizer that there are no rows, so it drops joins with them.
-        return rows if locations else rows.limit(0)
+        return self._read_folders(self.version(version).folders_of(partitions), version)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, self.partitions(), batch)
+        self.replace_partitions(rows, self.partitions(), batch)
+
+    def draft_replacement(self, rows: DataFrame) -> Draft:
+        """Do the writing of `replace`, and leave it to `publish` to take effect."""
+        return self._draft(rows, self.version().folders_of())
+
+    def publish(self, draft: Draft, batch: int | None = None) -> None:
+        state = self._latest or self.version()
+        replaced, folders = set(draft.replaced), {}
+        if not replaced <= set(state.folders_of()):
+            raise RuntimeError(f"Another writer has replaced rows of {self.location}")
+        kept = [(n, f) for n, held in state.folders.items() for f in held if f not in replaced]
+        for name, folder in [*kept, *draft.added]:
+            folders.setdefault(name, []).append(folder)
+        last_batch = state.last_batch if batch is None else batch
+        self._commit(Version(state.number + 1, draft.schema.jsonValue(), folders, last_batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows without a shuffle; best for rows that arrive roughly by partition."""
         if not self.has_batch(batch):
-            self._write(rows, [], batch, cluster=False)
+            self._publish_beside_others(self._draft(rows, cluster=False), batch)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
     ) -> None:
         """In one step, drop `partitions` and add `rows`, which may belong to any partition."""
-        self._write(rows, partitions, batch)
+        state = self._latest or self.version()
+        if not state.has_batch(batch):
+            self.publish(self._draft(rows, state.folders_of(partitions)), batch)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
@@ -144,11 +167,12 @@ class VersionedTable:
         if self.has_batch(batch):
             return
         if not self.partitions():
-            self._write(rows, [], batch)
+            self.replace_partitions(rows, [], batch)
             return
         with cached(self._conform(rows)) as changes:
             touched = self.partitions_of(changes)
-            self._write(combine(self.read(touched).unionByName(changes)), touched, batch)
+            combined = combine(self.read(touched).unionByName(changes))
+            self.replace_partitions(combined, touched, batch)
 
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table without reading or rewriting anything."""
@@ -157,11 +181,26 @@ class VersionedTable:
         if kept != state.folders:
             self._commit(replace(state, number=state.number + 1, folders=kept))
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_folders`."""
-        scattered = [n for n, held in self.version().folders.items() if len(held) > max_folders]
-        if scattered:
-            self._write(self.read(scattered), scattered, None)
+    def compact(
+        self,
+        max_folders: int = MAX_FOLDERS,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the small folders of partitions that appends have spread over too many.
+
+        A folder that is larger than all smaller ones together stays as it is, so a row is rewritten
+        about once each time that the table doubles.
+        """
+        small = []
+        for held in self.version().folders.values():
+            if len(held) > max_folders:
+                sized = sorted((sum(self._file_sizes(folder)), folder) for folder in held)
+                for _ in range(min(max_folders // 2, len(held) - 2)):
+                    if sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                        sized.pop()
+                small += [folder for _, folder in sized]
+        if small:
+            self._publish_beside_others(self._draft(combine(self._read_folders(small)), small))
 
     def is_readable(self, number: int) -> bool:
         """Whether a version exists and all its data is still there."""
@@ -205,38 +244,57 @@ class VersionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names).to(self._schema) if self._schema else rows
 
-    def _write(
-        self, rows: DataFrame, dropped: Collection[str], batch: int | None, cluster: bool = True
-    ) -> None:
-        state = self._latest or self.version()
-        if state.has_batch(batch):
-            return
-        rows = self._conform(rows)
-        folders = {name: held for name, held in state.folders.items() if name not in dropped}
-        for name, folder in self._write_folders(rows, cluster).items():
-            folders[name] = [*folders.get(name, []), folder]
-        last_batch = state.last_batch if batch is None else batch
-        self._commit(Version(state.number + 1, rows.schema.jsonValue(), folders, last_batch))
+    def _read_folders(self, folders: Collection[str], version: int | None = None) -> DataFrame:
+        locations = [f"{self.location}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(self.schema(version)).parquet(*locations)
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return rows if locations else rows.limit(0)
 
-    def _write_folders(self, rows: DataFrame, cluster: bool) -> dict[str, str]:
-        """Write rows where no reader looks yet, and return the new folder of each partition."""
-        own = files.OwnFolder(self.spark, f"{self.location}/data", "rows")
+    def _file_sizes(self, folder: str) -> list[int]:
+        return files.data_file_sizes(self.spark, f"{self.location}/{folder}")
+
+    def _publish_beside_others(self, draft: Draft, batch: int | None = None) -> None:
+        """Publish on top of whatever took effect while the draft was being written."""
+        while not self.has_batch(batch):
+            seen = self._latest
+            try:
+                self.publish(draft, batch)
+                return
+            except FileExistsError:
+                if self.version() == seen:
+                    raise
+
+    def _draft(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str] = (),
+        cluster: bool = True,
+        piece: Column | None = None,
+        prefix: str = "rows",
+    ) -> Draft:
+        """Write rows where no reader looks yet: a folder per partition, or per `piece` of one."""
+        rows = self._conform(rows)
+        own = files.OwnFolder(self.spark, f"{self.location}/data", prefix)
         if self._partition is None:
-            rows.write.format(self._format).save(own.location)
+            ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+            ordered.write.parquet(own.location)
             self._written[f"data/{own.name}"] = (own, None)
-            return {NULL_PARTITION: f"data/{own.name}"}
+            return Draft(rows.schema, [(NULL_PARTITION, f"data/{own.name}")], replaced)
 
-        rows = rows.withColumn(_PARTITION, self._partition)
+        parts = [self._partition] if piece is None else [self._partition, piece]
+        placed = rows.withColumn(_PARTITION, F.concat_ws(_PIECE_MARK, *parts))
         if cluster:
             # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).format(self._format).save(own.location)
-        folders = {}
+            placed = placed.hint("rebalance", _PARTITION)
+        ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
+        ordered.write.partitionBy(_PARTITION).parquet(own.location)
+        added = []
         for subfolder in files.list_folders(self.spark, own.location):
             folder = f"data/{own.name}/{subfolder}"
             self._written[folder] = (own, subfolder)
-            folders[unquote(subfolder.removeprefix(f"{_PARTITION}="))] = folder
-        return folders
+            name = unquote(subfolder.removeprefix(f"{_PARTITION}="))
+            added.append((name if piece is None else name.rpartition(_PIECE_MARK)[0], folder))
+        return Draft(rows.schema, added, replaced)
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010d}.json"
@@ -250,23 +308,3 @@ class VersionedTable:
         folder, name = self._version_file(state.number).rsplit("/", 1)
         files.create_text(self.spark, folder, name, json.dumps(asdict(state)))
         self._latest = state
-
-
-def bucketed_table(
-    spark: SparkSession,
-    location: str,
-    schema: str,
-    keys: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    file_format: str = "parquet",
-) -> VersionedTable:
-    """A table partitioned by the hash of keys that have no natural order in time.
-
-    More buckets make a small change rewrite less. Their number is part of each partition's name,
-    and a table that holds rows keeps the number it has, whatever `buckets` says.
-    """
-    stored = VersionedTable(spark, location).partitions()
-    if stored:
-        buckets = int(stored[0].partition("_of_")[2])
-    bucket = F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(f"_of_{buckets}"))
-    return VersionedTable(spark, location, schema, bucket, file_format)

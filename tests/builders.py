@@ -2,8 +2,10 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
+import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,14 @@ def upload(upload_id: int, run_id: str, task_id: str, *results: Any, **row: Any)
 def failing_when_read(rows: DataFrame) -> DataFrame:
     """The same frame, except that any task which reads a row of it fails."""
     return rows.where(F.raise_error(F.lit("failure made up for the test")).isNull())
+
+
+def rows_in_files(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file below a folder."""
+    paths = folder.rglob("*.parquet")
+    return {path: pyarrow.parquet.read_metadata(path).num_rows for path in paths}
+
+
+def plan_of(rows: DataFrame) -> str:
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")

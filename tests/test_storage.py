@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from martworks.jobs.sql_scripts import ScriptError, run_scripts
 from martworks.storage import files
+from martworks.storage.keyed import KeyedTable, near_keys
 from martworks.storage.ledger import KeyLedger
 from martworks.storage.metastore import Schema
-from martworks.storage.scratch import Checkpoint, materialize, shared_folder, temporary_scratch
-from martworks.storage.versioned import VersionedTable, bucketed_table
+from martworks.storage.scratch import (
+    Checkpoint,
+    materialize,
+    releases_scratch,
+    shared_folder,
+    temporary_scratch,
+)
+from martworks.storage.versioned import MAX_FOLDERS, VersionedTable
 from tests.builders import failing_when_read
 from tests.compare import assert_rows
 
@@ -104,15 +111,41 @@ def test_compaction_keeps_rows_and_batch_number(spark, tmp_path):
     assert _ids(table.read()) == [0, 1, 2] and table.has_batch(2)
 
 
-def test_a_bucketed_table_keeps_its_number_of_buckets(spark, tmp_path):
-    for buckets in (3, 7):
-        table = bucketed_table(spark, str(tmp_path), "id BIGINT", ["id"], buckets)
-        table.merge(spark.range(30), lambda rows: rows.distinct())
-    assert len(table.partitions()) == 3 and _ids(table.read()) == list(range(30))
+def test_a_keyed_table_merges_small_changes_and_leaves_its_large_files_alone(spark, tmp_path):
+    def rows(start: int, end: int, value: int):
+        return spark.range(start, end, 1, 1).selectExpr("id", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, value INT", ["id"])
+    table.upsert(rows(0, 50_000, 0))
+    large_files = set(table.read().inputFiles())
+    for change in range(1, MAX_FOLDERS + 2):
+        table.upsert(rows(0, 2, change), removed=rows(100 + change, 101 + change, 0))
+    assert len(table.changes.version().folders_of()) == 3
+    assert large_files < set(table.read().inputFiles())
+    assert table.read().count() == 50_000 - MAX_FOLDERS - 1
+    wanted = spark.range(1, 202, 100)
+    assert_rows(table.read(wanted), [(1, MAX_FOLDERS + 1), (201, 0)])
+
+
+def test_one_stray_key_does_not_widen_the_filter_on_keys(spark):
+    batch = spark.range(99_000, 99_500).union(spark.range(7, 8))
+    assert spark.range(100_000).where(near_keys(batch, "id")).count() == 501
+
+
+def test_an_operator_frees_the_copies_that_its_result_does_not_read(spark):
+    copies = []
+
+    @releases_scratch
+    def doubled():
+        copies.append(materialize(spark.range(3, numPartitions=1)))
+        return materialize(copies[0].selectExpr("2 * id AS id"))
+
+    assert _ids(doubled()) == [0, 2, 4]
+    assert not files.exists(spark, copies[0].inputFiles()[0])
 
 
 def test_the_ledger_admits_a_key_once_and_repeats_its_answer(spark, tmp_path):
-    ledger = KeyLedger(spark, str(tmp_path), "id BIGINT")
+    ledger = KeyLedger(spark, str(tmp_path), "id BIGINT", sort_by="id")
     assert _ids(ledger.admit(spark.range(3), 0)) == [0, 1, 2]
     assert _ids(ledger.admit(spark.range(1, 5), 1)) == [3, 4]
     assert _ids(ledger.admit(spark.range(1, 5), 1)) == [3, 4]
