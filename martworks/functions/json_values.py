@@ -4,24 +4,63 @@ Spark's own casts are lenient: they turn the number 5 into "5" and the text "5"
 These accessors give null unless the value has the JSON type that was asked for.
 """
 
+import json
+
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UNLIMITED = {
+    "mode": "FAILFAST",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     """Add column `parsed`: `text` as a variant, or null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of an array, and accepted only if its own hash turns up as the second.
+
+    That parser also turns down valid JSON with a repeated key or a very long string. Only the texts
+    that it turns down get a second reading, in which the last of repeated keys counts. Valid JSON
+    that is too large or too deep even for that fails the job; it never passes for broken.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-    return rows.withColumn(parsed, F.try_parse_json(sealed)).withColumn(
-        parsed, F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    second_reading = F.get(parse_own_json(_respelled(F.when(F.isnull(parsed), F.col(text)))), 0)
+    return (
+        rows.withColumn(parsed, F.try_parse_json(sealed))
+        .withColumn(parsed, F.when(intact, F.try_variant_get(parsed, "$[0]", "variant")))
+        .withColumn(parsed, F.coalesce(parsed, second_reading))
     )
 
 
+def parse_own_json(values: Column) -> Column:
+    """Comma-separated JSON values that this library wrote, of any length, as variants."""
+    return F.from_json(F.concat(F.lit("["), values, F.lit("]")), "array<variant>", _UNLIMITED)
+
+
+def _respelled(texts: Column) -> Column:
+    """Each valid text without repeated keys; the others are null."""
+
+    def refuse(constant: str) -> None:
+        raise json.JSONDecodeError("JSON has no such number", constant, 0)
+
+    def respell(text: str | None) -> str | None:
+        try:
+            return json.dumps(json.loads(text, parse_constant=refuse)) if text else None
+        except json.JSONDecodeError:
+            return None
+
+    @F.arrow_udf("string")
+    def respell_all(batch: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.array(map(respell, batch.to_pylist()), pyarrow.string())
+
+    return respell_all(texts)
+
+
 def json_field(value: Column, path: str) -> Column:
     """Whatever stands at a path, a JSON null included; null only if the path is absent."""
     return F.try_variant_get(value, path, "variant")
