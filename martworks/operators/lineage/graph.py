@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
-from martworks.operators.skew import lookup
+from martworks.operators.skew import lookup, pair_up
 from martworks.session import concurrently
-from martworks.storage.scratch import Checkpoint, materialize
+from martworks.storage.scratch import Checkpoint, materialize, releases_scratch
 
 SHORTCUTS_PER_NODE = 4
+# Shortcuts that span more edges than this only circle in cycles.
+LONGEST_SHORTCUT = 2**30
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -27,26 +29,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     with a pair at exactly d and goes on with a known one. Each pass writes only its new pairs.
     """
     direct = edges.where("upstream <> downstream").select("upstream", "downstream")
-    known = direct.withColumn("distance", F.lit(1))
+    known = found = direct.withColumn("distance", F.lit(1))
     reach = 1
     while True:
-        heads = known.where(f"distance = {reach}").selectExpr("upstream", "downstream AS via")
-        longer = heads.join(known.withColumnRenamed("upstream", "via"), "via").selectExpr(
+        heads = found.where(f"distance = {reach}").selectExpr("upstream", "downstream AS via")
+        # Only the known pairs that go on from a head, or start where one does, are shuffled.
+        tails = known.withColumnRenamed("upstream", "via").join(heads, "via", "left_semi")
+        rivals = known.join(heads, "upstream", "left_semi")
+        longer = pair_up(heads, tails, "via").selectExpr(
             "upstream", "downstream", f"distance + {reach} AS distance"
         )
-        new_pairs = (
-            known.union(longer.where("upstream <> downstream"))
+        found = materialize(
+            rivals.union(longer.where("upstream <> downstream"))
             .groupBy("upstream", "downstream")
             .agg(F.expr("min(distance) AS distance"))
             .where(f"distance > {reach}")
         )
         reach *= 2
-        found = materialize(new_pairs)
         known = known.union(found)
         if found.where(f"distance = {reach}").isEmpty():
             return known
 
 
+@releases_scratch
 def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) -> DataFrame:
     """Carry labels downstream from `seeds`, which have the columns `node`, `label` and `origin`.
 
@@ -54,44 +59,38 @@ def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) ->
     nearest seed, ties going to the least origin. With `edge_length=0` all seeds tie, so the least
     origin upstream wins.
 
-    Beside the edges, labels travel along shortcuts that span twice as many edges in each pass.
-    A node keeps only a few shortcuts, so a hub never pairs all its inputs with all its outputs.
-    They merely save passes: the result is exact because the last pass changes nothing.
+    Beside the edges, labels travel along shortcuts, and each pass adds some that span twice as many
+    edges. A node keeps only a few of each span, so a hub never pairs all its inputs with all its
+    outputs. A pass offers only the labels that the last one improved, and writes only those that it
+    improves. Shortcuts merely save passes: the result is exact because the last changes nothing.
     """
-    labels = seeds.selectExpr("node", "label", "origin", "0L AS distance", "true AS improved")
-    shortcuts, span, earlier = edges, 1, []
+    improved = known = seeds.selectExpr("node", "label", "0L AS distance", "origin")
+    shortcuts, span = edges.select("upstream", "downstream"), 1
+    links = shortcuts.selectExpr("upstream AS node", "downstream", "1L AS span")
     while True:
-        links = edges.selectExpr("*", "1 AS span")
-        if span > 1:
-            links = links.unionByName(shortcuts.selectExpr("*", f"{span} AS span"))
-        steps = [_relax(labels, links, edge_length), double_shortcuts(shortcuts)]
-        relaxed, doubled = concurrently(edges.sparkSession, Checkpoint, steps)
-        for checkpoint in earlier:
-            checkpoint.release()
-        labels, earlier = relaxed.rows, [relaxed, doubled]
-        if labels.where("improved").isEmpty():
-            doubled.release()
-            return labels.drop("improved")
-        # Shortcuts that have run out, or only circle in cycles by now, start again from the edges.
-        can_double = span < 2**30 and not doubled.rows.isEmpty()
-        shortcuts, span = (doubled.rows, 2 * span) if can_double else (edges, 1)
-
-
-def _relax(labels: DataFrame, links: DataFrame, edge_length: int) -> DataFrame:
-    """Offer labels along the links they have not taken yet, and keep each node's best."""
-    offered = labels.join(links, F.expr("node = upstream AND (improved OR span > 1)")).selectExpr(
-        "downstream AS node",
-        "label",
-        "origin",
-        f"distance + span * {edge_length} AS distance",
-        "true AS improved",
-    )
-    return (
-        offered.unionByName(labels.withColumn("improved", F.lit(False)))
-        .groupBy("node", "label")
-        .agg(F.expr("min(struct(distance, origin, improved)) AS best"))
-        .select("node", "label", "best.*")
-    )
+        offers = pair_up(improved, links, "node").selectExpr(
+            "downstream AS node", "label", f"distance + span * {edge_length} AS distance", "origin"
+        )
+        steps = [_better_than(known, _nearest(offers)), double_shortcuts(shortcuts)]
+        improved, shortcuts = concurrently(edges.sparkSession, materialize, steps)
+        if improved.isEmpty():
+            return _nearest(known)
+        known, span = known.unionByName(improved), 2 * span
+        if span > LONGEST_SHORTCUT or shortcuts.isEmpty():
+            shortcuts = shortcuts.limit(0)
+        else:
+            links = links.union(shortcuts.selectExpr("*", f"{span}L AS span"))
+
+
+def _nearest(labels: DataFrame) -> DataFrame:
+    best = labels.groupBy("node", "label").agg(F.expr("min(struct(distance, origin)) AS best"))
+    return best.select("node", "label", "best.*")
+
+
+def _better_than(known: DataFrame, offers: DataFrame) -> DataFrame:
+    held = known.selectExpr("node AS holder", "label AS held", "struct(distance, origin) AS claim")
+    is_no_better = F.expr("node = holder AND label = held AND struct(distance, origin) >= claim")
+    return offers.join(held, is_no_better, "left_anti")
 
 
 def double_shortcuts(shortcuts: DataFrame) -> DataFrame:
@@ -153,6 +152,7 @@ def depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return totals.selectExpr("node", "CAST(total - 1 AS INT) AS depth")
 
 
+@releases_scratch
 def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     """Every `node` from which a path leads back to itself.
 

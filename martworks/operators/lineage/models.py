@@ -7,7 +7,7 @@ from martworks.functions.columns import named
 from martworks.operators.lineage import graph
 from martworks.operators.runs.shards import RUN, current_results, latest_runs
 from martworks.operators.skew import lookup
-from martworks.storage.scratch import materialize
+from martworks.storage.scratch import materialize, releases_scratch
 
 
 def _dependency() -> Column:
@@ -44,6 +44,7 @@ def model_lineage(nodes: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def build_order(nodes: DataFrame) -> DataFrame:
     """The earliest `wave` in which each node can be built, or why it cannot be.
 
@@ -65,6 +66,7 @@ def build_order(nodes: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def components(nodes: DataFrame) -> DataFrame:
     """Each node's group of linked nodes, named after its least id, with the group's size."""
     numbered, edges = numbered_graph(nodes)
@@ -81,6 +83,7 @@ def components(nodes: DataFrame) -> DataFrame:
     return lookup(members, groups, "root").drop("root", "project")
 
 
+@releases_scratch
 def inherited_tags(nodes: DataFrame) -> DataFrame:
     """Each tag that a source or model has or inherits, with the nearest node that declares it."""
     numbered, edges = numbered_graph(nodes.where("kind <> 'test'"))
@@ -100,6 +103,7 @@ def failed_models(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
     return errors.join(models, ["project", "unique_id"], "left_semi").select("unique_id").distinct()
 
 
+@releases_scratch
 def failure_impact(failed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node downstream of `failed` models, with their number and the nearest of them."""
     numbered, edges = numbered_graph(nodes)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import named
 from martworks.functions.json_values import is_json_object, json_string
 from martworks.functions.measures import ratio, sums
-from martworks.functions.times import floor_div
 from martworks.operators.runs.shards import (
     RUN,
     SHARD,
@@ -17,10 +16,8 @@ from martworks.operators.runs.shards import (
     parse_uploads,
     reported_status,
 )
-from martworks.operators.skew import last_per_key, lookup, with_position, with_preceding
+from martworks.operators.skew import last_per_key, lookup, pair_up, with_position, with_preceding
 
-NODES_PER_BLOCK = 100
-UPLOADS_PER_BLOCK = 1 << 20
 BASELINE_TIMINGS = 5
 MIN_BASELINE_TIMINGS = 3
 
@@ -83,7 +80,7 @@ def node_statuses(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     runnable = nodes.where("kind IN ('model', 'test')").select("project", "unique_id", "kind")
     return (
-        _nodes_of_runs(uploads.select(*RUN).distinct(), runnable)
+        pair_up(uploads.select(*RUN).distinct(), runnable, "project")
         .join(last_results, node_in_run, "left")
         .select(
             *node_in_run,
@@ -94,18 +91,6 @@ def node_statuses(uploads: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _nodes_of_runs(runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join on the project, salted by its size so that a large one is spread over many tasks."""
-    blocks = nodes.groupBy("project").agg(F.ceil(F.count("*") / NODES_PER_BLOCK).alias("blocks"))
-    salted_nodes = lookup(nodes, blocks, "project").selectExpr(
-        *nodes.columns, "pmod(xxhash64(unique_id), blocks) AS block"
-    )
-    salted_runs = lookup(runs, blocks, "project").selectExpr(
-        *runs.columns, "explode(sequence(0, blocks - 1)) AS block"
-    )
-    return salted_runs.join(salted_nodes, ["project", "block"]).drop("block")
-
-
 def task_retries(uploads: DataFrame) -> DataFrame:
     """Per task, in how many runs it was retried, stayed failed or recovered.
 
@@ -153,7 +138,6 @@ def runtime_regressions(uploads: DataFrame, slowdown: float = 2.0) -> DataFrame:
         order="upload_id",
         value="execution_time",
         count=BASELINE_TIMINGS,
-        block=floor_div(F.col("upload_id"), UPLOADS_PER_BLOCK),
     )
     lower_median = F.expr("get(sort_array(preceding), int((size(preceding) - 1) / 2))")
     return (

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from martworks.functions.measures import mean, or_zero, sums
 from martworks.storage.scratch import materialize
 
+ROWS_PER_BLOCK = 256
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row with the least `order` for each key; each task sends on one candidate per key."""
@@ -47,6 +49,51 @@ def lookup(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key with many rows on either side is spread over many tasks.
+
+    Adaptive execution goes by the size of a join's input and cannot foresee a large output. Here
+    each side of such a key is cut into blocks, and every two blocks meet under a salt of their own.
+    """
+    sides = left.selectExpr(key, "1 AS _l", "0 AS _r").union(right.selectExpr(key, "0", "1"))
+    hubs = (
+        sides.groupBy(key)
+        .agg(*(F.ceil(F.sum(side) / ROWS_PER_BLOCK).alias(side) for side in ("_l", "_r")))
+        .where("_l * _r > 1")
+    )
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        other_blocks = F.explode(F.expr(f"sequence(0, coalesce({other}, 1) - 1)"))
+        marked = rows.join(hubs.withColumnRenamed(key, "_hub"), F.expr(f"{key} <=> _hub"), "left")
+        return marked.select(*rows.columns, block.alias(own), other_blocks.alias(other))
+
+    paired = salted(left, "_l", "_r").join(salted(right, "_r", "_l"), [key, "_l", "_r"])
+    return paired.drop("_l", "_r")
+
+
+def least_rows(rows: DataFrame, order: Column, count: int) -> DataFrame:
+    """The `count` rows with the least `order`, which must differ from row to row.
+
+    A plain limit sends `count` rows of every partition to one task. Here the least rows of twice as
+    many random groups first give a bound, which not many more than `count` rows meet.
+    """
+    ordered = materialize(rows.withColumn("_order", order))
+    groups = ordered.groupBy(F.pmod(F.xxhash64("_order"), F.lit(2 * count)))
+    leaders = groups.agg(F.min("_order").alias("least")).orderBy("least").limit(count)
+    bound = leaders.agg(F.when(F.count("*") == count, F.max("least"))).scalar()
+    contenders = ordered.where(F.coalesce(F.col("_order") <= bound, F.lit(True)))
+    return contenders.orderBy("_order").limit(count).drop("_order")
+
+
+def _in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `_slice`, which cuts the rows along `order` into even parts, also through a large key.
+
+    The slices are written out, because recomputing them could cut at other places.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def with_position(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,13 +104,11 @@ def with_position(
 ) -> DataFrame:
     """Number each key's rows from 0 in `order`, without gathering a key in one task.
 
-    A row takes up `size` numbers, by default one. The rows are range-partitioned into even slices,
-    which cut through large keys, and a position is the offset of the slice plus that within it.
-    The slices are written out, because recomputing them could cut at other places. `tie_breaks`
-    continue the order but play no part in the cuts, so they may be large values.
+    A row takes up `size` numbers, by default one. The rows are cut into even slices, and a position
+    is the offset of the slice plus that within it. `tie_breaks` continue the order but play no part
+    in the cuts, so they may be large values.
     """
-    added = {"_slice": F.spark_partition_id(), "_size": F.lit(1) if size is None else size}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(added))
+    sliced = _in_slices(rows.withColumn("_size", F.lit(1) if size is None else size), *keys, *order)
 
     def size_before(window: WindowSpec) -> Column:
         return or_zero(F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, -1)))
@@ -80,30 +125,24 @@ def with_position(
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    count: int,
-    block: Column,
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, count: int
 ) -> DataFrame:
     """Add `preceding`, the list of `value` in up to `count` earlier rows of the same key.
 
-    `block` must not decrease along `order`; it cuts a key into pieces that are windowed in
-    parallel. Only the first rows of a block need to look further back, so a second window runs
-    over just the first and last rows of each block.
+    The rows are cut into even slices that are windowed in parallel. Only a key's first rows in a
+    slice need to look further back, so a second window runs over just the first and last ones.
     """
 
     def earlier_values(*partition: Column | str) -> Column:
         window = Window.partitionBy(*partition).orderBy(order).rowsBetween(-count, -1)
         return F.collect_list(value).over(window)
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
-    marked = rows.withColumn("_block", block).withColumns(
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    marked = _in_slices(rows, *keys, order).withColumns(
         {
-            "preceding": earlier_values(*keys, "_block"),
-            "_opens": F.row_number().over(in_block) <= count,
-            "_closes": F.lead(order, count).over(in_block).isNull(),
+            "preceding": earlier_values(*keys, "_slice"),
+            "_opens": F.row_number().over(in_slice) <= count,
+            "_closes": F.lead(order, count).over(in_slice).isNull(),
         }
     )
     interior = marked.where("NOT _opens")
@@ -112,7 +151,7 @@ def with_preceding(
         .withColumn("preceding", earlier_values(*keys))
         .where("_opens")
     )
-    return interior.unionByName(openings).drop("_block", "_opens", "_closes")
+    return interior.unionByName(openings).drop("_slice", "_opens", "_closes")
 
 
 def median_per_key(

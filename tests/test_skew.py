@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from martworks.operators import skew
 from martworks.operators.warehouse.models import MARTS
+from martworks.plans import quality
 from martworks.plans.inputs import read_staged
 from martworks.storage.scratch import materialize
+from tests.builders import plan_of
 from tests.compare import assert_rows
 
 # With these, a few thousand rows are planned like a table that is far too large to broadcast.
@@ -83,10 +85,12 @@ def test_positions_equal_a_window_over_the_whole_key(rows):
     assert_rows(found, rows.withColumn("position", position).collect())
 
 
-@pytest.mark.parametrize("block_size", [4, 25, 1000])
-def test_preceding_values_equal_a_window_over_the_whole_key(rows, block_size):
+@pytest.mark.parametrize("size", [60, 400, ROWS])
+def test_preceding_values_equal_a_window_over_the_whole_key(rows, size):
+    rows = rows.where(f"id < {size}").withColumn("id", F.col("id") * 10**12)
     window = Window.partitionBy("key").orderBy("id").rowsBetween(-5, -1)
-    found = skew.with_preceding(rows, ["key"], "id", "value", 5, F.expr(f"id DIV {block_size}"))
+    found = skew.with_preceding(rows, ["key"], "id", "value", 5)
+    assert _largest_task(found) < ROWS / 4
     assert_rows(found, rows.withColumn("preceding", F.collect_list("value").over(window)).collect())
 
 
@@ -96,3 +100,27 @@ def test_median_is_exact(rows):
         values[row.key].append(row.value)
     expected = [(key, float(statistics.median(group))) for key, group in values.items()]
     assert_rows(skew.median_per_key(rows, ["key"], "value", bucket_width=50), expected)
+
+
+def test_the_pairs_through_a_hub_on_a_third_of_the_edges_are_spread_over_all_tasks(rows):
+    leaving = rows.select("key", "id")
+    entering = rows.where("id < 90").selectExpr("key", "id AS origin")
+    plain, paired = leaving.join(entering, "key"), skew.pair_up(leaving, entering, "key")
+    # At real thresholds the hub's input is too small for adaptive execution to split it.
+    rows.sparkSession.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    assert _largest_task(plain) > 0.99 * plain.count() > 4 * _largest_task(paired)
+    assert paired.exceptAll(plain).union(plain.exceptAll(paired)).isEmpty()
+
+
+@pytest.mark.parametrize("count", [1, 100, ROWS + 1])
+def test_least_rows_are_found_behind_a_bound_and_equal_a_plain_limit(rows, count):
+    order = F.struct("key", "id")
+    found = skew.least_rows(rows, order, count)
+    assert_rows(found, rows.orderBy(order).limit(count).collect())
+    assert re.search(r"Condition : coalesce\(\(_order#\d+ <= Subquery", plan_of(found))
+
+
+def test_reconciling_the_marts_runs_on_two_reductions_of_the_lines(spark, small_dir):
+    read = quality.mart_reconciliation(spark, small_dir).inputFiles()
+    assert not [file for file in read if "src_lineitem" in file]
+    assert len({file.rsplit("/", 1)[0] for file in read if "checkpoint_" in file}) == 2
