@@ -1,15 +1,15 @@
 """Business measures over the staging column names.
 
-Every measure of a row is null where one of its inputs is, and aggregates skip nulls.
+Every measure of a row is null where one of its inputs is, and aggregates skip nulls. Amounts stay
+decimals through all subtotals, so that sums are exact at any size, and become doubles in the end.
 """
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RETURNED_FLAG = "R"
-# Prices and rates have two decimals each, so a net amount has four and a taxed one six.
-NET_DECIMALS = 4
-TAXED_DECIMALS = 6
+# Prices and rates have two decimals each, so a net amount has four.
+NET_AMOUNT = "DECIMAL(28,4)"
 
 
 def _column(value: Column | str) -> Column:
@@ -50,30 +50,19 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
-def amount_sum(
-    amount: Column | str, decimals: int = NET_DECIMALS, over: WindowSpec | None = None
-) -> Column:
-    """The sum over a group or a window of amounts with at most `decimals` places, as a double.
-
-    The amounts are added as whole numbers of their last place, which doubles hold without error;
-    `rint` removes only binary noise and never a digit. So, as with decimals, the sum is exact and
-    the same however the rows are split into partitions, batches or subtotals, yet it is faster
-    than with Spark's wide decimals. Only totals beyond about 10^15 such units, 100 billion at four
-    places, fall back to the usual precision of doubles.
-    """
-    units = 10.0**decimals
-    total = F.sum(F.rint(_column(amount) * units))
-    return (total if over is None else total.over(over)) / units
+def reported_total(amount: str) -> Column:
+    """The sum of net amounts that a mart gives as doubles, whatever order they are added in."""
+    return F.sum(F.col(amount).cast(NET_AMOUNT)).cast("double")
 
 
 def mean(amount: Column | str) -> Column:
     """The unrounded mean of a group's amounts."""
-    return ratio(amount_sum(amount), F.count(amount))
+    return ratio(F.sum(amount), F.count(amount))
 
 
 def weighted_sum(amount: Column | str, weight: Column | str) -> Column:
     """A group's sum of amounts, as if each row were repeated `weight` times."""
-    return amount_sum(_column(amount).cast("double") * _column(weight))
+    return F.sum(_column(amount) * _column(weight))
 
 
 def weight_of(value: Column | str, weight: Column | str) -> Column:
@@ -91,10 +80,5 @@ def or_zero(value: Column | str) -> Column:
 
 
 def sums(*names: str) -> list[Column]:
-    """Add up partial counts or times, keeping their column names."""
+    """Add up partial counts, times or amounts, keeping their column names."""
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
-
-
-def amount_sums(*names: str) -> list[Column]:
-    """Add up subtotals of amounts, keeping their column names."""
-    return [amount_sum(name).alias(name) for name in names]

@@ -7,10 +7,11 @@ Batch numbers must increase, and a batch that is already in is ignored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import named, union_all
-from martworks.functions.measures import TAXED_DECIMALS, amount_sum, amount_sums, sums
+from martworks.functions.columns import decimals_as_doubles, named, union_all
+from martworks.functions.measures import sums
 from martworks.operators.warehouse import customer_marts
 from martworks.operators.warehouse.customer_marts import ORDER_TOTALS, VARIETY
+from martworks.storage.keyed import KeyedTable
 from martworks.storage.ledger import DistinctCounter
 from martworks.storage.versioned import VersionedTable
 
@@ -21,8 +22,8 @@ class IncrementalOrderSummary:
     SCHEMA = """
         order_id BIGINT, order_date DATE, order_status STRING, order_priority STRING,
         customer_name STRING, market_segment STRING, customer_nation STRING, customer_region STRING,
-        total_price DOUBLE, line_item_count BIGINT, total_quantity DOUBLE,
-        gross_revenue DOUBLE, net_revenue DOUBLE, total_with_tax DOUBLE,
+        total_price DECIMAL(12,2), line_item_count BIGINT, total_quantity DECIMAL(38,2),
+        gross_revenue DECIMAL(38,2), net_revenue DECIMAL(38,4), total_with_tax DECIMAL(38,6),
         first_batch BIGINT, last_batch BIGINT
     """
 
@@ -41,7 +42,7 @@ class IncrementalOrderSummary:
         )
 
     def merge(self, lines: DataFrame, batch: int) -> None:
-        totals = customer_marts.order_summary(lines, *self._dimensions)
+        totals = customer_marts.order_totals(lines, *self._dimensions)
         stamped = totals.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
         self._table.merge(stamped, self._add_up, batch)
         self._table.discard_superseded(keep_versions=2)
@@ -52,10 +53,8 @@ class IncrementalOrderSummary:
         return (
             partials.groupBy("order_id")
             .agg(
-                *sums("line_item_count"),
-                *amount_sums("total_quantity", "gross_revenue", "net_revenue"),
+                *sums(*ORDER_TOTALS),
                 *named(
-                    total_with_tax=amount_sum("total_with_tax", TAXED_DECIMALS),
                     first_batch=F.min("first_batch"),
                     newest=F.max_by(F.struct(*header), "last_batch"),
                 ),
@@ -71,29 +70,35 @@ class IncrementalOrderSummary:
             .when(F.col("last_batch") == latest, "updated")
             .otherwise("unchanged")
         )
-        return self._table.read().withColumn("action", action).drop("first_batch", "last_batch")
+        mart = self._table.read().withColumn("action", action).drop("first_batch", "last_batch")
+        return decimals_as_doubles(mart)
 
 
 class IncrementalCustomerValue:
-    """Customer lifetime values, with a ledger of the parts and suppliers each customer has had."""
+    """Customer lifetime values, with a ledger of the parts and suppliers each customer has had.
+
+    The first batch writes all customers, and each later one only those who ordered in it.
+    """
 
     SCHEMA = """
         customer_id BIGINT, customer_name STRING, market_segment STRING, customer_nation STRING,
-        customer_region STRING, account_balance DOUBLE, first_order_date DATE,
-        last_order_date DATE, last_batch BIGINT, total_orders BIGINT, net_revenue DOUBLE,
-        total_quantity DOUBLE, line_item_count BIGINT, price_sum DOUBLE,
+        customer_region STRING, account_balance DECIMAL(12,2), first_order_date DATE,
+        last_order_date DATE, last_batch BIGINT, total_orders BIGINT, net_revenue DECIMAL(38,4),
+        total_quantity DECIMAL(38,2), line_item_count BIGINT, price_sum DECIMAL(38,2),
         price_weight BIGINT, distinct_parts BIGINT, distinct_suppliers BIGINT
     """
 
     def __init__(self, location: str, customers: DataFrame, nations: DataFrame, regions: DataFrame):
         spark = customers.sparkSession
         self._profiles = customer_marts.customer_profiles(customers, nations, regions)
-        self._table = VersionedTable(spark, f"{location}/mart", self.SCHEMA)
-        self._variety = DistinctCounter(spark, f"{location}/variety", "customer_id", VARIETY)
+        self._table = KeyedTable(spark, f"{location}/mart", self.SCHEMA, ["customer_id"])
+        self._variety = DistinctCounter(
+            spark, f"{location}/variety", "customer_id", VARIETY, many_groups=True
+        )
 
     def merge(self, lines: DataFrame, orders: DataFrame, batch: int) -> None:
         """Add orders that no earlier batch had, with all their lines. Other lines are ignored."""
-        if self._table.has_batch(batch):
+        if self._table.changes.has_batch(batch):
             return
         new_variety = self._variety.count_new(lines.join(orders, "order_id"), batch)
         added = (
@@ -102,21 +107,20 @@ class IncrementalCustomerValue:
             .withColumn("last_batch", F.lit(batch))
         )
         extremes = {"first_order_date": F.min, "last_order_date": F.max, "last_batch": F.max}
-        amounts = ["net_revenue", "total_quantity", "price_sum"]
         totals = (
-            union_all([self._table.read(), added])
+            union_all([self._table.read(orders.select("customer_id")), added])
             .groupBy("customer_id")
             .agg(
                 *(extreme(name).alias(name) for name, extreme in extremes.items()),
-                *amount_sums(*amounts),
-                *sums(*added.drop("customer_id", *extremes, *amounts).columns),
+                *sums(*added.drop("customer_id", *extremes).columns),
             )
         )
-        self._table.replace(self._profiles.join(totals, "customer_id", "left"), batch)
-        self._table.discard_superseded(keep_versions=2)
+        how = "inner" if self._table.changes.partitions() else "left"
+        self._table.upsert(self._profiles.join(totals, "customer_id", how), batch)
+        self._table.changes.discard_superseded(keep_versions=3)
 
     def read(self) -> DataFrame:
         """The mart, with the `action` that the last batch took on each customer."""
-        latest = self._table.version().last_batch
+        latest = self._table.changes.version().last_batch
         action = F.when(F.col("last_batch") == latest, "updated").otherwise("unchanged")
         return customer_marts.present_customers(self._table.read(), action.alias("action"))

@@ -1,11 +1,14 @@
 """Building the warehouse: raw tables become staging views, and those become mart tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martworks.functions.columns import named, union_all
-from martworks.functions.measures import amount_sum
-from martworks.operators.warehouse import glossary
+from martworks.functions.measures import reported_total
+from martworks.operators.warehouse import glossary, quality
 from martworks.operators.warehouse.models import LAYERS, MARTS, MODELS, models_read_by
 from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.session import concurrently
@@ -52,9 +55,26 @@ class Warehouse:
     def build_model(self, name: str) -> None:
         """Build a single model; the models it reads must exist."""
         if name in MARTS:
-            mart = MARTS[name]
-            self._versions(name).replace(mart.compute(*map(self.read, mart.reads)))
-        self.register(name)
+            self.publish(name, self.compute(name))
+        else:
+            self.register(name)
+
+    def compute(self, mart: str, instead: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """A mart's rows from the staging views, or from frames that stand `instead` of some."""
+        inputs = {model: self.read(model) for model in MARTS[mart].reads} | dict(instead or {})
+        return MARTS[mart].compute(*map(inputs.get, MARTS[mart].reads))
+
+    def publish(self, mart: str, rows: DataFrame) -> None:
+        """Make `rows` a mart's next version. If writing or switching fails, no version is added."""
+        table = self._versions(mart)
+        draft = table.draft_replacement(rows)
+        ((_, folder),) = draft.added
+        self._point_mart(mart, folder, draft.schema)
+        try:
+            table.publish(draft)
+        except FileExistsError:
+            self._register_mart(mart)
+            raise
 
     def register(self, name: str) -> None:
         """Enter a view, or the current version of a mart, in the catalog. No rows are written.
@@ -72,6 +92,12 @@ class Warehouse:
     def read_version(self, mart: str, version: int) -> DataFrame:
         return self._versions(mart).read(version=version)
 
+    def changes(self, mart: str, old_version: int, new_version: int) -> DataFrame:
+        """The rows that differ between two stored versions of a mart. No source is read."""
+        old, new = (self.read_version(mart, number) for number in (old_version, new_version))
+        changed = quality.changed_rows(old, new, MARTS[mart].key)
+        return changed.select(F.lit(mart).alias("mart"), "*")
+
     def roll_back(self, mart: str, version: int) -> None:
         """Publish an earlier version of a mart again."""
         self._versions(mart).restore(version)
@@ -104,7 +130,7 @@ class Warehouse:
                 column_count=F.lit(len(rows.columns)),
             )
             if model in MARTS:
-                measures += named(net_revenue=amount_sum(MARTS[model].revenue_column))
+                measures += named(net_revenue=reported_total(MARTS[model].revenue_column))
             return rows.agg(*measures)
 
         return union_all(map(summarize, MODELS))
@@ -121,9 +147,10 @@ class Warehouse:
                     version=F.lit(number),
                     is_current=F.lit(number == current),
                     row_count=F.count("*"),
-                    net_revenue=amount_sum(mart.revenue_column),
+                    net_revenue=reported_total(mart.revenue_column),
                 )
-                versions.append(table.read(version=number).agg(*measures))
+                rows = self.read(name) if number == current else table.read(version=number)
+                versions.append(rows.agg(*measures))
         return union_all(versions)
 
     def _register_source(self, source: str) -> None:
@@ -155,6 +182,9 @@ class Warehouse:
     def _register_mart(self, mart: str) -> None:
         table = self._versions(mart)
         (folder,) = table.version().folders_of()
-        columns = glossary.commented(mart, table.schema())
-        location = f"{table.location}/{folder}"
-        self.schema.point_table(mart, location, columns, glossary.RELATIONS[mart])
+        self._point_mart(mart, folder, table.schema())
+
+    def _point_mart(self, mart: str, folder: str, columns: StructType) -> None:
+        location = f"{self._versions(mart).location}/{folder}"
+        commented = glossary.commented(mart, columns)
+        self.schema.point_table(mart, location, commented, glossary.RELATIONS[mart])

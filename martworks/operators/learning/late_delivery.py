@@ -12,14 +12,14 @@ from martworks.functions.columns import named, union_all
 from martworks.functions.measures import days_between, is_late, or_zero
 from martworks.operators.skew import lookup
 from martworks.operators.warehouse.quality import LINE_CODES
-from martworks.storage.scratch import materialize
+from martworks.storage.scratch import Checkpoint, checkpointed, materialize
 
 SHIP_MODES = LINE_CODES["shipmode"]
 PRIORITIES = ["1", "2", "3", "4", "5"]
 # A supplier's own record counts as much as the overall mean once it has this many lines.
 SUPPLIER_PRIOR_LINES = 2
-# Day counts beyond this are data errors, which must not dominate a linear model.
-MAX_PLAUSIBLE_DAYS = 180
+# Day counts count almost in full up to about this many, and by their logarithm beyond.
+USUAL_DAYS = 120
 SUPPLIER_RECORD_SCHEMA = "supplier_id BIGINT, excess_sum DOUBLE, excess_count BIGINT"
 
 
@@ -42,16 +42,16 @@ def ordered_lines(
     )
 
 
-def _plausible_days(start: str, end: str) -> Column:
-    days = days_between(start, end)
-    return F.when(F.abs(days) <= MAX_PLAUSIBLE_DAYS, days)
+def _damped(days: Column) -> Column:
+    """A rising function of a day count, which keeps a mistyped year from swaying a linear model."""
+    return USUAL_DAYS * F.asinh(days / USUAL_DAYS)
 
 
 def _traits() -> Column:
     """What is known of a line when it is ordered, in a few small numbers. Unknown codes are 0."""
     return F.struct(
         *named(
-            promised_days=_plausible_days("order_date", "commit_date"),
+            promised_days=_damped(days_between("order_date", "commit_date")),
             same_region=F.expr("customer_region = supplier_region"),
             mode=F.find_in_set("ship_mode", F.lit(",".join(SHIP_MODES))),
             priority=F.find_in_set(F.left("order_priority", F.lit(1)), F.lit(",".join(PRIORITIES))),
@@ -89,16 +89,17 @@ class LateDeliveryModel:
     def train(cls, lines: DataFrame, cutoff: date) -> "LateDeliveryModel":
         """Learn from those `ordered_lines` that were both ordered and received before `cutoff`."""
         settled = (F.col("order_date") < cutoff) & (F.col("receipt_date") < cutoff)
-        history = materialize(
+        stored_history = Checkpoint(
             lines.where(settled & is_late().isNotNull()).select(
                 "supplier_id",
                 _traits(),
                 *named(
-                    handling_days=_plausible_days("order_date", "ship_date"),
+                    handling_days=_damped(days_between("order_date", "ship_date")),
                     label=is_late().cast("double"),
                 ),
             )
         )
+        history = stored_history.rows
         (usual_days,) = history.agg(or_zero(F.avg("handling_days"))).first()
         excess = F.col("handling_days") - usual_days
         records = materialize(
@@ -118,9 +119,10 @@ class LateDeliveryModel:
         )
         # Laplace smoothing: one blank example of each outcome gives even odds without history.
         prior = lines.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS count")
-        training = materialize(union_all([examples, prior])).select("*", _features())
         learner = LogisticRegression(weightCol="count", maxIter=25, tol=1e-4, regParam=1e-4)
-        return cls(learner.fit(training), records)
+        with checkpointed(union_all([examples, prior])) as training:
+            stored_history.release()
+            return cls(learner.fit(training.select("*", _features())), records)
 
     def save(self, location: str) -> None:
         self.classifier.save(f"{location}/classifier")

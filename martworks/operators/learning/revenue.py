@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
-from martworks.functions.measures import amount_sum, or_zero, ratio
+from martworks.functions.measures import or_zero, ratio
 from martworks.operators.warehouse.sales import customer_sales, with_geography
 
 HISTORY_YEARS = 10
@@ -36,7 +36,7 @@ def forecast_revenue(
         .select("region_name", "month_start", "net_revenue")
         .union(regions.select("region_name", calendar, F.lit(0)))
         .groupBy("region_name", "month_start")
-        .agg(or_zero(amount_sum("net_revenue")).alias("actual"))
+        .agg(or_zero(F.sum("net_revenue")).alias("actual"))
         .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
     )
 
@@ -47,7 +47,7 @@ def forecast_revenue(
     full_year = (F.col("year") < year) & (F.col("months") == 12)
 
     def revenue_where(condition: Column, scope: WindowSpec) -> Column:
-        return amount_sum(F.when(condition, F.expr("greatest(actual, 0)")), over=scope)
+        return F.sum(F.when(condition, F.expr("greatest(actual, 0)"))).over(scope)
 
     def in_year(years_back: int) -> Column:
         return F.col("year") == year - years_back
@@ -69,5 +69,5 @@ def forecast_revenue(
     return monthly.select(
         "region_name",
         "month_start",
-        *named(actual_net_revenue=F.col("actual"), forecast_net_revenue=forecast),
+        *named(actual_net_revenue=F.expr("double(actual)"), forecast_net_revenue=forecast),
     ).where(F.year("month_start") == year)

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import (
-    amount_sum,
-    amount_sums,
     days_between,
     is_late,
     is_returned,
@@ -51,7 +49,7 @@ SHIPPING_SPANS = {
 def revenue_and_prices(weight: Column | str) -> list[Column]:
     """The net revenue of a group of orders, with numerator and denominator of their mean value."""
     return named(
-        net_revenue=amount_sum("net_revenue"),
+        net_revenue=F.sum("net_revenue"),
         price_sum=weighted_sum("total_price", weight),
         price_weight=weight_of("total_price", weight),
     )
@@ -81,14 +79,14 @@ def revenue_by_region(
 
 def add_region_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*PLACE).agg(
-        *sums("customer_count", "order_count", "price_weight"),
-        *amount_sums("net_revenue", "price_sum"),
+        *sums("customer_count", "order_count", "net_revenue", "price_sum", "price_weight")
     )
 
 
 def present_regions(totals: DataFrame) -> DataFrame:
     order_value = ratio("price_sum", "price_weight").alias("avg_order_value")
-    return totals.select(*PLACE, "customer_count", "order_count", "net_revenue", order_value)
+    measures = ["customer_count", "order_count", "net_revenue", order_value]
+    return decimals_as_doubles(totals.select(*PLACE, *measures))
 
 
 def order_summary(
@@ -99,7 +97,17 @@ def order_summary(
     regions: DataFrame,
 ) -> DataFrame:
     """One row per order that has lines: its customer, geography and line totals."""
-    return decimals_as_doubles(
+    return decimals_as_doubles(order_totals(lines, orders, customers, nations, regions))
+
+
+def order_totals(
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    nations: DataFrame,
+    regions: DataFrame,
+) -> DataFrame:
+    return (
         orders_with_totals(lines, orders)
         .join(with_geography(customers, nations, regions), "customer_id")
         .select(
@@ -156,8 +164,7 @@ def customer_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
                 first_order_date=F.min("order_date"),
                 last_order_date=F.max("order_date"),
             ),
-            *sums("line_item_count"),
-            *amount_sums("total_quantity"),
+            *sums("line_item_count", "total_quantity"),
             *revenue_and_prices(F.coalesce("line_count", F.lit(1))),
         )
     )
@@ -216,8 +223,8 @@ def shipping_totals(
         .agg(
             *named(
                 shipment_count=F.count("*"),
-                total_quantity_shipped=amount_sum("quantity"),
-                net_revenue=amount_sum(net_revenue()),
+                total_quantity_shipped=F.sum("quantity"),
+                net_revenue=F.sum(net_revenue()),
                 late_deliveries=F.count_if(is_late()),
                 returned_items=F.count_if(is_returned()),
             ),
@@ -228,13 +235,11 @@ def shipping_totals(
 
 
 def add_shipping_totals(partials: DataFrame) -> DataFrame:
-    amounts = ["total_quantity_shipped", "net_revenue"]
-    counts = partials.drop(*SHIPPING_GROUP, *amounts).columns
-    return partials.groupBy(*SHIPPING_GROUP).agg(*amount_sums(*amounts), *sums(*counts))
+    return partials.groupBy(*SHIPPING_GROUP).agg(*sums(*partials.drop(*SHIPPING_GROUP).columns))
 
 
 def present_shipping(totals: DataFrame) -> DataFrame:
-    return totals.select(
+    return decimals_as_doubles(totals).select(
         *SHIPPING_GROUP,
         "shipment_count",
         "total_quantity_shipped",

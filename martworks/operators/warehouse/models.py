@@ -1,40 +1,42 @@
 """The warehouse's fourteen models and what each of them reads."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from martworks.operators.warehouse import customer_marts, supply_marts
+from martworks.operators.warehouse.customer_marts import PLACE, SHIPPING_GROUP
+from martworks.operators.warehouse.sales import CATEGORY
 from martworks.operators.warehouse.staging import STAGING_MODELS
 
 LINES, ORDERS, CUSTOMERS = "stg_line_items", "stg_orders", "stg_customers"
 OFFERS, SUPPLIERS, PARTS = "stg_part_suppliers", "stg_suppliers", "stg_parts"
 NATIONS, REGIONS = "stg_nations", "stg_regions"
 SALES = (LINES, ORDERS, CUSTOMERS, NATIONS, REGIONS)
+SUPPLY = (LINES, OFFERS, SUPPLIERS, NATIONS, REGIONS)
 
 
 @dataclass(frozen=True)
 class Mart:
-    """`compute` takes the staging frames named in `reads`, in that order."""
+    """`compute` takes the staging frames named in `reads`, in order. `key` identifies a row."""
 
     compute: Callable[..., DataFrame]
     reads: tuple[str, ...]
+    key: Sequence[str]
     revenue_column: str = "net_revenue"
 
 
 MARTS = {
-    "revenue_by_region": Mart(customer_marts.revenue_by_region, SALES),
-    "order_summary": Mart(customer_marts.order_summary, SALES),
+    "revenue_by_region": Mart(customer_marts.revenue_by_region, SALES, PLACE),
+    "order_summary": Mart(customer_marts.order_summary, SALES, ["order_id"]),
     "customer_lifetime_value": Mart(
-        customer_marts.customer_lifetime_value, SALES, "lifetime_net_revenue"
-    ),
-    "shipping_analysis": Mart(customer_marts.shipping_analysis, SALES),
-    "supplier_performance": Mart(
-        supply_marts.supplier_performance, (LINES, OFFERS, SUPPLIERS, NATIONS, REGIONS)
+        customer_marts.customer_lifetime_value, SALES, ["customer_id"], "lifetime_net_revenue"
     ),
+    "shipping_analysis": Mart(customer_marts.shipping_analysis, SALES, SHIPPING_GROUP),
+    "supplier_performance": Mart(supply_marts.supplier_performance, SUPPLY, ["supplier_id"]),
     "part_pricing_analysis": Mart(
-        supply_marts.part_pricing_analysis, (LINES, OFFERS, PARTS), "total_net_revenue"
+        supply_marts.part_pricing_analysis, (LINES, OFFERS, PARTS), CATEGORY, "total_net_revenue"
     ),
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named, union_all
-from martworks.functions.measures import amount_sum, or_zero, total_with_tax
+from martworks.functions.measures import or_zero, reported_total, total_with_tax
 from martworks.operators.skew import lookup
 from martworks.operators.warehouse.models import (
     CUSTOMERS,
@@ -22,7 +22,11 @@ from martworks.operators.warehouse.models import (
     SUPPLIERS,
 )
 from martworks.operators.warehouse.sales import PAIR, line_totals, with_geography
+from martworks.session import concurrently
+from martworks.storage.scratch import materialize
 
+# Relative to the larger of two amounts, or absolute where both are below 1.
+DOUBLE_TOLERANCE = 1e-9
 # Documented ranges (bounds included) and code lists of the raw order lines.
 LINE_RANGES = {
     "quantity": (1, 50),
@@ -170,46 +174,95 @@ def order_total_mismatches(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return decimals_as_doubles(compared.where("problem IS NOT NULL"))
 
 
-def reconcile_marts(models: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_marts(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Put each mart's net revenue beside that of all lines, and count lines lost or multiplied.
 
-    `models` holds all staging models and marts by name. A line's weight in a mart is the number of
-    times that the mart's joins let it in.
+    `staged` holds all staging models by name. A line's weight in a mart is the number of times that
+    the mart's joins let it in. The lines are reduced once per order and once per part and supplier,
+    and the marts themselves are run on those totals.
     """
-    lines, offers = models[LINES], models[OFFERS]
-    geography = models[NATIONS], models[REGIONS]
-    placed = models[ORDERS].join(with_geography(models[CUSTOMERS], *geography), "customer_id")
-    supplied = lookup(offers, with_geography(models[SUPPLIERS], *geography), "supplier_id")
-    stocked = lookup(offers, models[PARTS], "part_id")
-    routes = {ORDERS: (placed, ["order_id"]), SUPPLIERS: (supplied, PAIR), PARTS: (stocked, PAIR)}
+    offers, geography = staged[OFFERS], (staged[NATIONS], staged[REGIONS])
+    placed = staged[ORDERS].join(with_geography(staged[CUSTOMERS], *geography), "customer_id")
+    supplied = lookup(offers, with_geography(staged[SUPPLIERS], *geography), "supplier_id")
+    stocked = lookup(offers, staged[PARTS], "part_id")
+    per_order, per_pair = concurrently(
+        offers.sparkSession, lambda keys: _condensed(staged[LINES], keys), [["order_id"], PAIR]
+    )
+    routes = {
+        ORDERS: (per_order, placed, ["order_id"]),
+        SUPPLIERS: (per_pair, supplied, PAIR),
+        PARTS: (per_pair, stocked, PAIR),
+    }
 
     figures = []
-    for through, (partners, keys) in routes.items():
-        marts = [name for name, mart in MARTS.items() if through in mart.reads]
+    for through, (lines, partners, keys) in routes.items():
+        marts = {name: mart for name, mart in MARTS.items() if through in mart.reads}
         weighed = _weigh_lines(lines, partners, keys)
-        figures.append(weighed.select(F.explode(F.lit(marts)).alias("mart"), "*"))
-    for name, mart in MARTS.items():
-        reported = named(mart=F.lit(name), mart_net=or_zero(amount_sum(mart.revenue_column)))
-        figures.append(models[name].agg(*reported))
+        figures.append(weighed.select(F.explode(F.lit(list(marts))).alias("mart"), "*"))
+        for name, mart in marts.items():
+            rows = mart.compute(*map({**staged, LINES: lines}.get, mart.reads))
+            total = or_zero(reported_total(mart.revenue_column))
+            figures.append(rows.agg(*named(mart=F.lit(name), mart_net=total)))
 
     stacked = union_all(figures)
     return stacked.groupBy("mart").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
 
 
+def _condensed(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One undiscounted line per key, with the net revenue of the `merged_lines` it stands for."""
+    totals = line_totals(lines, *keys).selectExpr(
+        *keys, "line_count AS merged_lines", "net_revenue AS extended_price"
+    )
+    return union_all([lines.limit(0), materialize(totals).withColumn("discount", F.lit(0))])
+
+
 def _weigh_lines(lines: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
     def lines_where(condition: str) -> Column:
-        return or_zero(F.expr(f"sum(line_count) FILTER (WHERE {condition})"))
+        return or_zero(F.expr(f"sum(merged_lines) FILTER (WHERE {condition})"))
 
     weights = partners.groupBy(*keys).agg(F.count("*").alias("weight"))
+    return lines.join(weights, keys, "left").agg(
+        *named(
+            source_lines=or_zero(F.sum("merged_lines")),
+            dropped_lines=lines_where("weight IS NULL"),
+            multiplied_lines=lines_where("weight > 1"),
+            source_net=or_zero(F.sum("extended_price")).cast("double"),
+        )
+    )
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `row_key` of each row that was 'added', 'removed' or 'changed' from `old` to `new`.
+
+    Keys match where both are null. Doubles within `DOUBLE_TOLERANCE` of each other count as equal,
+    and a column that one side lacks is null there. `changed_columns` names those that differ.
+    """
+    both = union_all([old.selectExpr("*", "false _is_new"), new.selectExpr("*", "true _is_new")])
+    compared = sorted(set(both.dtypes) - set(both.select(*key, "_is_new").dtypes))
+    values = F.struct(*(name for name, _ in compared))
+
+    def differs(name: str, data_type: str) -> Column:
+        before, after = F.col("old")[name], F.col("new")[name]
+        if data_type != "double":
+            return ~before.eqNullSafe(after)
+        allowed = DOUBLE_TOLERANCE * F.greatest(F.lit(1.0), F.abs(before), F.abs(after))
+        return F.coalesce(F.abs(before - after) > allowed, before.isNull() != after.isNull())
+
+    def side(name: str, condition: str) -> DataFrame:
+        return both.where(condition).select(F.struct(*key).alias("key"), values.alias(name))
+
+    columns = F.concat_ws(",", *(F.when(differs(*column), column[0]) for column in compared))
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    key_parts = (F.coalesce(F.col("key")[name].cast("string"), F.lit("<null>")) for name in key)
     return (
-        line_totals(lines, *keys)
-        .join(weights, keys, "left")
-        .agg(
+        side("old", "NOT _is_new")
+        .join(side("new", "_is_new"), "key", "full")
+        .select(
             *named(
-                source_lines=or_zero(F.sum("line_count")),
-                dropped_lines=lines_where("weight IS NULL"),
-                multiplied_lines=lines_where("weight > 1"),
-                source_net=or_zero(amount_sum("net_revenue")),
+                row_key=F.concat_ws("|", *key_parts),
+                change_kind=kind,
+                changed_columns=F.when(kind == "changed", columns),
             )
         )
+        .where("changed_columns IS DISTINCT FROM ''")
     )

@@ -4,16 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
-from martworks.functions.measures import (
-    amount_sum,
-    amount_sums,
-    mean,
-    or_zero,
-    ratio,
-    sums,
-    weighted_mean,
-)
-from martworks.operators.skew import median_per_key
+from martworks.functions.measures import mean, or_zero, ratio, sums, weighted_mean
+from martworks.operators.skew import least_rows, median_per_key
 from martworks.operators.warehouse.customer_marts import PLACE
 from martworks.operators.warehouse.sales import (
     customer_sales,
@@ -44,11 +36,10 @@ def revenue_rollup(
         .agg(
             F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
             F.count_distinct("customer_id").alias("customer_count"),
-            *sums("order_count", "line_count"),
-            *amount_sums("net_revenue"),
+            *sums("order_count", "line_count", "net_revenue"),
         )
     )
-    return totals.select("grain", *totals.drop("grain").columns)
+    return decimals_as_doubles(totals).select("grain", *totals.drop("grain").columns)
 
 
 def revenue_monthly_trend(
@@ -63,7 +54,7 @@ def revenue_monthly_trend(
     monthly = (
         with_nation(sales, nations)
         .groupBy("nation_name", "month")
-        .agg(*sums("order_count"), *amount_sums("net_revenue"))
+        .agg(*sums("order_count", "net_revenue"))
     )
 
     of_nation = Window.partitionBy("nation_name")
@@ -84,10 +75,10 @@ def revenue_monthly_trend(
 
     in_year = Window.partitionBy("nation_name", F.year("month_start")).orderBy("month_start")
     comparisons = {
-        "year_to_date": amount_sum("net_revenue", over=in_year),
+        "year_to_date": F.sum("net_revenue").over(in_year),
         "year_before": F.lag("net_revenue", 12).over(of_nation.orderBy("month_start")),
     }
-    return filled.withColumns(comparisons)
+    return decimals_as_doubles(filled.withColumns(comparisons))
 
 
 def top_customers_by_nation(
@@ -97,11 +88,8 @@ def top_customers_by_nation(
 
     Spark applies the rank limit within each task first, so a nation's customers never meet in one.
     """
-    valued = (
-        with_nation(customer_sales(lines, orders, customers), nations)
-        .withColumn("net_revenue", F.col("decimal_revenue"))
-        .where("net_revenue IS NOT NULL")
-    )
+    sales = with_nation(customer_sales(lines, orders, customers), nations)
+    valued = sales.where("net_revenue IS NOT NULL")
     by_value = Window.partitionBy("nation_name").orderBy(F.desc("net_revenue"), "customer_id")
     leaders = valued.withColumn("revenue_rank", F.row_number().over(by_value)).where(
         F.col("revenue_rank") <= count
@@ -127,18 +115,22 @@ def top_orders(
     regions: DataFrame,
     count: int = DASHBOARD_ROW_LIMIT,
 ) -> DataFrame:
-    """The orders with the highest net revenue. Only the `count` survivors are ranked together."""
-    by_value = [F.desc_nulls_last("net_revenue"), F.asc("order_id")]
-    largest = (
+    """The orders with the highest net revenue. Names are joined to the `count` survivors only."""
+    by_value = F.expr("struct(net_revenue IS NULL, -net_revenue, order_id)")
+    located = with_geography(customers, nations, regions)
+    candidates = (
         orders_with_totals(lines, orders)
-        .join(with_geography(customers, nations, regions), "customer_id")
-        .select("order_id", "order_date", "customer_name", "nation_name", "decimal_revenue")
-        .withColumnsRenamed({"nation_name": "customer_nation", "decimal_revenue": "net_revenue"})
-        .orderBy(*by_value)
-        .limit(count)
+        .select("order_id", "customer_id", "order_date", "net_revenue")
+        .join(located, "customer_id", "left_semi")
+    )
+    largest = least_rows(candidates, by_value, count).join(located, "customer_id")
+    return largest.select(
+        F.row_number().over(Window.orderBy(by_value)).alias("revenue_rank"),
+        "order_id",
+        "order_date",
+        "customer_name",
+        *named(customer_nation=F.col("nation_name"), net_revenue=F.expr("double(net_revenue)")),
     )
-    rank = F.row_number().over(Window.orderBy(*by_value)).alias("revenue_rank")
-    return decimals_as_doubles(largest.select(rank, "*"))
 
 
 def customer_cohorts(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -149,13 +141,13 @@ def customer_cohorts(lines: DataFrame, orders: DataFrame, customers: DataFrame)
     active_months = (
         orders_with_totals(lines, orders.where("order_date IS NOT NULL"), "left")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(*amount_sums("net_revenue"))
+        .agg(*sums("net_revenue"))
         .join(customers, "customer_id", "left_semi")
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     offset = F.months_between("month", "cohort_month").cast("int").alias("month_offset")
     cohorts = active_months.groupBy("cohort_month", offset).agg(
-        *named(active_customers=F.count("*"), net_revenue=or_zero(amount_sum("net_revenue")))
+        *named(active_customers=F.count("*"), net_revenue=or_zero(F.sum("net_revenue")))
     )
 
     so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
@@ -165,8 +157,8 @@ def customer_cohorts(lines: DataFrame, orders: DataFrame, customers: DataFrame)
         "cohort_size",
         "active_customers",
         ratio("active_customers", "cohort_size").alias("retention"),
-        "net_revenue",
-        ratio(amount_sum("net_revenue", over=so_far), "cohort_size").alias("value_per_customer"),
+        F.col("net_revenue").cast("double").alias("net_revenue"),
+        ratio(F.sum("net_revenue").over(so_far), "cohort_size").alias("value_per_customer"),
     )
 
 

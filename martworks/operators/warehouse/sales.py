@@ -9,14 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
-from martworks.functions.measures import (
-    TAXED_DECIMALS,
-    amount_sum,
-    amount_sums,
-    net_revenue,
-    sums,
-    total_with_tax,
-)
+from martworks.functions.measures import net_revenue, sums, total_with_tax
 
 PAIR = ["part_id", "supplier_id"]
 CATEGORY = ["part_type", "brand", "manufacturer", "container"]
@@ -42,19 +35,15 @@ def geography_of(party: str) -> list[Column]:
 
 
 def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """Counts and sums of the lines per key. Measures that go unused are never computed.
-
-    `decimal_revenue` is the net revenue as a decimal, for rankings that must be exact at any size.
-    """
+    """Counts and sums of the lines per key. Measures that go unused are never computed."""
     return lines.groupBy(*keys).agg(
         *named(
             line_count=F.count("*"),
             line_item_count=F.count("line_number"),
-            total_quantity=amount_sum("quantity"),
-            gross_revenue=amount_sum("extended_price"),
-            net_revenue=amount_sum(net_revenue()),
-            total_with_tax=amount_sum(total_with_tax(), TAXED_DECIMALS),
-            decimal_revenue=F.sum(net_revenue()),
+            total_quantity=F.sum("quantity"),
+            gross_revenue=F.sum("extended_price"),
+            net_revenue=F.sum(net_revenue()),
+            total_with_tax=F.sum(total_with_tax()),
         )
     )
 
@@ -73,8 +62,7 @@ def customer_sales(
         .groupBy("customer_id", *named(**periods))
         .agg(
             F.count("*").alias("order_count"),
-            *sums("line_count", "decimal_revenue"),
-            *amount_sums("net_revenue"),
+            *sums("line_count", "net_revenue"),
         )
         .join(customers, "customer_id")
     )
@@ -94,7 +82,7 @@ def customer_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) ->
 
 def margin_total() -> Column:
     """The summed margin of a part's `offer_totals`, which must be joined with the part."""
-    return F.expr("double(retail_price) * cost_count - cost_sum")
+    return F.expr("retail_price * cost_count - cost_sum")
 
 
 def offer_totals(offers: DataFrame, *keys: str) -> DataFrame:
@@ -103,7 +91,7 @@ def offer_totals(offers: DataFrame, *keys: str) -> DataFrame:
         *named(
             offer_count=F.count("*"),
             cost_count=F.count("supply_cost"),
-            cost_sum=amount_sum("supply_cost"),
+            cost_sum=F.sum("supply_cost"),
             least_cost=F.min("supply_cost"),
             stock=F.sum("available_quantity"),
         )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import decimals_as_doubles, named
 from martworks.functions.measures import (
-    amount_sum,
     net_revenue,
     or_zero,
     ratio,
@@ -33,11 +32,11 @@ def _sales_per_pair(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*PAIR).agg(
         *named(
             line_count=F.count("*"),
-            quantity=amount_sum("quantity"),
-            net_revenue=amount_sum(net_revenue()),
-            price_sum=amount_sum("extended_price"),
+            quantity=F.sum("quantity"),
+            net_revenue=F.sum(net_revenue()),
+            price_sum=F.sum("extended_price"),
             price_count=F.count("extended_price"),
-            discount_sum=amount_sum("discount"),
+            discount_sum=F.sum("discount"),
             discount_count=F.count("discount"),
         )
     )

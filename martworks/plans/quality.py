@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import union_all
 from martworks.jobs.quarantine import Quarantine
 from martworks.operators.warehouse import quality, sketches
-from martworks.operators.warehouse.models import LINES, MARTS, ORDERS
+from martworks.operators.warehouse.models import LINES, ORDERS
 from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.plans.inputs import read_staged
 from martworks.sources.tables import read_table, read_tables
@@ -63,5 +63,4 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why each mart's net revenue differs from that of the source lines."""
     staged = dict(zip(STAGING_MODELS, read_staged(spark, data_dir, *STAGING_MODELS)))
-    marts = {name: mart.compute(*map(staged.get, mart.reads)) for name, mart in MARTS.items()}
-    return quality.reconcile_marts(staged | marts)
+    return quality.reconcile_marts(staged)

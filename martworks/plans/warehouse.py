@@ -2,18 +2,23 @@
 
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import union_all
 from martworks.jobs.daily_run import DailyRun
 from martworks.jobs.incremental_marts import IncrementalCustomerValue, IncrementalOrderSummary
 from martworks.jobs.warehouse import Warehouse
-from martworks.operators.warehouse.models import SALES
+from martworks.operators.warehouse.models import LINES, MARTS, SALES
+from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.plans.inputs import read_staged
+from martworks.session import concurrently
 from martworks.storage.scratch import scratch_location
 
 # The incremental marts are first loaded with what is dated before this day.
 INITIAL_LOAD_END = date(2023, 12, 1)
+DRILL_FAILURE = "This publish is made to fail, to show that it leaves no trace"
 
 
 def _built(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -99,13 +104,39 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.summary()
 
 
-def mart_publish_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the marts as versioned metastore tables, and list the versions that they have."""
+def _published_twice(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse whose marts were built from the lines shipped early, and then from all."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    warehouse.build()
+    warehouse.build(*STAGING_MODELS)
+    early = {LINES: warehouse.read(LINES).where(F.col("ship_date") < INITIAL_LOAD_END)}
+
+    def publish_twice(mart: str) -> None:
+        warehouse.publish(mart, warehouse.compute(mart, early))
+        warehouse.build_model(mart)
+
+    concurrently(spark, publish_twice, MARTS)
+    return warehouse
+
+
+def mart_publish_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts twice, let a third publish fail, and list the versions that they have."""
+    warehouse = _published_twice(spark, data_dir)
+    rows = warehouse.read("order_summary")
+    failure = spark.range(1).select(F.raise_error(F.lit(DRILL_FAILURE)).alias("order_id"))
+    try:
+        warehouse.publish("order_summary", union_all([rows, failure.where("order_id IS NULL")]))
+    except SparkRuntimeException as error:
+        if DRILL_FAILURE not in str(error):
+            raise
     return warehouse.history()
 
 
+def mart_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts twice, and list the rows that the second version added, lost or changed."""
+    warehouse = _published_twice(spark, data_dir)
+    return union_all(warehouse.changes(mart, 1, 2) for mart in MARTS)
+
+
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the scheduled run into an empty catalog, and show what the catalog then holds."""
     daily = DailyRun(Warehouse.scratch(spark, data_dir), scratch_location(spark, "daily_run"))

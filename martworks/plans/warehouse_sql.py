@@ -156,11 +156,57 @@ WAREHOUSE_BUILD = " UNION ALL ".join(
     for name, query, revenue in _MODELS
 )
 
-MART_PUBLISH_VERSIONED = f"""
-    SELECT model AS mart, 1 AS version, true AS is_current, row_count, net_revenue
-    FROM ({WAREHOUSE_BUILD})
+
+def _from_early_lines(query: str) -> str:
+    early = "FROM main.src_lineitem WHERE shipdate < DATE '2023-12-01'"
+    return f"WITH src_lineitem AS ({early}) FROM ({query})"
+
+
+MART_PUBLISH_VERSIONED = " UNION ALL ".join(
+    f"""
+    SELECT model AS mart, {version} AS version, {version} = 2 AS is_current, row_count, net_revenue
+    FROM ({query})
     WHERE materialization = 'table'
-"""
+    """
+    for version, query in ((1, _from_early_lines(WAREHOUSE_BUILD)), (2, WAREHOUSE_BUILD))
+)
+
+_MART_KEYS = {
+    "revenue_by_region": "region_name, nation_name",
+    "order_summary": "order_id",
+    "customer_lifetime_value": "customer_id",
+    "shipping_analysis": "ship_mode, customer_region, customer_nation",
+    "supplier_performance": "supplier_id",
+    "part_pricing_analysis": "part_type, brand, manufacturer, container",
+}
+
+
+def _cells(name: str, query: str) -> str:
+    """One row for each value of a mart."""
+    return f"""
+        SELECT array_to_string([ifnull(k::VARCHAR, '<null>') FOR k IN [{_MART_KEYS[name]}]], '|')
+            AS row_key, cell.key AS name, cell.value, cell.type
+        FROM ({query}) AS mart, json_each(to_json(mart)) AS cell
+    """
+
+
+MART_CHANGE_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS mart, row_key,
+        CASE WHEN count(a.type) = 0 THEN 'added' WHEN count(b.type) = 0 THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+        string_agg(name, ',' ORDER BY name) FILTER (a.type || b.type IS NOT NULL) AS changed_columns
+    FROM ({_cells(name, _from_early_lines(query))}) a
+    FULL JOIN ({_cells(name, query)}) b USING (row_key, name)
+    WHERE CASE WHEN a.type = 'DOUBLE' AND b.type = 'DOUBLE'
+        THEN abs(a.value::DOUBLE - b.value::DOUBLE)
+            > 1e-9 * greatest(1, abs(a.value::DOUBLE), abs(b.value::DOUBLE))
+        ELSE (a.type, a.value) IS DISTINCT FROM (b.type, b.value) END
+    GROUP BY row_key
+    """
+    for name, query, revenue in _MODELS
+    if revenue
+)
 
 ORDER_SUMMARY_UPSERT = f"""
     WITH loads AS (

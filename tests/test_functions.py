@@ -5,25 +5,29 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from martworks.functions import times
-from martworks.functions.measures import amount_sum, net_revenue
+from martworks.functions.measures import reported_total, sums
+from martworks.operators.warehouse.sales import line_totals
 from tests.compare import assert_rows
 
 
-def test_amount_sums_equal_decimal_sums_to_the_last_bit_however_they_are_split(spark):
+def test_a_total_far_beyond_the_precision_of_doubles_is_exact_however_it_is_split(spark):
     lines = spark.range(200_000).selectExpr(
         "id",
-        "CAST(xxhash64(id) % 10000000 / 100 AS DECIMAL(12,2)) AS extended_price",
+        "CAST(pmod(xxhash64(id), 999999999999) / 100 AS DECIMAL(12,2)) AS extended_price",
         "CAST(id % 11 / 100 AS DECIMAL(4,2)) AS discount",
+        *(f"NULL AS {unused}" for unused in ("line_number", "quantity", "tax")),
     )
-    exact = float(lines.agg(F.sum(net_revenue())).first()[0])
-    for groups in (1, 7, 5000):
-        subtotals = lines.groupBy(F.col("id") % groups).agg(amount_sum(net_revenue()).alias("net"))
-        assert subtotals.agg(amount_sum("net")).first()[0] == exact
+    exact = sum(line.extended_price * (1 - line.discount) for line in lines.collect())
+    assert exact * 10**4 > 2**53
+    for orders, partitions in ((1, 3), (5000, 7)):
+        dealt = lines.repartition(partitions).withColumn("order_id", F.col("id") % orders)
+        subtotals = line_totals(dealt, "order_id")
+        assert subtotals.agg(*sums("net_revenue")).first()[0] == exact
 
 
 def test_amounts_that_cancel_give_exactly_zero(spark):
     amounts = spark.range(1).select(F.explode(F.lit([0.1, 0.2, -0.3])).alias("amount"))
-    assert amounts.agg(amount_sum("amount")).first()[0] == 0
+    assert amounts.agg(reported_total("amount")).first()[0] == 0
 
 
 def test_slots_ignore_daylight_saving_and_round_down_before_the_epoch(spark):

@@ -130,3 +130,14 @@ def test_late_probabilities_do_not_look_at_what_became_of_the_line(spark, small_
         LateDeliveryModel.train(rows, CUTOFF).score(rows.where(is_new)) for rows in (full, blinded)
     )
     _assert_same_predictions(*scores, "late_probability")
+
+
+def test_a_promise_of_many_months_still_counts_in_the_score(spark, small_dir):
+    staged = read_staged(spark, small_dir, *SALES, SUPPLIERS)
+    lines, orders, customers, nations, _, suppliers = staged
+    full = ordered_lines(lines, orders, customers, suppliers, nations)
+    promises = F.explode(F.array(*(F.date_add("order_date", days) for days in (60, 180, 200, 400))))
+    line = full.dropna(subset="order_date").limit(1).withColumn("commit_date", promises)
+    scored = LateDeliveryModel.train(full, CUTOFF).score(line).orderBy("commit_date")
+    chances = [row.late_probability for row in scored.collect()]
+    assert chances == sorted(set(chances), reverse=True)

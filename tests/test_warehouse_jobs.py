@@ -12,12 +12,13 @@ from martworks.jobs.incremental_marts import IncrementalCustomerValue, Increment
 from martworks.jobs.model_run import PROJECT, RunFailedError, run_models
 from martworks.jobs.run_records import ShardStore
 from martworks.jobs.warehouse import Warehouse
+from martworks.operators.warehouse import glossary
 from martworks.operators.warehouse.models import MODELS, SALES
 from martworks.plans import warehouse_sql
 from martworks.plans.inputs import read_staged
 from martworks.sources.tables import MissingColumnsError, read_table
+from martworks.storage.keyed import KeyedTable
 from martworks.storage.metastore import Schema
-from martworks.storage.versioned import VersionedTable
 from tests import awkward
 from tests.builders import failing_when_read
 from tests.compare import assert_matches_sql, assert_rows, connect
@@ -57,6 +58,60 @@ def test_a_rebuild_replaces_everything_and_can_be_rolled_back(small_dir, awkward
     assert_rows(versions, [(1, False), (2, False), (3, True)])
 
 
+def test_new_columns_and_descriptions_take_effect_at_once_or_not_at_all(
+    spark, small_dir, schema, monkeypatch
+):
+    mart, warehouse = "revenue_by_region", _warehouse(small_dir, schema)
+    warehouse.build(mart)
+    old_rows, old_description = warehouse.read(mart).collect(), glossary.RELATIONS[mart]
+    new = warehouse.read(mart).selectExpr("nation_name", "string(order_count)", "net_revenue")
+    monkeypatch.setitem(glossary.RELATIONS, mart, "Changed.")
+
+    def description() -> str:
+        return spark.catalog.getTable(schema.identifier(mart)).description
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Schema, "_redefine", lambda *_: 1 / 0)
+        warehouse.publish(mart, new)
+    assert_rows(warehouse.read(mart), old_rows)
+    assert description() == old_description and warehouse.history().count() == 1
+
+    new_rows = new.collect()
+    monkeypatch.setattr(spark.catalog, "createTable", lambda *_: pytest.fail("It was dropped"))
+    warehouse.publish(mart, new)
+    assert_rows(warehouse.read(mart), new_rows)
+    assert description() == "Changed."
+    assert_rows(warehouse.read_version(mart, 1), old_rows)
+
+
+def test_an_audit_matches_null_keys_and_overlooks_rounding(spark, schema):
+    mart, warehouse = "revenue_by_region", _warehouse("no sources", schema)
+    columns = "region_name STRING, nation_name STRING, order_count BIGINT, net_revenue DOUBLE"
+    old = [(None, "a", 1, 1e12), ("r", "b", 1, None), ("r", None, 1, 0.0), ("r", "gone", 1, 1.0)]
+    new = [(None, "a", 1, 1e12 + 999), ("r", "b", 2, 0.0), ("r", None, 1, 2e-9), ("r", "c", 1, 1.0)]
+    for rows in (old, new):
+        warehouse.publish(mart, spark.createDataFrame(rows, columns))
+    changed = [
+        ("r|b", "changed", "net_revenue,order_count"),
+        ("r|<null>", "changed", "net_revenue"),
+    ]
+    for versions, added, removed in (((1, 2), "r|c", "r|gone"), ((2, 1), "r|gone", "r|c")):
+        expected = [*changed, (added, "added", None), (removed, "removed", None)]
+        assert_rows(warehouse.changes(mart, *versions).drop("mart"), expected)
+    assert warehouse.changes(mart, 2, 2).isEmpty()
+
+
+def test_models_that_ended_before_a_crash_are_on_record(spark, tmp_path):
+    def build(model):
+        if model == "stg_parts":
+            raise SystemExit
+
+    shards = ShardStore(spark, str(tmp_path))
+    with pytest.raises(SystemExit):
+        run_models(build, shards, "run")
+    assert shards.read().count() == 7
+
+
 def test_a_missing_source_column_fails_the_build(small_dir, schema, tmp_path):
     orders = pyarrow.parquet.read_table(Path(small_dir, "src_orders.parquet"))
     pyarrow.parquet.write_table(orders.drop_columns("clerk"), tmp_path / "src_orders.parquet")
@@ -140,6 +195,7 @@ def test_daily_run_fails_resumes_and_repeats(schema, tmp_path):
         assert by_name[model][2:6] == (*size, "success")
     columns = daily.catalog.entries().selectExpr("inline(column_list)")
     assert columns.where("description IS NULL").isEmpty()
+    assert not daily.catalog.search("pricing").isEmpty()
 
     daily.run("second")
     assert_rows(daily.overview(), overview)
@@ -188,7 +244,7 @@ def test_customer_value_survives_a_stop_between_its_two_writes(
     initial = mart.read().collect()
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(VersionedTable, "replace", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         mart.merge(lines, later, batch=2)
     reopened = IncrementalCustomerValue(str(tmp_path), *dimensions)
     assert_rows(reopened.read(), initial)
