@@ -35,6 +35,15 @@ def count_word(text: Column | str, word: str) -> Column:
     return F.regexp_count(text, F.lit(f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])"))
 
 
+def percent_encoded(text: Column | str) -> Column:
+    """A text percent-encoded as in RFC 3986."""
+    encoded = F.url_encode(text)
+    # The three characters on which Spark's form encoding differs from the RFC.
+    for in_forms, in_rfc in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(in_forms), F.lit(in_rfc))
+    return encoded
+
+
 def wildcard_regex(pattern: str) -> str:
     """A regex, valid in Python and Java, for names matching a pattern with `*` as wildcard."""
     return "^" + ".*".join(re.escape(piece) for piece in pattern.split("*")) + "$"

@@ -1,7 +1,9 @@
 """A run of the warehouse's models that records its results and can be resumed from them."""
 
+import itertools
 import json
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -51,11 +53,12 @@ def run_models(
     reuse: Callable[[str], None] = lambda model: None,
     retries: int = 1,
 ) -> list[ModelOutcome]:
-    """Call `build` for each model that has not yet succeeded in this run, and store the outcomes.
+    """Call `build` for each model that has not yet succeeded in this run.
 
-    What has succeeded is read from the run's shards alone, so calling this again with the same run
-    id resumes it; such models are passed to `reuse` instead. A model that reads a failed one is not
-    tried; all others are, before `RunFailedError` is raised.
+    Each model's outcome is stored as soon as it ends. What has succeeded is read from the run's
+    shards alone, so calling this again with the same run id resumes it; such models are passed to
+    `reuse` instead. A model that reads a failed one is not tried; all others are, before
+    `RunFailedError` is raised.
     """
     spark = shards.spark
     stored = shards.read_run(PROJECT, run_id, missing_ok=True)
@@ -63,17 +66,20 @@ def run_models(
     succeeded = {shard.task_id for shard in earlier if shard.status == "success"}
     concurrently(spark, reuse, succeeded)
     # Ids follow the clock, which orders runs, but a clock set back must not let old shards win.
-    next_upload_id = max([time.time_ns(), *(shard.upload_id + 1 for shard in earlier)])
+    upload_ids = itertools.count(max([time.time_ns(), *(shard.upload_id + 1 for shard in earlier)]))
+    storing = threading.Lock()
+
+    def build_and_record(model: str) -> ModelOutcome:
+        outcome = _attempt(build, model, retries)
+        with storing:
+            upload = _upload(outcome, run_id, next(upload_ids))
+            shards.put(from_records(spark, [upload], SCHEMAS["run_shards"]))
+        return outcome
 
     outcomes: list[ModelOutcome] = []
     for layer in LAYERS:
         ready = [m for m in layer if m not in succeeded and succeeded >= set(models_read_by(m))]
-        if not ready:
-            continue
-        finished = concurrently(spark, lambda model: _attempt(build, model, retries), ready)
-        numbered = enumerate(finished, start=next_upload_id + len(outcomes))
-        uploads = [_upload(outcome, run_id, upload_id) for upload_id, outcome in numbered]
-        shards.put(from_records(spark, uploads, SCHEMAS["run_shards"]))
+        finished = concurrently(spark, build_and_record, ready)
         succeeded |= {outcome.model for outcome in finished if outcome.status == "success"}
         outcomes += finished
 

@@ -1,19 +1,13 @@
-"""Storing result shards, and publishing the documents that are merged from them."""
-
-from collections.abc import Sequence
+"""Storing result shards, and publishing the result documents that are merged from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import union_all
 from martworks.operators.runs import documents
-from martworks.operators.runs.shards import RUN, latest_uploads, typed_results
-from martworks.operators.skew import last_per_key, lookup
-from martworks.session import concurrently
+from martworks.operators.runs.shards import RUN, SHARD, latest_uploads, typed_results
 from martworks.sources.schemas import SCHEMAS
-from martworks.sources.tables import from_records
-from martworks.storage.scratch import materialize
-from martworks.storage.versioned import DEFAULT_BUCKETS, bucketed_table
+from martworks.storage.keyed import KeyedTable
+from martworks.storage.scratch import checkpointed
 
 
 class RunNotFoundError(LookupError):
@@ -21,115 +15,79 @@ class RunNotFoundError(LookupError):
 
 
 class ShardStore:
-    """The current upload of every shard, bucketed by run so that runs can be read on their own."""
+    """The current upload of every shard. A load writes only its own rows, sorted by run."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._table = bucketed_table(spark, location, SCHEMAS["run_shards"], RUN, buckets)
+        self._table = KeyedTable(spark, location, SCHEMAS["run_shards"], SHARD, ["upload_id"])
 
     def put(self, uploads: DataFrame) -> None:
         """Load uploads. Each replaces its own shard if its `upload_id` is greater, and no other."""
-        self._table.merge(latest_uploads(uploads), latest_uploads)
-        self._table.discard_superseded(keep_versions=2)
+        self._table.upsert(latest_uploads(uploads))
+        self._table.changes.discard_superseded(keep_versions=2)
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
-        """All shards, or those of the given runs; buckets without such a run are not opened."""
-        if runs is None:
-            return self._table.read()
-        candidates = self._table.read(self._table.partitions_of(runs))
-        return lookup(candidates, runs.select(*RUN), RUN, "left_semi")
+        """All shards, or those of the given runs."""
+        return self._table.read(None if runs is None else runs.select(*RUN))
 
     def read_run(self, project: str, run_id: str, missing_ok: bool = False) -> DataFrame:
-        run = from_records(
-            self.spark, [{"project": project, "run_id": run_id}], "project STRING, run_id STRING"
-        )
-        bucket = self._table.read(self._table.partitions_of(run))
-        shards = bucket.where((F.col("project") == project) & (F.col("run_id") == run_id))
+        """One run's shards; the files skip the stretches that hold other runs."""
+        shards = self.read().where((F.col("project") == project) & (F.col("run_id") == run_id))
         if not missing_ok and shards.isEmpty():
             raise RunNotFoundError(f"No shard of run {run_id!r} of project {project!r} is stored")
         return shards
 
-    def remove(self, runs: DataFrame) -> None:
-        """Take out each run's shards up to its `last_upload_id`; any uploaded since then stay."""
-        touched = self._table.partitions_of(runs)
-        if touched:
-            limits = runs.select(*RUN, "last_upload_id")
-            marked = lookup(self._table.read(touched), limits, RUN, "left")
-            kept = marked.where("last_upload_id IS NULL OR upload_id > last_upload_id")
-            self._table.replace_partitions(kept, touched)
-            self._table.discard_superseded()
-
-
-class DocumentStore:
-    """JSON documents, one per line. All documents of an owner are replaced together."""
-
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, owner: Sequence[str], buckets: int
-    ):
-        self._owner = list(owner)
-        self._table = bucketed_table(spark, location, schema, owner, buckets, "json")
-
-    def put(self, new_documents: DataFrame, owners: DataFrame) -> None:
-        """Replace the documents of `owners`: either all new ones are published or none is."""
-        touched = self._table.partitions_of(owners)
-        kept = self._table.read(touched).join(owners, self._owner, "left_anti")
-        self._table.replace_partitions(kept.unionByName(new_documents), touched)
-        self._table.discard_superseded(keep_versions=2)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def remove(self, uploads: DataFrame) -> None:
+        """Take out the shards of these uploads, unless they have been uploaded again since."""
+        self._table.remove(uploads)
+        self._table.changes.discard_superseded()
 
-    def results(self) -> DataFrame:
-        """The `unique_id` and `status` of every result in the documents."""
-        return self.read().select(F.inline(typed_results("unique_id", "status")))
+    def unused_folders(self) -> list[str]:
+        """What earlier processes wrote and the store no longer needs."""
+        return self._table.changes.unused_folders()
 
 
-class RunResultStore(DocumentStore):
-    """The merged result document of every finalized run."""
+class RunResultStore:
+    """The merged result document of every finalized run, as `documents.RUN_PARTS`.
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, location, documents.RUN_DOCUMENT_SCHEMA, RUN, buckets)
+    The `text` of a run's parts, in the order of their `task_id`, is its one JSON document.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = KeyedTable(spark, location, documents.RUN_PARTS, SHARD)
 
     def finalize(self, shards: ShardStore, run: tuple[str, str] | None = None) -> None:
         """Merge and publish all good runs, or one (project, run id), then remove their shards.
 
         A stop between the two steps leaves the shards in place, and running again publishes the
-        same documents once more. Blocked and unreadable runs keep their shards for a retry. A
-        document holds the shards stored at the time, so finalize only runs that have ended.
+        same documents once more. Shards that come after their run was published are merged into its
+        document, a retry replacing the results of its own task only. Blocked and unreadable runs
+        keep their shards for a retry, and any document that they had.
         """
         uploads = shards.read_run(*run) if run else shards.read()
-        facts = materialize(documents.shard_facts(uploads))
-        runs = materialize(documents.good_runs(facts))
-        self.put(documents.run_documents(runs, facts, uploads), runs)
-        shards.remove(runs)
-
-
-class ArtifactStore(DocumentStore):
-    """Each project's run result, manifest and column catalog, for the catalog import to read."""
-
-    ARTIFACTS = ("run_results", "manifest", "catalog")
-
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, location, documents.ARTIFACT_SCHEMA, ["project"], buckets)
-
-    def publish(self, uploads: DataFrame, nodes: DataFrame, crawls: DataFrame) -> DataFrame:
-        """Publish and return each project's newest good run. Other projects keep what they had."""
-        facts = materialize(documents.shard_facts(uploads))
-        runs = materialize(last_per_key(documents.good_runs(facts), ["project"], "last_upload_id"))
+        with checkpointed(documents.mergeable_shards(uploads)) as arrived:
+            current = arrived
+            if self._table.changes.partitions():
+                published = documents.merged_shards(self._table.read(arrived.select(*RUN)))
+                current = latest_uploads(arrived.unionByName(published))
+            self._table.upsert(documents.run_parts(current).repartitionByRange(*SHARD))
+            self._table.changes.discard_superseded(keep_versions=2)
+            shards.remove(arrived.join(self._table.last_upserted(), SHARD, "left_semi"))
+
+    def parts(self) -> DataFrame:
+        return self._table.read()
 
-        def document(artifact: str) -> DataFrame:
-            if artifact == "run_results":
-                pages = documents.run_documents(runs, facts, uploads)
-            elif artifact == "manifest":
-                pages = documents.node_documents(runs, nodes)
-            else:
-                cataloged = materialize(documents.cataloged(nodes, crawls))
-                pages = documents.node_documents(runs, cataloged)
-            return pages.withColumn("artifact", F.lit(artifact))
+    def document(self, project: str, run_id: str) -> DataFrame:
+        """A run's `text` in order; `write.text` saves it as the ordered parts of a JSON file."""
+        own = self.parts().where((F.col("project") == project) & (F.col("run_id") == run_id))
+        return own.orderBy("task_id").select("text")
 
-        self.put(union_all(concurrently(runs.sparkSession, document, self.ARTIFACTS)), runs)
-        return runs
+    def results(self) -> DataFrame:
+        """The `unique_id` and `status` of every result in the documents."""
+        shards = documents.merged_shards(self.parts())
+        parsed = shards.withColumn("results", documents.result_list())
+        return parsed.select(F.inline(typed_results("unique_id", "status")))
 
-    def manifest_nodes(self) -> DataFrame:
-        manifests = self.read().where("artifact = 'manifest'")
-        return manifests.select(F.inline("nodes")).drop("column_list")
+    def unused_folders(self) -> list[str]:
+        """What earlier processes wrote and the store no longer needs."""
+        return self._table.changes.unused_folders()

@@ -1,164 +1,162 @@
-"""Merging shards into result documents, and the artifacts that a project publishes.
+"""JSON documents as ordered parts of text, so that no task ever holds a whole large one.
 
-A document is one row, written as one line of JSON. Only a list that is too long for one row goes
-on in further rows with rising `page` numbers; the envelope stands on page 0. That keeps a run of
-any size from being gathered in a single task.
+Every document is an object with an envelope and one list. Its text is a head, which ends in the
+list's opening bracket and says how many items follow; the items, each but the first after a comma;
+and the closing `]}`. Its parts, joined in order, are that one JSON value at any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
-from martworks.functions.json_values import is_json_object, json_array, json_field, json_string
+from martworks.functions.json_values import (
+    is_json_object,
+    json_field,
+    json_number,
+    json_string,
+    parse_own_json,
+)
 from martworks.functions.measures import sums
-from martworks.functions.text import list_length
-from martworks.functions.times import floor_div
-from martworks.operators.catalog.crawls import in_latest_crawl
 from martworks.operators.runs.shards import (
     RUN,
-    current_shards,
+    SHARD,
     execution_seconds,
     failed_result_count,
+    parse_uploads,
 )
-from martworks.operators.skew import last_per_key, lookup, with_position
-from martworks.sources.schemas import SCHEMAS
-
-PAGE_SIZE = 10_000
-PAGE = [*RUN, "page"]
-RUN_DOCUMENT_SCHEMA = """
-    project STRING, run_id STRING, page BIGINT, metadata VARIANT, args VARIANT,
-    elapsed_time DOUBLE, results ARRAY<VARIANT>
-"""
-ARTIFACT_SCHEMA = f"""
-    artifact STRING, {RUN_DOCUMENT_SCHEMA},
-    nodes ARRAY<STRUCT<
-        {SCHEMAS["manifest_nodes"]}, column_list ARRAY<STRUCT<name: STRING, data_type: STRING>>
-    >>
+from martworks.operators.skew import lookup
+
+CLOSING = "]}"
+# A run's document has one part for each shard, in the order of their task ids. The other columns
+# say what the part was made from, so that a late shard can be merged in after the others are gone.
+RUN_PARTS = """
+    project STRING, run_id STRING, task_id STRING, text STRING, upload_id BIGINT, envelope STRING,
+    results_start INT, results_length INT, result_count BIGINT, elapsed_time DOUBLE
 """
 
 
-def shard_facts(uploads: DataFrame) -> DataFrame:
-    """What decides whether and how each current shard can be merged."""
-    document = F.col("document")
-    has_metadata, has_args = (json_field(document, p).isNotNull() for p in ("$.metadata", "$.args"))
-    return current_shards(
-        uploads,
-        readable=is_json_object(document),
-        has_envelope=has_metadata & has_args,
-        failed=failed_result_count() > 0,
-        result_count=F.array_size("results"),
-        elapsed_time=execution_seconds(),
-    )
+def head(list_name: str, item_count: Column, *members: Column) -> Column:
+    """A document up to its first item; `members` are the JSON text of further fields."""
+    identity = F.to_json(F.struct(*RUN, item_count.alias("item_count")))
+    return F.concat_ws(",", F.rtrim(identity, F.lit("}")), *members, F.lit(f'"{list_name}":['))
 
 
-def run_outcomes(facts: DataFrame) -> DataFrame:
-    """Whether each run can be 'published', is 'blocked' by a failed result, or is 'unreadable'.
+def run_head() -> Column:
+    """The head of a result document, from a row of `run_outcomes`."""
+    elapsed_time = F.concat(F.lit('"elapsed_time":'), _inner(F.to_json(F.array("elapsed_time"))))
+    return head("results", F.col("result_count"), F.col("envelope"), elapsed_time)
 
-    Only the shard with the least task id needs an envelope, as the document takes that one's.
+
+def _inner(text: Column) -> Column:
+    """JSON text without its outermost brackets."""
+    return F.transform(F.array(text), lambda t: F.substr(t, F.lit(2), F.length(t) - 2))[0]
+
+
+def mergeable_shards(uploads: DataFrame) -> DataFrame:
+    """All that merging needs of each upload, from a single parse of its body.
+
+    `envelope` and `results` are JSON text without their brackets. The envelope is null unless the
+    body has both `metadata` and `args`. Fields that nobody here knows survive in both.
     """
-    outcome = (
-        F.when(F.bool_or("failed"), "blocked")
-        .when(F.bool_and("readable") & F.min_by("has_envelope", "task_id"), "published")
-        .otherwise("unreadable")
-    )
-    return facts.groupBy(*RUN).agg(
-        *named(outcome=outcome, shard_count=F.count("*"), last_upload_id=F.max("upload_id")),
-        F.min("task_id").alias("first_task_id"),
-        *sums("elapsed_time"),
+    document = F.col("document")
+    metadata, args = (json_field(document, f"$.{name}") for name in ("metadata", "args"))
+    envelope = _inner(F.to_json(F.struct(*named(metadata=metadata, args=args))))
+    return parse_uploads(uploads).select(
+        *SHARD,
+        "upload_id",
+        *named(
+            readable=is_json_object(document),
+            failed=failed_result_count() > 0,
+            envelope=F.when(metadata.isNotNull() & args.isNotNull(), envelope),
+            result_count=F.array_size("results").cast("long"),
+            elapsed_time=execution_seconds(),
+            results=_inner(F.to_json("results")),
+        ),
     )
 
 
-def good_runs(facts: DataFrame) -> DataFrame:
-    return run_outcomes(facts).where("outcome = 'published'")
+def merged_shards(parts: DataFrame) -> DataFrame:
+    """The `mergeable_shards` from which published parts were made."""
+    return parts.selectExpr(
+        *SHARD,
+        "upload_id",
+        "true AS readable",
+        "false AS failed",
+        "envelope",
+        "result_count",
+        "elapsed_time",
+        "substr(text, results_start, results_length) AS results",
+    )
 
 
-def run_documents(
-    runs: DataFrame, facts: DataFrame, uploads: DataFrame, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """The merged document of each of the good `runs`, with results by task and place in the shard.
+def run_outcomes(shards: DataFrame) -> DataFrame:
+    """Whether each run can be 'published', is 'blocked' by a failed result, or is 'unreadable'.
 
-    Envelope and results are carried as variants, so fields that nobody here knows survive.
+    Only the shard with the least task id needs an envelope, as the document takes that one's.
     """
-    shards = lookup(facts, runs.select(*RUN, "first_task_id"), RUN).where(
-        "result_count > 0 OR task_id = first_task_id"
-    )
-    bodies = F.sort_array(F.collect_list(F.struct("task_id", "body")))["body"]
-    pages = (
-        _with_pages(shards, "task_id", F.col("result_count"), page_size)
-        .join(uploads.select("upload_id", "project", "body"), ["upload_id", "project"])
-        .groupBy(*PAGE)
-        .agg(
-            F.transform(bodies, lambda body: F.parse_json(body)).alias("shards"),
-            F.max("on_earlier_pages").alias("skipped"),
-        )
+    outcome = (
+        F.when(F.bool_or("failed"), "blocked")
+        .when(F.bool_and("readable") & F.min_by(F.isnotnull("envelope"), "task_id"), "published")
+        .otherwise("unreadable")
     )
-    first_shard = F.when(F.col("page") == 0, F.get("shards", 0))
-    results = F.flatten(F.transform("shards", lambda shard: json_array(shard, "$.results")))
-    return pages.join(runs.selectExpr(*RUN, "0L AS page", "elapsed_time"), PAGE, "left").select(
-        *PAGE,
+    return shards.groupBy(*RUN).agg(
         *named(
-            metadata=json_field(first_shard, "$.metadata"),
-            args=json_field(first_shard, "$.args"),
-            elapsed_time=F.col("elapsed_time"),
-            results=F.slice(results, F.col("skipped") + 1, page_size),
+            outcome=outcome,
+            shard_count=F.count("*"),
+            last_upload_id=F.max("upload_id"),
+            envelope=F.min_by("envelope", "task_id"),
+            first_task=F.min("task_id"),
+            first_reporting_task=F.expr("min(task_id) FILTER (WHERE result_count > 0)"),
+            last_task=F.max("task_id"),
         ),
+        *sums("result_count", "elapsed_time"),
     )
 
 
-def cataloged(nodes: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The nodes whose relation is in a service's latest crawl, with its `column_list` there."""
-    listings = in_latest_crawl(crawls).select(
-        F.lower("fqn").alias("relation"), "listing_id", "column_list"
-    )
-    return lookup(
-        nodes.withColumn("relation", F.lower("fqn")),
-        last_per_key(listings, ["relation"], "listing_id"),
-        "relation",
-    ).select("unique_id", "project", "fqn", "column_list")
-
-
-def node_documents(runs: DataFrame, nodes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """For each of `runs`, at most one per project, a document listing the project's `nodes`."""
-    own_nodes = lookup(nodes, runs.select(*RUN), "project")
-    node = F.struct("unique_id", *nodes.drop("unique_id").columns)
-    return (
-        _with_pages(own_nodes, "unique_id", F.lit(1), page_size)
-        .select(*PAGE, node.alias("node"))
-        .unionByName(runs.selectExpr(*RUN, "0L AS page", "NULL AS node"))
-        .groupBy(*PAGE)
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    )
-
+def good_runs(shards: DataFrame) -> DataFrame:
+    return run_outcomes(shards).where("outcome = 'published'")
 
-def _with_pages(rows: DataFrame, order: str, items: Column, page_size: int) -> DataFrame:
-    """Each row once for every `page` of its run's document that some of its `items` fall on.
 
-    `on_earlier_pages` counts those that come before that page. If every run fits on one page, as
-    is usual, nothing needs to be sorted.
-    """
-    too_long = rows.groupBy(*RUN).agg(F.sum(items).alias("items")).where(F.col("items") > page_size)
-    if too_long.isEmpty():
-        return rows.selectExpr("*", "0L AS page", "0 AS on_earlier_pages")
-    start = F.col("start")
-    end = F.greatest(start, start + items - 1)
-    pages = F.sequence(floor_div(start, page_size), floor_div(end, page_size))
-    return (
-        with_position(rows, RUN, [order], "start", items)
-        .withColumn("page", F.explode(pages))
-        .withColumn("on_earlier_pages", F.expr(f"int(greatest(page * {page_size} - start, 0))"))
+def run_parts(shards: DataFrame) -> DataFrame:
+    """The `RUN_PARTS` of every good run among the current `mergeable_shards`."""
+    landmarks = ["first_task", "first_reporting_task", "last_task"]
+    runs = good_runs(shards).select(*RUN, *landmarks, run_head().alias("head"))
+    before = """CASE WHEN task_id = first_task THEN head
+        WHEN result_count > 0 AND task_id > first_reporting_task THEN ',' ELSE '' END"""
+    return lookup(shards, runs, RUN).selectExpr(
+        *SHARD,
+        f"concat({before}, results, if(task_id = last_task, '{CLOSING}', '')) AS text",
+        "upload_id",
+        "if(task_id = first_task, envelope, NULL) AS envelope",
+        f"length({before}) + 1 AS results_start",
+        "length(results) AS results_length",
+        "result_count",
+        "elapsed_time",
     )
 
 
-def finalization_report(documents: DataFrame, remaining_uploads: DataFrame) -> DataFrame:
-    """The state of every run, from the published documents and the shards that are still stored."""
-    published = documents.groupBy(*RUN).agg(
-        *named(
-            result_count=F.sum(F.array_size("results")),
-            elapsed_time=F.max("elapsed_time"),
-            invocation_id=F.max(json_string(F.col("metadata"), "$.invocation_id")),
+def result_list() -> Column:
+    """The `results` of one of the `mergeable_shards` as an array of variants."""
+    return parse_own_json(F.col("results"))
+
+
+def finalization_report(parts: DataFrame, remaining_uploads: DataFrame) -> DataFrame:
+    """The state of every run, from the published documents' text and the shards still stored."""
+    heads = F.when(F.isnotnull("envelope"), F.expr(f"left(text, results_start - 1) || '{CLOSING}'"))
+    results = F.expr("'[' || substr(text, results_start, results_length) || ']'")
+    published = (
+        parts.withColumn("head", F.get(parse_own_json(heads), 0))
+        .groupBy(*RUN)
+        .agg(
+            *named(
+                result_count=F.sum(F.json_array_length(results)),
+                elapsed_time=F.max(json_number(F.col("head"), "$.elapsed_time")),
+                invocation_id=F.max(json_string(F.col("head"), "$.metadata.invocation_id")),
+            )
         )
     )
-    waiting = run_outcomes(shard_facts(remaining_uploads)).select(*RUN, "outcome", "shard_count")
+    outcomes = run_outcomes(mergeable_shards(remaining_uploads))
+    waiting = outcomes.select(*RUN, "outcome", "shard_count")
     return published.join(waiting, RUN, "full").selectExpr(
         *RUN,
         "coalesce(outcome, 'published') AS outcome",
@@ -167,22 +165,3 @@ def finalization_report(documents: DataFrame, remaining_uploads: DataFrame) -> D
         "invocation_id",
         "coalesce(shard_count, 0) AS shards_left",
     )
-
-
-def artifact_report(artifacts: DataFrame) -> DataFrame:
-    """Per project, how much its three published documents hold."""
-
-    def total_in(artifact: str, amount: Column) -> Column:
-        return F.sum(F.when(F.col("artifact") == artifact, amount).otherwise(0))
-
-    column_count = F.aggregate(
-        "nodes", F.lit(0), lambda total, node: total + list_length(node["column_list"])
-    )
-    return artifacts.groupBy(*RUN).agg(
-        *named(
-            result_count=total_in("run_results", list_length("results")),
-            node_count=total_in("manifest", list_length("nodes")),
-            cataloged_nodes=total_in("catalog", list_length("nodes")),
-            cataloged_columns=total_in("catalog", column_count),
-        )
-    )

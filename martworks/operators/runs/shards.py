@@ -17,7 +17,7 @@ from martworks.functions.json_values import (
     json_string,
     with_parsed_json,
 )
-from martworks.functions.text import list_sum
+from martworks.functions.text import list_sum, percent_encoded
 from martworks.operators.skew import last_per_key
 
 RUN = ["project", "run_id"]
@@ -99,11 +99,8 @@ def reported_status(has_result: Column) -> Column:
 
 
 def object_key() -> Column:
-    """The name of a shard in an object store, with the run id percent-encoded as in RFC 3986."""
-    run = F.url_encode("run_id")
-    # The three characters on which Spark's form encoding differs from the RFC.
-    for form_encoded, percent_encoded in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
-        run = F.replace(run, F.lit(form_encoded), F.lit(percent_encoded))
+    """The name of a shard in an object store, with the run id percent-encoded."""
+    run = percent_encoded("run_id")
     return F.format_string("%s/_runs/%s/run_results/%s.json", "project", run, "task_id")
 
 

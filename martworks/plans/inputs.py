@@ -15,16 +15,3 @@ def read_staged(spark: SparkSession, data_dir: str, *models: str) -> list[DataFr
 def stream_staged(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     staging = STAGING_MODELS[model]
     return staging.apply(stream_table(spark, data_dir, staging.source))
-
-
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded result files, ready for parsing.
-
-    JSON compresses so well that a table with too few splits to occupy all cores can still hold a
-    lot of parsing. Only such a table is spread out first; a large one is never shuffled for this.
-    """
-    uploads = read_table(spark, data_dir, "run_shards")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * uploads.rdd.getNumPartitions() > cores:
-        return uploads
-    return uploads.repartition(cores, "upload_id")

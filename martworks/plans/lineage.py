@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators.lineage import models
-from martworks.plans.inputs import read_uploads
-from martworks.sources.tables import read_table
+from martworks.sources.tables import read_table, read_tables
 
 
 def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +28,11 @@ def lineage_tag_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that depends on a model which failed in its project's latest run."""
-    uploads, nodes = read_uploads(spark, data_dir), read_table(spark, data_dir, "manifest_nodes")
+    uploads, nodes = read_tables(spark, data_dir, "run_shards", "manifest_nodes")
     return models.failure_impact(models.failed_models(uploads, nodes), nodes)
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each run's work took in total, and along its longest dependent chain."""
     nodes = read_table(spark, data_dir, "manifest_nodes")
-    return models.critical_paths(read_uploads(spark, data_dir), nodes)
+    return models.critical_paths(read_table(spark, data_dir, "run_shards"), nodes)

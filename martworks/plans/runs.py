@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.jobs.artifacts import ArtifactStore
 from martworks.jobs.quarantine import Quarantine
-from martworks.jobs.run_records import ArtifactStore, RunResultStore, ShardStore
-from martworks.operators.runs import documents, reports
+from martworks.jobs.run_records import RunResultStore, ShardStore
+from martworks.operators.runs import artifacts, documents, reports
 from martworks.operators.runs.shards import SHARD, latest_runs, object_key, with_upload_faults
 from martworks.operators.skew import first_per_key
-from martworks.plans.inputs import read_uploads
 from martworks.sources.tables import read_table, read_tables
-from martworks.storage.scratch import scratch_location
+from martworks.storage.scratch import materialize, scratch_location
 
 
 def _listing(shards: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def run_shards_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "run_shards")
     store = ShardStore(spark, scratch_location(spark, "shards"))
     store.put(uploads)
-    return _listing(store.read(latest_runs(uploads)))
+    return _listing(store.read(materialize(latest_runs(uploads))))
 
 
 def run_results_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,51 +41,51 @@ def run_results_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
     results = RunResultStore(spark, scratch_location(spark, "run_results"))
     shards.put(read_table(spark, data_dir, "run_shards"))
     results.finalize(shards)
-    return documents.finalization_report(results.read(), shards.read())
+    return documents.finalization_report(results.parts(), shards.read())
 
 
 def run_artifacts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every project's three artifacts, and report how much each of them holds."""
     store = ArtifactStore(spark, scratch_location(spark, "artifacts"))
     nodes, crawls = read_tables(spark, data_dir, "manifest_nodes", "catalog_crawls")
-    store.publish(read_uploads(spark, data_dir), nodes, crawls)
-    return documents.artifact_report(store.read())
+    store.publish(read_table(spark, data_dir, "run_shards"), nodes, crawls)
+    return artifacts.artifact_report(store.read())
 
 
 def run_shards_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the uploads into accepted and quarantined ones, and list the latter."""
     quarantine = Quarantine(spark, scratch_location(spark, "checked_uploads"), "reason")
-    quarantine.add(with_upload_faults(read_uploads(spark, data_dir)))
+    quarantine.add(with_upload_faults(read_table(spark, data_dir, "run_shards")))
     return quarantine.quarantined().select("upload_id", *SHARD, "reason")
 
 
 def run_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All results of all runs as one table, numbered within each run."""
-    return reports.merged_results(read_uploads(spark, data_dir))
+    return reports.merged_results(read_table(spark, data_dir, "run_shards"))
 
 
 def run_results_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, execution time and envelope of every run."""
-    return reports.run_summaries(read_uploads(spark, data_dir))
+    return reports.run_summaries(read_table(spark, data_dir, "run_shards"))
 
 
 def model_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every model and test fared in every run of its project."""
     nodes = read_table(spark, data_dir, "manifest_nodes")
-    return reports.node_statuses(read_uploads(spark, data_dir), nodes)
+    return reports.node_statuses(read_table(spark, data_dir, "run_shards"), nodes)
 
 
 def task_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each task needed a retry, and how often that helped."""
-    return reports.task_retries(read_uploads(spark, data_dir))
+    return reports.task_retries(read_table(spark, data_dir, "run_shards"))
 
 
 def model_runtime_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The builds that took more than twice as long as the ones before them."""
-    return reports.runtime_regressions(read_uploads(spark, data_dir))
+    return reports.runtime_regressions(read_table(spark, data_dir, "run_shards"))
 
 
 def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models are fresh, older than their inputs, or have never been built."""
     nodes = read_table(spark, data_dir, "manifest_nodes")
-    return reports.model_staleness(read_uploads(spark, data_dir), nodes)
+    return reports.model_staleness(read_table(spark, data_dir, "run_shards"), nodes)

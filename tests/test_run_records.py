@@ -2,24 +2,32 @@
 
 import json
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pytest
 
+from martworks.jobs.artifacts import ArtifactStore, BrokenArtifactError
 from martworks.jobs.quarantine import Quarantine
-from martworks.jobs.run_records import ArtifactStore, RunNotFoundError, RunResultStore, ShardStore
-from martworks.operators.runs import documents
+from martworks.jobs.run_records import RunNotFoundError, RunResultStore, ShardStore
+from martworks.operators.runs import artifacts, documents, reports
 from martworks.operators.runs.shards import object_key, with_upload_faults
 from martworks.sources.tables import read_table
-from tests.builders import NOON, failing_when_read, result, table, upload
+from tests.builders import NOON, failing_when_read, plan_of, result, table, upload
 from tests.compare import assert_rows
 
 ODD_RUN = "back/fill ~50%*+ü"
 
 
-def _stored_json(store) -> list[dict]:
-    paths = [Path(unquote(urlparse(file).path)) for file in store.read().inputFiles()]
-    return [json.loads(line) for path in paths for line in path.read_text().splitlines()]
+def _document(results: RunResultStore, run_id: str) -> dict:
+    return json.loads("".join(part.text for part in results.document("p", run_id).collect()))
+
+
+def _artifact_files(root: Path, folder: str, document: str) -> list[Path]:
+    """The parts of a current document, found as a reader without this library would."""
+    return sorted(max((root / f"project={folder}/document={document}").iterdir()).glob("part-*"))
+
+
+def _artifact(root: Path, folder: str, document: str) -> dict:
+    return json.loads(b"".join(map(Path.read_bytes, _artifact_files(root, folder, document))))
 
 
 @pytest.fixture
@@ -47,8 +55,9 @@ def test_an_upload_replaces_only_its_own_older_shard(spark, shards):
         assert_rows(shards.read().select("upload_id"), [(1,), (2,), (4,)])
 
 
-def test_reading_one_run_opens_only_its_bucket(shards):
-    assert len(shards.read_run("p", "broken").inputFiles()) < len(shards.read().inputFiles())
+def test_reading_one_run_pushes_its_key_down_to_the_files(spark, shards):
+    shards.put(table(spark, "run_shards", upload(4, "broken", "a")))
+    assert "EqualTo(project,p), EqualTo(run_id,broken)" in plan_of(shards.read_run("p", "broken"))
 
 
 def test_a_run_without_shards_cannot_be_finalized(spark, shards, tmp_path):
@@ -60,7 +69,8 @@ def test_finalizing_writes_one_document_and_removes_only_that_runs_shards(spark,
     results = RunResultStore(spark, str(tmp_path / "results"))
     results.finalize(shards)
 
-    (document,) = _stored_json(results)
+    document = _document(results, ODD_RUN)
+    assert_rows(results.parts().select("run_id").distinct(), [(ODD_RUN,)])
     assert (document["metadata"], document["args"]) == ({"invocation_id": "i2"}, {})
     assert document["elapsed_time"] == 2.5
     assert document["results"] == [
@@ -85,7 +95,7 @@ def test_a_stop_before_removing_the_shards_is_repaired_by_a_restart(
     for _ in range(2):
         results.finalize(shards)
         assert_rows(
-            documents.finalization_report(results.read(), shards.read()),
+            documents.finalization_report(results.parts(), shards.read()),
             [
                 ("p", ODD_RUN, "published", 3, 2.5, "i2", 0),
                 ("p", "broken", "blocked", None, None, None, 1),
@@ -100,24 +110,50 @@ def test_shards_stay_if_the_document_cannot_be_written(spark, shards, tmp_path):
     assert shards.read().count() == 3
 
 
-def test_a_long_run_goes_on_in_further_pages(spark):
-    uploads = [upload(n, "r", f"t{n:02}", result(f"m{n}a"), result(f"m{n}b")) for n in range(20)]
-    stored = table(spark, "run_shards", *uploads)
-    facts = documents.shard_facts(stored)
-    pages = documents.run_documents(documents.good_runs(facts), facts, stored, page_size=7)
-    written = sorted(map(json.loads, pages.toJSON().collect()), key=lambda page: page["page"])
-    assert [len(page["results"]) for page in written] == [7, 7, 7, 7, 7, 5]
-    assert ["metadata" in page for page in written] == [True] + [False] * 5
-    ids = [item["unique_id"] for page in written for item in page["results"]]
-    assert ids == [f"m{n}{half}" for n in range(20) for half in "ab"]
-
+def test_late_shards_are_merged_in_and_a_retry_replaces_only_its_own_task(spark, shards, tmp_path):
+    def ids_after(*late: dict) -> list[str]:
+        store = ShardStore(spark, str(tmp_path / "shards"))
+        results = RunResultStore(spark, str(tmp_path / "results"))
+        store.put(table(spark, "run_shards", *late))
+        results.finalize(store)
+        return [item["unique_id"] for item in _document(results, ODD_RUN)["results"]]
+
+    assert ids_after() == ["m1", "m1", "m2"]
+    assert ids_after(upload(0, ODD_RUN, "c", result("late"))) == ["m1", "m1", "m2", "late"]
+    retry, outdated = upload(5, ODD_RUN, "a"), upload(-1, ODD_RUN, "b", result("old", "error"))
+    assert ids_after(retry, outdated) == ["m2", "late"]
+    assert ids_after(upload(6, ODD_RUN, "A", result("first", "error"))) == ["m2", "late"]
+    assert ids_after(upload(7, ODD_RUN, "A", result("first"))) == ["first", "m2", "late"]
+
+    document = _document(RunResultStore(spark, str(tmp_path / "results")), ODD_RUN)
+    assert (document["metadata"], document["elapsed_time"]) == ({"invocation_id": "i7"}, 2)
+    assert_rows(shards.read().select("run_id"), [("broken",)])
+    assert shards.unused_folders()
+
+
+@pytest.mark.parametrize("size", [3, 50_000])
+def test_documents_of_any_size_are_one_json_value_that_several_tasks_write(spark, tmp_path, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [f"m{number:05}" for number in range(size)]
+    step = 1 + size // 100
+    starts = range(0, size, step)
+    uploads = [upload(n, "r", names[n], *map(result, names[n : n + step])) for n in starts]
+    stored = table(session, "run_shards", *uploads)
+    nodes = table(session, "manifest_nodes", *({"unique_id": n, "project": "p"} for n in names))
+
+    shards, results = ShardStore(session, f"{tmp_path}/s"), RunResultStore(session, f"{tmp_path}/r")
+    shards.put(stored)
+    results.finalize(shards)
+    assert _document(results, "r")["results"] == list(map(result, names))
+    assert len(results.parts().inputFiles()) > 1
 
-def test_a_long_manifest_goes_on_in_further_pages(spark):
-    names = [f"m{number}" for number in range(7)]
-    nodes = table(spark, "manifest_nodes", *({"unique_id": n, "project": "p"} for n in names))
-    runs = table(spark, "run_shards", upload(1, "r", "t"))
-    pages = documents.node_documents(runs, nodes, page_size=3).select("page", "nodes.unique_id")
-    assert_rows(pages, [(0, names[:3]), (1, names[3:6]), (2, names[6:])])
+    root = tmp_path / "artifacts"
+    ArtifactStore(session, str(root)).publish(stored, nodes, table(session, "catalog_crawls"))
+    assert _artifact(root, "p", "run_results.json") == _document(results, "r")
+    assert [node["unique_id"] for node in _artifact(root, "p", "manifest.json")["nodes"]] == names
+    assert _artifact(root, "p", "catalog.json")["nodes"] == []
+    assert len(_artifact_files(root, "p", "manifest.json")) > 1
 
 
 def test_artifacts_are_replaced_per_project_and_all_three_or_none(spark, tmp_path):
@@ -125,25 +161,60 @@ def test_artifacts_are_replaced_per_project_and_all_three_or_none(spark, tmp_pat
     listing = {"listing_id": 1, "service": "s", "crawled_at": NOON, "fqn": "DB.t", "kind": "table"}
     nodes = table(spark, "manifest_nodes", node)
     crawls = table(spark, "catalog_crawls", listing | {"column_list": [("id", "int"), None]})
-    store = ArtifactStore(spark, str(tmp_path), buckets=1)
-    first = [upload(1, "old", "a", result("m")), upload(2, "other", "a", project="q")]
+    store = ArtifactStore(spark, str(tmp_path))
+    first = [upload(1, "old", "a", result("m")), upload(2, "other", "a", None, project="q/ü ~")]
     store.publish(table(spark, "run_shards", *first), nodes, crawls)
 
-    newer = table(spark, "run_shards", upload(3, "new", "a", result("m"), result("m")))
+    newer = table(spark, "run_shards", upload(3, "new", "a", result("m"), result("m", "skipped")))
     with pytest.raises(Exception, match="made up for the test"):
         store.publish(newer, nodes, failing_when_read(crawls))
-    assert {document["run_id"] for document in _stored_json(store)} == {"old", "other"}
+    assert {_artifact(tmp_path, "p", name)["run_id"] for name in artifacts.DOCUMENTS} == {"old"}
 
     store.publish(newer, nodes, crawls)
-    assert len(_stored_json(store)) == 6
-    report = documents.artifact_report(store.read())
-    assert_rows(report, [("p", "new", 2, 1, 1, 2), ("q", "other", 0, 0, 0, 0)])
-    assert_rows(store.manifest_nodes(), nodes.collect())
+    assert {_artifact(tmp_path, "p", name)["run_id"] for name in artifacts.DOCUMENTS} == {"new"}
+    assert _artifact(tmp_path, "q~2F~C3~BC~20~7E", "run_results.json")["results"] == [None]
+    assert store.unused_folders().count() == 3
+    contents = store.read()
+    report = artifacts.artifact_report(contents)
+    assert_rows(report, [("p", "new", 2, 1, 1, 2), ("q/ü ~", "other", 1, 0, 0, 0)])
+    read_back = artifacts.published_nodes(contents).select(*nodes.columns, "result.status")
+    assert_rows(read_back, [(*nodes.first(), "skipped")])
+
+
+def test_a_missing_or_damaged_artifact_is_an_error(spark, tmp_path):
+    store = ArtifactStore(spark, str(tmp_path))
+    uploads = table(spark, "run_shards", upload(1, "r", "a", result("m1"), result("m2")))
+    store.publish(uploads, table(spark, "manifest_nodes"), table(spark, "catalog_crawls"))
+    (file,) = _artifact_files(tmp_path, "p", "run_results.json")
+    file.with_name(f".{file.name}.crc").unlink()
+    head, first, second, end = file.read_text().splitlines()
+    # Corrupted on purpose for this test.
+    for lines in ([], [head, first, end], [head, first, second], [head, first[:-2], second, end]):
+        file.write_text("\n".join(lines))
+        with pytest.raises(BrokenArtifactError, match="run_results.json of 'p'"):
+            store.read()
+
+
+def test_a_repeated_key_or_a_huge_string_keeps_its_results_and_blocks_the_run(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    repeated = '{"metadata": {}, "args": {}, "results": [{"status": "pass", "status": "error"}]}'
+    huge = upload(2, "huge", "a", result("m", "error", message="x" * 21_000_000))
+    uploads = table(spark, "run_shards", upload(1, "repeated", "a", body=repeated), huge)
+    merged = reports.merged_results(uploads).selectExpr("run_id", "status", "length(message)")
+    assert_rows(merged, [("repeated", "error", None), ("huge", "error", 21_000_000)])
+    outcomes = documents.run_outcomes(documents.mergeable_shards(uploads))
+    assert_rows(outcomes.select("outcome"), [("blocked",)] * 2)
+
+
+def test_valid_json_that_is_too_deep_to_read_fails_the_job(spark):
+    uploads = table(spark, "run_shards", upload(1, "r", "a", body="[" * 10**5 + "]" * 10**5))
+    with pytest.raises(Exception, match="RecursionError"):
+        with_upload_faults(uploads).collect()
 
 
 def test_only_a_single_complete_json_value_counts_as_json(spark):
     # Corrupted on purpose for this test.
-    bodies = ["{} x", "{}{}", "{}]", "{},1", "{'a': 1}", '{"a": 1,}', '{"a": "b', " ", "[1"]
+    bodies = ["{} x", "{}{}", "{}]", "{},1", "{'a': 1}", '{"a": 1,}', '{"a": "b', " ", "[1", "NaN"]
     uploads = table(spark, "run_shards", *(upload(1, "r", "t", body=body) for body in bodies))
     assert_rows(with_upload_faults(uploads).select("reason"), [("not_json",)] * len(bodies))
 
