@@ -1,76 +1,159 @@
 """The stored data catalog."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import named, union_all
+from martworks.functions.text import has_text, list_length
+from martworks.jobs.artifacts import ArtifactStore
 from martworks.operators.catalog import crawls, model_docs, search
-from martworks.operators.skew import first_per_key
+from martworks.operators.catalog.crawls import RELATION
+from martworks.operators.runs.artifacts import published_nodes
+from martworks.operators.runs.shards import FAILING_STATUSES
 from martworks.session import concurrently
 from martworks.sources.schemas import SCHEMAS
+from martworks.storage.scratch import checkpointed
 from martworks.storage.versioned import VersionedTable
 
 # A row also notes what the last sync did to its entry, and how many nodes the last import found.
-BOOKKEEPING = {"action": "STRING", "matched_nodes": "BIGINT"}
+ENTRIES = f"{SCHEMAS['catalog_entries']}, action STRING, matched_nodes BIGINT"
+LINEAGE = """
+    upstream_service STRING, upstream_fqn STRING, downstream_service STRING, downstream_fqn STRING,
+    model_count BIGINT, crosses_service BOOLEAN
+"""
+TEST_OUTCOMES = """
+    service STRING, fqn STRING, test_id STRING, status STRING, failures BIGINT,
+    tested_at TIMESTAMP_NTZ, runs BIGINT, failed_runs BIGINT
+"""
+NODE_LINKS = """
+    service STRING, fqn STRING, unique_id STRING, kind STRING, project STRING, run_id STRING,
+    status STRING, failures BIGINT, cataloged_columns BIGINT
+"""
+POSTINGS = """
+    term STRING, service STRING, fqn STRING, occurrences BIGINT, in_name BOOLEAN, entry_count BIGINT
+"""
 
 
 class Catalog:
-    """Entries, lineage, model statuses and a search index, each a versioned table under `location`.
+    """Entries, lineage, test outcomes, links to nodes and a search index, stored under `location`.
 
-    Every change writes a new version, so the earlier catalog stays readable until the new one is
-    complete. Until the first change the entries are `initial_entries`, or none.
+    Each job goes on from what is stored, in this or any later process. It writes all its tables
+    before any of them takes effect, so the earlier catalog stays readable if it fails. Until the
+    first change the entries are `initial_entries`, or none.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, initial_entries: DataFrame | None = None
     ):
-        notes = ", ".join(f"{name} {data_type}" for name, data_type in BOOKKEEPING.items())
         self.spark = spark
         self._initial_entries = initial_entries
-        self._entries = VersionedTable(
-            spark, f"{location}/entries", f"{SCHEMAS['catalog_entries']}, {notes}"
-        )
-        self._lineage = VersionedTable(spark, f"{location}/lineage")
-        self._statuses = VersionedTable(spark, f"{location}/statuses")
-        self._index = VersionedTable(spark, f"{location}/search_index")
+        self._entries = VersionedTable(spark, f"{location}/entries", ENTRIES)
+        self._lineage = VersionedTable(spark, f"{location}/lineage", LINEAGE)
+        self._tests = VersionedTable(spark, f"{location}/test_outcomes", TEST_OUTCOMES)
+        self._links = VersionedTable(spark, f"{location}/node_links", NODE_LINKS)
+        self._index = VersionedTable(spark, f"{location}/search_index", POSTINGS, sort_by=["term"])
 
     def entries(self) -> DataFrame:
         stored = self._entries.read()
         if self._initial_entries is None or self._entries.version().number:
             return stored
-        return stored.unionByName(self._initial_entries, allowMissingColumns=True)
+        return union_all([stored, self._initial_entries])
 
     def lineage(self) -> DataFrame:
         return self._lineage.read()
 
-    def statuses(self) -> DataFrame:
-        """The last imported `status` of each model's `relation`, its fqn in lower case."""
-        return self._statuses.read()
+    def test_outcomes(self) -> DataFrame:
+        return self._tests.read()
+
+    def node_links(self) -> DataFrame:
+        """The models, sources and tests of each entry, with how they fared in the published run."""
+        return self._links.read()
 
     def search_index(self) -> DataFrame:
         return self._index.read()
 
+    def load(self, entries: DataFrame) -> None:
+        """Replace the entries with those of another catalog."""
+        self._entries.replace(union_all([self._entries.read().limit(0), entries]))
+
     def sync(self, listings: DataFrame) -> None:
         """Bring the entries in line with each service's latest crawl."""
         self._entries.replace(crawls.sync_entries(self.entries(), listings))
 
-    def import_models(self, nodes: DataFrame) -> None:
-        """Take over descriptions, column descriptions, tags and lineage from a whole manifest."""
-        entries = self.entries()
-        changes = {
-            self._entries: model_docs.apply_docs(entries, nodes),
-            self._lineage: model_docs.lineage_edges(entries, nodes),
-        }
-        concurrently(self.spark, lambda table: table.replace(changes[table]), changes)
+    def import_models(self, nodes: DataFrame, uploads: DataFrame | None = None) -> None:
+        """Take over descriptions, column descriptions, tags and lineage from a whole manifest.
 
-    def import_statuses(self, nodes: DataFrame, results: DataFrame) -> None:
-        """Note against each model's relation how the model fared in a run."""
-        outcomes = model_docs.documenting_nodes(nodes).join(results, "unique_id")
-        statuses = first_per_key(outcomes, ["relation"], "precedence")
-        self._statuses.replace(statuses.select("relation", "status"))
+        With the `uploads` of runs, the outcomes of the data tests are replaced as well.
+        """
+        changes = self._documented(nodes)
+        if uploads is not None:
+            outcomes = model_docs.data_test_outcomes(uploads, nodes)
+            changes[self._tests] = model_docs.attached(outcomes, self.entries())
+        self._replace_together(changes)
+
+    def import_artifacts(self, root: str) -> None:
+        """Import the manifests published under `root`, and link their nodes to the entries."""
+        with checkpointed(published_nodes(ArtifactStore(self.spark, root).read())) as nodes:
+            links = model_docs.node_links(self.entries(), nodes)
+            self._replace_together(self._documented(nodes) | {self._links: links})
 
     def rebuild_search_index(self) -> None:
-        self._index.replace(search.search_index(self.entries()))
+        self._index.replace(search.search_index(self.entries()).repartitionByRange("term", "fqn"))
+
+    def refresh(self, listings: DataFrame, nodes: DataFrame, uploads: DataFrame) -> None:
+        """Sync, import and reindex; a job that fails stops those after it."""
+        self.sync(listings)
+        self.import_models(nodes, uploads)
+        self.rebuild_search_index()
 
     def search(self, query: str) -> DataFrame:
         """The entries that have every term of the query, with a relevance `score`."""
-        return search.find_entries(self.search_index(), F.lit(query))
+        return search.find_entries(self.search_index(), query)
+
+    def overview(self) -> DataFrame:
+        """Every entry, with how much of it is described, linked, tested and indexed."""
+        mentions = [
+            self.lineage().selectExpr("downstream_service service", "downstream_fqn fqn", "1 edge"),
+            self.test_outcomes().select(*RELATION, "test_id", "status"),
+            self.search_index().select(*RELATION, "term"),
+        ]
+        counts = (
+            union_all(mentions)
+            .groupBy(*RELATION)
+            .agg(
+                *named(
+                    upstream_count=F.count("edge"),
+                    test_count=F.count("test_id"),
+                    failing_tests=F.count_if(F.col("status").isin(FAILING_STATUSES)),
+                    term_count=F.count("term"),
+                )
+            )
+        )
+        described = F.filter("column_list", lambda column: has_text(column["description"]))
+        entries = self.entries().select(
+            *RELATION,
+            "deleted",
+            "description",
+            F.concat_ws(",", "tags").alias("tags"),
+            list_length(described).cast("long").alias("described_columns"),
+        )
+        return entries.join(counts, RELATION, "left").fillna(0)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data of older versions, for the storage's own cleanup to expire."""
+        tables = (self._entries, self._lineage, self._tests, self._links, self._index)
+        return [folder for table in tables for folder in table.unused_folders(keep_versions)]
+
+    def _documented(self, nodes: DataFrame) -> dict[VersionedTable, DataFrame]:
+        entries = self.entries()
+        return {
+            self._entries: model_docs.apply_docs(entries, nodes),
+            self._lineage: model_docs.lineage_edges(entries, nodes),
+        }
+
+    def _replace_together(self, changes: Mapping[VersionedTable, DataFrame]) -> None:
+        drafts = concurrently(self.spark, lambda t: t.draft_replacement(changes[t]), changes)
+        for table, draft in zip(changes, drafts):
+            table.publish(draft)

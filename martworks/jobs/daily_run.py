@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import named, union_all
 from martworks.functions.text import list_length
 from martworks.functions.times import utc_now
+from martworks.jobs.artifacts import ArtifactStore
 from martworks.jobs.catalog import Catalog
 from martworks.jobs.model_run import PROJECT, model_id, run_models
-from martworks.jobs.run_records import ArtifactStore, ShardStore
+from martworks.jobs.run_records import ShardStore
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse import glossary
 from martworks.operators.warehouse.models import MARTS
@@ -48,7 +49,8 @@ class DailyRun:
         self.warehouse = warehouse
         self.service = service
         self.shards = ShardStore(self.spark, f"{location}/shards")
-        self.artifacts = ArtifactStore(self.spark, f"{location}/artifacts")
+        self._artifact_root = f"{location}/artifacts"
+        self.artifacts = ArtifactStore(self.spark, self._artifact_root)
         self.catalog = Catalog(self.spark, f"{location}/catalog")
 
     def run(self, run_id: str) -> None:
@@ -64,13 +66,12 @@ class DailyRun:
 
         uploads = self.shards.read_run(PROJECT, run_id)
         listings = self.crawl()
-        published_run = self.artifacts.publish(uploads, self.manifest(), listings)
-        self.shards.remove(published_run)
+        self.artifacts.publish(uploads, self.manifest(), listings)
+        self.shards.remove(uploads)
 
         self.catalog.sync(listings)
-        published_nodes = self.artifacts.manifest_nodes()
-        self.catalog.import_models(published_nodes)
-        self.catalog.import_statuses(published_nodes, self.artifacts.results())
+        self.catalog.import_artifacts(self._artifact_root)
+        self.catalog.rebuild_search_index()
 
     def crawl(self) -> DataFrame:
         """List the tables and views that the warehouse's schemas hold right now."""
@@ -135,7 +136,7 @@ class DailyRun:
             .where((F.col("service") == self.service) & ~F.col("deleted"))
             .join(sizes, "fqn", "left")
             .join(inputs, "fqn", "left")
-            .join(self.catalog.statuses(), F.expr("lower(fqn) = relation"), "left")
+            .join(self.catalog.node_links().select("fqn", "status"), "fqn", "left")
             .select(
                 *named(
                     name=short_name("fqn"),

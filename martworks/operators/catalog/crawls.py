@@ -79,15 +79,19 @@ def sightings(listings: DataFrame) -> DataFrame:
 
 
 def combine_sightings(seen: DataFrame) -> DataFrame:
-    """Reduce sightings to one per relation, `deleted` if its service has been crawled since."""
+    """Reduce sightings to one per relation."""
     age = ["last_seen", "listing_id"]
     newest = F.max_by(F.struct(*age, *CONTENT), F.struct(*age))
-    relations = (
+    return (
         seen.groupBy(*RELATION)
         .agg(*named(first_seen=F.min("first_seen"), newest=newest))
         .select(*RELATION, "first_seen", "newest.*")
     )
-    services = seen.groupBy("service").agg(F.max("last_seen").alias("last_crawl"))
+
+
+def with_deleted(relations: DataFrame) -> DataFrame:
+    """Mark a sighted relation as `deleted` if its service has been crawled since."""
+    services = relations.groupBy("service").agg(F.max("last_seen").alias("last_crawl"))
     return lookup(relations, services, "service").selectExpr(
         *relations.columns, "last_seen < last_crawl AS deleted"
     )

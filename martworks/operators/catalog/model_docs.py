@@ -11,12 +11,7 @@ from martworks.functions.columns import named
 from martworks.functions.measures import or_zero, ratio
 from martworks.functions.text import has_text, list_length
 from martworks.operators.catalog.crawls import RELATION
-from martworks.operators.runs.shards import (
-    FAILING_STATUSES,
-    RUN,
-    current_results,
-    reported_status,
-)
+from martworks.operators.runs.shards import FAILING_STATUSES, RUN, current_results, reported_status
 from martworks.operators.skew import first_per_key, lookup
 
 
@@ -146,14 +141,33 @@ def lineage_edges(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         links.join(ends.toDF("read", "upstream_fqn", "upstream_service"), "read")
         .join(ends.toDF("written", "downstream_fqn", "downstream_service"), "written")
-        .where("upstream_fqn <> downstream_fqn")
-        .selectExpr(
-            "upstream_fqn",
-            "downstream_fqn",
-            "model_count",
-            "upstream_service <> downstream_service AS crosses_service",
-        )
+        .withColumn("crosses_service", F.expr("upstream_service <> downstream_service"))
+        .where("crosses_service OR upstream_fqn <> downstream_fqn")
+        .drop("read", "written")
+    )
+
+
+def attached(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each row once for every live entry that its `fqn` names, with that `service` and `fqn`."""
+    targets = _live(entries).select("relation", *RELATION)
+    return lookup(_with_relation(rows).drop("fqn"), targets, "relation").drop("relation")
+
+
+def node_links(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`published_nodes` beside their entries; those of a test are the ones that it tests."""
+    relations = nodes.where("kind IN ('model', 'source')")
+    tested = _relations_read(nodes.where("kind = 'test'"), relations)
+    targets = relations.select("unique_id", "fqn").union(tested.select("reader", "read"))
+    is_run = F.col("kind") != "source"
+    outcomes = nodes.select(
+        "unique_id", "kind", *RUN, "cataloged_columns", "result", "result.status"
+    ).withColumns(
+        {
+            "status": F.when(is_run, reported_status(F.isnotnull("result"))),
+            "failures": F.when(is_run, F.col("result.failures")),
+        }
     )
+    return attached(targets, entries).join(outcomes.drop("result"), "unique_id")
 
 
 def data_test_outcomes(uploads: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """The catalog's inverted index."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
 from martworks.functions.text import search_terms
+from martworks.operators.catalog.crawls import RELATION
 from martworks.operators.skew import lookup
 from martworks.storage.scratch import materialize
 
@@ -21,7 +22,7 @@ def search_index(entries: DataFrame) -> DataFrame:
         entries.where("NOT deleted")
         .withColumn("name_terms", search_terms(F.col("fqn")))
         .withColumn("term", F.explode(search_terms(all_text)))
-        .groupBy("term", "fqn")
+        .groupBy("term", *RELATION)
         .agg(
             *named(
                 occurrences=F.count("*"),
@@ -33,17 +34,18 @@ def search_index(entries: DataFrame) -> DataFrame:
     return lookup(postings, frequencies, "term")
 
 
-def find_entries(index: DataFrame, query: Column) -> DataFrame:
-    """The `fqn` of each entry that has every term of a query, with a `score`.
+def find_entries(index: DataFrame, query: str) -> DataFrame:
+    """The `service` and `fqn` of each entry that has every term of a query, with a `score`.
 
     A term scores more the more often the entry has it, the rarer it is, and if it is in the name.
+    The terms reach the scan, so an index that is sorted by term is hardly read.
     """
-    terms = F.array_distinct(search_terms(query))
+    (terms,) = index.sparkSession.range(1).select(search_terms(F.lit(query))).first()
     score = F.expr("(1 + ln(occurrences) + int(in_name)) / ln(1 + entry_count)")
     return (
-        index.where(F.array_contains(terms, F.col("term")))
-        .groupBy("fqn")
+        index.where(F.col("term").isin(terms))
+        .groupBy(*RELATION)
         .agg(*named(terms_found=F.count("*"), score=F.sum(score)))
-        .where(F.col("terms_found") == F.array_size(terms))
+        .where(F.col("terms_found") == len(set(terms)))
         .drop("terms_found")
     )

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
 from martworks.functions.text import list_length
+from martworks.jobs.artifacts import ArtifactStore
 from martworks.jobs.catalog import Catalog
 from martworks.operators.catalog import crawls, ingestion, model_docs
-from martworks.plans.inputs import read_uploads
 from martworks.sources.tables import read_table, read_tables
 from martworks.storage.scratch import scratch_location
 
+FIRST_REFRESH = "crawled_at < TIMESTAMP_NTZ '2024-03-06 00:00:00'"
+
 
 def _stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     entries = read_table(spark, data_dir, "catalog_entries")
@@ -39,18 +41,40 @@ def catalog_model_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.entries().select("fqn", "deleted", "description", tags, "matched_nodes")
 
 
+def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog, refresh it with two days' crawls in turn, and show what it then holds."""
+    location = scratch_location(spark, "catalog")
+    entries, listings, nodes, uploads = read_tables(
+        spark, data_dir, "catalog_entries", "catalog_crawls", "manifest_nodes", "run_shards"
+    )
+    Catalog(spark, location).load(entries)
+    for day in (FIRST_REFRESH, f"NOT {FIRST_REFRESH}"):
+        Catalog(spark, location).refresh(listings.where(day), nodes, uploads)
+    return Catalog(spark, location).overview()
+
+
+def catalog_artifact_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the projects' artifacts, import them, and list the nodes that each entry gets."""
+    root, location = scratch_location(spark, "artifacts"), scratch_location(spark, "catalog")
+    inputs = read_tables(spark, data_dir, "run_shards", "manifest_nodes", "catalog_crawls")
+    ArtifactStore(spark, root).publish(*inputs)
+    Catalog(spark, location).load(read_table(spark, data_dir, "catalog_entries"))
+    Catalog(spark, location).import_artifacts(root)
+    return Catalog(spark, location).node_links().drop("service")
+
+
 def catalog_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the catalog's inverted index, and return its postings."""
     catalog = _stored_catalog(spark, data_dir)
     catalog.rebuild_search_index()
-    return catalog.search_index()
+    return catalog.search_index().drop("service")
 
 
 def catalog_search(spark: SparkSession, data_dir: str, words: str = "price date") -> DataFrame:
     """Index the catalog and find the entries that have all the words, with a relevance score."""
     catalog = _stored_catalog(spark, data_dir)
     catalog.rebuild_search_index()
-    return catalog.search(words)
+    return catalog.search(words).drop("service")
 
 
 def catalog_column_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +84,8 @@ def catalog_column_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cataloged relation is built directly from which."""
-    return model_docs.lineage_edges(*_entries_and_nodes(spark, data_dir))
+    edges = model_docs.lineage_edges(*_entries_and_nodes(spark, data_dir))
+    return edges.select("upstream_fqn", "downstream_fqn", "model_count", "crosses_service")
 
 
 def catalog_doc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +95,7 @@ def catalog_doc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data tests of each relation, with their latest outcome and how often they failed."""
-    uploads, nodes = read_uploads(spark, data_dir), read_table(spark, data_dir, "manifest_nodes")
+    uploads, nodes = read_tables(spark, data_dir, "run_shards", "manifest_nodes")
     return model_docs.data_test_outcomes(uploads, nodes)
 
 

@@ -1,6 +1,6 @@
 """The catalog and ingestion queries in DuckDB SQL."""
 
-from martworks.plans.runs_sql import RESULTS
+from martworks.plans.runs_sql import RESULTS, RUN_ARTIFACTS_PUBLISH
 
 _MATCHES = """
     live AS (FROM catalog_entries WHERE NOT deleted), matches AS (
@@ -258,3 +258,100 @@ INGESTION_SCHEDULE_GAPS = f"""
     )
     SELECT * FROM judged WHERE last_success_at IS NULL OR last_success_at < slot_start
 """
+
+
+def _refreshed(entries: str, crawled: str) -> str:
+    """The entries after a sync with the listings that meet a condition, and a model import."""
+    return f"""
+    WITH latest AS (
+        FROM catalog_crawls WHERE {crawled}
+        QUALIFY crawled_at = max(crawled_at) OVER (PARTITION BY service)
+    ), listed AS (
+        FROM latest QUALIFY listing_id = max(listing_id) OVER (PARTITION BY service, fqn)
+    ), synced AS (
+        SELECT service, fqn, coalesce(c.description, e.description) AS description, tags,
+            false AS deleted,
+            [{{'name': n.name, 'description':
+                [o FOR o IN e.column_list IF o.name = n.name][1].description}}
+                FOR n IN c.column_list] AS column_list
+        FROM listed c LEFT JOIN {entries} e USING (service, fqn)
+        UNION ALL
+        SELECT service, fqn, description, tags, deleted OR service IN (SELECT service FROM listed),
+            [{{'name': o.name, 'description': o.description}} FOR o IN column_list]
+        FROM {entries} ANTI JOIN listed USING (service, fqn)
+    ), docs AS (
+        SELECT lower(fqn) AS relation, flatten(list(tags)) AS node_tags,
+            first(description ORDER BY kind, unique_id) FILTER (trim(description, ' ') <> '')
+                AS imported,
+            flatten(list(column_docs ORDER BY kind, unique_id)) AS column_docs
+        FROM manifest_nodes WHERE kind IN ('model', 'source') GROUP BY ALL
+    )
+    SELECT service, fqn, deleted, coalesce(imported, description) AS description,
+        list_sort(list_distinct(list_concat(tags, node_tags))) AS tags,
+        [{{'name': c.name, 'description': coalesce([d.description FOR d IN column_docs
+            IF lower(d.name) = lower(c.name) AND trim(d.description, ' ') <> ''][1],
+            c.description)}} FOR c IN column_list] AS column_list
+    FROM synced LEFT JOIN docs ON relation = lower(fqn) AND NOT deleted
+    """
+
+
+CATALOG_REFRESH = rf"""
+    WITH once AS ({_refreshed("catalog_entries", "crawled_at < DATE '2024-03-06'")}),
+    twice AS ({_refreshed("once", "crawled_at >= DATE '2024-03-06'")}),
+    live AS (FROM twice WHERE NOT deleted), inputs AS (
+        SELECT d.service, d.fqn, count(DISTINCT (u.service, u.fqn)) AS upstream_count
+        FROM (SELECT fqn, unnest(depends_on) AS input FROM manifest_nodes WHERE kind = 'model') r
+        JOIN manifest_nodes n ON n.unique_id = input
+        JOIN live u ON lower(u.fqn) = lower(n.fqn) JOIN live d ON lower(d.fqn) = lower(r.fqn)
+        WHERE (u.service, u.fqn) <> (d.service, d.fqn)
+        GROUP BY ALL
+    ), tests AS (
+        SELECT service, e.fqn, count(*) AS test_count,
+            count(*) FILTER (status IN ('fail', 'error')) AS failing_tests
+        FROM live e JOIN ({CATALOG_TEST_RESULTS}) t ON t.fqn = lower(e.fqn)
+        GROUP BY ALL
+    ), terms AS (
+        SELECT service, fqn, count(DISTINCT lower(term)) AS term_count
+        FROM live, unnest(list_concat([fqn, description], tags,
+                flatten([[c.name, c.description] FOR c IN column_list]))) AS texts(text),
+            unnest(regexp_extract_all(text, '[\pL\p{{Nd}}]+')) AS found(term)
+        GROUP BY ALL
+    )
+    SELECT service, fqn, deleted, description, ifnull(array_to_string(tags, ','), '') AS tags,
+        ifnull(len([c FOR c IN column_list IF trim(c.description, ' ') <> '']), 0)
+            AS described_columns,
+        ifnull(upstream_count, 0) AS upstream_count, ifnull(test_count, 0) AS test_count,
+        ifnull(failing_tests, 0) AS failing_tests, ifnull(term_count, 0) AS term_count
+    FROM twice LEFT JOIN inputs USING (service, fqn) LEFT JOIN tests USING (service, fqn)
+    LEFT JOIN terms USING (service, fqn)
+"""
+
+CATALOG_ARTIFACT_IMPORT = f"""
+    WITH {RESULTS}, published AS (
+        SELECT n.*, run_id FROM manifest_nodes n JOIN ({RUN_ARTIFACTS_PUBLISH}) USING (project)
+    ), relations AS (FROM published WHERE kind IN ('model', 'source')), targets AS (
+        SELECT unique_id, lower(fqn) AS relation FROM relations
+        UNION
+        SELECT test_id, lower(fqn)
+        FROM (
+            SELECT unique_id AS test_id, unnest(depends_on) AS input
+            FROM published WHERE kind = 'test'
+        ) JOIN relations ON unique_id = input
+    ), last_results AS (
+        FROM results QUALIFY 1 = row_number() OVER (
+            PARTITION BY project, run_id, unique_id ORDER BY task_id DESC, place DESC)
+    ), latest AS (
+        FROM catalog_crawls QUALIFY crawled_at = max(crawled_at) OVER (PARTITION BY service)
+    ), listed AS (
+        FROM latest QUALIFY listing_id = max(listing_id) OVER (PARTITION BY lower(fqn))
+    )
+    SELECT e.fqn, unique_id, n.kind, project, run_id,
+        CASE WHEN n.kind = 'source' THEN NULL WHEN place IS NULL THEN 'not run'
+            ELSE ifnull(status, 'unknown') END AS status,
+        if(n.kind = 'source', NULL, failures) AS failures,
+        ifnull(len(l.column_list), 0) AS cataloged_columns
+    FROM published n JOIN targets USING (unique_id)
+    LEFT JOIN last_results USING (project, run_id, unique_id)
+    JOIN catalog_entries e ON lower(e.fqn) = relation AND NOT deleted
+    LEFT JOIN listed l ON lower(l.fqn) = lower(n.fqn)
+"""

@@ -6,7 +6,7 @@ from martworks.jobs.catalog import Catalog
 from martworks.operators.catalog import ingestion
 from martworks.plans import catalog_sql
 from martworks.sources.tables import read_table, read_tables
-from tests.builders import NOON, failing_when_read, table
+from tests.builders import NOON, failing_when_read, plan_of, result, table, upload
 from tests.compare import assert_matches_sql, assert_rows
 
 ORDERS = {"fqn": "db.orders", "service": "s", "kind": "table"}
@@ -46,7 +46,8 @@ def test_import_stores_column_docs_and_lineage_and_is_repeatable(spark, awkward_
     catalog.import_models(nodes)
     assert_rows(catalog.entries(), imported)
 
-    assert_matches_sql(catalog.lineage(), catalog_sql.CATALOG_LINEAGE_EDGES, awkward_dir)
+    edges = catalog.lineage().drop("upstream_service", "downstream_service")
+    assert_matches_sql(edges, catalog_sql.CATALOG_LINEAGE_EDGES, awkward_dir)
     columns = (
         catalog.entries()
         .where("NOT deleted")
@@ -57,6 +58,24 @@ def test_import_stores_column_docs_and_lineage_and_is_repeatable(spark, awkward_
     assert_matches_sql(columns, expected, awkward_dir)
 
 
+def test_a_refresh_is_repeatable_and_one_that_fails_stops_before_the_index(spark, tmp_path):
+    listings = [ORDERS | {"service": s, "listing_id": 1, "crawled_at": NOON} for s in ("s", "t")]
+    model = {"unique_id": "m", "project": "p", "kind": "model", "fqn": "DB.Orders", "tags": ["x"]}
+    check = {"unique_id": "c", "project": "p", "kind": "test", "depends_on": ["m", "m"]}
+    crawls = table(spark, "catalog_crawls", *listings)
+    nodes = table(spark, "manifest_nodes", model | {"depends_on": ["m"]}, check)
+    uploads = table(spark, "run_shards", upload(1, "r", "a", result("c", "fail")))
+
+    with pytest.raises(Exception, match="made up for the test"):
+        Catalog(spark, str(tmp_path)).refresh(crawls, nodes, failing_when_read(uploads))
+    synced = [(service, "db.orders", False, None, "", 0, 0, 0, 0, 0) for service in "st"]
+    assert_rows(Catalog(spark, str(tmp_path)).overview(), synced)
+    for _ in range(2):
+        Catalog(spark, str(tmp_path)).refresh(crawls, nodes, uploads)
+        refreshed = [(service, "db.orders", False, None, "x", 0, 1, 1, 1, 3) for service in "st"]
+        assert_rows(Catalog(spark, str(tmp_path)).overview(), refreshed)
+
+
 def test_search_needs_every_term_and_prefers_names(spark, tmp_path):
     texts = {"db.daily_orders": None, "db.sales": "Orders, daily.", "db.orders": "All of them."}
     entries = [ORDERS | {"fqn": n, "description": d, "deleted": False} for n, d in texts.items()]
@@ -64,6 +83,7 @@ def test_search_needs_every_term_and_prefers_names(spark, tmp_path):
     catalog.rebuild_search_index()
     found = catalog.search("DAILY orders").orderBy("score", ascending=False)
     assert [row.fqn for row in found.collect()] == ["db.daily_orders", "db.sales"]
+    assert "In(term, [daily,orders])" in plan_of(found)
 
 
 def test_polling_sees_only_the_state_that_holds_at_a_poll(spark):
