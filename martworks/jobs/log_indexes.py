@@ -1,29 +1,109 @@
 """The stored log: one index per day of event time."""
 
+import math
 import re
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import named
+from martworks.functions.measures import or_zero
 from martworks.functions.text import wildcard_regex
 from martworks.operators.logs.events import index_day, log_index
-from martworks.operators.logs.search import rows_per_index
+from martworks.operators.logs.search import index_samples, rows_per_index
 from martworks.sources.schemas import SCHEMAS
+from martworks.sources.tables import from_records
 from martworks.storage.scratch import materialize
 from martworks.storage.versioned import VersionedTable
 
+TARGET_FILE_BYTES = 128 * 1024**2
+_MERGED = "merged"
+_FILE_FIGURES = "log_index STRING, appends BIGINT, files BIGINT, bytes BIGINT, largest BIGINT"
+
 
 class LogIndexes(VersionedTable):
     """Log events with all their fields; each partition is an index named `logs-YYYY.MM.DD`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, SCHEMAS["log_events"], log_index())
+        super().__init__(spark, location, SCHEMAS["log_events"], log_index(), ["event_id"])
 
     def matching(self, pattern: str) -> DataFrame:
         """The events of the indexes that match a `*` wildcard. No other index is opened."""
         return self.read([n for n in self.partitions() if re.match(wildcard_regex(pattern), n)])
 
+    def inspect(self, pattern: str, sample_size: int = 1) -> DataFrame:
+        """The size and the earliest events of each index that matches a wildcard."""
+        found = index_samples(self.matching(pattern), sample_size)
+        return found.select(F.lit(pattern).alias("pattern"), "*")
+
+    def append_by_hour(self, events: DataFrame) -> None:
+        """Load a backlog in one job, as a separate append for each hour of arrival."""
+        hour = F.concat_ws("T", F.col("received_at").cast("date"), F.hour("received_at"))
+        self._publish_beside_others(self._draft(events, piece=hour))
+
+    def merge_small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Rewrite small files into ones of about `target_bytes`, and name the indexes changed.
+
+        All of them switch to their merged files in one step, and only then are the old files that
+        this object wrote removed. Rows that are appended meanwhile stay.
+        """
+        replaced, shares, tasks = [], [], 0
+        for name, folders in self.version().folders.items():
+            if unfit := self._unfit_folders(folders, target_bytes):
+                replaced += unfit
+                count = math.ceil(sum(unfit.values()) / target_bytes)
+                shares.append({"log_index": name, "first_task": tasks, "tasks": count})
+                tasks += count
+        if replaced:
+            plan = from_records(self.spark, shares, "log_index STRING, first_task INT, tasks INT")
+            # Stretches of neighbouring rows are dealt out, which no frequent value can unbalance.
+            stretch = F.expr("hash(_metadata.file_path, _metadata.row_index DIV 64) AS stretch")
+            rows = self._read_folders(replaced).select("*", stretch, log_index().alias("log_index"))
+            task = F.expr("first_task + pmod(stretch, tasks)")
+            dealt = rows.join(F.broadcast(plan), "log_index").repartitionById(tasks, task)
+            self._publish_beside_others(self._draft(dealt, replaced, cluster=False, prefix=_MERGED))
+            self.discard_superseded()
+        return sorted(share["log_index"] for share in shares)
+
+    def _unfit_folders(self, folders: list[str], target_bytes: int) -> dict[str, int]:
+        """The bytes of an index's folders whose files are too small or large, if merging helps."""
+        sizes = {folder: self._file_sizes(folder) for folder in folders}
+        small = [f for f, own in sizes.items() if 2 * sum(own) < len(own) * target_bytes]
+        large = [f for f, own in sizes.items() if max(own) > 4 * target_bytes]
+        small_sizes = [size for folder in small for size in sizes[folder]]
+        are_few = len(small_sizes) <= math.ceil(2 * sum(small_sizes) / target_bytes)
+        if are_few or (len(small) == 1 and small[0].startswith(f"data/{_MERGED}")):
+            small = []
+        return {folder: sum(sizes[folder]) for folder in small + large}
+
+    def file_figures(self) -> DataFrame:
+        """Per index, its `appends`, and the number, total `bytes` and `largest` of its `files`."""
+        records = []
+        for name, folders in self.version().folders.items():
+            sizes = [size for folder in folders for size in self._file_sizes(folder)]
+            figures = {"files": len(sizes), "bytes": sum(sizes), "largest": max(sizes)}
+            records.append({"log_index": name, "appends": len(folders), **figures})
+        return from_records(self.spark, records, _FILE_FIGURES)
+
+    def merge_with_report(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge small files, and report each index's files before and after and its contents."""
+        before = self.file_figures().selectExpr(
+            "log_index", "appends AS append_count", "files AS files_before", "bytes AS bytes_before"
+        )
+        self.merge_small_files(target_bytes)
+        after = self.file_figures().selectExpr(
+            "log_index", "files AS files_after", "largest AS largest_file_bytes"
+        )
+        contents = self.read().groupBy(log_index().alias("log_index"))
+        measures = named(
+            row_count=F.count("*"),
+            event_count=F.count_distinct("event_id"),
+            pod_count=F.count_distinct("kubernetes.pod_name"),
+            message_bytes=or_zero(F.sum(F.octet_length("message"))),
+        )
+        return before.join(after, "log_index").join(contents.agg(*measures), "log_index")
+
     def expire(self, as_of: date, retention: timedelta) -> list[str]:
         """Drop the indexes older than the retention period, whole, and return their names.
 

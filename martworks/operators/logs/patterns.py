@@ -1,7 +1,5 @@
 """Grouping log messages by their shape, with a fixed mask or with learned templates."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from martworks.operators.logs.events import (
     first_deliveries_where,
     is_error,
 )
-from martworks.operators.skew import lookup
+from martworks.operators.skew import first_per_key, lookup
 from martworks.storage.scratch import materialize
 
 WILDCARD = "<*>"
@@ -51,35 +49,46 @@ def message_patterns(events: DataFrame) -> DataFrame:
     )
 
 
-def assign_templates(events: DataFrame, new_within: timedelta = timedelta(days=1)) -> DataFrame:
-    """Give every event a template learned from the messages alone, and flag the new templates.
-
-    A message's template is the distinct templates of its lines, so stack traces of any depth fall
-    together. A template `is_new` if it first appeared within `new_within` of the latest event.
-    """
+def message_lines(events: DataFrame) -> DataFrame:
+    """Each `line` of each event's first delivery, with single spaces, at its `place`."""
     timed = events.select("event_id", "received_at", event_time().alias("time"), "message")
-    message_lines = F.split(F.coalesce("message", F.lit("")), r"[\r\n]+")
-    lines = materialize(
+    lines = F.split(F.coalesce("message", F.lit("")), r"[\r\n]+")
+    return (
         first_deliveries(timed)
-        .select("event_id", "time", F.posexplode(message_lines).alias("place", "line"))
+        .select("event_id", "time", F.posexplode(lines).alias("place", "line"))
         .withColumn("line", F.trim(F.regexp_replace("line", r"\s{2,}|\t", " ")))
     )
-    line_templates = learn_line_templates(lines.select("line").distinct())
+
+
+def message_templates(lines: DataFrame, line_templates: DataFrame) -> DataFrame:
+    """Each event's `template`: the distinct templates of its `message_lines`, in order."""
     template = F.array_remove(F.array_distinct(_in_order("place", "template")), "")
-    assigned = materialize(
+    return (
         lookup(lines, line_templates, "line")
         .groupBy("event_id", "time")
         .agg(F.array_join(template, "\n").alias("template"))
     )
 
-    usage = assigned.groupBy("template").agg(
-        *named(template_events=F.count("*"), first_seen=F.min("time"))
-    )
-    latest = assigned.select(F.max("time")).scalar()
-    usage = usage.withColumn("is_new", F.col("first_seen") > latest - F.lit(new_within))
-    return lookup(assigned, usage, "template").select(
-        "event_id", F.md5("template").alias("template_id"), *usage.columns
+
+def match_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each `line` that fits a `template`, with the one that has the fewest wildcards.
+
+    A line is masked once for each way in which templates of its length place their wildcards, and
+    then looked up, so lines are never compared with templates one by one.
+    """
+    is_wildcard = F.transform(F.split("template", " "), lambda token: token == WILDCARD)
+    masks = templates.select(is_wildcard.alias("mask")).distinct()
+    masked = F.zip_with("tokens", "mask", lambda word, wild: F.when(wild, WILDCARD).otherwise(word))
+    candidates = lookup(
+        lines.withColumn("tokens", F.split("line", " ")).withColumn("length", F.size("tokens")),
+        masks.withColumn("length", F.size("mask")),
+        "length",
+    ).select(
+        "line",
+        *named(template=F.array_join(masked, " "), wildcards=F.size(F.array_remove("mask", False))),
     )
+    fitting = lookup(candidates, templates.select("template"), "template", "left_semi")
+    return first_per_key(fitting, ["line"], "wildcards", "template").drop("wildcards")
 
 
 def learn_line_templates(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,30 @@
 """Looking into the daily indexes: counts, samples and word search."""
 
+import re
 from collections.abc import Collection
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named, union_all
 from martworks.functions.text import count_word, wildcard_regex
-from martworks.operators.logs.events import event_time, first_deliveries_where, log_index
+from martworks.operators.logs.events import (
+    INDEX_PREFIX,
+    event_time,
+    first_deliveries_where,
+    log_index,
+)
+
+SAMPLE_COLUMNS = [
+    "event_id",
+    "ts",
+    "received_at",
+    "message",
+    "kubernetes.pod_name",
+    "kubernetes.container_name",
+]
 
 
 def index_counts(events: DataFrame) -> DataFrame:
@@ -34,25 +49,58 @@ def rows_per_index(**stores: DataFrame) -> DataFrame:
     return tagged.groupBy("log_index").pivot("store", list(stores)).count().fillna(0)
 
 
+def _earliest_first() -> list[Column | str]:
+    return [event_time(), "event_id", "received_at"]
+
+
+def _timed(condition: str) -> Column:
+    """A condition on an event's `{time}`, spelled out for both columns so that it reaches scans."""
+    own, received = (condition.format(time=time) for time in ("ts", "received_at"))
+    return F.expr(f"({own}) OR (ts IS NULL AND {received})")
+
+
+def _in_period_of(pattern: str) -> Column:
+    """Holds for the events of the year, month or day that a wildcard starts with, if any."""
+    start = re.match(rf"{INDEX_PREFIX}(\d{{4}})(?:\.(\d\d))?(?:\.(\d\d))?", pattern, re.ASCII)
+    if not start:
+        return F.lit(True)
+    first_moment = f"try_cast('{'-'.join(start.groups('01'))}' AS TIMESTAMP_NTZ)"
+    period = ("YEAR", "MONTH", "DAY")[start.lastindex - 1]
+    return _timed(f"{{time}} >= {first_moment} AND {{time}} < {first_moment} + INTERVAL 1 {period}")
+
+
 def sample(events: DataFrame, pattern: str, count: int) -> DataFrame:
-    """The earliest `count` documents of the indexes that match a wildcard, numbered by `hit`."""
-    earliest_first = [event_time(), "event_id", "received_at"]
-    hits = (
-        events.withColumn("log_index", log_index())
-        .where(F.col("log_index").rlike(wildcard_regex(pattern)))
-        .orderBy(*earliest_first)
+    """The earliest `count` documents of the indexes that match a wildcard, numbered by `hit`.
+
+    A first scan reads nothing but times. The last of the earliest then bounds the scan of messages.
+    """
+    matching = events.where(_in_period_of(pattern) & log_index().rlike(wildcard_regex(pattern)))
+    times = matching.select(event_time().alias("time")).orderBy("time").limit(count)
+    (last_time,) = times.agg(F.max("time").cast("string")).first()
+    early = _timed(f"{{time}} <= TIMESTAMP_NTZ '{last_time}'") if last_time else F.lit(False)
+    hit = F.row_number().over(Window.orderBy(*_earliest_first()))
+    return (
+        matching.where(early)
+        .orderBy(*_earliest_first())
         .limit(count)
+        .select(*named(pattern=F.lit(pattern), hit=hit, log_index=log_index()), *SAMPLE_COLUMNS)
     )
-    return hits.select(
-        *named(pattern=F.lit(pattern), hit=F.row_number().over(Window.orderBy(*earliest_first))),
-        "log_index",
-        "event_id",
-        "ts",
-        "received_at",
-        "message",
-        "kubernetes.pod_name",
-        "kubernetes.container_name",
+
+
+def index_samples(events: DataFrame, count: int) -> DataFrame:
+    """The earliest `count` documents of each index, beside its size.
+
+    `attributed_docs` counts those that name pod and container. Each task sends on only its own
+    earliest documents.
+    """
+    attributed = F.isnotnull("kubernetes.pod_name") & F.isnotnull("kubernetes.container_name")
+    indexed = events.withColumn("log_index", log_index())
+    sizes = indexed.groupBy("log_index").agg(
+        *named(doc_count=F.count("*"), attributed_docs=F.count_if(attributed))
     )
+    rank = F.row_number().over(Window.partitionBy("log_index").orderBy(*_earliest_first()))
+    earliest = indexed.withColumn("rank", rank).where(F.col("rank") <= count)
+    return sizes.join(earliest.select("log_index", *SAMPLE_COLUMNS), "log_index")
 
 
 def search(events: DataFrame, words: Collection[str]) -> DataFrame:

@@ -4,17 +4,20 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
 from martworks.jobs.log_indexes import LogIndexes
+from martworks.jobs.log_templates import TemplateStore
 from martworks.operators.logs import monitoring, patterns, search
-from martworks.operators.logs.events import flattened
-from martworks.plans.inputs import read_uploads
+from martworks.operators.logs.events import first_deliveries, flattened
 from martworks.sources.tables import read_table, stream_table
-from martworks.storage.scratch import scratch_location
-from martworks.streaming.logs import JsonLineSink, LogAggregator
+from martworks.storage.scratch import checkpointed, scratch_location
+from martworks.streaming.logs import IndexSink, JsonLineSink, LogAggregator
 
 SAMPLE_REQUESTS = (("logs-*", 1), ("logs-2024.03.*", 100))
+INSPECTED_PATTERNS = ("logs-*", "logs-2024.03.06", "logs-2023.*")
+BASELINE_LOAD = "received_at < TIMESTAMP_NTZ '2024-03-05 00:00:00'"
 SEARCH_WORDS = ("connection", "timeout")
 RETENTION = timedelta(days=7)
 RETENTION_AS_OF = date(2024, 3, 7)
@@ -50,6 +53,23 @@ def log_retention(spark: SparkSession, data_dir: str, as_of: date = RETENTION_AS
     return indexes.expire_with_report(as_of, RETENTION)
 
 
+def log_store_inspect(
+    spark: SparkSession, data_dir: str, wildcards: Collection[str] = INSPECTED_PATTERNS
+) -> DataFrame:
+    """Deliver the events to daily indexes, then count and sample those that match each wildcard."""
+    location = scratch_location(spark, "log_indexes")
+    IndexSink(spark, location).catch_up(stream_table(spark, data_dir, "log_events"))
+    stored = IndexSink(spark, location).indexes
+    return union_all(stored.inspect(wildcard) for wildcard in wildcards)
+
+
+def log_index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events as hourly appends, merge each index's files, and report on both states."""
+    indexes = LogIndexes(spark, scratch_location(spark, "log_indexes"))
+    indexes.append_by_hour(_events(spark, data_dir))
+    return indexes.merge_with_report()
+
+
 def log_index_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each daily index, and how much of it is resent, late or undated."""
     return search.index_counts(_events(spark, data_dir))
@@ -76,8 +96,12 @@ def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_pattern_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its learned template, and whether that template is new in the last day."""
-    return patterns.assign_templates(_events(spark, data_dir))
+    """Every event with its learned template, and whether the load before the last lacked that."""
+    location = scratch_location(spark, "log_templates")
+    with checkpointed(first_deliveries(_events(spark, data_dir))) as events:
+        baseline = TemplateStore(spark, location).assign(events.where(BASELINE_LOAD), 0)
+        latest = TemplateStore(spark, location).assign(events.where(f"NOT {BASELINE_LOAD}"), 1)
+    return baseline.withColumn("is_new", F.lit(False)).union(latest)
 
 
 def log_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +126,5 @@ def log_noisy_pods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_task_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed task with the first error in its logs."""
-    return monitoring.failed_task_logs(read_uploads(spark, data_dir), _events(spark, data_dir))
+    uploads = read_table(spark, data_dir, "run_shards")
+    return monitoring.failed_task_logs(uploads, _events(spark, data_dir))

@@ -27,6 +27,27 @@ LOG_RETENTION = f"""
     GROUP BY log_index
 """
 
+LOG_STORE_INSPECT = f"""
+    WITH {EVENTS}, requests(pattern) AS (VALUES ('logs-*'), ('logs-2024.03.06'), ('logs-2023.*'))
+    SELECT pattern, log_index, count(*) OVER own AS doc_count,
+        count(pod_name || container_name) OVER own AS attributed_docs,
+        event_id, ts, received_at, message, pod_name, container_name
+    FROM delivered JOIN requests ON log_index GLOB pattern
+    WINDOW own AS (PARTITION BY pattern, log_index)
+    QUALIFY row_number() OVER (own ORDER BY event_time, event_id, received_at) = 1
+"""
+
+# What `log_index_compaction` reports apart from its files.
+LOG_INDEX_CONTENTS = f"""
+    WITH {EVENTS}
+    SELECT log_index, count(DISTINCT date_trunc('hour', received_at)) AS append_count,
+        count(*) AS row_count, count(DISTINCT event_id) AS event_count,
+        count(DISTINCT pod_name) AS pod_count,
+        ifnull(sum(strlen(message)), 0)::BIGINT AS message_bytes
+    FROM delivered
+    GROUP BY ALL
+"""
+
 LOG_INDEX_COUNTS = f"""
     WITH {EVENTS}
     SELECT log_index, count(*) AS doc_count, count(DISTINCT event_id) AS event_count,

@@ -8,12 +8,14 @@ import pytest
 
 from martworks.functions.times import utc_now
 from martworks.jobs.log_indexes import LogIndexes
-from martworks.operators.logs import patterns, search
+from martworks.jobs.log_templates import TemplateStore
+from martworks.operators.logs import search
 from martworks.plans import logs, logs_sql
 from martworks.sources.tables import read_table, stream_table
 from martworks.storage.metastore import Schema
+from martworks.storage.versioned import MAX_FOLDERS
 from martworks.streaming.logs import IndexSink, JsonLineSink
-from tests.builders import NOON, table
+from tests.builders import NOON, plan_of, table
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -76,13 +78,73 @@ def test_a_sink_with_a_retention_expires_indexes_as_it_follows_a_catalog_table(s
     assert sink.indexes.unused_folders() == []
 
 
+def test_many_micro_batches_leave_few_folders_and_small_version_files(spark, tmp_path):
+    sink = IndexSink(spark, str(tmp_path))
+    for batch in range(2 * MAX_FOLDERS + 3):
+        sink.apply(table(spark, "log_events", {"event_id": batch, "received_at": NOON}), batch)
+        sink.tidy()
+        assert len(sink.indexes.version().folders_of()) <= MAX_FOLDERS
+    assert_rows(sink.read().select("event_id"), [(number,) for number in range(batch + 1)])
+
+
+def test_merging_files_survives_a_stop_and_keeps_rows_appended_meanwhile(
+    spark, indexes, tmp_path, monkeypatch
+):
+    first_day = indexes.matching("*02.29")
+    indexes.append(first_day)
+    late = table(spark, "log_events", {"event_id": 9, "received_at": datetime(2024, 2, 29)})
+    rows, publish = indexes.read().collect(), LogIndexes._publish_beside_others
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(indexes, "_commit", lambda _: 1 / 0)
+        indexes.merge_small_files()
+    assert_rows(LogIndexes(spark, str(tmp_path)).read(), rows)
+
+    def publish_after_an_append(draft):
+        LogIndexes(spark, str(tmp_path)).append(late)
+        publish(indexes, draft)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(indexes, "_publish_beside_others", publish_after_an_append)
+        assert indexes.merge_small_files() == ["logs-2024.02.29"]
+    assert indexes.merge_small_files() == ["logs-2024.02.29"]
+    assert indexes.merge_small_files() == []
+    assert len(indexes.read().inputFiles()) == 3
+    assert_rows(indexes.read(), rows + late.collect())
+
+
+def test_an_index_larger_than_the_target_is_merged_into_several_files(spark, medium_dir, tmp_path):
+    events = read_table(spark, medium_dir, "log_events").where("date(ts) = '2024-03-01'")
+    indexes = LogIndexes(spark, str(tmp_path))
+    indexes.append_by_hour(events)
+    target = indexes.file_figures().first().bytes // 3 + 1
+    assert indexes.merge_small_files(target) and not indexes.merge_small_files(target)
+    assert 1 < indexes.file_figures().first().files <= 3 and not indexes.unused_folders()
+    assert_rows(indexes.read(), events.collect())
+
+
+def test_compaction_leaves_one_file_per_small_index_with_the_same_contents(spark, awkward_dir):
+    report = logs.log_index_compaction(spark, awkward_dir)
+    assert report.where("files_after <> 1 OR files_before < append_count").isEmpty()
+    contents = report.drop("files_before", "bytes_before", "files_after", "largest_file_bytes")
+    assert_matches_sql(contents, logs_sql.LOG_INDEX_CONTENTS, awkward_dir)
+
+
+def test_a_sample_pushes_its_period_and_its_last_time_down_to_the_scan(spark, indexes):
+    plan = plan_of(search.sample(indexes.read(), "logs-2024.03.*", 1))
+    for bound in ("GreaterThanOrEqual(ts,2024-03-01", "LessThanOrEqual(ts,2024-03-01"):
+        assert bound in plan
+    cases = {"logs-2024.03.02": [2], "logs-2024.0*": [0, 1], "*1": [1], "logs-2024.13.*": []}
+    for pattern, ids in cases.items():
+        assert_rows(search.sample(indexes.read(), pattern, 2).select("event_id"), zip(ids))
+
+
 def test_search_rejects_what_is_not_a_word(indexes):
     for words in ([], ["time.*"]):
         with pytest.raises(ValueError):
             search.search(indexes.read(), words)
 
 
-def test_learned_templates_recover_the_statements_that_wrote_the_log(spark):
+def test_learned_templates_recover_the_statements_that_wrote_the_log(spark, tmp_path):
     # The messages and user names are made up for this test.
     rng = random.Random(1)
 
@@ -100,16 +162,24 @@ def test_learned_templates_recover_the_statements_that_wrote_the_log(spark):
         "Listening on 443": lambda: "Listening on 443",
         "": lambda: rng.choice([None, "", " "]),
     }
-    written = [(template, write(), NOON) for template, write in list(statements.items()) * 40]
-    written.append(("Disk quota was raised", "Disk quota was raised", NOON + timedelta(days=2)))
-    events = [
-        {"event_id": number, "message": message, "received_at": time}
-        for number, (_, message, time) in enumerate(written)
-    ]
-
-    found = patterns.assign_templates(table(spark, "log_events", *events, *events[:9]))
-    expected = [(i, template, time > NOON) for i, (template, _, time) in enumerate(written)]
-    assert_rows(found.select("event_id", "template", "is_new"), expected)
+
+    def check_load(load: int, written: list[tuple[str, str, bool]]) -> None:
+        events = [
+            {"event_id": number, "message": message, "received_at": NOON}
+            for number, (_, message, _) in enumerate(written)
+        ]
+        events[0]["ts"] = datetime(2999, 1, 1)
+        loaded = table(spark, "log_events", *events, *events[:9])
+        found = TemplateStore(spark, str(tmp_path)).assign(loaded, load)
+        expected = [(n, template, is_new) for n, (template, _, is_new) in enumerate(written)]
+        assert_rows(found.select("event_id", "template", "is_new"), expected)
+
+    check_load(0, [(template, write(), True) for template, write in list(statements.items()) * 40])
+    later = [(template, write(), False) for template, write in statements.items()]
+    later.append(("Disk quota was raised", "Disk quota was raised", True))
+    check_load(1, later)
+    check_load(1, later)
+    check_load(2, [(template, message, False) for template, message, _ in later])
 
 
 def test_a_few_templates_cover_nearly_all_of_a_real_log(spark, medium_dir):
