@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martworks.storage.versioned import VersionedTable
@@ -14,15 +13,6 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def within_range_of(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The part of a large table that a micro-batch can match on `key`.
-
-    Ids mostly rise with time, so the batch's range lets Parquet skip nearly all row groups.
-    """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(least, greatest))
-
-
 class StreamingJob(ABC):
     """Keeps `tables` current from a stream, saving its progress under `location`.
 

@@ -18,10 +18,11 @@ from martworks.operators.logs.events import (
     log_index,
     to_json_lines,
 )
+from martworks.storage.keyed import KeyedTable, near_keys
 from martworks.storage.ledger import KeyLedger
-from martworks.storage.scratch import cached
+from martworks.storage.scratch import cached, checkpointed
 from martworks.storage.versioned import VersionedTable
-from martworks.streaming.base import StreamingJob, triggered, within_range_of
+from martworks.streaming.base import StreamingJob, triggered
 
 
 class JsonLineSink:
@@ -44,7 +45,8 @@ class JsonLineSink:
 class IndexSink(StreamingJob):
     """Appends every event, resends included, to the index of its own day.
 
-    With a `retention`, the sink also expires old indexes, so that no second writer is needed.
+    The sink merges an index's appends whenever there are more than a few. With a `retention`, it
+    also expires old indexes, so that no second writer is needed.
     """
 
     def __init__(self, spark: SparkSession, location: str, retention: timedelta | None = None):
@@ -58,6 +60,7 @@ class IndexSink(StreamingJob):
     def tidy(self) -> None:
         if self._retention is not None:
             self.indexes.expire(utc_now().date(), self._retention)
+        self.indexes.compact()
         super().tidy()
 
     def read(self) -> DataFrame:
@@ -80,15 +83,24 @@ class DeduplicatingIndexSink(IndexSink):
             self.indexes.replace_partitions(arrivals, [], batch)
             return
 
-        stored = within_range_of(rows, self.indexes.read(), "event_id").select(
-            "event_id", *named(stored_at=F.col("received_at"), stored_in=log_index())
+        # Written out, the batch has a known size. Spark broadcasts its ids if they are few, and the
+        # stored ones are then filtered where they lie instead of being shuffled.
+        with checkpointed(arrivals) as offered:
+            self._admit(offered, batch)
+
+    def _admit(self, arrivals: DataFrame, batch: int) -> None:
+        stored = (
+            self.indexes.read()
+            .where(near_keys(arrivals, "event_id"))
+            .join(arrivals.select("event_id"), "event_id", "left_semi")
+            .select("event_id", *named(stored_at=F.col("received_at"), stored_in=log_index()))
         )
         compared = arrivals.join(stored, "event_id", "left")
         with cached(compared.where("stored_at IS NULL OR received_at < stored_at")) as winners:
             displaced_from = winners.select("stored_in").dropna().distinct()
             outdated = [name for (name,) in displaced_from.collect()]
             kept = self.indexes.read(outdated).join(winners, "event_id", "left_anti")
-            changed = kept.unionByName(winners.select(*rows.columns))
+            changed = kept.unionByName(winners.select(*arrivals.columns))
             self.indexes.replace_partitions(changed, outdated, batch)
 
 
@@ -151,38 +163,31 @@ class LiveErrorBursts(StreamingJob):
 
     Spark's session windows need a watermark to emit anything, so they would lose late errors. Here
     new errors are joined with the stored bursts, which they may extend or bridge. Bursts that are
-    still too small to report are stored as well.
+    still too small to report are stored as well. Only bursts that change are written again.
     """
 
     ERRORS = "pod_name STRING, ts TIMESTAMP_NTZ, event_id BIGINT"
+    BURST = ["pod_name", "burst_start"]
     BURSTS = """
         pod_name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ, error_count BIGINT
     """
 
     def __init__(self, spark: SparkSession, location: str, min_errors: int = 3):
         self._min_errors = min_errors
-        self._seen = KeyLedger(spark, f"{location}/seen", self.ERRORS, F.col("ts").cast("date"))
-        end_day = F.col("burst_end").cast("date")
-        self._bursts = VersionedTable(spark, f"{location}/bursts", self.BURSTS, end_day)
-        super().__init__(spark, location, self._bursts)
+        self._seen = KeyLedger(spark, f"{location}/seen", self.ERRORS, "event_id")
+        self._bursts = KeyedTable(spark, f"{location}/bursts", self.BURSTS, self.BURST)
+        super().__init__(spark, location, self._bursts.changes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return monitoring.pod_errors(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         new_errors = self._seen.admit(rows.distinct(), batch)
-        open_days = self._days_within_reach(new_errors)
-        pieces = self._bursts.read(open_days).unionByName(monitoring.burst_pieces(new_errors))
-        self._bursts.replace_partitions(monitoring.join_bursts(pieces), open_days, batch)
-
-    def _days_within_reach(self, errors: DataFrame) -> list[str]:
-        """The stored days with bursts that end late enough for one of the errors to touch them."""
-        days = self._bursts.partitions()
-        if not days:
-            return []
-        reach = F.min("ts") - F.lit(monitoring.BURST_QUIET_TIME)
-        (first_day,) = errors.agg(reach.cast("date").cast("string")).first()
-        return [day for day in days if first_day is not None and day >= first_day]
+        reach = new_errors.select(F.min("ts") - F.lit(monitoring.BURST_QUIET_TIME)).scalar()
+        stored = self._bursts.read(new_errors.select("pod_name")).where(F.col("burst_end") >= reach)
+        joined = monitoring.join_bursts(stored.unionByName(monitoring.burst_pieces(new_errors)))
+        absorbed = stored.join(joined, self.BURST, "left_anti")
+        self._bursts.upsert(joined.join(stored, joined.columns, "left_anti"), batch, absorbed)
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("error_count") >= self._min_errors)

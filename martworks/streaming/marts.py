@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
-from martworks.functions.measures import amount_sums, net_revenue
+from martworks.functions.measures import net_revenue, sums
 from martworks.operators.warehouse import customer_marts
 from martworks.operators.warehouse.sales import with_geography
+from martworks.storage.keyed import near_keys
 from martworks.storage.ledger import DistinctCounter
 from martworks.storage.scratch import cached
 from martworks.storage.versioned import VersionedTable
-from martworks.streaming.base import StreamingJob, within_range_of
+from martworks.streaming.base import StreamingJob
 
 
 class LiveRevenueByRegion(StreamingJob):
@@ -18,7 +19,7 @@ class LiveRevenueByRegion(StreamingJob):
 
     TOTALS = """
         region_name STRING, nation_name STRING, customer_count BIGINT, order_count BIGINT,
-        net_revenue DOUBLE, price_sum DOUBLE, price_weight BIGINT
+        net_revenue DECIMAL(38,4), price_sum DECIMAL(38,4), price_weight BIGINT
     """
 
     def __init__(
@@ -40,10 +41,10 @@ class LiveRevenueByRegion(StreamingJob):
         return stream.select("order_id", net_revenue().alias("net_revenue"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        orders = within_range_of(rows, self._orders, "order_id")
+        orders = self._orders.where(near_keys(rows, "order_id"))
         per_order = (
             rows.groupBy("order_id")
-            .agg(F.count("*").alias("line_count"), *amount_sums("net_revenue"))
+            .agg(F.count("*").alias("line_count"), *sums("net_revenue"))
             .join(orders.select("order_id", "customer_id", "total_price"), "order_id")
             .join(self._customers.select("customer_id", "nation_id"), "customer_id")
         )
@@ -64,7 +65,7 @@ class LiveShippingAnalysis(StreamingJob):
 
     TOTALS = """
         ship_mode STRING, customer_region STRING, customer_nation STRING, shipment_count BIGINT,
-        total_quantity_shipped DOUBLE, net_revenue DOUBLE, late_deliveries BIGINT,
+        total_quantity_shipped DECIMAL(38,4), net_revenue DECIMAL(38,4), late_deliveries BIGINT,
         returned_items BIGINT, delivery_days_sum BIGINT, delivery_days_count BIGINT,
         receipt_vs_commit_days_sum BIGINT, receipt_vs_commit_days_count BIGINT,
         days_to_ship_sum BIGINT, days_to_ship_count BIGINT
@@ -88,7 +89,7 @@ class LiveShippingAnalysis(StreamingJob):
         return stream.select("order_id", "ship_mode", "return_flag", *amounts, *dates)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        orders = within_range_of(rows, self._orders, "order_id")
+        orders = self._orders.where(near_keys(rows, "order_id"))
         added = customer_marts.shipping_totals(rows, orders, *self._dimensions)
         totals = customer_marts.add_shipping_totals(self._totals.read().unionByName(added))
         self._totals.replace(totals, batch)

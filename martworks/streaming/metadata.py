@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from martworks.functions.text import list_length
 from martworks.functions.times import floor_div, millis
 from martworks.operators.catalog import crawls, ingestion
+from martworks.operators.catalog.crawls import RELATION
 from martworks.operators.runs import reports
-from martworks.operators.runs.shards import RUN, latest_uploads
+from martworks.operators.runs.shards import RUN, SHARD
 from martworks.sources.schemas import SCHEMAS
-from martworks.storage.versioned import DEFAULT_BUCKETS, VersionedTable, bucketed_table
+from martworks.storage.keyed import KeyedTable
+from martworks.storage.scratch import cached
+from martworks.storage.versioned import VersionedTable
 from martworks.streaming.base import StreamingJob
 
 
@@ -30,16 +33,15 @@ class LiveRunProgress(StreamingJob):
         elapsed_time DOUBLE, last_upload_at TIMESTAMP_NTZ
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        self._tasks = bucketed_table(spark, f"{location}/tasks", self.TASKS, RUN, buckets)
-        self._runs = VersionedTable(spark, f"{location}/runs", self.RUNS, self._tasks.partition_by)
-        super().__init__(spark, location, self._tasks, self._runs)
+    def __init__(self, spark: SparkSession, location: str):
+        self._tasks = KeyedTable(spark, f"{location}/tasks", self.TASKS, SHARD, ["upload_id"])
+        self._runs = KeyedTable(spark, f"{location}/runs", self.RUNS, RUN)
+        super().__init__(spark, location, self._tasks.changes, self._runs.changes)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._tasks.merge(reports.task_progress(rows), latest_uploads, batch)
-        touched = self._tasks.last_changed()
-        progress = reports.run_progress(self._tasks.read(touched))
-        self._runs.replace_partitions(progress, touched, batch)
+        self._tasks.upsert(reports.task_progress(rows), batch)
+        touched = self._tasks.last_upserted().select(*RUN)
+        self._runs.upsert(reports.run_progress(self._tasks.read(touched)), batch)
 
     def read(self) -> DataFrame:
         return self._runs.read()
@@ -48,28 +50,28 @@ class LiveRunProgress(StreamingJob):
 class LiveCatalog(StreamingJob):
     """Every relation ever listed, from a stream of crawl listings.
 
-    The table is bucketed by service, because one new listing can mark all the others of its service
-    as deleted until theirs arrive.
+    A micro-batch writes only the relations that it lists. One listing can mark all the others of
+    its service as deleted until theirs arrive, so that mark is worked out when reading.
     """
 
     RELATIONS = """
         service STRING, fqn STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ,
         listing_id BIGINT, kind STRING, description STRING,
-        column_list ARRAY<STRUCT<name: STRING, data_type: STRING>>, deleted BOOLEAN
+        column_list ARRAY<STRUCT<name: STRING, data_type: STRING>>
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        self._relations = bucketed_table(
-            spark, f"{location}/relations", self.RELATIONS, ["service"], buckets
-        )
-        super().__init__(spark, location, self._relations)
+    def __init__(self, spark: SparkSession, location: str):
+        self._relations = KeyedTable(spark, f"{location}/relations", self.RELATIONS, RELATION)
+        super().__init__(spark, location, self._relations.changes)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._relations.merge(crawls.sightings(rows), crawls.combine_sightings, batch)
+        with cached(crawls.sightings(rows)) as seen:
+            earlier = self._relations.read(seen.select(*RELATION))
+            self._relations.upsert(crawls.combine_sightings(seen.unionByName(earlier)), batch)
 
     def read(self) -> DataFrame:
-        return self._relations.read().select(
-            *crawls.RELATION,
+        return crawls.with_deleted(self._relations.read()).select(
+            *RELATION,
             "kind",
             "description",
             list_length("column_list").alias("column_count"),
