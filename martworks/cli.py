@@ -1,26 +1,40 @@
-"""Build the warehouse, keep run records and logs, or run a query."""
+"""Build the warehouse, keep run records, the catalog and logs, or run a query."""
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martworks.functions.times import utc_now
+from martworks.jobs.artifacts import ArtifactStore
+from martworks.jobs.catalog import Catalog
 from martworks.jobs.daily_run import DailyRun
+from martworks.jobs.log_indexes import LogIndexes
+from martworks.jobs.log_templates import TemplateStore
 from martworks.jobs.run_records import RunResultStore, ShardStore
 from martworks.jobs.sql_scripts import run_scripts
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.runs.documents import finalization_report
+from martworks.operators.warehouse.models import MARTS
 from martworks.plans.index import all_queries
 from martworks.session import build_session
-from martworks.sources.tables import read_table, stream_table
+from martworks.sources.tables import read_table, read_tables, stream_table
 from martworks.storage.metastore import Schema
 from martworks.storage.scratch import temporary_scratch
 from martworks.streaming.logs import LogAggregator
 
 SHOWN_ROWS = 50
+SHARED_OPTIONS = {
+    "source": {"required": True, "help": "data folder or catalog:<schema>"},
+    "target": {"required": True, "help": "location of the schema, or of the two log sinks"},
+    "schema": {"default": "warehouse", "help": "name of the schema"},
+    "state": {"required": True, "help": "folder for what the job keeps"},
+    "root": {"required": True, "help": "folder of the published artifacts"},
+    "catalog": {"required": True, "help": "folder of the stored catalog"},
+    "output": {"help": "new folder for the whole result, as Parquet"},
+}
 
 
 def _days(text: str) -> timedelta:
@@ -31,6 +45,22 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(args.source, Schema(spark, args.schema, args.target))
 
 
+def _log_indexes(spark: SparkSession, args: argparse.Namespace) -> LogIndexes:
+    return LogAggregator(spark, args.target).index_sink.indexes
+
+
+def _show_or_save(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(SHOWN_ROWS, truncate=40)
+
+
+def _print_unused(folders: Iterable[str]) -> None:
+    for folder in folders:
+        print(f"unused\t{folder}")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the staging views and mart tables."""
     warehouse = _warehouse(spark, args)
@@ -49,6 +79,11 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     daily.overview().show(SHOWN_ROWS, truncate=40)
 
 
+def _audit_mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the rows that differ between two stored versions of a mart."""
+    _show_or_save(_warehouse(spark, args).changes(args.mart, args.old, args.new), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a folder of SQL scripts in name order."""
     parameters = dict(pair.split("=", 1) for pair in args.set)
@@ -63,7 +98,50 @@ def _finalize_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     results = RunResultStore(spark, f"{args.state}/results")
     shards.put(read_table(spark, args.source, "run_shards"))
     results.finalize(shards)
-    finalization_report(results.read(), shards.read()).groupBy("outcome").count().show()
+    finalization_report(results.parts(), shards.read()).groupBy("outcome").count().show()
+    _print_unused(shards.unused_folders() + results.unused_folders())
+
+
+def _publish_artifacts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each project's newest good run result, manifest and column catalog."""
+    store = ArtifactStore(spark, args.root)
+    inputs = read_tables(spark, args.source, "run_shards", "manifest_nodes", "catalog_crawls")
+    store.publish(*inputs)
+    _print_unused(row.folder for row in store.unused_folders().toLocalIterator())
+
+
+def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored catalog's entries with those of a data folder."""
+    Catalog(spark, args.catalog).load(read_table(spark, args.source, "catalog_entries"))
+
+
+def _sync_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored catalog in line with each service's latest crawl."""
+    Catalog(spark, args.catalog).sync(read_table(spark, args.source, "catalog_crawls"))
+
+
+def _import_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import descriptions, tags, lineage and test outcomes into the stored catalog."""
+    nodes, uploads = read_tables(spark, args.source, "manifest_nodes", "run_shards")
+    Catalog(spark, args.catalog).import_models(nodes, uploads)
+
+
+def _import_artifacts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import the published artifacts into the stored catalog."""
+    Catalog(spark, args.catalog).import_artifacts(args.root)
+
+
+def _reindex_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the stored catalog's search index, and print the folders no longer in use."""
+    catalog = Catalog(spark, args.catalog)
+    catalog.rebuild_search_index()
+    _print_unused(catalog.unused_folders())
+
+
+def _search_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the entries that have all the words in the stored search index, best first."""
+    found = Catalog(spark, args.catalog).search(" ".join(args.words))
+    _show_or_save(found.orderBy("score", ascending=False), args)
 
 
 def _aggregate_logs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,20 +157,36 @@ def _aggregate_logs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _expire_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop old daily indexes, and print the folders that are no longer in use."""
-    indexes = LogAggregator(spark, args.target).index_sink.indexes
+    indexes = _log_indexes(spark, args)
     for name in indexes.expire(args.as_of, args.days):
         print(f"dropped\t{name}")
-    for folder in indexes.unused_folders():
-        print(f"unused\t{folder}")
+    _print_unused(indexes.unused_folders())
+
+
+def _compact_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the daily indexes, and print the folders no longer in use."""
+    indexes = _log_indexes(spark, args)
+    for name in indexes.merge_small_files():
+        print(f"merged\t{name}")
+    _print_unused(indexes.unused_folders())
+
+
+def _inspect_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count and sample the stored daily indexes that match a wildcard."""
+    found = _log_indexes(spark, args).inspect(args.pattern, args.sample_size)
+    _show_or_save(found.orderBy("log_index"), args)
+
+
+def _learn_templates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match a load of log events with the stored templates, and list those not seen before."""
+    events = read_table(spark, args.source, "log_events")
+    assigned = TemplateStore(spark, args.state).assign(events, args.load)
+    _show_or_save(assigned.where("is_new").groupBy("template", "first_seen").count(), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a data folder, and show its first rows or save all of them."""
-    result = all_queries()[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=40)
+    _show_or_save(all_queries()[args.name](spark, args.source), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,41 +195,54 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what they do.")
 
-    def command(name: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., None], *options: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        for option in options:
+            subparser.add_argument(f"--{option}", **SHARED_OPTIONS[option])
         return subparser
 
-    query = command("query", _query)
+    query = command("query", _query, "source", "output")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="new folder for the result, as Parquet")
-
-    build, daily = command("build", _build), command("daily-run", _daily_run)
-    finalize = command("finalize-runs", _finalize_runs)
-    for subparser in (query, build, daily, finalize):
-        subparser.add_argument("--source", required=True, help="data folder or catalog:<schema>")
-    for subparser in (build, daily):
-        subparser.add_argument("--target", required=True, help="location of the schema")
-        subparser.add_argument("--schema", default="warehouse")
-    for subparser in (daily, finalize):
-        subparser.add_argument("--state", required=True, help="folder for what the job keeps")
+
+    command("build", _build, "source", "target", "schema")
+    daily = command("daily-run", _daily_run, "source", "target", "schema", "state")
     daily.add_argument("--run-id", default=f"scheduled__{utc_now().date()}")
     daily.add_argument("--create-schema", action="store_true", help="do not stop if it is missing")
+    audit = command("audit-mart", _audit_mart, "target", "schema", "output")
+    audit.set_defaults(source=None)
+    audit.add_argument("mart", choices=MARTS)
+    for version in ("old", "new"):
+        audit.add_argument(version, type=int, help=f"number of the {version} version")
 
     sql = command("sql", _sql)
     sql.add_argument("folder")
     sql.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     sql.add_argument("--restarts", type=int, default=0)
 
-    aggregate = command("aggregate-logs", _aggregate_logs)
-    expire = command("expire-logs", _expire_logs)
-    for subparser in (aggregate, expire):
-        subparser.add_argument("--target", required=True, help="folder of the two sinks")
+    command("finalize-runs", _finalize_runs, "source", "state")
+    command("publish-artifacts", _publish_artifacts, "source", "root")
+
+    command("load-catalog", _load_catalog, "catalog", "source")
+    command("sync-catalog", _sync_catalog, "catalog", "source")
+    command("import-models", _import_models, "catalog", "source")
+    command("import-artifacts", _import_artifacts, "catalog", "root")
+    command("reindex-catalog", _reindex_catalog, "catalog")
+    command("search-catalog", _search_catalog, "catalog", "output").add_argument("words", nargs="+")
+
+    aggregate = command("aggregate-logs", _aggregate_logs, "target")
     aggregate.add_argument("producers", nargs="+", help="data folders that hold log_events.parquet")
     aggregate.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     aggregate.add_argument("--days", type=_days, help="retention period of the indexes, if any")
+    expire = command("expire-logs", _expire_logs, "target")
     expire.add_argument("--days", type=_days, required=True, help="retention period")
     expire.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date())
+    command("compact-logs", _compact_logs, "target")
+    inspect = command("inspect-logs", _inspect_logs, "target", "output")
+    inspect.add_argument("pattern", help="index names, with * for any characters")
+    inspect.add_argument("--sample-size", type=int, default=1, help="events to show per index")
+    templates = command("learn-templates", _learn_templates, "source", "state", "output")
+    templates.add_argument("--load", type=int, required=True, help="rising number of the load")
     return parser
 
 

@@ -34,9 +34,32 @@ def test_sql_passes_parameters_on(tmp_path, capsys):
     assert "a=b" in capsys.readouterr().out
 
 
-def test_finalize_runs_counts_the_outcomes(small_dir, tmp_path, capsys):
-    main(["finalize-runs", "--source", small_dir, "--state", str(tmp_path)])
-    assert "published" in capsys.readouterr().out
+def test_finalize_runs_counts_the_outcomes_and_lists_what_it_leaves(small_dir, tmp_path, capsys):
+    for _ in range(2):
+        main(["finalize-runs", "--source", small_dir, "--state", str(tmp_path)])
+        printed = capsys.readouterr().out
+        assert "published" in printed
+    assert f"unused\t{tmp_path}/shards" in printed
+
+
+def test_the_catalog_jobs_go_on_from_what_the_others_stored(small_dir, tmp_path, capsys):
+    catalog, root = ["--catalog", f"{tmp_path}/catalog"], ["--root", f"{tmp_path}/artifacts"]
+    for job in ("load-catalog", "sync-catalog", "import-models"):
+        main([job, *catalog, "--source", small_dir])
+    main(["publish-artifacts", *root, "--source", small_dir])
+    main(["import-artifacts", *catalog, *root])
+    main(["reindex-catalog", *catalog])
+    assert f"unused\t{tmp_path}/catalog/entries" in capsys.readouterr().out
+    main(["search-catalog", *catalog, "price", "date"])
+    assert len(capsys.readouterr().out.splitlines()) > 5
+
+
+def test_the_stored_logs_can_be_merged_and_inspected(small_dir, tmp_path, capsys):
+    main(["aggregate-logs", small_dir, small_dir, "--target", str(tmp_path)])
+    main(["compact-logs", "--target", str(tmp_path)])
+    assert "merged\tlogs-2024.03.06" in capsys.readouterr().out
+    main(["inspect-logs", "--target", str(tmp_path), "*.06", "--sample-size", "2"])
+    assert capsys.readouterr().out.count("logs-2024.03.06") == 2
 
 
 def test_expiring_logs_of_an_earlier_run_lists_their_folders(small_dir, tmp_path, capsys):
