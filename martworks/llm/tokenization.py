@@ -4,7 +4,8 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -15,8 +16,12 @@ from martworks.storage import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# How byte-level BPE tokenizers split a text into words before merging.
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE tokenizers split a text into words before merging. They also part the last
+# character of a run of white space from the rest. That takes a lookahead, which would force the
+# matcher to backtrack on every word, so texts are cut at those places beforehand.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LAST_BUT_ONE_WHITE = re.compile(f"[{_WHITE}](?=[{_WHITE}][^{_WHITE}])")
 # The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Anything but Latin, Greek, Cyrillic, punctuation, kana, common ideographs, Hangul and emoji.
@@ -31,7 +36,7 @@ class Encoder:
     """Gives the ids that the `tokenizers` library gives for a tokenizer definition.
 
     No special tokens are added, and their spellings in a text count as ordinary text. A plain
-    byte-level BPE is run by `tiktoken` wherever the two agree, which is about six times as fast.
+    byte-level BPE is run by `tiktoken` wherever the two agree, which is several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -48,11 +53,9 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         if self._fast and (text.isascii() or not _UNSETTLED_CHARACTER.search(text)):
-            try:
-                return self._fast.encode_to_numpy(text, disallowed_special=())
-            except ValueError:
-                # Its pattern matcher gives up on runs of about a million like characters.
-                pass
+            cuts = [0, *(match.end() for match in _LAST_BUT_ONE_WHITE.finditer(text)), len(text)]
+            encode = partial(self._fast.encode_to_numpy, disallowed_special=())
+            return np.concatenate([encode(text[start:end]) for start, end in pairwise(cuts)])
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
@@ -78,8 +81,10 @@ def _as_ranked_bytes(definition: dict) -> tiktoken.Encoding | None:
     if None in ids or ids[256:] != sorted(set(ids[256:])):
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
+    # Never emitted. Without any, the search for special tokens would stop at every character.
+    special = {"<|unused|>": max(ids) + 1}
     return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special
     )
 
 

@@ -18,7 +18,7 @@ from martworks.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 from tests.compare import assert_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose
 
-TEXTS = [*ODD_TEXTS, "<|endoftext|>", *(prose(seed, seed * seed % 700) for seed in range(60))]
+TEXTS = [*ODD_TEXTS, "<|endoftext|><|unused|>", *(prose(seed, seed * seed % 700) for seed in range(60))]
 
 
 def _definition(name: str) -> str:
