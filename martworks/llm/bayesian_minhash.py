@@ -44,7 +44,7 @@ class BayesianMinHash:
 
     @cached_property
     def value_type(self) -> np.dtype:
-        """The narrowest that gives a band 48 bits. Chance matches only make pruning more careful."""
+        """The narrowest that gives a band 48 bits. Chance matches only make pruning milder."""
         return np.dtype(f"<u{next(n for n in (1, 2, 4, 8) if n * self.band_values >= 6)}")
 
     @cached_property

@@ -8,7 +8,7 @@
 
 A template has one loop over `messages`, outside any other block. In it, `message` has `role` and
 `text`, and `loop` has `index`, `index0`, `first`, `last` and `length`. What a `generation` block
-writes is marked for the loss. `{# #}` is a comment, and a `-` in a tag strips white space beside it.
+writes is marked for the loss. `{# #}` is a comment, and a `-` strips white space beside its tag.
 
 Templates cannot reach Python: names and fields are checked when compiling, and the operators and
 filters below are all that can be called.
@@ -99,12 +99,13 @@ class Rendering:
     spans: list[tuple[int, int]] = field(default_factory=list)
 
 
+Step = Callable[[Scope, Rendering], None]
+
+
 class Template:
     """A compiled template. `constants` are further names, and `filters` further filters."""
 
-    def __init__(
-        self, source: str, constants: Scope | None = None, filters: Scope | None = None
-    ):
+    def __init__(self, source: str, constants: Scope | None = None, filters: Scope | None = None):
         self.tree = fold(parse(source, {**FILTERS, **(filters or {})}), constants or {})
         loops = [at for at, node in enumerate(self.tree) if isinstance(node, Loop)]
         if len(loops) != 1:
@@ -281,7 +282,7 @@ def _fold_expression(expression: Expression, constants: Scope) -> Expression:
             return expression
 
 
-def _block(statements: list[Statement], names: frozenset[str]) -> Callable[[Scope, Rendering], None]:
+def _block(statements: list[Statement], names: frozenset[str]) -> Step:
     steps = [_statement(statement, names) for statement in statements]
 
     def run(scope: Scope, out: Rendering) -> None:
@@ -291,7 +292,7 @@ def _block(statements: list[Statement], names: frozenset[str]) -> Callable[[Scop
     return run
 
 
-def _statement(statement: Statement, names: frozenset[str]) -> Callable[[Scope, Rendering], None]:
+def _statement(statement: Statement, names: frozenset[str]) -> Step:
     match statement:
         case Write(value):
             evaluate = _expression(value, names)

@@ -137,21 +137,25 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose `text` is in a known language, or in one of `languages`."""
-
-    def is_accepted(found: Column) -> Column:
-        wanted = found.lang.isin(list(languages)) if languages else found.lang != UNDETERMINED
-        return wanted & (found.score >= min_score)
+    """The rows, unchanged, whose `text` is in a known language, or in one of `languages`.
 
+    A model that had nothing to learn from rejects only the texts without a letter.
+    """
+    if not model.families and not languages:
+        return docs.where(_has_letter())
+    lang = F.col("found.lang")
+    wanted = lang.isin(list(languages)) if languages else lang != UNDETERMINED
     judged = docs.select(F.struct("*").alias("document"), model.predict("text").alias("found"))
-    return judged.where(is_accepted(F.col("found"))).select("document.*")
+    return judged.where(wanted & (F.col("found.score") >= min_score)).select("document.*")
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
     """Up to `most` rows per language, thinned before they are ranked so that no task gets many."""
-    usable = labelled.select("doc_id", "lang", "text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    usable = labelled.select("doc_id", "lang", "text").where(F.isnotnull("lang") & _has_letter())
     counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")

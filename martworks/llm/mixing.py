@@ -86,7 +86,8 @@ class Mixture:
             .where("slot < quota")
             .where("slot < quota - 1 OR last_lots IS NULL OR array_contains(last_lots, lot)")
             .join(dealt, ["source_number", "slot"])
-            .select("doc_id", "size", "shard", (F.row_number().over(shuffled) - 1).alias("position"))
+            .withColumn("position", F.row_number().over(shuffled) - 1)
+            .select("doc_id", "size", "shard", "position")
         )
 
     def report(self) -> DataFrame:
@@ -145,8 +146,8 @@ class Mixture:
             .agg(members.alias("members"))
             .select(*block, _fill(F.col("members"), F.col("room")).alias("last_lots"))
         )
-        quota = F.expr("coalesce(slot + 1, whole_passes * blocks)")
-        return sources.join(trimmed, "source_number", "left").withColumn("quota", quota).drop("slot")
+        quota = "coalesce(slot + 1, whole_passes * blocks) AS quota"
+        return sources.join(trimmed, "source_number", "left").selectExpr("*", quota).drop("slot")
 
     def _in_blocks(self, sources: DataFrame) -> DataFrame:
         lot = F.xxhash64(F.lit(self._recipe.seed), "doc_id")

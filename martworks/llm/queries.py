@@ -44,7 +44,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RandomnessModel.train(labelled_samples(docs))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         found = F.filter("found", lambda span: span.kind == kind)

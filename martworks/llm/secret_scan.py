@@ -142,7 +142,7 @@ def _transitions(token: Column) -> Column:
     """For each character, the number of the step that leads to it from the one before."""
 
     def steps(codes: Column) -> Column:
-        return F.transform(codes, lambda code, at: F.zeroifnull(F.get(codes, at - 1)) * _CODES + code)
+        return F.transform(codes, lambda to, at: F.zeroifnull(F.get(codes, at - 1)) * _CODES + to)
 
     return let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), steps)
 

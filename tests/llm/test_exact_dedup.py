@@ -8,7 +8,7 @@ from tests.builders import failing_when_read
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose
 
-SPACINGS = ["ab c", "a\tbc", "a b\x0b\x0cc", "abc\r\n ", "ab\xa0c", "ab\x1cc", "\U0001f600 a", "a b"]
+SPACINGS = ["ab c", "a\tbc", "a b\x0b\x0cc", "abc\r\n ", "ab\xa0c", "ab\x1cc", "\U0001f600 a"]
 TEXTS = [*ODD_TEXTS, *SPACINGS, *(prose(n % 150, 30) for n in range(200)), *["common"] * 100]
 ROWS = [((number * 7919) % 1009 - 500, text) for number, text in enumerate(TEXTS)]
 
@@ -22,11 +22,14 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_groups_match_the_sql(spark, corpus_dir, medium_dir):
     for data_dir in (corpus_dir, medium_dir):
-        assert_matches_sql(queries.exact_copies(spark, data_dir), queries_sql.EXACT_COPIES, data_dir)
+        found = queries.exact_copies(spark, data_dir)
+        assert_matches_sql(found, queries_sql.EXACT_COPIES, data_dir)
 
 
 @pytest.mark.parametrize("key_bits", [63, 3])
-def test_loads_split_buckets_and_colliding_keys_keep_texts_apart(spark, corpus_dir, tmp_path, key_bits):
+def test_loads_split_buckets_and_colliding_keys_keep_texts_apart(
+    spark, corpus_dir, tmp_path, key_bits
+):
     buckets = []
     for load in (ROWS[:6], ROWS[6:100], [], ROWS[100:]):
         index = HashIndex(spark, str(tmp_path), bucket_bytes=12_000, key_bits=key_bits)

@@ -34,13 +34,13 @@ def test_odd_texts_are_wholly_like_themselves(spark):
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
-    opening = prose(1, 200_000)
-    (error,) = _errors(spark, OnePermutationMinHash(), [(opening, f"{opening} {prose(2, 200_000)}")])
+    opening, ending = prose(1, 200_000), prose(2, 200_000)
+    (error,) = _errors(spark, OnePermutationMinHash(), [(opening, f"{opening} {ending}")])
     assert abs(error) < 0.1
 
 
 def test_a_fingerprint_has_a_fixed_size_and_repeated_rows_share_it(spark):
     printed = as_hex(OnePermutationMinHash(bins=64, bits=2).fingerprint("text"))
-    found = [text for (text,) in documents(spark, [(1, "a b"), (1, "a b")]).select(printed).collect()]
+    found = [text for (text,) in documents(spark, [(1, "a b")] * 2).select(printed).collect()]
     assert found[0] == found[1] and len(found[0]) == 32
     assert documents(spark, []).select(printed).isEmpty()

@@ -60,7 +60,10 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
 
 def test_one_language_is_always_predicted_and_none_never(spark):
     assert train_language_model(documents(spark, [(1, "abc", "x")])).classify("q") == ("x", 1.0)
-    assert train_language_model(documents(spark, [])).classify("q") == ("und", 0.0)
+    unlabelled = documents(spark, [(1, "abc"), (2, "123")])
+    clueless = train_language_model(unlabelled)
+    assert clueless.classify("q") == ("und", 0.0)
+    assert_rows(keep_identified(unlabelled, clueless).select("doc_id"), [(1,)])
 
 
 def test_held_out_documents_of_the_sample_corpus_are_recognised(spark, large_dir):

@@ -18,8 +18,12 @@ from martworks.llm.secret_scan import MIN_LOG_RATIO, RandomnessModel, secret_spa
 from tests.compare import assert_rows
 from tests.llm.builders import ODD_TEXTS, documents, frame, runs_python
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "password|passwd|secret|token|api_?key"
+PATTERNS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 FRAGMENTS = [
     *"token PassWord api_key APIKEY secret passwd ſecret : = ' \" abcde abcdef".split(),
     *[" ", "  ", "\n", "\U0001f600", "é", "AKIA", "ABCDEFGH", "0123456789ab", "0" * 23],
@@ -57,7 +61,8 @@ def _assert_base_spans(spark, data_dir: str) -> list:
 
 @pytest.fixture(scope="module")
 def model(spark, medium_dir) -> RandomnessModel:
-    return RandomnessModel.train(labelled_samples(read_corpus_table(spark, medium_dir, "documents")))
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    return RandomnessModel.train(labelled_samples(docs))
 
 
 def test_rule_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
@@ -76,11 +81,13 @@ def test_the_model_finds_the_sample_corpus_keys_and_leaves_its_prose_alone(spark
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+    "alphabet",
+    [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"],
 )
 def test_unseen_random_strings_score_high(spark, model, alphabet):
     chance = random.Random(1)
-    keys = frame(spark, "key string", [("".join(chance.choices(alphabet, k=32)),) for _ in range(300)])
+    rows = [("".join(chance.choices(alphabet, k=32)),) for _ in range(300)]
+    keys = frame(spark, "key string", rows)
     assert keys.where(model.log_ratio(F.col("key")) >= MIN_LOG_RATIO).count() >= 285
 
 
@@ -93,7 +100,8 @@ def test_the_model_adds_a_span_for_a_key_but_not_for_identifiers(spark, model):
 def test_the_labels_decide_what_counts_as_random(spark):
     rows = [("abab", True), ("cdcd", False), (None, True), ("abé", False), ("abab", None)]
     own = RandomnessModel.train(frame(spark, "token string, is_random boolean", rows * 9))
-    first, second = spark.range(1).select(*(own.log_ratio(F.lit(t)) for t in ("aba", "cdc"))).first()
+    scores = [own.log_ratio(F.lit(token)) for token in ("aba", "cdc")]
+    first, second = spark.range(1).select(*scores).first()
     assert first > 0 > second
 
 

@@ -92,7 +92,11 @@ def test_links_are_followed_either_way_across_files_and_through_companions(spark
 # Corrupted on purpose for this test.
 @pytest.mark.parametrize(
     "content",
-    [_record("resource", "a", block=b"x" * 50)[:-20], gzip.compress(_record("resource", "a"))[:-9], b"?"],
+    [
+        _record("resource", "a", block=b"x" * 50)[:-20],
+        gzip.compress(_record("resource", "a"))[:-9],
+        b"?",
+    ],
     ids=["block", "gzip", "other"],
 )
 def test_a_broken_archive_fails_the_job_by_name(spark, tmp_path, content):
