@@ -21,7 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
     Those are null texts, texts without a letter, and texts of which the model is unsure. A missing
-    label is no reason to drop a document, but with no labels at all no language is known.
+    label is no reason to drop a document, not even if all are missing.
     """
     return keep_identified(docs, train_language_model(docs))
 
