@@ -1,8 +1,7 @@
 """Single records of the WARC format (ISO 28500), and the files that hold them."""
 
-import gzip
 import io
-import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
@@ -12,7 +11,8 @@ from pyarrow import fs
 VERSION = "WARC/1.1"
 GZIP_MAGIC = b"\x1f\x8b"
 BLANK_LINE = b"\r\n\r\n"
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_GZIP_FRAMING = 16
+_READ_BYTES = 16 * 1024
 
 Fields = dict[str, list[str]]
 
@@ -29,8 +29,8 @@ def format_fields(fields: Mapping[str, object]) -> bytes:
 
 def parse_fields(lines: bytes) -> Fields:
     """The values of each field under its lower-case name, with continued lines unfolded."""
-    fields = {}
-    for line in _FOLD.sub(" ", lines.decode(errors="replace")).split("\n"):
+    fields, text = {}, lines.decode(errors="replace").replace("\r", "")
+    for line in text.replace("\n ", " ").replace("\n\t", " ").split("\n"):
         name, colon, value = line.partition(":")
         if colon:
             fields.setdefault(name.strip().lower(), []).append(value.strip())
@@ -42,6 +42,35 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([VERSION.encode(), b"\r\n", head, b"\r\n", block, BLANK_LINE])
 
 
+def gzip_member(record: bytes, level: int) -> bytes:
+    """A record compressed on its own, with no larger a window and tables than it can use."""
+    bits = min(max(len(record).bit_length() + 1, 9), zlib.MAX_WBITS)
+    deflater = zlib.compressobj(level, wbits=_GZIP_FRAMING + bits, memLevel=bits - 7)
+    return deflater.compress(record) + deflater.flush()
+
+
+class _Unzipped(io.RawIOBase):
+    """The content of a series of gzip members; `gzip.open` is slow where they are small."""
+
+    def __init__(self, raw: BinaryIO):
+        self._raw, self._unread, self._inflater = raw, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and (data := self._unread or self._raw.read(_READ_BYTES)):
+            inflater = self._inflater or zlib.decompressobj(_GZIP_FRAMING + zlib.MAX_WBITS)
+            content = inflater.decompress(data, len(buffer))
+            self._unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self._inflater = None if inflater.eof else inflater
+        if self._inflater and not content:
+            raise BrokenArchiveError("The last gzip member is cut off")
+        buffer[: len(content)] = content
+        return len(content)
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[Fields, bytes]]:
     """The headers and the block of each record. Lengths find the ends, whatever a block holds."""
     while line := stream.readline():
@@ -65,8 +94,8 @@ def read_archive(location: str) -> Iterator[tuple[Fields, bytes]]:
     with io.BufferedReader(system.open_input_stream(path, compression=None), 1 << 20) as raw:
         is_gzipped = raw.peek(2).startswith(GZIP_MAGIC)
         try:
-            yield from parse_records(io.BufferedReader(gzip.open(raw)) if is_gzipped else raw)
-        except (BrokenArchiveError, EOFError, gzip.BadGzipFile) as error:
+            yield from parse_records(io.BufferedReader(_Unzipped(raw)) if is_gzipped else raw)
+        except (BrokenArchiveError, zlib.error) as error:
             raise BrokenArchiveError(f"{location}: {error}") from error
 
 

@@ -4,7 +4,6 @@ import base64
 import hashlib
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.corpus import or_empty
-from martworks.llm.warc_format import format_fields, format_record, resolve
+from martworks.llm.warc_format import format_fields, format_record, gzip_member, resolve
 from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage import files
@@ -27,7 +26,6 @@ PAGE_ID_FIELD = "page-id"
 # The standard's name for a revisit that found the same payload again.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*)/?([^#]*))?")
 
@@ -64,7 +62,7 @@ def write_archives(
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         def compressed(page: tuple) -> bytes:
             records = _capture_records(*page, date)
-            return b"".join([zlib.compress(r, compression_level, _GZIP_FRAMING) for r in records])
+            return b"".join([gzip_member(record, compression_level) for record in records])
 
         return _write_files(map(compressed, rows), folder, archive_bytes)
 
