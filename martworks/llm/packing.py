@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, tee
 from operator import itemgetter
 from typing import Literal
 
@@ -128,13 +128,15 @@ def _cut(
     ending = np.array([end_id], "<u4")
 
     def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            ids = np.concatenate([encode(text), ending], dtype="<u4")
+        ahead, behind = tee(rows)
+        for tokens, (doc_id, _) in zip(encode(text for _, text in ahead), behind):
+            ids = np.concatenate([tokens, ending], dtype="<u4")
             ends = range(len(ids) % max_tokens or max_tokens, len(ids) + 1, max_tokens)
             for piece, end in enumerate(ends):
                 start = max(0, end - max_tokens)
                 data = ids[start:end].tobytes()
-                yield doc_id, piece, start, end - start, zlib.crc32(data), data if with_ids else None
+                kept = data if with_ids else None
+                yield doc_id, piece, start, end - start, zlib.crc32(data), kept
 
     return map_rows(docs.select("doc_id", "text"), pieces, _PIECE_FIELDS)
 

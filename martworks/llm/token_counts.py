@@ -4,14 +4,15 @@ The corpus is encoded once. Its histogram has at most sqrt(2 x tokens) + 1 rows,
 over them answer every question about totals, quantiles and context limits without the texts.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.tokenization import load_encoder
-from martworks.llm.workers import map_values
+from martworks.llm.workers import map_rows
 from martworks.storage.scratch import materialize
 
 BAND_LENGTHS = 1024
@@ -24,8 +25,12 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     gives no rows.
     """
     encode = load_encoder(docs.sparkSession, tokenizer_path)
-    lengths = docs.select(map_values(lambda text: len(encode(text)), "text", "long").alias("length"))
-    return with_suffix_sums(lengths.select("length", F.lit(1).alias("documents")))
+
+    def count_lengths(rows: Iterator[tuple]) -> Iterable[tuple]:
+        return Counter(map(len, encode(text for (text,) in rows))).items()
+
+    counts = map_rows(docs.select("text"), count_lengths, "length long, documents long")
+    return with_suffix_sums(counts)
 
 
 def with_suffix_sums(counts: DataFrame) -> DataFrame:

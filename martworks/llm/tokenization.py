@@ -3,11 +3,12 @@
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache, partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 from martworks.storage import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+BATCH_CHARS = 16_000_000
+BATCH_TEXTS = 50_000
 
 # How byte-level BPE tokenizers split a text into words before merging. They also part the last
 # character of a run of white space from the rest. That takes a lookahead, which would force the
@@ -22,11 +25,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LAST_BUT_ONE_WHITE = re.compile(f"[{_WHITE}](?=[{_WHITE}][^{_WHITE}])")
+# No token spans the start of a space that is followed by anything but white space. These are the
+# bytes with which white space can begin in UTF-8.
+_WHITE_LEAD_BYTES = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
+_FIRST_SPACED_WORD = re.compile(rb" [^%b]|\Z" % _WHITE_LEAD_BYTES)
 # The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Anything but Latin, Greek, Cyrillic, punctuation, kana, common ideographs, Hangul and emoji.
 # Outside those blocks, Unicode versions disagree on what a letter is.
-_UNSETTLED_CHARACTER = re.compile(
+_UNSETTLED = re.compile(
     r"[^\x00-\u0523\u1e00-\u206f\u20a0-\u20bf\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
     r"\U0001f300-\U0001f64f]"
 )
@@ -41,7 +48,8 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._fast = _as_ranked_bytes(json.loads(definition))
+        ranks = _byte_level_ranks(json.loads(definition))
+        self._fast = _ByteLevelEncoder(ranks) if ranks else None
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -51,16 +59,62 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, text: str) -> np.ndarray:
-        if self._fast and (text.isascii() or not _UNSETTLED_CHARACTER.search(text)):
-            cuts = [0, *(match.end() for match in _LAST_BUT_ONE_WHITE.finditer(text)), len(text)]
-            encode = partial(self._fast.encode_to_numpy, disallowed_special=())
-            return np.concatenate([encode(text[start:end]) for start, end in pairwise(cuts)])
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-def _as_ranked_bytes(definition: dict) -> tiktoken.Encoding | None:
-    """The tokenizer as ranked byte strings, if it is a byte-level BPE numbered in merge order."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        suitable = [self._fast and (t.isascii() or not _UNSETTLED.search(t)) for t in texts]
+        fast = self._fast and self._fast.encode(compress(texts, suitable))
+        for text, is_suitable in zip(texts, suitable):
+            if is_suitable:
+                yield next(fast)
+            else:
+                yield np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+class _ByteLevelEncoder:
+    """Encodes each distinct word of a batch once, and puts the texts together from those."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        unused_id = max(ranks.values()) + 1
+        # Never emitted. Without any, the search for special tokens would stop at every character.
+        special = {"<|unused|>": unused_id}
+        encoding = tiktoken.Encoding(
+            "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special
+        )
+        self._merge = partial(encoding.encode_to_numpy, disallowed_special=())
+        self._token_bytes = np.zeros(unused_id, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        openings, spaced_words, text_ends = [], bytearray(), [0]
+        for data in map(str.encode, texts):
+            cut = _FIRST_SPACED_WORD.search(data).start()
+            openings.append(data[:cut])
+            spaced_words += data[cut:]
+            text_ends.append(len(spaced_words))
+        ids, id_ends = self._encode_words(spaced_words, text_ends)
+        for opening, (start, end) in zip(openings, pairwise(id_ends)):
+            yield np.concatenate([self._encode_whole(opening.decode()), ids[start:end]])
+
+    def _encode_words(self, words: bytearray, places: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each begin with a space, and how many lie before each place."""
+        data = np.frombuffer(words, np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        bounds = np.append(spaces[~np.isin(data[1:][spaces], list(_WHITE_LEAD_BYTES))], len(data))
+        buffers = pa.py_buffer(bounds), pa.py_buffer(data)
+        numbered = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
+        distinct = numbered.dictionary
+        byte_bounds = np.frombuffer(distinct.buffers()[1], np.int64, len(distinct) + 1)
+        ids = self._encode_whole(distinct.buffers()[2].to_pybytes()[: byte_bounds[-1]].decode())
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_bounds, side="right")
+        lists = pa.LargeListArray.from_arrays(id_bounds, ids).take(numbered.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(bounds, places)]
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        cuts = [0, *(match.end() for match in _LAST_BUT_ONE_WHITE.finditer(text)), len(text)]
+        return np.concatenate([self._merge(text[start:end]) for start, end in pairwise(cuts)])
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each byte string, if the tokenizer is a byte-level BPE numbered in merge order."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     is_plain = (
         model.get("type") == "BPE"
@@ -80,12 +134,7 @@ def _as_ranked_bytes(definition: dict) -> tiktoken.Encoding | None:
     ids = [model["vocab"].get(token) for token in tokens]
     if None in ids or ids[256:] != sorted(set(ids[256:])):
         return None
-    ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
-    # Never emitted. Without any, the search for special tokens would stop at every character.
-    special = {"<|unused|>": max(ids) + 1}
-    return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special
-    )
+    return {token.translate(byte_of).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
 
 
 @lru_cache(maxsize=2)
@@ -93,12 +142,25 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def load_encoder(spark: SparkSession, path: str | None = None) -> Callable[[str | None], np.ndarray]:
-    """A function from a text, null being empty, to its token ids, for use in tasks.
+def load_encoder(
+    spark: SparkSession, path: str | None = None
+) -> Callable[[Iterable[str | None]], Iterator[np.ndarray]]:
+    """A function for tasks, from a stream of texts, null being empty, to their token ids.
 
     `path` names a `tokenizers` JSON file on any file system that Spark reads. The default is the
     byte-level BPE in the local folder `$TOKENIZER_DIR`. Executors get the file by broadcast.
     """
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
     definition = spark.sparkContext.broadcast(files.read_text(spark, path))
-    return lambda text: _encoder(definition.value).encode(text or "")
+
+    def encode(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        batch, chars = [], 0
+        for text in texts:
+            batch.append(text or "")
+            chars += len(batch[-1])
+            if chars >= BATCH_CHARS or len(batch) == BATCH_TEXTS:
+                yield from _encoder(definition.value).encode(batch)
+                batch, chars = [], 0
+        yield from _encoder(definition.value).encode(batch)
+
+    return encode

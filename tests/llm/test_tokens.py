@@ -18,7 +18,7 @@ from martworks.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 from tests.compare import assert_rows
 from tests.llm.builders import ODD_TEXTS, documents, prose
 
-TEXTS = [*ODD_TEXTS, "<|endoftext|><|unused|>", *(prose(seed, seed * seed % 700) for seed in range(60))]
+TEXTS = [*ODD_TEXTS, "<|endoftext|><|unused|>", *(prose(n, n * n % 700) for n in range(60))]
 
 
 def _definition(name: str) -> str:
@@ -29,14 +29,24 @@ def test_the_encoder_agrees_with_the_tokenizer_on_every_kind_of_character(token_
     encoder = Encoder(_definition(DEFAULT_TOKENIZER))
     codes = [*range(0x3400), *range(0x4E00, 0xD800, 61), *range(0x10000, 0x20000, 13)]
     texts = [f"a{c}b 1{c}2 {c}{c} !{c}'s \n{c}" for c in map(chr, codes)]
-    for text in [*texts, *filter(None, TEXTS), " " * 1_100_000 + "x"]:
-        assert encoder.encode(text).tolist() == token_ids(text), ascii(text[:30])
+    texts += [*TEXTS[1:], " " * 1_100_000 + "x"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == token_ids(text), ascii(text[:30])
+
+
+def test_the_encoder_agrees_on_any_white_space_whatever_else_is_in_the_batch(token_ids):
+    encoder, chance = Encoder(_definition(DEFAULT_TOKENIZER)), random.Random(0)
+    parts = [*"    \n\n\t\xa0\x85\x1c\u2003\u3000é€あ1!'", "s", "the", "'ll"]
+    for _ in range(1500):
+        sizes = [chance.randrange(12) for _ in range(chance.randrange(8))]
+        texts = ["".join(chance.choices(parts, k=size)) for size in sizes]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == list(map(token_ids, texts))
 
 
 def test_another_kind_of_tokenizer_is_run_by_its_own_library():
     definition, text = _definition("word_bpe_49k.json"), "Some  Words, été."
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert Encoder(definition).encode(text).tolist() == expected
+    assert next(Encoder(definition).encode([text])).tolist() == expected
 
 
 def test_the_histogram_answers_totals_quantiles_and_limits(spark, token_ids):
@@ -47,7 +57,8 @@ def test_the_histogram_answers_totals_quantiles_and_limits(spark, token_ids):
     def row(n: int) -> tuple:
         longer, count = [m for m in lengths if m > n], lengths.count(n)
         kept, share = sum(min(m, n) for m in lengths), 1 - len(longer) / len(lengths)
-        return n, count, n * count, len(longer), sum(longer), kept, share, len(lengths), sum(lengths)
+        totals = len(lengths), sum(lengths)
+        return n, count, n * count, len(longer), sum(longer), kept, share, *totals
 
     assert_rows(histogram, map(row, set(lengths)))
     limits = [0, 1, 77, lengths[50], 2048, 10**9]
