@@ -5,13 +5,16 @@ chains, so deep graphs take few passes. Every pass is written to the shared fold
 plans short and lets a job survive lost executors. Node ids may be of any orderable type.
 """
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import union_all
 from martworks.operators.skew import lookup, pair_up
 from martworks.session import concurrently
-from martworks.storage.scratch import Checkpoint, materialize, releases_scratch
+from martworks.storage.scratch import Checkpoint, GrowingFrame, materialize, releases_scratch
 
 SHORTCUTS_PER_NODE = 4
 # Shortcuts that span more edges than this only circle in cycles.
@@ -29,26 +32,25 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     with a pair at exactly d and goes on with a known one. Each pass writes only its new pairs.
     """
     direct = edges.where("upstream <> downstream").select("upstream", "downstream")
-    known = found = direct.withColumn("distance", F.lit(1))
-    reach = 1
+    found = direct.withColumn("distance", F.lit(1))
+    known, reach = GrowingFrame(found), 1
     while True:
         heads = found.where(f"distance = {reach}").selectExpr("upstream", "downstream AS via")
         # Only the known pairs that go on from a head, or start where one does, are shuffled.
-        tails = known.withColumnRenamed("upstream", "via").join(heads, "via", "left_semi")
-        rivals = known.join(heads, "upstream", "left_semi")
+        tails = known.rows.withColumnRenamed("upstream", "via").join(heads, "via", "left_semi")
+        rivals = known.rows.join(heads, "upstream", "left_semi")
         longer = pair_up(heads, tails, "via").selectExpr(
             "upstream", "downstream", f"distance + {reach} AS distance"
         )
-        found = materialize(
+        found = known.add(
             rivals.union(longer.where("upstream <> downstream"))
             .groupBy("upstream", "downstream")
             .agg(F.expr("min(distance) AS distance"))
             .where(f"distance > {reach}")
         )
         reach *= 2
-        known = known.union(found)
         if found.where(f"distance = {reach}").isEmpty():
-            return known
+            return known.rows
 
 
 @releases_scratch
@@ -64,18 +66,21 @@ def nearest_origins(seeds: DataFrame, edges: DataFrame, edge_length: int = 1) ->
     outputs. A pass offers only the labels that the last one improved, and writes only those that it
     improves. Shortcuts merely save passes: the result is exact because the last changes nothing.
     """
-    improved = known = seeds.selectExpr("node", "label", "0L AS distance", "origin")
-    shortcuts, span = edges.select("upstream", "downstream"), 1
+    improved = seeds.selectExpr("node", "label", "0L AS distance", "origin")
+    known, shortcuts, span = GrowingFrame(improved), edges.select("upstream", "downstream"), 1
     links = shortcuts.selectExpr("upstream AS node", "downstream", "1L AS span")
     while True:
         offers = pair_up(improved, links, "node").selectExpr(
             "downstream AS node", "label", f"distance + span * {edge_length} AS distance", "origin"
         )
-        steps = [_better_than(known, _nearest(offers)), double_shortcuts(shortcuts)]
-        improved, shortcuts = concurrently(edges.sparkSession, materialize, steps)
+        steps = [
+            partial(known.add, _better_than(known.rows, _nearest(offers))),
+            partial(materialize, double_shortcuts(shortcuts)),
+        ]
+        improved, shortcuts = concurrently(edges.sparkSession, call, steps)
         if improved.isEmpty():
-            return _nearest(known)
-        known, span = known.unionByName(improved), 2 * span
+            return _nearest(known.rows)
+        span *= 2
         if span > LONGEST_SHORTCUT or shortcuts.isEmpty():
             shortcuts = shortcuts.limit(0)
         else:

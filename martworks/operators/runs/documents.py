@@ -48,7 +48,7 @@ def run_head() -> Column:
 
 
 def _inner(text: Column) -> Column:
-    """JSON text without its outermost brackets."""
+    """JSON text without its outermost brackets; the lambda has it computed only once."""
     return F.transform(F.array(text), lambda t: F.substr(t, F.lit(2), F.length(t) - 2))[0]
 
 

@@ -9,6 +9,8 @@ from martworks.functions.measures import mean, or_zero, sums
 from martworks.storage.scratch import materialize
 
 ROWS_PER_BLOCK = 256
+# The largest keys get salts. Where even more are large, none holds a share that matters.
+SALTED_KEYS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -55,18 +57,21 @@ def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Adaptive execution goes by the size of a join's input and cannot foresee a large output. Here
     each side of such a key is cut into blocks, and every two blocks meet under a salt of their own.
     """
-    sides = left.selectExpr(key, "1 AS _l", "0 AS _r").union(right.selectExpr(key, "0", "1"))
-    hubs = (
-        sides.groupBy(key)
-        .agg(*(F.ceil(F.sum(side) / ROWS_PER_BLOCK).alias(side) for side in ("_l", "_r")))
+    sides = left.selectExpr(f"{key} _hub", "1 _l", "0 _r").union(right.selectExpr(key, "0", "1"))
+    hubs = F.broadcast(
+        sides.groupBy("_hub")
+        .agg(*(F.expr(f"ceil(sum({side}) / {ROWS_PER_BLOCK}) AS {side}") for side in ("_l", "_r")))
         .where("_l * _r > 1")
+        .orderBy(F.expr("-_l * _r"), "_hub")
+        .limit(SALTED_KEYS)
     )
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
-        other_blocks = F.explode(F.expr(f"sequence(0, coalesce({other}, 1) - 1)"))
-        marked = rows.join(hubs.withColumnRenamed(key, "_hub"), F.expr(f"{key} <=> _hub"), "left")
-        return marked.select(*rows.columns, block.alias(own), other_blocks.alias(other))
+        return rows.join(hubs, F.expr(f"{key} = _hub"), "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}",
+        )
 
     paired = salted(left, "_l", "_r").join(salted(right, "_r", "_l"), [key, "_l", "_r"])
     return paired.drop("_l", "_r")

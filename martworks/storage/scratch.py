@@ -70,14 +70,31 @@ class Checkpoint:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "checkpoint")
         _checkpoints_of_call.get([]).append(self._folder)
-        rows.write.parquet(self._folder.location)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.location)
+        self.location = self._folder.location
+        rows.write.parquet(self.location)
+        self.rows = spark.read.schema(rows.schema).parquet(self.location)
 
     def release(self) -> None:
         """Free the space; `rows` cannot be read afterwards."""
         _release(self._folder)
 
 
+class GrowingFrame:
+    """Rows that the passes of an iterative job add, each written once and all read in one scan."""
+
+    def __init__(self, initial: DataFrame):
+        self._initial, self._locations = initial, []
+        self.rows = initial
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Materialize further rows and return them."""
+        added = Checkpoint(rows)
+        self._locations.append(added.location)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(*self._locations)
+        self.rows = self._initial.unionByName(stored)
+        return added.rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, for results that are read repeatedly or must not be recomputed."""
     return Checkpoint(rows).rows
