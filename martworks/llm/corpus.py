@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.sources.tables import catalog_table, table_location
+from martworks.storage.scratch import materialize
+
+# As a broadcast hash table, so many ids take about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +19,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_location(data_dir, name))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -31,6 +39,29 @@ def one_per_id(docs: DataFrame, text_hash: Column | None = None) -> DataFrame:
     return marked.where("first").select("document.*")
 
 
+class IdSet:
+    """The distinct values of a frame's only column, an integer id, to divide wide rows by.
+
+    The set is counted. If it is small enough to broadcast, the rows are filtered where they lie;
+    otherwise they are shuffled. A null id matches like any other.
+    """
+
+    def __init__(self, ids: DataFrame):
+        (self._name,) = ids.columns
+        stored = materialize(ids.distinct().toDF("member"))
+        self.size = stored.count()
+        self._ids = F.broadcast(stored) if self.size <= MAX_BROADCAST_IDS else stored
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi") if self.size else rows.limit(0)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti") if self.size else rows
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._ids, rows[self._name].eqNullSafe(self._ids["member"]), how)
+
+
 def attach_documents(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each row of `chosen` the whole row of its `doc_id` as the struct `document`.
 
@@ -45,9 +76,12 @@ def attach_documents(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     return chosen.select("*", key).join(distinct, "_key").drop("_key", "_rank")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `kept`, each once and with all its columns."""
-    return attach_documents(kept.select("doc_id").distinct(), docs).select("document.*")
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in `dropped`, each once and with all its columns."""
+    dropped = dropped.select("doc_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    untouched = IdSet(dropped.union(repeated)).outside(docs)
+    return untouched.union(one_per_id(IdSet(repeated.subtract(dropped)).inside(docs)))
 
 
 def uniform(*parts: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martworks.llm.corpus import keep_documents, or_empty
+from martworks.llm.corpus import drop_documents, or_empty
 from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage import files
@@ -52,7 +52,7 @@ def find_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each group of equal texts."""
-    return keep_documents(docs, find_copies(docs).where("kept"))
+    return drop_documents(docs, find_copies(docs).where("NOT kept"))
 
 
 class Directory:

@@ -8,6 +8,7 @@
 
 Candidate pairs exist only inside a task. For classes, a tile returns one row per member, with its
 number of links and a spanning tree, so that a large group of near copies is never listed in pairs.
+Where only the classes are wanted, its members are not even compared once they are connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,23 +17,30 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from martworks.llm.bayesian_minhash import BayesianMinHash
-from martworks.llm.corpus import attach_documents, keep_documents, one_per_id
+from martworks.llm.corpus import (
+    IdSet,
+    attach_documents,
+    drop_documents,
+    one_per_id,
+    shuffle_partitions,
+)
 from martworks.llm.shingles import shingle_set
 from martworks.llm.workers import map_rows
 from martworks.operators.lineage.graph import component_roots
 from martworks.operators.skew import lookup
-from martworks.storage.scratch import Checkpoint, materialize
+from martworks.storage.scratch import materialize, releases_scratch
 
 # A block holds about this many shingles, each document counting as at least a thousandth of them.
 BLOCK_SHINGLES = 1_000_000
 PAIRS_PER_PASS = 32_768
 
-_TILE_KEY = ("bucket", "band", "first_block", "second_block")
+_BUCKET = ("bucket", "band")
+_TILE_KEY = (*_BUCKET, "first_block", "second_block")
 _SEAT = (
     "bucket long, band int, first_block long, second_block long, "
     "block long, doc_id long, copies long, signature binary"
@@ -59,23 +67,23 @@ class JaccardJoin:
         hashed = self._docs.withColumn("text_hash", F.xxhash64("text"))
         schema = "doc_id long, text_hash long, set_key binary, shingles long, signature binary"
         signed = map_rows(hashed, partial(_sign, minhash=minhash), schema)
-        self._signed = Checkpoint(one_per_id(signed, F.col("text_hash")))
-        self._sets = Checkpoint(
-            self._signed.rows.where("doc_id IS NOT NULL")
+        self._signed = materialize(one_per_id(signed, F.col("text_hash")))
+        self._sets = materialize(
+            self._signed.where("doc_id IS NOT NULL")
             .groupBy("set_key", "shingles", "signature")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `representative_id`: the least of the `copies` of its set."""
-        sets = self._sets.rows.selectExpr("set_key", "doc_id AS representative_id", "copies")
-        members = lookup(self._signed.rows.select("doc_id", "set_key"), sets, "set_key", "left")
+        sets = self._sets.selectExpr("set_key", "doc_id AS representative_id", "copies")
+        members = lookup(self._signed.select("doc_id", "set_key"), sets, "set_key", "left")
         return members.drop("set_key").fillna({"copies": 1})
 
     def links(self) -> DataFrame:
         """Each link between representatives once: `left_id` < `right_id` and `similarity`."""
         schema = "left_id long, right_id long, similarity double"
-        return self._verify(_list_links, schema)
+        return self._verify(_in_all_tiles(self._bucket_members()), _list_links, schema)
 
     def classes(self) -> DataFrame:
         """A row per document: `doc_id`, `class_id`, `n_links` and `representative_id`.
@@ -83,61 +91,88 @@ class JaccardJoin:
         A class holds the documents that links connect, and is named by its least id. `n_links`
         counts the other documents that reach the threshold with this one, copies included.
         """
-        found = materialize(self._verify(_summarise_links, "node long, root long, links long"))
-        roots = component_roots(found.selectExpr("root AS upstream", "node AS downstream"))
-        linked = (
-            found.unionByName(roots, allowMissingColumns=True)
-            .groupBy(F.col("node").alias("representative_id"))
-            .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-        )
-        return lookup(self.membership(), linked, "representative_id", "left").selectExpr(
-            "doc_id",
-            "coalesce(root, representative_id) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-            "representative_id",
+        linked = self._connected(self._spanning_links(_in_all_tiles(self._bucket_members())))
+        return self._per_document(linked).selectExpr(
+            "doc_id", "class_id", "copies - 1 + coalesce(links, 0) AS n_links", "representative_id"
         )
 
-    def release(self) -> None:
-        """Free the stored signatures, once the results have been saved."""
-        self._signed.release()
-        self._sets.release()
-
-    def _seats(self) -> DataFrame:
-        """A row for each representative in each tile that it shares with another."""
-        minhash, sets = self._minhash, self._sets.rows
-        width = minhash.band_values * minhash.value_type.itemsize
-        hashes = (
-            F.xxhash64(F.substring("signature", 1 + band * width, width))
-            for band in range(minhash.bands)
-        )
+    def class_ids(self) -> DataFrame:
+        """The `doc_id` and `class_id` of `classes`, in about linear time even for a huge class.
+
+        A first pass compares documents only within their blocks. In a second, those of a crowded
+        bucket's largest class so far are compared with all its other members, but not each other.
+        """
+        members = materialize(self._bucket_members())
+        own_block = _in_tiles(members, _block("blocks"), F.array("block"))
+        found = self._spanning_links(own_block)
+        linked, crowded = self._connected(found), members.where("blocks > 1")
+        if not crowded.isEmpty():
+            more = self._spanning_links(self._in_undecided_tiles(crowded, linked))
+            if not more.isEmpty():
+                linked = self._connected(linked.unionByName(more))
+        return self._per_document(linked).select("doc_id", "class_id")
+
+    def _bucket_members(self) -> DataFrame:
+        """Each representative in each bucket that it shares, with the bucket's `blocks`."""
+        width = self._minhash.band_values * self._minhash.value_type.itemsize
+        starts = range(1, 1 + self._minhash.bands * width, width)
+        buckets = F.array(*(F.xxhash64(F.substring("signature", at, width)) for at in starts))
         weight = F.greatest("shingles", F.lit(self._block_shingles // 1000)).alias("weight")
-        banded = sets.select("doc_id", weight, F.posexplode(F.array(*hashes)).alias("band", "bucket"))
-        blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / self._block_shingles))
+        banded = self._sets.select("doc_id", weight, F.posexplode(buckets).alias("band", "bucket"))
         shared = (
-            banded.groupBy("bucket", "band")
-            .agg(F.count("*").alias("members"), blocks.alias("blocks"))
+            banded.groupBy(*_BUCKET)
+            .agg(F.count("*").alias("members"), self._blocks_for(F.col("weight")).alias("blocks"))
             .where("members > 1")
         )
+        return lookup(banded, shared, _BUCKET)
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.least(F.count(weight), F.ceil(F.sum(weight) / self._block_shingles))
+
+    def _in_undecided_tiles(self, members: DataFrame, linked: DataFrame) -> DataFrame:
+        """Put a bucket's largest class into blocks of its own, which meet only the other blocks."""
+        roots = lookup(members, linked.selectExpr("node AS doc_id", "root"), "doc_id", "left")
+        rooted = materialize(roots.withColumn("root", F.coalesce("root", "doc_id")))
+        largest = (
+            rooted.groupBy(*_BUCKET, "root")
+            .count()
+            .groupBy(*_BUCKET)
+            .agg(F.expr("max(struct(count, root)).root AS largest"))
+        )
+        marked, is_other = lookup(rooted, largest, _BUCKET), F.col("root") != F.col("largest")
+        counts = marked.groupBy(*_BUCKET).agg(
+            self._blocks_for(F.when(is_other, F.col("weight"))).alias("others"),
+            self._blocks_for(F.when(~is_other, F.col("weight"))).alias("own"),
+        )
+        block = F.when(is_other, _block("others")).otherwise(F.col("others") + _block("own"))
+        partners = F.expr("sequence(0, others - 1 + if(root <> largest, own, 0))")
+        return _in_tiles(lookup(marked, counts.where("others > 0"), _BUCKET), block, partners)
+
+    def _spanning_links(self, placed: DataFrame) -> DataFrame:
+        schema = "node long, root long, links long"
+        return materialize(self._verify(placed, _summarise_links, schema))
+
+    @staticmethod
+    def _connected(found: DataFrame) -> DataFrame:
+        """Each linked `node` with the `root` of its class and the sum of its `links`."""
+        roots = component_roots(found.selectExpr("root AS upstream", "node AS downstream"))
         return (
-            lookup(banded, shared, ["bucket", "band"])
-            .join(sets, "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .selectExpr(
-                "bucket",
-                "band",
-                "least(block, other) AS first_block",
-                "greatest(block, other) AS second_block",
-                "block",
-                "doc_id",
-                "copies",
-                "signature",
-            )
+            found.unionByName(roots, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
         )
 
-    def _verify(self, report: _Report, schema: str) -> DataFrame:
-        seats = self._per_tile(self._seats(), _keep_candidates, _SEAT)
-        with_texts = attach_documents(seats, self._docs).select(*seats.columns, "document.text")
+    def _per_document(self, linked: DataFrame) -> DataFrame:
+        named = linked.withColumnRenamed("node", "representative_id")
+        documents = lookup(self.membership(), named, "representative_id", "left")
+        return documents.withColumn("class_id", F.coalesce("root", "representative_id"))
+
+    def _verify(self, placed: DataFrame, report: _Report, schema: str) -> DataFrame:
+        columns = [*_TILE_KEY, "block", "doc_id", "copies", "signature"]
+        seats = placed.join(self._sets, "doc_id").select(*columns)
+        paired = materialize(self._per_tile(seats, _keep_candidates, _SEAT))
+        texts = IdSet(paired.select("doc_id")).inside(self._docs)
+        with_texts = attach_documents(paired, texts).select(*columns, "document.text")
         return self._per_tile(with_texts, report, schema)
 
     def _per_tile(self, seats: DataFrame, report: _Report, schema: str) -> DataFrame:
@@ -148,22 +183,41 @@ class JaccardJoin:
                 yield from report(_Tile(list(members), minhash))
 
         # A stated count keeps Spark from merging partitions, which are small but much work.
-        tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(seats.sparkSession)
         tiles = seats.repartition(tasks, *_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "block")
         return map_rows(tiles, run, schema)
 
 
+@releases_scratch
 def near_copy_classes(docs: DataFrame, minhash: BayesianMinHash = BayesianMinHash()) -> DataFrame:
     """`JaccardJoin.classes` of the documents."""
-    join = JaccardJoin(docs, minhash)
-    classes = materialize(join.classes())
-    join.release()
-    return classes
+    return materialize(JaccardJoin(docs, minhash).classes())
 
 
+@releases_scratch
 def drop_near_copies(docs: DataFrame, minhash: BayesianMinHash = BayesianMinHash()) -> DataFrame:
     """The document with the least id of each class, with all its columns."""
-    return keep_documents(docs, near_copy_classes(docs, minhash).where("doc_id <=> class_id"))
+    dropped = JaccardJoin(docs, minhash).class_ids().where("doc_id <> class_id")
+    return drop_documents(docs, materialize(dropped))
+
+
+def _block(blocks: str) -> Column:
+    """A member's block; it differs from band to band, so that blocks overlap across bands."""
+    return F.pmod(F.xxhash64("doc_id", "band"), blocks)
+
+
+def _in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each member once for every tile of its `block` and one of its `partners`."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
+        .withColumn("first_block", F.least("block", "partner"))
+        .withColumn("second_block", F.greatest("block", "partner"))
+    )
+
+
+def _in_all_tiles(members: DataFrame) -> DataFrame:
+    return _in_tiles(members, _block("blocks"), F.expr("sequence(0, blocks - 1)"))
 
 
 def _sign(rows: Iterator[tuple], minhash: BayesianMinHash) -> Iterator[tuple]:
@@ -187,14 +241,14 @@ class _Tile:
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In bounded portions, the pairs that belong to this band and survive the pruning."""
         matrix = self._minhash.matrix(self._signatures)
-        keys = self._minhash.band_keys(matrix)[:, : self._band + 1]
+        keys = self._minhash.band_keys(matrix).T[: self._band + 1]
+        second_keys = keys.take(self._second, axis=1)[:, None]
         step = 1 + PAIRS_PER_PASS // (len(self._second) + 1)
         for start in range(0, len(self._first), step):
-            rows, columns = np.nonzero(self._first[start : start + step, None] < self._second)
-            left, right = start + rows, self._second[columns]
-            agree = keys[left] == keys[right]
-            own = agree[:, -1] & (agree.argmax(axis=1) == self._band)
-            left, right = self._minhash.prune(matrix, left[own], right[own])
+            first = self._first[start : start + step, None]
+            agree = keys.take(first, axis=1) == second_keys
+            rows, columns = np.nonzero((first < self._second) & agree[-1] & ~agree[:-1].any(axis=0))
+            left, right = self._minhash.prune(matrix, start + rows, self._second[columns])
             if len(left):
                 yield left, right
 

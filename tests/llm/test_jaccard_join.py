@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martworks.llm.bayesian_minhash import BayesianMinHash
 from martworks.llm.corpus import read_corpus_table
@@ -41,7 +42,19 @@ def _crowded_texts() -> dict[int, str | None]:
 def test_classes_and_link_counts_are_those_of_all_pairs(spark, threshold, block_shingles):
     texts = _crowded_texts()
     join = JaccardJoin(documents(spark, texts.items()), BayesianMinHash(threshold), block_shingles)
-    assert_rows(join.classes().drop("representative_id"), _classes_by_brute_force(texts, threshold))
+    expected = _classes_by_brute_force(texts, threshold)
+    assert_rows(join.classes().drop("representative_id"), expected)
+    assert_rows(join.class_ids(), [row[:2] for row in expected])
+
+
+def test_classes_are_whole_even_if_links_cross_blocks_and_no_ids_are_broadcast(
+    spark, monkeypatch
+):
+    monkeypatch.setattr("martworks.llm.corpus.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("martworks.llm.jaccard_join._block", lambda n: F.pmod("doc_id", n))
+    texts = _crowded_texts()
+    found = JaccardJoin(documents(spark, texts.items()), block_shingles=150).class_ids()
+    assert_rows(found, [row[:2] for row in _classes_by_brute_force(texts)])
 
 
 def test_links_between_representatives_come_once_with_their_exact_similarity(spark):
