@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.corpus import attach_documents, one_per_id, or_empty
+from martworks.llm.corpus import attach_documents, one_per_id, or_empty, shuffle_partitions
 from martworks.llm.splitting_tree import deal_slots
 from martworks.operators.skew import lookup, with_position
 from martworks.sources.tables import from_records
@@ -111,8 +111,8 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix itself: the input's rows as often as drawn, shard by shard in shuffled order."""
         drawn = attach_documents(self.draws(), self._docs)
-        in_order = drawn.repartition("shard").sortWithinPartitions("shard", "position")
-        return in_order.select("document.*")
+        dealt = drawn.repartitionById(shuffle_partitions(drawn.sparkSession), F.expr("int(shard)"))
+        return dealt.sortWithinPartitions("shard", "position").select("document.*")
 
     def _weighted_sources(self) -> DataFrame:
         weights = self._recipe.weights
