@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,14 @@ def jaccard(first: set, second: set) -> float:
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "MapInArrow", "ExistingRDD"))
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, except that each task's first attempt fails after it has passed all on."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)

@@ -6,7 +6,7 @@ from martworks.llm import queries, queries_sql
 from martworks.llm.exact_dedup import HashIndex, drop_copies, find_copies
 from tests.builders import failing_when_read
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.builders import ODD_TEXTS, documents, prose
+from tests.llm.builders import ODD_TEXTS, documents, failing_once, prose
 
 SPACINGS = ["ab c", "a\tbc", "a b\x0b\x0cc", "abc\r\n ", "ab\xa0c", "ab\x1cc", "\U0001f600 a"]
 TEXTS = [*ODD_TEXTS, *SPACINGS, *(prose(n % 150, 30) for n in range(200)), *["common"] * 100]
@@ -50,6 +50,11 @@ def test_a_small_load_rewrites_one_page_and_a_failed_one_none(spark, tmp_path):
     assert index.groups().where("keep_id = 9999 AND group_size = 101").count() == 101
 
 
+def test_tasks_that_are_retried_count_once(spark, corpus_dir):
+    found = find_copies(failing_once(documents(spark, ROWS)))
+    assert_matches_sql(found, queries_sql.EXACT_COPIES, corpus_dir)
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_per_group(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a"), (2, "b")])
     found = find_copies(docs).drop("text_sha256")

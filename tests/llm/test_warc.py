@@ -9,7 +9,7 @@ from martworks.llm import queries, queries_sql
 from martworks.llm.warc_reader import assemble_captures, read_records, with_originals
 from martworks.llm.warc_writer import write_archives
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.builders import frame
+from tests.llm.builders import failing_once, frame
 
 PAGES = "page_id long, url string, html string, payload string, original_id string"
 HTML = [
@@ -60,6 +60,12 @@ def test_payloads_come_back_byte_for_byte_from_files_of_separately_zipped_record
         write_archives(pages, str(folder))
 
 
+def test_tasks_that_are_retried_leave_every_page_once(spark, tmp_path):
+    pages = spark.range(25_000, numPartitions=1).selectExpr("id page_id", "'' url", "'x' html")
+    write_archives(failing_once(pages), str(tmp_path / "crawl"), archive_bytes=1_000_000)
+    assert read_records(spark, str(tmp_path / "crawl")).count() == 3 * 25_000
+
+
 def test_links_are_followed_either_way_across_files_and_through_companions(spark, tmp_path):
     plain = [
         _record("warcinfo", "info"),
