@@ -70,12 +70,14 @@ class KeyedTable:
 
     def remove(self, removed: DataFrame) -> None:
         """Take out keys, and rewrite the table if that frees a good part of it."""
-        stored = self.changes.read()
+        stored, identity = self.changes.read(), [*self._keys, *self._age[:-1]]
         if 4 * removed.count() < stored.count():
             self.upsert(stored.limit(0), removed=removed)
         else:
-            kept = self._current(stored).join(removed, [*self._keys, *self._age[:-1]], "left_anti")
-            self.changes.replace(kept)
+            self.changes.rewrite(
+                lambda rows: self._current(rows).join(removed, identity, "left_anti"),
+                self.changes.version().folders_of(),
+            )
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match `wanted`, whose columns are the first of the keys.

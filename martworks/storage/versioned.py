@@ -200,7 +200,11 @@ class VersionedTable:
                         sized.pop()
                 small += [folder for _, folder in sized]
         if small:
-            self._publish_beside_others(self._draft(combine(self._read_folders(small)), small))
+            self.rewrite(combine, small)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], folders: Collection[str]) -> None:
+        """Replace the rows of some folders by `change` of them. Rows appended meanwhile stay."""
+        self._publish_beside_others(self._draft(change(self._read_folders(folders)), folders))
 
     def is_readable(self, number: int) -> bool:
         """Whether a version exists and all its data is still there."""

@@ -127,6 +127,21 @@ def test_a_keyed_table_merges_small_changes_and_leaves_its_large_files_alone(spa
     assert_rows(table.read(wanted), [(1, MAX_FOLDERS + 1), (201, 0)])
 
 
+@pytest.mark.parametrize("count", [1, 9], ids=["marked", "rewritten"])
+def test_a_row_that_arrives_while_keys_are_removed_stays(spark, tmp_path, monkeypatch, count):
+    table, other = (KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"]) for _ in range(2))
+    table.upsert(spark.range(10))
+    draft = table.changes._draft
+
+    def draft_while_another_writes(*args, **options):
+        other.upsert(spark.range(10, 11))
+        return draft(*args, **options)
+
+    monkeypatch.setattr(table.changes, "_draft", draft_while_another_writes)
+    table.remove(spark.range(count))
+    assert _ids(table.read()) == list(range(count, 11))
+
+
 def test_one_stray_key_does_not_widen_the_filter_on_keys(spark):
     batch = spark.range(99_000, 99_500).union(spark.range(7, 8))
     assert spark.range(100_000).where(near_keys(batch, "id")).count() == 501
