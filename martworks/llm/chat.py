@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.chat_template import Template
-from martworks.llm.corpus import or_empty
+from martworks.llm.corpus import IdSet, or_empty
 from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup, with_position
 
@@ -81,35 +81,39 @@ def format_conversations(
     Turns go by `turn`, nulls last, and ties by role and text. Repeated rows are repeated turns. A
     null role or text is empty, and the rows with a null `conv_id` form one conversation.
     """
-    # Nested, a null id joins like any other.
-    rows = turns.select(
-        F.struct("conv_id").alias("key"),
-        F.struct(F.isnull("turn").alias("is_null"), "turn").alias("place"),
-        or_empty("role").alias("role"),
-        F.substring(or_empty("text"), 1, 32).alias("opening"),
-        or_empty("text").alias("text"),
-    )
-    order = ["place", "role", "opening"]
-    numbered = with_position(rows, ["key"], order, "position", tie_breaks=["text"])
-    parts = numbered.groupBy("key", F.expr(f"position DIV {turns_per_part} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns")
-    )
-    counted = lookup(parts, rows.groupBy("key").count(), "key")
-
-    def render(stretches: Iterator[tuple]) -> Iterator[tuple]:
+    place = F.struct(F.isnull("turn").alias("is_null"), "turn").alias("place")
+    rows = turns.select("conv_id", place, *(or_empty(c).alias(c) for c in ("role", "text")))
+    sizes = rows.groupBy("conv_id").count()
+    too_long = IdSet(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
+    whole = too_long.outside(rows).groupBy("conv_id").agg(in_order, F.count("*").alias("count"))
+    cut = _with_parts(too_long.inside(rows), turns_per_part).groupBy("conv_id", "part", "count")
+    stretches = cut.agg(in_order).unionByName(whole.withColumn("part", F.lit(0)))
+
+    def render(parts: Iterator[tuple]) -> Iterator[tuple]:
         template = chat_format.compile()
-        for conv_id, part, total, roles, texts in stretches:
+        for conv_id, part, total, roles, texts in parts:
             rendered = template.render(list(zip(roles, texts)), part * turns_per_part, total)
             yield conv_id, part, -(-total // turns_per_part), *rendered
 
     return map_rows(
-        counted.select("key.conv_id", "part", "count", "turns.role", "turns.text"),
+        stretches.select("conv_id", "part", "count", "turns.role", "turns.text"),
         render,
         "conv_id long, part long, parts long, text string, "
         "loss_spans array<struct<start: long, end: long>>",
     )
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part` and the `count` of its conversation, which is never gathered."""
+    # Nested, a null id joins like any other.
+    keyed = rows.withColumns({"key": F.struct("conv_id"), "opening": F.substring("text", 1, 32)})
+    order = ["place", "role", "opening"]
+    numbered = with_position(keyed, ["key"], order, "position", tie_breaks=["text"])
+    counted = lookup(numbered, keyed.groupBy("key").count(), "key")
+    return counted.withColumn("part", F.expr(f"position DIV {turns_per_part}"))
+
+
 def read_instruct_turns(text: str) -> Iterator[tuple[str, str]]:
     """The role and the text of each turn in a part that `INSTRUCT` rendered."""
     position = len("<s>") if text.startswith("<s>") else 0
@@ -148,7 +152,8 @@ def audit_instruct(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(learned)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    gathered = formatted.where("parts > 1").repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", "part").union(formatted.where("parts = 1"))
     return map_rows(
         in_order.select("conv_id", "text", "loss_spans.start", "loss_spans.end"),
         audit,
