@@ -13,12 +13,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.corpus import or_empty
+from martworks.llm.corpus import IdSet, or_empty
 from martworks.llm.warc_format import format_fields, format_record, gzip_member, resolve
 from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage import files
-from martworks.storage.scratch import Checkpoint
+from martworks.storage.scratch import materialize, releases_scratch
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1024**3
@@ -30,6 +30,7 @@ _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*)/?([^#]*))?")
 
 
+@releases_scratch
 def write_archives(
     pages: DataFrame,
     location: str,
@@ -57,7 +58,8 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     hashed = payloads.withColumn("content_key", F.unhex(F.sha2("payload", 256)))
-    revisits = Checkpoint(_revisits(hashed, min_revisit_bytes))
+    revisits = materialize(_revisits(hashed, min_revisit_bytes))
+    revisited = IdSet(revisits.select("page_id"))
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         def compressed(page: tuple) -> bytes:
@@ -66,19 +68,18 @@ def write_archives(
 
         return _write_files(map(compressed, rows), folder, archive_bytes)
 
-    marked = hashed.join(revisits.rows, ["page_id", "content_key"], "left")
-    captures = marked.select("page_id", "url", "payload", "original_id")
+    marked = revisited.inside(hashed).join(revisits, ["page_id", "content_key"], "left")
+    all_pages = revisited.outside(payloads).unionByName(marked, allowMissingColumns=True)
+    captures = all_pages.select("page_id", "url", "payload", "original_id")
     schema = "archive string, captures long, bytes long"
     map_rows(captures, write, schema).write.parquet(f"{folder}/_manifest")
-    revisits.release()
     return spark.read.schema(schema).parquet(f"{folder}/_manifest/*.parquet")
 
 
 def _revisits(hashed: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload is stored with another page, the `original_id`."""
-    keys = hashed.where(F.length("payload") >= min_bytes).select("page_id", "content_key")
-    # Both branches below read this one shuffle, so the payloads are hashed once.
-    keys = keys.dropna().distinct()
+    large = hashed.where(F.length("payload") >= min_bytes)
+    keys = materialize(large.select("page_id", "content_key").distinct())
     originals = keys.groupBy("content_key").agg(F.max("page_id").alias("original_id"))
     return lookup(keys, originals, "content_key").where("page_id < original_id")
 
