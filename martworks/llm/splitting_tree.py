@@ -4,17 +4,28 @@ The shards get the same numbers from each source as if all blocks had been shuff
 even stretches, but only counts are handled. A node of the tree covers a range of shards and holds,
 for each source, a run of consecutive slots. It draws how many of each run go to its lower half,
 and the upper half gets the rest, so every slot ends up in exactly one shard.
+
+A node's draw is divided between two halves of the sources, then between their halves, and so on.
+Each run is a row that carries the slot `counts` of the nested groups around its source, its own
+first. Draws follow from their seeds, so the rows of a node agree on them without ever meeting, and
+no task holds all sources.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.llm.corpus import let, uniform
+from martworks.functions.columns import named
+from martworks.llm.corpus import let, shuffle_partitions, uniform
+from martworks.operators.skew import lookup
 
-# The nodes are spread over the cluster anew after this many levels.
-LEVELS_PER_STAGE = 6
-# Outcomes further from the mean than this many deviations are rarer than a double can tell.
-TAIL_DEVIATIONS = 10
+# The runs are spread over the cluster anew after this many levels.
+LEVELS_PER_STAGE = 7
+# That so many trials in a row are rejected is rarer than a double can tell.
+TRIALS = 160
+# Proposals this widely spread cover every hypergeometric distribution.
+_HAT_SLOPE, _HAT_MARGIN = 2 * math.sqrt(2 / math.e), 3 - 2 * math.sqrt(3 / math.e)
 
 
 def deal_slots(quotas: DataFrame, slots: int, shards: int, seed: int) -> DataFrame:
@@ -22,82 +33,110 @@ def deal_slots(quotas: DataFrame, slots: int, shards: int, seed: int) -> DataFra
 
     `slots` is the sum of the quotas. The shards differ in size by at most one slot.
     """
-    run = F.expr("struct(source_number, 0L AS first, quota AS slots)")
-    nodes = (
-        quotas.where("quota > 0")
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
-        .selectExpr("0L AS low", f"{shards}L AS high", "runs")
-    )
-    halves = _halves(slots, shards, seed)
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(halves)).where("low < high")
-        if level % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2**level, "low")
-    return nodes.selectExpr("low AS shard", "inline(runs)").selectExpr(
-        "source_number", "explode(sequence(first, first + slots - 1)) AS slot", "shard"
+    runs, levels = _root_runs(quotas.where("quota > 0"), shards), (shards - 1).bit_length()
+
+    def descend(parts: Column, _level: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda run: _halves(run, slots, shards, seed)))
+
+    for done in range(0, levels, LEVELS_PER_STAGE):
+        steps = F.array_repeat(F.lit(0), min(LEVELS_PER_STAGE, levels - done))
+        parts = F.aggregate(steps, F.expr("array(struct(low, high, first, counts))"), descend)
+        spread = runs.repartition(shuffle_partitions(runs.sparkSession), "low", "source_number")
+        runs = spread.select("source_number", F.inline(parts))
+    return runs.selectExpr(
+        "source_number", "explode(sequence(first, first + counts[0] - 1)) AS slot", "low AS shard"
     )
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
     """How many marked items are among `draws` taken from `population` without replacement.
 
-    One pass over the possible counts gets each one's weight from the one before, and lets it
-    replace the choice so far in proportion to that weight.
+    This is the ratio-of-uniforms method (Stadlober, 1990), which takes a few trials at any size.
     """
+    least = F.greatest(F.lit(0), draws + marked - population)
+    most = F.least(marked, draws)
     share = marked / population
-    mean = draws * share
-    reach = TAIL_DEVIATIONS * (F.sqrt(mean * (1 - share) * (1 - draws / population)) + 1)
-    least = F.greatest(F.lit(0), draws + marked - population, F.floor(mean - reach))
-    most = F.least(marked, draws, F.ceil(mean + reach))
+    variance = draws * share * (1 - share) * (population - draws) / (population - 1)
+    mode = F.floor((draws + 1) / (population + 2) * (marked + 1))
+    # The marked and the unmarked items, drawn and not, if no marked one is drawn.
+    cells = F.array(F.lit(0), population - marked - draws, marked, draws)
+    urn = named(
+        least=least,
+        most=most,
+        cells=cells,
+        peak=_log_weight(cells, mode),
+        centre=draws * share + 0.5,
+        width=_HAT_SLOPE * F.sqrt(variance + 0.5) + _HAT_MARGIN,
+        seed=seed,
+    )
+    drawn = F.coalesce(let(F.struct(*urn), _first_accepted), mode)
+    return F.when(least == most, least).otherwise(drawn)
 
-    def state(weight: Column, total: Column, choice: Column) -> Column:
-        return F.struct(weight.alias("weight"), total.alias("total"), choice.alias("choice"))
 
-    def consider(before: Column, count: Column) -> Column:
-        total = before.total + before.weight
-        is_chosen = uniform(seed, count) * total < before.weight
-        unmarked_left = population - marked - draws + count + 1
-        growth = (marked - count) / (count + 1) * (draws - count) / unmarked_left
-        choice = F.when(is_chosen, count).otherwise(before.choice)
-        return state(before.weight * growth, total, choice)
+def _first_accepted(urn: Column) -> Column:
+    def attempt(accepted: Column, trial: Column) -> Column:
+        height, side = 1 - uniform(urn.seed, trial), uniform(urn.seed, -trial) - 0.5
 
-    start = state(F.lit(1.0), F.lit(0.0), least)
-    return F.aggregate(F.sequence(least, most), start, consider).choice
+        def judge(count: Column) -> Column:
+            is_likely = 2 * F.log(height) <= _log_weight(urn.cells, count) - urn.peak
+            return F.when(count.between(urn.least, urn.most) & is_likely, count)
 
+        return F.coalesce(accepted, let(F.floor(urn.centre + urn.width * side / height), judge))
 
-def _halves(slots: int, shards: int, seed: int) -> Column:
-    """The two children of a node; the upper one of a single shard is empty."""
-    low, high, runs = F.col("low"), F.col("high"), F.col("runs")
-    middle = F.shiftright(low + high + 1, 1)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(TRIALS)), F.lit(None).cast("long"), attempt)
 
-    def slots_up_to(end: Column) -> Column:
-        before, upto = (F.call_function("div", s * slots, F.lit(shards)) for s in (low, end))
-        return upto - before
 
-    def urn(population: Column, draws: Column, drawn: Column) -> Column:
-        return F.struct(population.alias("population"), draws.alias("draws"), drawn.alias("drawn"))
+def _log_weight(cells: Column, count: Column) -> Column:
+    """Up to a constant, the log probability of `count` marked draws, by Stirling's series."""
 
-    def draw(left: Column, run: Column) -> Column:
-        own_seed = F.xxhash64(F.lit(seed), low, high, run.source_number)
-        return let(
-            hypergeometric(left.population, run.slots, left.draws, own_seed),
-            lambda count: urn(
-                left.population - run.slots, left.draws - count, F.array_append(left.drawn, count)
-            ),
-        )
+    def less_log_factorial(total: Column, items: Column) -> Column:
+        z = F.greatest(items, F.lit(1)) + 1.0
+        return total - (z - 0.5) * F.log(z) + z - (1 / 12 - 1 / (360 * z * z)) / z
 
-    def part(run: Column, first: Column, count: Column) -> Column:
-        number = run.source_number.alias("source_number")
-        return F.struct(number, first.alias("first"), count.alias("slots"))
+    filled = F.transform(cells, lambda cell, at: cell + F.when(at < 2, 1).otherwise(-1) * count)
+    return F.aggregate(filled, F.lit(0.0), less_log_factorial)
 
-    def child(start: Column, end: Column, parts: Column) -> Column:
-        filled = F.filter(parts, lambda run: run.slots > 0)
-        return F.struct(start.alias("low"), end.alias("high"), filled.alias("runs"))
 
-    def children(drawn: Column) -> Column:
-        lower = F.zip_with(runs, drawn, lambda run, n: part(run, run.first, n))
-        upper = F.zip_with(runs, drawn, lambda run, n: part(run, run.first + n, run.slots - n))
-        return F.array(child(low, middle, lower), child(middle, high, upper))
+def _root_runs(quotas: DataFrame, shards: int) -> DataFrame:
+    """Each source's whole quota. `counts[h]` sums the sources that differ in their last h bits."""
+    last = quotas.agg(F.max("source_number")).first()[0] or 1
+    nested = quotas.selectExpr(
+        "source_number", "quota", f"explode(sequence(0, {last.bit_length()})) AS height"
+    ).withColumn("group", F.expr("shiftright(source_number, height)"))
+    groups = nested.groupBy("height", "group").agg(F.sum("quota").alias("slots"))
+    return (
+        lookup(nested, groups, ["height", "group"])
+        .groupBy("source_number")
+        .agg(F.expr("sort_array(collect_list(struct(height, slots))).slots AS counts"))
+        .selectExpr("source_number", "0L AS low", f"{shards}L AS high", "0L AS first", "counts")
+    )
 
-    full = urn(slots_up_to(high), slots_up_to(middle), F.array().cast("array<long>"))
-    return let(F.aggregate(runs, full, draw).drawn, children)
+
+def _halves(run: Column, slots: int, shards: int, seed: int) -> Column:
+    """The parts of a run in the two children of its node, less any without slots."""
+    source, low, high, counts = F.col("source_number"), run.low, run.high, run.counts
+    middle = F.shiftright(low + high + 1, 1)
+
+    def slots_before(shard: Column) -> Column:
+        return F.call_function("div", shard * slots, F.lit(shards))
+
+    def divide(drawn: Column, height: Column) -> Column:
+        population, own, draws = counts[height + 1], counts[height], drawn[0]
+        is_marked = F.bit_get(source, height) == 0
+        group = F.call_function("shiftright", source, height + 1)
+        marked = F.when(is_marked, own).otherwise(population - own)
+        group_seed = F.xxhash64(F.lit(seed), low, high, height, group)
+        return let(
+            hypergeometric(population, marked, draws, group_seed),
+            lambda count: F.array_prepend(drawn, F.when(is_marked, count).otherwise(draws - count)),
+        )
+
+    def children(drawn: Column) -> Column:
+        left = F.zip_with(counts, drawn, lambda count, taken: count - taken)
+        lower = named(low=low, high=middle, first=run.first, counts=drawn)
+        upper = named(low=middle, high=high, first=run.first + drawn[0], counts=left)
+        return F.filter(F.array(F.struct(*lower), F.struct(*upper)), lambda r: r.counts[0] > 0)
+
+    downwards = F.sequence(F.size(counts) - 2, F.lit(0))
+    lower_slots = slots_before(middle) - slots_before(low)
+    return let(F.aggregate(downwards, F.array(lower_slots), divide), children)

@@ -110,3 +110,15 @@ def test_the_tree_deals_each_slot_once_to_even_shards_as_a_full_shuffle_would(sp
     assert len(sizes) == shards and set(sizes.values()) == {98, 99}
     of_first = Counter(row.shard for row in dealt if row.source_number == 0).values()
     assert 0.7 < pvariance(of_first) / (98.5 * 0.6 * 0.4) < 1.3
+
+
+def test_the_tree_mixes_one_large_source_with_very_many_small_ones(spark):
+    sources, large, shards = 6_000, 3_000, 100
+    quota = F.when(F.col("id") == 77, large).otherwise(1).cast("long")
+    rows = spark.range(sources).select(F.col("id").alias("source_number"), quota.alias("quota"))
+    dealt = deal_slots(rows, sources + large - 1, shards, seed=0).collect()
+    assert len({row[:2] for row in dealt}) == len(dealt) == sources + large - 1
+    assert set(Counter(row.shard for row in dealt).values()) == {89, 90}
+    for is_counted in (lambda source: source == 77, lambda source: source % 2 == 0):
+        counted = Counter(row.shard for row in dealt if is_counted(row.source_number)).values()
+        assert 0.6 < pvariance(counted) / (90 * 2 / 9) < 1.5
