@@ -8,7 +8,9 @@
 
 Candidate pairs exist only inside a task. For classes, a tile returns one row per member, with its
 number of links and a spanning tree, so that a large group of near copies is never listed in pairs.
-Where only the classes are wanted, its members are not even compared once they are connected.
+Those of its members that lie close to one centre are not even compared: Jaccard distance is a
+metric, so they are all linked. Where only the classes are wanted, neither are any two members that
+are already connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,10 +19,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from martworks.functions.columns import union_all
 from martworks.llm.bayesian_minhash import BayesianMinHash
 from martworks.llm.corpus import (
     IdSet,
@@ -38,12 +41,14 @@ from martworks.storage.scratch import materialize, releases_scratch
 # A block holds about this many shingles, each document counting as at least a thousandth of them.
 BLOCK_SHINGLES = 1_000_000
 PAIRS_PER_PASS = 32_768
+# So many texts vote on the centre of their group. A poor centre costs time, but never a link.
+CENTRE_VOTERS = 15
 
 _BUCKET = ("bucket", "band")
 _TILE_KEY = (*_BUCKET, "first_block", "second_block")
 _SEAT = (
     "bucket long, band int, first_block long, second_block long, "
-    "block long, doc_id long, copies long, signature binary"
+    "block long, doc_id long, root long, copies long, signature binary"
 )
 _Report = Callable[["_Tile"], Iterator[tuple]]
 
@@ -91,8 +96,16 @@ class JaccardJoin:
         A class holds the documents that links connect, and is named by its least id. `n_links`
         counts the other documents that reach the threshold with this one, copies included.
         """
-        linked = self._connected(self._spanning_links(_in_all_tiles(self._bucket_members())))
-        return self._per_document(linked).selectExpr(
+        members = materialize(self._bucket_members())
+        crowded = members.where("blocks > 1")
+        if crowded.isEmpty():
+            found = self._spanning_links(_in_all_tiles(members))
+        else:
+            cliques = self._cliques(crowded)
+            whole = _in_all_tiles(_with_roots(members.where("blocks = 1"), cliques))
+            placed = union_all([whole, self._in_undecided_tiles(crowded, cliques)])
+            found = self._spanning_links(placed).unionByName(cliques)
+        return self._per_document(self._connected(found)).selectExpr(
             "doc_id", "class_id", "copies - 1 + coalesce(links, 0) AS n_links", "representative_id"
         )
 
@@ -113,7 +126,10 @@ class JaccardJoin:
         return self._per_document(linked).select("doc_id", "class_id")
 
     def _bucket_members(self) -> DataFrame:
-        """Each representative in each bucket that it shares, with the bucket's `blocks`."""
+        """Each representative in each bucket that it shares, with the bucket's `blocks`.
+
+        Members with the same `root` are never compared. At first each is its own.
+        """
         width = self._minhash.band_values * self._minhash.value_type.itemsize
         starts = range(1, 1 + self._minhash.bands * width, width)
         buckets = F.array(*(F.xxhash64(F.substring("signature", at, width)) for at in starts))
@@ -124,15 +140,40 @@ class JaccardJoin:
             .agg(F.count("*").alias("members"), self._blocks_for(F.col("weight")).alias("blocks"))
             .where("members > 1")
         )
-        return lookup(banded, shared, _BUCKET)
+        return lookup(banded, shared, _BUCKET).withColumn("root", F.col("doc_id"))
+
+    def _cliques(self, members: DataFrame) -> DataFrame:
+        """Each `node` close to a centre, with the least such as `root` and its `links` to them."""
+        least_similarity = (1 + self._minhash.threshold) / 2
+        sizes = self._sets.select("doc_id", "shingles", "copies")
+        followers = materialize(_with_pivots(members).join(sizes, "doc_id"))
+        compared = (
+            lookup(self._with_texts(followers), self._centres(followers), "pivot")
+            .where(F.least("size", "shingles") / F.greatest("size", "shingles") > least_similarity)
+            .select("doc_id", "pivot", "copies", "text", "centre")
+        )
+        measure = partial(_compare_with_centres, words=self._minhash.shingle_words)
+        schema = "node long, pivot long, copies long, similarity double"
+        measured = map_rows(compared, measure, schema)
+        close = materialize(measured.where(F.col("similarity") > least_similarity))
+        totals = close.groupBy("pivot").agg(F.expr("min(node) root"), F.expr("sum(copies) total"))
+        return lookup(close, totals, "pivot").selectExpr("node", "root", "total - copies AS links")
+
+    def _centres(self, followers: DataFrame) -> DataFrame:
+        """For each `pivot`, the `centre`: the shingles that most of its voting followers have."""
+        turn = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("doc_id")))
+        voters = followers.select("pivot", "doc_id", turn.alias("turn"))
+        votes = self._with_texts(voters.where(f"turn <= {CENTRE_VOTERS}")).select("pivot", "text")
+        count = partial(_majorities, words=self._minhash.shingle_words)
+        by_pivot = votes.repartition("pivot").sortWithinPartitions("pivot")
+        return materialize(map_rows(by_pivot, count, "pivot long, size long, centre binary"))
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.least(F.count(weight), F.ceil(F.sum(weight) / self._block_shingles))
 
     def _in_undecided_tiles(self, members: DataFrame, linked: DataFrame) -> DataFrame:
         """Put a bucket's largest class into blocks of its own, which meet only the other blocks."""
-        roots = lookup(members, linked.selectExpr("node AS doc_id", "root"), "doc_id", "left")
-        rooted = materialize(roots.withColumn("root", F.coalesce("root", "doc_id")))
+        rooted = materialize(_with_roots(members, linked))
         largest = (
             rooted.groupBy(*_BUCKET, "root")
             .count()
@@ -168,12 +209,14 @@ class JaccardJoin:
         return documents.withColumn("class_id", F.coalesce("root", "representative_id"))
 
     def _verify(self, placed: DataFrame, report: _Report, schema: str) -> DataFrame:
-        columns = [*_TILE_KEY, "block", "doc_id", "copies", "signature"]
+        columns = [*_TILE_KEY, "block", "doc_id", "root", "copies", "signature"]
         seats = placed.join(self._sets, "doc_id").select(*columns)
         paired = materialize(self._per_tile(seats, _keep_candidates, _SEAT))
-        texts = IdSet(paired.select("doc_id")).inside(self._docs)
-        with_texts = attach_documents(paired, texts).select(*columns, "document.text")
-        return self._per_tile(with_texts, report, schema)
+        return self._per_tile(self._with_texts(paired), report, schema)
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        texts = IdSet(rows.select("doc_id")).inside(self._docs)
+        return attach_documents(rows, texts).select(*rows.columns, "document.text")
 
     def _per_tile(self, seats: DataFrame, report: _Report, schema: str) -> DataFrame:
         minhash = self._minhash
@@ -201,6 +244,24 @@ def drop_near_copies(docs: DataFrame, minhash: BayesianMinHash = BayesianMinHash
     return drop_documents(docs, materialize(dropped))
 
 
+def _with_roots(members: DataFrame, linked: DataFrame) -> DataFrame:
+    known = linked.selectExpr("node AS doc_id", "root")
+    rooted = lookup(members.drop("root"), known, "doc_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """For each `doc_id`, the `pivot`: of all that it meets, the one that meets most others."""
+    meetings = members.groupBy("doc_id").agg(F.sum("members").alias("meetings"))
+    central = (
+        members.join(meetings, "doc_id")
+        .groupBy(*_BUCKET)
+        .agg(F.expr("max(struct(meetings, doc_id)) AS central"))
+    )
+    offered = lookup(members, central, _BUCKET)
+    return offered.groupBy("doc_id").agg(F.expr("max(central).doc_id AS pivot"))
+
+
 def _block(blocks: str) -> Column:
     """A member's block; it differs from band to band, so that blocks overlap across bands."""
     return F.pmod(F.xxhash64("doc_id", "band"), blocks)
@@ -227,6 +288,21 @@ def _sign(rows: Iterator[tuple], minhash: BayesianMinHash) -> Iterator[tuple]:
         yield doc_id, text_hash, set_key, len(shingles), minhash.signature(shingles)
 
 
+def _majorities(rows: Iterator[tuple], words: int) -> Iterator[tuple]:
+    for pivot, votes in groupby(rows, itemgetter(0)):
+        sets = [shingle_set(text, words) for _, text in votes]
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        centre = shingles[2 * counts > len(sets)]
+        yield pivot, len(centre), centre.tobytes()
+
+
+def _compare_with_centres(rows: Iterator[tuple], words: int) -> Iterator[tuple]:
+    for *facts, text, centre in rows:
+        own, other = shingle_set(text, words), np.frombuffer(centre, np.uint64)
+        common = len(np.intersect1d(own, other, assume_unique=True))
+        yield *facts, common / (len(own) + len(other) - common)
+
+
 class _Tile:
     """The seats of one tile, sorted by block. Pairs are arrays of positions among them."""
 
@@ -234,7 +310,8 @@ class _Tile:
         self.seats, self._minhash = seats, minhash
         _, self._band, first_block, second_block = seats[0][: len(_TILE_KEY)]
         columns = list(zip(*seats))[len(_TILE_KEY) :]
-        blocks, self.doc_ids, self.copies, self._signatures, *self._texts = columns
+        blocks, self.doc_ids, roots, self.copies, self._signatures, *self._texts = columns
+        self._roots = np.array(roots)
         self._first = np.arange(blocks.count(first_block))
         self._second = np.arange(len(seats) - blocks.count(second_block), len(seats))
 
@@ -247,7 +324,8 @@ class _Tile:
         for start in range(0, len(self._first), step):
             first = self._first[start : start + step, None]
             agree = keys.take(first, axis=1) == second_keys
-            rows, columns = np.nonzero((first < self._second) & agree[-1] & ~agree[:-1].any(axis=0))
+            undecided = (first < self._second) & (self._roots[first] != self._roots[self._second])
+            rows, columns = np.nonzero(undecided & agree[-1] & ~agree[:-1].any(axis=0))
             left, right = self._minhash.prune(matrix, start + rows, self._second[columns])
             if len(left):
                 yield left, right

@@ -57,6 +57,21 @@ def test_classes_are_whole_even_if_links_cross_blocks_and_no_ids_are_broadcast(
     assert_rows(found, [row[:2] for row in _classes_by_brute_force(texts)])
 
 
+def test_a_large_group_of_close_copies_is_counted_without_meeting_in_pairs(spark, monkeypatch):
+    seats, verify = [], JaccardJoin._verify
+
+    def count_seats(join, placed, *rest):
+        seats.append(placed.where("blocks > 1").count())
+        return verify(join, placed, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", count_seats)
+    base, size = prose(1, 120), 1500
+    texts = [(n, edited(base, n % 1400, 1)) for n in range(size)]
+    found = JaccardJoin(documents(spark, texts), block_shingles=6000).classes()
+    assert_rows(found.drop("representative_id"), [(n, 0, size - 1) for n in range(size)])
+    assert seats == [0]
+
+
 def test_links_between_representatives_come_once_with_their_exact_similarity(spark):
     texts = _crowded_texts()
     join = JaccardJoin(documents(spark, texts.items()), block_shingles=1500)
