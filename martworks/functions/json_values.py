@@ -5,6 +5,7 @@ These accessors give null unless the value has the JSON type that was asked for.
 """
 
 import json
+import re
 
 import pyarrow
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ _UNLIMITED = {
     "mode": "FAILFAST",
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
+# A string, or the start of one in a text that is cut off.
+_STRING = re.compile(r'"(?:[^"\\]|\\.)*+"?')
 
 
 def with_parsed_json(rows: DataFrame, text: str, parsed: str) -> DataFrame:
@@ -53,6 +56,12 @@ def _respelled(texts: Column) -> Column:
             return json.dumps(json.loads(text, parse_constant=refuse)) if text else None
         except json.JSONDecodeError:
             return None
+        except (RecursionError, ValueError):
+            # Too deep, or too long a number, to read on; but unpaired brackets prove it broken.
+            bare = _STRING.sub("", text)
+            if bare.count("[") == bare.count("]") and bare.count("{") == bare.count("}"):
+                raise
+            return None
 
     @F.arrow_udf("string")
     def respell_all(batch: pyarrow.Array) -> pyarrow.Array:

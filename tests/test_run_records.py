@@ -212,6 +212,13 @@ def test_valid_json_that_is_too_deep_to_read_fails_the_job(spark):
         with_upload_faults(uploads).collect()
 
 
+def test_a_cut_off_body_is_quarantined_however_deep_it_is_or_long_its_numbers_are(spark):
+    # Corrupted on purpose for this test.
+    bodies = ["[" * 10**5, "[" * 10**5 + '"' + "]" * 10**5, '{"results": [' + "1" * 5000]
+    uploads = table(spark, "run_shards", *(upload(1, "r", "t", body=body) for body in bodies))
+    assert_rows(with_upload_faults(uploads).select("reason"), [("not_json",)] * len(bodies))
+
+
 def test_only_a_single_complete_json_value_counts_as_json(spark):
     # Corrupted on purpose for this test.
     bodies = ["{} x", "{}{}", "{}]", "{},1", "{'a': 1}", '{"a": 1,}', '{"a": "b', " ", "[1", "NaN"]
