@@ -65,18 +65,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response, revisit or resource record with the request and metadata records that
     are concurrent to it, directly or through one another. Either side may state the link, and they
     may lie in different files. A companion of several captures goes to the one with the least id,
-    and a companion of none is a capture without `response`. Records that repeat an id count once.
-    Other types, such as warcinfo, belong to no capture.
+    and a companion of none is a capture without `response`. Records that repeat an id count once,
+    and are merged before their capture is gathered. Other types, such as warcinfo, are left out.
     """
     stored = Checkpoint(records.where(F.col("type").isin(*ANSWER_TYPES, *COMPANION_TYPES)))
     records, is_answer = stored.rows, F.col("type").isin(*ANSWER_TYPES)
     record = F.struct(*records.columns)
 
     def all_of(kind: str) -> Column:
-        return F.sort_array(F.array_distinct(F.collect_list(F.when(F.col("type") == kind, record))))
+        return F.sort_array(F.collect_list(F.when(F.col("record.type") == kind, F.col("record"))))
 
     companions = (
         records.where(~is_answer)
+        .groupBy("record_id")
+        .agg(F.min(record).alias("record"))
         .join(_owners(records), "record_id", "left")
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(all_of("request").alias("requests"), all_of("metadata").alias("metadata"))

@@ -95,6 +95,13 @@ def test_links_are_followed_either_way_across_files_and_through_companions(spark
     )
 
 
+def test_companions_that_repeat_an_id_count_once_even_if_they_differ(spark, tmp_path):
+    repeats = [_record("request", "asks", "a", block=b"%d" % (n % 3)) for n in range(3000)]
+    (tmp_path / "one.warc").write_bytes(b"".join([_record("response", "a"), *repeats]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert_rows(captures.select("capture_id", "requests.record_id"), [("<a>", ["<asks>"])])
+
+
 # Corrupted on purpose for this test.
 @pytest.mark.parametrize(
     "content",
