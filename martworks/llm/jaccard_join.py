@@ -2,7 +2,8 @@
 
 1. Documents with the same shingle set are merged into one representative.
 2. Representatives meet in a bucket for each MinHash band. A bucket too large for one task is cut
-   into blocks, and every two blocks make a tile, so no bucket is ever capped or skipped.
+   into blocks, and every two blocks make a tile, so no bucket is ever capped or skipped. Members
+   that only a common passage brought there, and that provably have no link in it, leave it first.
 3. Each tile prunes its pairs by their signatures. A pair belongs to the first band that it shares.
 4. Texts travel only to the tiles in which they still have a pair, to be compared exactly.
 
@@ -41,6 +42,7 @@ from martworks.storage.scratch import materialize, releases_scratch
 # A block holds about this many shingles, each document counting as at least a thousandth of them.
 BLOCK_SHINGLES = 1_000_000
 PAIRS_PER_PASS = 32_768
+SHINGLES_PER_ROW = 512
 # So many texts vote on the centre of their group. A poor centre costs time, but never a link.
 CENTRE_VOTERS = 15
 
@@ -96,7 +98,7 @@ class JaccardJoin:
         A class holds the documents that links connect, and is named by its least id. `n_links`
         counts the other documents that reach the threshold with this one, copies included.
         """
-        members = materialize(self._bucket_members())
+        members = self._bucket_members()
         crowded = members.where("blocks > 1")
         if crowded.isEmpty():
             found = self._spanning_links(_in_all_tiles(members))
@@ -115,7 +117,7 @@ class JaccardJoin:
         A first pass compares documents only within their blocks. In a second, those of a crowded
         bucket's largest class so far are compared with all its other members, but not each other.
         """
-        members = materialize(self._bucket_members())
+        members = self._bucket_members()
         own_block = _in_tiles(members, _block("blocks"), F.array("block"))
         found = self._spanning_links(own_block)
         linked, crowded = self._connected(found), members.where("blocks > 1")
@@ -135,12 +137,39 @@ class JaccardJoin:
         buckets = F.array(*(F.xxhash64(F.substring("signature", at, width)) for at in starts))
         weight = F.greatest("shingles", F.lit(self._block_shingles // 1000)).alias("weight")
         banded = self._sets.select("doc_id", weight, F.posexplode(buckets).alias("band", "bucket"))
+        members = self._in_shared_buckets(banded)
+        crowded = members.where("blocks > 1").select(*banded.columns)
+        if crowded.isEmpty():
+            return members
+        thinned = crowded.join(self._loners(crowded), "doc_id", "left_anti")
+        return members.where("blocks = 1").unionByName(self._in_shared_buckets(thinned))
+
+    def _in_shared_buckets(self, banded: DataFrame) -> DataFrame:
         shared = (
             banded.groupBy(*_BUCKET)
             .agg(F.count("*").alias("members"), self._blocks_for(F.col("weight")).alias("blocks"))
             .where("members > 1")
         )
-        return lookup(banded, shared, _BUCKET).withColumn("root", F.col("doc_id"))
+        return materialize(lookup(banded, shared, _BUCKET).withColumn("root", F.col("doc_id")))
+
+    def _loners(self, members: DataFrame) -> DataFrame:
+        """Each `doc_id` that cannot reach the threshold with any other of the members.
+
+        Its similarity to them is at most the share of its shingles that any of them has too.
+        """
+        texts = self._with_texts(members.select("doc_id").distinct())
+        list_shingles = partial(_list_shingles, words=self._minhash.shingle_words)
+        private = (
+            map_rows(texts, list_shingles, "doc_id long, hashes array<long>")
+            .selectExpr("doc_id", "explode(hashes) AS shingle")
+            .groupBy("shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("private"))
+        )
+        is_loner = F.expr("(shingles - private) / shingles") < self._minhash.threshold
+        return materialize(private.join(self._sets, "doc_id").where(is_loner).select("doc_id"))
 
     def _cliques(self, members: DataFrame) -> DataFrame:
         """Each `node` close to a centre, with the least such as `root` and its `links` to them."""
@@ -288,6 +317,13 @@ def _sign(rows: Iterator[tuple], minhash: BayesianMinHash) -> Iterator[tuple]:
         yield doc_id, text_hash, set_key, len(shingles), minhash.signature(shingles)
 
 
+def _list_shingles(rows: Iterator[tuple], words: int) -> Iterator[tuple]:
+    for doc_id, text in rows:
+        hashes = shingle_set(text, words).view(np.int64)
+        for start in range(0, len(hashes), SHINGLES_PER_ROW):
+            yield doc_id, hashes[start : start + SHINGLES_PER_ROW]
+
+
 def _majorities(rows: Iterator[tuple], words: int) -> Iterator[tuple]:
     for pivot, votes in groupby(rows, itemgetter(0)):
         sets = [shingle_set(text, words) for _, text in votes]

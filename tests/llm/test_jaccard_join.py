@@ -57,7 +57,9 @@ def test_classes_are_whole_even_if_links_cross_blocks_and_no_ids_are_broadcast(
     assert_rows(found, [row[:2] for row in _classes_by_brute_force(texts)])
 
 
-def test_a_large_group_of_close_copies_is_counted_without_meeting_in_pairs(spark, monkeypatch):
+@pytest.fixture
+def crowded_seats(monkeypatch) -> list[int]:
+    """For each round of comparisons, how many seats the tiles of crowded buckets have."""
     seats, verify = [], JaccardJoin._verify
 
     def count_seats(join, placed, *rest):
@@ -65,11 +67,29 @@ def test_a_large_group_of_close_copies_is_counted_without_meeting_in_pairs(spark
         return verify(join, placed, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_verify", count_seats)
+    return seats
+
+
+def test_a_large_group_of_close_copies_is_counted_without_meeting_in_pairs(spark, crowded_seats):
     base, size = prose(1, 120), 1500
     texts = [(n, edited(base, n % 1400, 1)) for n in range(size)]
     found = JaccardJoin(documents(spark, texts), block_shingles=6000).classes()
     assert_rows(found.drop("representative_id"), [(n, 0, size - 1) for n in range(size)])
-    assert seats == [0]
+    assert crowded_seats == [0]
+
+
+def test_texts_that_share_only_a_passage_do_not_meet_in_pairs(spark, crowded_seats):
+    passage = " ".join(f"w{number}" for number in range(84))
+
+    def with_own_words(doc_id: int, count: int) -> str:
+        return " ".join([passage, *(f"d{doc_id}x{number}" for number in range(count))])
+
+    # The passage alone has 80 shingles, so 20 further words lie right at the threshold.
+    texts = {n: with_own_words(n, {0: 0, 1: 20}.get(n, 21)) for n in range(600)}
+    found = JaccardJoin(documents(spark, texts.items()), block_shingles=400).classes()
+    assert_rows(found.drop("representative_id"), _classes_by_brute_force(texts))
+    assert_rows(found.where("n_links > 0").select("doc_id"), [(0,), (1,)])
+    assert crowded_seats == [0]
 
 
 def test_links_between_representatives_come_once_with_their_exact_similarity(spark):
