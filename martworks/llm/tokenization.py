@@ -17,7 +17,7 @@ from martworks.storage import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Encoding takes about 15 bytes for each character of a batch.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 BATCH_TEXTS = 50_000
 
 # How byte-level BPE tokenizers split a text into words before merging. They also part the last
@@ -163,7 +163,5 @@ def load_encoder(
                 yield from _encoder(definition.value).encode(batch)
                 batch, chars = [], 0
         yield from _encoder(definition.value).encode(batch)
-        # The worker lives on and serves other jobs.
-        pa.default_memory_pool().release_unused()
 
     return encode

@@ -1,6 +1,8 @@
 """Running this package's Python code on the executors, with rows travelling as Arrow."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -21,6 +23,9 @@ from martworks.storage.scratch import shared_folder
 # A task holds no more than this as Python objects at a time, unless a single row is larger.
 SLICE_ROWS = 2048
 SLICE_BYTES = 4 * 1024**2
+# Spark's default of 64 MB is held several times over, and all of it outside the JVM's heap.
+BATCH_BYTES = 2 * 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
@@ -41,24 +46,32 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless it has a bound of its own."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition, in its order, through a generator from tuples to tuples."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(transform(_tuples(batches))):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, declared)
 
 
 def map_values(function: Callable[[Any], Any], values: Column | str, result_type: str) -> Column:
     """Apply a function to each value of a column, nulls included."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     declared = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(declared)
 
@@ -68,6 +81,13 @@ def map_values(function: Callable[[Any], Any], values: Column | str, result_type
     return F.arrow_udf(run, declared)(values)
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = min(SLICE_ROWS, 1 + batch.num_rows * SLICE_BYTES // (batch.nbytes + 1))
