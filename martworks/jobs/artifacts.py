@@ -15,7 +15,7 @@ from martworks.operators.runs import artifacts, documents
 from martworks.operators.runs.shards import latest_uploads
 from martworks.operators.skew import last_per_key, lookup
 from martworks.sources.tables import from_records
-from martworks.storage import files
+from martworks.storage import files, mounted
 from martworks.storage.keyed import KeyedTable, near_keys
 from martworks.storage.scratch import checkpointed, materialize
 
@@ -33,6 +33,12 @@ def _folder_name() -> Column:
     return F.when(F.col("project") == "", "~").otherwise(F.translate(escaped, "%", "~"))
 
 
+def _folder(project_folder: Column | str) -> Column:
+    """Where a `publication` of a `document` lies below the root."""
+    pattern = "/".join(f"{level}=%s" for level in _FOLDERS)
+    return F.format_string(pattern, project_folder, "document", "publication").alias("folder")
+
+
 class ArtifactStore:
     """The artifacts under `root`. A small table there records the publishes that were completed."""
 
@@ -87,6 +93,14 @@ class ArtifactStore:
         return last_per_key(documents.good_runs(shards), ["project"], "last_upload_id")
 
     def _current_lines(self) -> DataFrame:
+        if path := mounted.mount_path(self._spark, self._root):
+            names = F.explode(F.lit(list(artifacts.DOCUMENTS)))
+            current = self.projects().withColumn("document", names)
+            folders = current.select("project", "document", _folder(_folder_name()))
+            return mounted.read_lines(folders, path)
+        return self._scanned_lines()
+
+    def _scanned_lines(self) -> DataFrame:
         projects, folders = self.projects(), files.list_folders(self._spark, self._root)
         if not any(name.startswith("project=") for name in folders):
             return from_records(self._spark, [], f"{_LINES}, place BIGINT")
@@ -98,5 +112,7 @@ class ArtifactStore:
         lines = self._spark.read.schema(_LINES).text(self._root)
         lines = lines.where(near_keys(projects, "publication")).withColumn("place", place)
         wanted = projects.select("*", _folder_name().alias("folder"))
-        found = lines.withColumnRenamed("project", "folder")
+        # Spark would start a task for every few files, however small they are.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        found = lines.withColumnRenamed("project", "folder").coalesce(tasks)
         return lookup(found, wanted, ["folder", "publication"])

@@ -195,6 +195,34 @@ def test_a_missing_or_damaged_artifact_is_an_error(spark, tmp_path):
             store.read()
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_many_small_documents_are_read_by_few_tasks(spark, tmp_path, is_mounted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./away", tmp_path.as_uri())
+    store = ArtifactStore(session, f"{tmp_path if is_mounted else 'viewfs://far/away'}/a b")
+    names = [f"p/{number}" for number in range(12)]
+    uploads = [upload(n, "r", "a", result("m"), project=name) for n, name in enumerate(names)]
+    nodes, crawls = table(session, "manifest_nodes"), table(session, "catalog_crawls")
+    store.publish(table(session, "run_shards", *uploads), nodes, crawls)
+
+    contents = store.read()
+    assert len(contents.inputFiles()) <= 2
+    assert_rows(artifacts.artifact_report(contents), [(name, "r", 1, 0, 0, 0) for name in names])
+
+
+def test_an_artifact_that_is_still_json_but_fails_its_checksum_is_an_error(spark, tmp_path):
+    store = ArtifactStore(spark, str(tmp_path))
+    uploads = table(spark, "run_shards", upload(1, "r", "a", result("m1")))
+    store.publish(uploads, table(spark, "manifest_nodes"), table(spark, "catalog_crawls"))
+    (file,) = _artifact_files(tmp_path, "p", "run_results.json")
+    # Corrupted on purpose for this test.
+    file.write_text(file.read_text().replace("m1", "m2"))
+    with pytest.raises(BrokenArtifactError, match="run_results.json of 'p'"):
+        store.read()
+
+
 def test_a_repeated_key_or_a_huge_string_keeps_its_results_and_blocks_the_run(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     repeated = '{"metadata": {}, "args": {}, "results": [{"status": "pass", "status": "error"}]}'
