@@ -62,9 +62,7 @@ class ArtifactStore:
             placed = lines.withColumns({"project": _folder_name(), "publication": publication})
             # Written out, the lines are not computed a second time to find the ranges of the sort.
             with checkpointed(placed) as unordered:
-                ordered = unordered.orderBy(*_FOLDERS, *artifacts.LINE_ORDER)
-                writer = ordered.select(*_FOLDERS, "line").write.partitionBy(*_FOLDERS)
-                writer.mode("append").text(self._root)
+                self._write(unordered.orderBy(*_FOLDERS, *artifacts.LINE_ORDER))
             self._current.upsert(runs.withColumn("publication", publication))
         self._current.changes.discard_superseded(keep_versions=2)
 
@@ -92,6 +90,13 @@ class ArtifactStore:
     def _newest_good_runs(shards: DataFrame) -> DataFrame:
         return last_per_key(documents.good_runs(shards), ["project"], "last_upload_id")
 
+    def _write(self, ordered: DataFrame) -> None:
+        if path := mounted.mount_path(self._spark, self._root):
+            mounted.write_lines(ordered.select(_folder("project"), "line"), path)
+        else:
+            writer = ordered.select(*_FOLDERS, "line").write.partitionBy(*_FOLDERS)
+            writer.mode("append").text(self._root)
+
     def _current_lines(self) -> DataFrame:
         if path := mounted.mount_path(self._spark, self._root):
             names = F.explode(F.lit(list(artifacts.DOCUMENTS)))

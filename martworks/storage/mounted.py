@@ -1,4 +1,4 @@
-"""Very many folders of text on a mounted file system, read by the tasks themselves.
+"""Very many folders of text on a mounted file system, written and read by the tasks themselves.
 
 Spark's own sources are made for large files. For each small one, its writer may start several
 processes to set permissions, and its reader lists it on the driver and plans megabytes of work.
@@ -6,15 +6,20 @@ The files here are the same: lines of UTF-8 in numbered parts, each with Hadoop'
 """
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.workers import map_rows
 from martworks.storage import files
+from martworks.storage.scratch import checkpointed
 
 _CHECKSUM_MAGIC = b"crc\0"
 _BYTES_PER_CHECKSUM = 512
@@ -26,6 +31,48 @@ def mount_path(spark: SparkSession, location: str) -> Path | None:
     return Path(path) if scheme == "file" else None
 
 
+def write_lines(lines: DataFrame, root: Path) -> None:
+    """Write each `line` into its new `folder` below `root`. The rows must be sorted by folder.
+
+    A folder gets one part from each task that has lines of it. No part is moved to its place before
+    all are written, and those of failed attempts never are.
+    """
+    staging = files.OwnFolder(lines.sparkSession, f"file:{root}", "_drafts")
+    staging_path = root / staging.name
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        attempt = staging_path / uuid.uuid4().hex
+        attempt.mkdir(parents=True)
+        name = f"part-{TaskContext.get().partitionId():06}.txt"
+        for number, (folder, group) in enumerate(groupby(rows, itemgetter(0))):
+            draft = attempt / str(number)
+            with draft.open("w", encoding="utf-8", newline="\n") as out:
+                out.writelines(f"{line}\n" for _, line in group)
+            _checksum_file(draft).write_bytes(_checksums(draft, _BYTES_PER_CHECKSUM))
+            yield str(draft), str(root / folder / name)
+
+    try:
+        written = map_rows(lines.select("folder", "line"), write, "draft STRING, part STRING")
+        with checkpointed(written) as drafts:
+            map_rows(drafts, _move_parts, "part STRING").write.save(format="noop", mode="append")
+    finally:
+        staging.remove()
+
+
+def _move_parts(drafts: Iterator[tuple]) -> Iterator[tuple]:
+    for names in drafts:
+        draft, part = map(Path, names)
+        part.parent.mkdir(parents=True, exist_ok=True)
+        for source, target in ((_checksum_file(draft), _checksum_file(part)), (draft, part)):
+            try:
+                source.rename(target)
+            except FileNotFoundError:
+                # Another attempt of this task may have moved it already.
+                if not target.exists():
+                    raise
+        yield (str(part),)
+
+
 def read_lines(folders: DataFrame, root: Path) -> DataFrame:
     """Each row once for every `line` in its `folder` below `root`, with a `place` that orders them.
 
