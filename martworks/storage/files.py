@@ -94,8 +94,9 @@ class OwnFolder:
 
     def remove(self, subfolder: str | None = None) -> None:
         """Remove the whole folder, or one of the folders directly in it."""
-        if subfolder and subfolder not in list_folders(self._spark, self.location):
-            raise FileNotFoundError(f"{self.location} holds no folder {subfolder!r}")
         location = f"{self.location}/{subfolder}" if subfolder else self.location
         system, path = _resolve(self._spark, location)
+        # A path is normalized, so one that leads anywhere else ends in another name.
+        if subfolder and not (path.getName() == subfolder and system.isDirectory(path)):
+            raise FileNotFoundError(f"{self.location} holds no folder {subfolder!r}")
         system.delete(path, True)

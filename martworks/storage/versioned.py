@@ -222,10 +222,10 @@ class VersionedTable:
     def discard_superseded(self, keep_versions: int = 1) -> None:
         """Remove the folders written by this very object that recent versions no longer use."""
         used = self._recent_folders(keep_versions)
-        for folder in [folder for folder in self._written if folder not in used]:
-            own, subfolder = self._written.pop(folder)
-            shared = any(other is own for other, _ in self._written.values())
-            own.remove(subfolder if shared else None)
+        unused = [self._written.pop(folder) for folder in self._written.keys() - used]
+        shared = {own for own, _ in self._written.values()}
+        for own, subfolder in {(own, part if own in shared else None) for own, part in unused}:
+            own.remove(subfolder)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that recent versions don't use, for the storage's own cleanup to expire.

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from martworks.jobs.log_templates import TemplateStore
 from martworks.operators.logs import search
 from martworks.plans import logs, logs_sql
 from martworks.sources.tables import read_table, stream_table
+from martworks.storage import files
 from martworks.storage.metastore import Schema
 from martworks.storage.versioned import MAX_FOLDERS
 from martworks.streaming.logs import IndexSink, JsonLineSink
@@ -122,6 +124,20 @@ def test_an_index_larger_than_the_target_is_merged_into_several_files(spark, med
     assert_rows(indexes.read(), events.collect())
 
 
+@pytest.mark.parametrize("hours", [24, 25])
+def test_merged_appends_are_removed_without_a_listing_for_each(spark, tmp_path, monkeypatch, hours):
+    times = [datetime(2024, 3, 1) + timedelta(hours=hour) for hour in range(hours)]
+    events = table(spark, "log_events", *({"event_id": 1, "received_at": time} for time in times))
+    indexes = LogIndexes(spark, str(tmp_path))
+    indexes.append_by_hour(events)
+
+    monkeypatch.setattr(files, "list_folders", Mock(wraps=files.list_folders))
+    assert indexes.merge_small_files() == ["logs-2024.03.01"]
+    assert files.list_folders.call_count == 1
+    assert indexes.unused_folders() == []
+    assert_rows(indexes.read(), events.collect())
+
+
 def test_compaction_leaves_one_file_per_small_index_with_the_same_contents(spark, awkward_dir):
     report = logs.log_index_compaction(spark, awkward_dir)
     assert report.where("files_after <> 1 OR files_before < append_count").isEmpty()
