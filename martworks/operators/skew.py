@@ -9,6 +9,7 @@ from martworks.functions.measures import mean, or_zero, sums
 from martworks.storage.scratch import materialize
 
 ROWS_PER_BLOCK = 256
+ROWS_PER_SHARE = 100_000
 # The largest keys get salts. Where even more are large, none holds a share that matters.
 SALTED_KEYS = 10_000
 
@@ -41,14 +42,35 @@ def lookup(
 
     Spark splits a skewed partition only if the join has shuffles of its own, and not if it shares
     its partitioning with an aggregate on the same key before or after it. Joining on the key's hash
-    as well as on the key rules that sharing out.
+    as well as on the key rules that sharing out. Integer keys sort as fast as their hash, so they
+    carry only a flag made from it, which adds next to nothing to a compressed shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
     types = [[dict(side.dtypes)[key] for key in keys] for side in (rows, summary)]
     if types[0] != types[1]:
         raise TypeError(f"Keys {keys} hash differently as {types[0]} and as {types[1]}")
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash, columns = F.xxhash64(*keys), ["_key_hash", *keys]
+    if set(types[0]) <= {"int", "bigint"}:
+        key_hash, columns = key_hash == 0, [*keys, "_key_hash"]
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
+    return left.join(right, columns, how).drop("_key_hash")
+
+
+def with_share(rows: DataFrame, key: str, value: str, sizes: DataFrame) -> DataFrame:
+    """Add `share`, which divides a large key's rows so that those of equal `value` stay together.
+
+    The set of values in a share is small enough to collect, and the sizes of these sets add up to
+    the key's distinct count. `sizes` has two columns: each key, and its number of rows.
+    """
+    large = (
+        sizes.toDF("_large", "_rows")
+        .where(F.col("_rows") > ROWS_PER_SHARE)
+        .orderBy(F.desc("_rows"), "_large")
+        .limit(SALTED_KEYS)
+    )
+    shares = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SHARE), F.lit(1))
+    sized = rows.join(F.broadcast(large), F.col(key).eqNullSafe(F.col("_large")), "left")
+    return sized.select(*rows.columns, F.pmod(F.xxhash64(value), shares).alias("share"))
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

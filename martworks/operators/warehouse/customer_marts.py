@@ -22,6 +22,7 @@ from martworks.functions.measures import (
     weight_of,
     weighted_sum,
 )
+from martworks.operators.skew import with_share
 from martworks.operators.warehouse.sales import (
     customer_lines,
     geography_of,
@@ -131,18 +132,28 @@ def customer_lifetime_value(
     nations: DataFrame,
     regions: DataFrame,
 ) -> DataFrame:
-    """Spend, order frequency and variety per customer, those without orders included.
-
-    Distinct parts and suppliers don't add up over orders, so they are counted on narrow rows of
-    their own. Spark shuffles those by value as well as by customer, which spreads a large one.
-    """
-    counts = [F.count_distinct(column).alias(name) for name, column in VARIETY.items()]
-    variety = lines.join(orders, "order_id").groupBy("customer_id").agg(*counts)
-    totals = customer_totals(lines, orders).join(variety, "customer_id", "left")
+    """Spend, order frequency and variety per customer, those without orders included."""
+    totals = customer_totals(lines, orders).join(_variety(lines, orders), "customer_id", "left")
     profiles = customer_profiles(customers, nations, regions)
     return present_customers(profiles.join(totals, "customer_id", "left"))
 
 
+def _variety(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct parts and suppliers per customer.
+
+    They don't add up over orders, so they travel as sets, which a large customer divides by value.
+    """
+    sizes = orders_with_totals(lines, orders).groupBy("customer_id").agg(*sums("line_count"))
+    ids = F.posexplode(F.array(*VARIETY.values())).alias("kind", "id")
+    bought = lines.join(orders, "order_id").select("customer_id", ids)
+    counts = [
+        F.size(F.collect_set(F.when(F.col("kind") == kind, F.col("id")))).alias(name)
+        for kind, name in enumerate(VARIETY)
+    ]
+    shares = with_share(bought, "customer_id", "id", sizes).groupBy("customer_id", "share")
+    return shares.agg(*counts).groupBy("customer_id").agg(*sums(*VARIETY))
+
+
 def customer_profiles(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     return with_geography(customers, nations, regions).select(
         "customer_id",
@@ -217,16 +228,21 @@ def shipping_totals(
     regions: DataFrame,
 ) -> DataFrame:
     spans = {name: days_between(*dates) for name, dates in SHIPPING_SPANS.items()}
+    # Flags and short spans take less room in the join's shuffle than the columns they come from.
+    own_spans = {name: spans[name] for name in spans if "order_date" not in SHIPPING_SPANS[name]}
+    spans |= {name: F.col(name) for name in own_spans}
+    facts = named(**own_spans, late=is_late(), returned=is_returned(), net=net_revenue())
+    shipments = lines.select("order_id", "ship_date", "quantity", *facts, "ship_mode")
     return (
-        with_geography(customer_lines(lines, orders, customers), nations, regions)
+        with_geography(customer_lines(shipments, orders, customers), nations, regions)
         .groupBy("ship_mode", *geography_of("customer"))
         .agg(
             *named(
                 shipment_count=F.count("*"),
                 total_quantity_shipped=F.sum("quantity"),
-                net_revenue=F.sum(net_revenue()),
-                late_deliveries=F.count_if(is_late()),
-                returned_items=F.count_if(is_returned()),
+                net_revenue=F.sum("net"),
+                late_deliveries=F.count_if("late"),
+                returned_items=F.count_if("returned"),
             ),
             *(F.sum(days).alias(f"{name}_sum") for name, days in spans.items()),
             *(F.count(days).alias(f"{name}_count") for name, days in spans.items()),

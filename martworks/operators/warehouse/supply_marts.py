@@ -13,11 +13,12 @@ from martworks.functions.measures import (
     net_revenue,
     or_zero,
     ratio,
+    sums,
     weight_of,
     weighted_mean,
     weighted_sum,
 )
-from martworks.operators.skew import lookup
+from martworks.operators.skew import lookup, with_share
 from martworks.operators.warehouse.sales import (
     CATEGORY,
     PAIR,
@@ -34,8 +35,6 @@ def _sales_per_pair(lines: DataFrame) -> DataFrame:
             line_count=F.count("*"),
             quantity=F.sum("quantity"),
             net_revenue=F.sum(net_revenue()),
-            price_sum=F.sum("extended_price"),
-            price_count=F.count("extended_price"),
             discount_sum=F.sum("discount"),
             discount_count=F.count("discount"),
         )
@@ -54,32 +53,42 @@ def supplier_performance(
     nations: DataFrame,
     regions: DataFrame,
 ) -> DataFrame:
-    """Orders, revenue, supply cost and stock per supplier that has sold something it offers."""
-    offered = offer_totals(offers, *PAIR)
-    orders = (
-        lookup(lines, offered.select(*PAIR), PAIR)
-        .groupBy("supplier_id")
-        .agg(F.count_distinct("order_id").alias("orders_fulfilled"))
-    )
-    totals = (
-        offered.join(_sales_per_pair(lines), PAIR)
+    """Orders, revenue, supply cost and stock per supplier that has sold something it offers.
+
+    The lines are shuffled once, to meet their offers. Their orders then travel on as sets.
+    """
+    sold = lookup(lines, offer_totals(offers, *PAIR), PAIR)
+    additive = {
+        "orders_fulfilled": F.size(F.collect_set("order_id")),
+        "total_quantity_supplied": weighted_sum("quantity", "offer_count"),
+        "total_revenue": weighted_sum("extended_price", "offer_count"),
+        "net_revenue": weighted_sum(net_revenue(), "offer_count"),
+    }
+    figures = (
+        with_share(sold, "supplier_id", "order_id", lines.groupBy("supplier_id").count())
+        .groupBy("supplier_id", "share")
+        .agg(
+            *named(
+                **additive,
+                price_count=weight_of("extended_price", "offer_count"),
+                least_cost=F.min("least_cost"),
+            ),
+            *sums("cost_sum", "cost_count", "stock"),
+        )
         .groupBy("supplier_id")
         .agg(
+            *sums(*additive),
             *named(
-                total_quantity_supplied=weighted_sum("quantity", "offer_count"),
-                total_revenue=weighted_sum("price_sum", "offer_count"),
-                net_revenue=weighted_sum("net_revenue", "offer_count"),
-                avg_item_price=_mean_of("price", "offer_count"),
+                avg_item_price=ratio(F.sum("total_revenue"), F.sum("price_count")),
                 min_supply_cost=F.min("least_cost"),
-                avg_supply_cost=_mean_of("cost", "line_count"),
-                total_available_quantity=F.expr("sum(stock * line_count)"),
-            )
+                avg_supply_cost=ratio(F.sum("cost_sum"), F.sum("cost_count")),
+                total_available_quantity=F.sum("stock"),
+            ),
         )
     )
     profiles = with_geography(suppliers, nations, regions).select(
         "supplier_id", "supplier_name", *geography_of("supplier")
     )
-    figures = orders.join(totals, "supplier_id")
     return decimals_as_doubles(profiles.join(figures, "supplier_id"))
 
 

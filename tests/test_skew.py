@@ -74,6 +74,24 @@ def test_marts_split_the_join_of_a_hot_order_or_customer(rows, medium_dir, capsy
     assert re.search(r"skew=true\) \[(order|customer)_id", capsys.readouterr().out)
 
 
+def test_shares_divide_only_a_large_key_and_keep_equal_values_together(rows, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 500)
+    shared = skew.with_share(rows, "key", "value", rows.groupBy("key").count())
+    shares = shared.groupBy("key").agg(F.count_distinct("share").alias("shares"))
+    assert_rows(shares.where("shares > 1"), [(-1, 8)])
+    assert shared.drop("id").distinct().count() == rows.drop("id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["customer_lifetime_value", "supplier_performance"])
+def test_marts_count_distinct_ids_without_shuffling_a_row_each(rows, small_dir, monkeypatch, name):
+    inputs = read_staged(rows.sparkSession, small_dir, *MARTS[name].reads)
+    mart = MARTS[name].compute(*inputs)
+    per_id = r"hashpartitioning\((customer_id#\d+L, [^)]*part_id|supplier_id#\d+L, order_id)"
+    assert not re.search(per_id, plan_of(mart))
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 5)
+    assert_rows(MARTS[name].compute(*inputs), mart.collect())
+
+
 def test_lookup_refuses_keys_of_different_types(rows):
     with pytest.raises(TypeError):
         skew.lookup(rows, rows.selectExpr("int(key) AS key"), "key")
