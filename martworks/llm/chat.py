@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from martworks.llm.chat_template import Template
 from martworks.llm.corpus import IdSet, or_empty
-from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup, with_position
+from martworks.workers import map_rows
 
 TURNS_PER_PART = 256
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)

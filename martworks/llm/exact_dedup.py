@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from martworks.llm.corpus import drop_documents, or_empty
-from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage import files
 from martworks.storage.scratch import materialize, scratch_folder
+from martworks.workers import map_rows
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 KEY_BITS = 63

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martworks.llm.shingles import SHINGLE_WORDS, fixed_random, scramble, shingle_set
-from martworks.llm.workers import map_values
+from martworks.workers import map_values
 
 
 @dataclass(frozen=True)

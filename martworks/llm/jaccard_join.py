@@ -34,10 +34,10 @@ from martworks.llm.corpus import (
     shuffle_partitions,
 )
 from martworks.llm.shingles import shingle_set
-from martworks.llm.workers import map_rows
 from martworks.operators.lineage.graph import component_roots
 from martworks.operators.skew import lookup
 from martworks.storage.scratch import materialize, releases_scratch
+from martworks.workers import map_rows
 
 # A block holds about this many shingles, each document counting as at least a thousandth of them.
 BLOCK_SHINGLES = 1_000_000

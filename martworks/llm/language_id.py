@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from martworks.llm.corpus import uniform
 from martworks.llm.shingles import lower_case_stretches
-from martworks.llm.workers import map_rows, map_values
 from martworks.sources.tables import from_records
 from martworks.storage.scratch import Checkpoint
+from martworks.workers import map_rows, map_values
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000

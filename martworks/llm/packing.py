@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.tokenization import load_encoder
-from martworks.llm.workers import map_rows
 from martworks.storage.scratch import materialize
+from martworks.workers import map_rows
 
 SHARD_PIECES = 8192
 _PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.warc_format import Fields, parse_fields, read_archive
-from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage.scratch import Checkpoint, materialize
+from martworks.workers import map_rows
 
 ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from martworks.llm.corpus import IdSet, or_empty
 from martworks.llm.warc_format import format_fields, format_record, gzip_member, resolve
-from martworks.llm.workers import map_rows
 from martworks.operators.skew import lookup
 from martworks.storage import files
 from martworks.storage.scratch import materialize, releases_scratch
+from martworks.workers import map_rows
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1024**3

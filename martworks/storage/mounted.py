@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.workers import map_rows
 from martworks.storage import files
 from martworks.storage.scratch import checkpointed
+from martworks.workers import map_rows
 
 _CHECKSUM_MAGIC = b"crc\0"
 _BYTES_PER_CHECKSUM = 512

@@ -1,6 +1,6 @@
 """Rows reach the Python workers whole, and in batches of bounded size."""
 
-from martworks.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, map_rows
+from martworks.workers import BATCH_BYTES, BATCH_BYTES_SETTING, map_rows
 
 
 def test_long_texts_travel_in_small_batches(spark):
