@@ -1,6 +1,7 @@
 """Building the warehouse: raw tables become staging views, and those become mart tables."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql.types import StructType
 from martworks.functions.columns import named, union_all
 from martworks.functions.measures import reported_total
 from martworks.operators.warehouse import glossary, quality
-from martworks.operators.warehouse.models import LAYERS, MARTS, MODELS, models_read_by
+from martworks.operators.warehouse.models import LAYERS, MARTS, MODELS, SUBTOTALS, models_read_by
 from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.session import concurrently
 from martworks.sources.tables import casts_to, catalog_table, table_location, verified_schema
 from martworks.storage.metastore import Schema
+from martworks.storage.scratch import checkpointed
 from martworks.storage.versioned import VersionedTable
 
 
@@ -52,17 +54,30 @@ class Warehouse:
         for layer in LAYERS:
             concurrently(self.spark, self.build_model, [name for name in layer if name in wanted])
 
-    def build_model(self, name: str) -> None:
+    def build_marts(self, instead: Mapping[str, DataFrame] | None = None) -> None:
+        """Build all marts from the staging views, or from frames that stand `instead` of some.
+
+        Their common subtotals are computed once, and kept in the scratch folder meanwhile.
+        """
+        frames = dict(instead or {})
+        with ExitStack() as kept:
+            for name in SUBTOTALS:
+                frames[name] = kept.enter_context(checkpointed(self.compute(name, frames)))
+            concurrently(self.spark, lambda mart: self.build_model(mart, frames), MARTS)
+
+    def build_model(self, name: str, instead: Mapping[str, DataFrame] | None = None) -> None:
         """Build a single model; the models it reads must exist."""
         if name in MARTS:
-            self.publish(name, self.compute(name))
+            self.publish(name, self.compute(name, instead))
         else:
             self.register(name)
 
-    def compute(self, mart: str, instead: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """A mart's rows from the staging views, or from frames that stand `instead` of some."""
-        inputs = {model: self.read(model) for model in MARTS[mart].reads} | dict(instead or {})
-        return MARTS[mart].compute(*map(inputs.get, MARTS[mart].reads))
+    def compute(self, name: str, instead: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The rows of a mart or subtotal. Frames may stand `instead` of views and subtotals."""
+        step = (MARTS | SUBTOTALS)[name]
+        inputs = {model: self.read(model) for model in step.reads} | dict(instead or {})
+        ready = {step.subtotal: inputs.get(step.subtotal)} if step.subtotal else {}
+        return step.compute(*map(inputs.get, step.reads), **ready)
 
     def publish(self, mart: str, rows: DataFrame) -> None:
         """Make `rows` a mart's next version. If writing or switching fails, no version is added."""

@@ -5,6 +5,9 @@ presents them. The incremental and streaming versions of the marts share both pa
 
 The measures are defined over the fully joined lines, so an order's recorded price weighs in a
 mean as often as the order has lines. The line count is carried as that weight.
+
+Marts that are built together can be handed the subtotals that they have in common: `per_order` is
+`sales_per_order` and `per_customer` is `customer_totals` of the same lines and orders.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +34,7 @@ from martworks.operators.warehouse.sales import (
 )
 
 PLACE = ["region_name", "nation_name"]
+ORDER_DETAILS = ["order_id", "order_date", "order_status", "order_priority"]
 ORDER_TOTALS = [
     "line_item_count",
     "total_quantity",
@@ -56,26 +60,40 @@ def revenue_and_prices(weight: Column | str) -> list[Column]:
     )
 
 
+def sales_per_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order with the totals of its lines, which are null if it has none."""
+    return orders_with_totals(lines, orders, "left").select(
+        *ORDER_DETAILS, "customer_id", "total_price", "line_count", *ORDER_TOTALS
+    )
+
+
 def revenue_by_region(
     lines: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
     nations: DataFrame,
     regions: DataFrame,
+    per_customer: DataFrame | None = None,
 ) -> DataFrame:
     """Customers, orders, net revenue and mean order value per nation with sales.
 
     Lines roll up to orders, customers and nations in turn, which turns the two distinct counts
     into plain ones.
     """
-    per_customer = (
-        orders_with_totals(lines, orders)
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("order_count"), *revenue_and_prices("line_count"))
+    if per_customer is None:
+        per_customer = customer_totals(lines, orders)
+    sales = named(
+        customer_count=F.lit(1),
+        order_count=F.col("sold_orders"),
+        price_sum=F.col("sold_price_sum"),
+        price_weight=F.col("sold_price_weight"),
+    )
+    buyers = (
+        per_customer.where("sold_orders > 0")
+        .select("customer_id", "net_revenue", *sales)
         .join(customers, "customer_id")
-        .withColumn("customer_count", F.lit(1))
     )
-    return present_regions(add_region_totals(with_geography(per_customer, nations, regions)))
+    return present_regions(add_region_totals(with_geography(buyers, nations, regions)))
 
 
 def add_region_totals(partials: DataFrame) -> DataFrame:
@@ -96,9 +114,10 @@ def order_summary(
     customers: DataFrame,
     nations: DataFrame,
     regions: DataFrame,
+    per_order: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order that has lines: its customer, geography and line totals."""
-    return decimals_as_doubles(order_totals(lines, orders, customers, nations, regions))
+    return decimals_as_doubles(order_totals(lines, orders, customers, nations, regions, per_order))
 
 
 def order_totals(
@@ -107,15 +126,15 @@ def order_totals(
     customers: DataFrame,
     nations: DataFrame,
     regions: DataFrame,
+    per_order: DataFrame | None = None,
 ) -> DataFrame:
+    if per_order is None:
+        per_order = sales_per_order(lines, orders)
     return (
-        orders_with_totals(lines, orders)
+        per_order.where("line_count IS NOT NULL")
         .join(with_geography(customers, nations, regions), "customer_id")
         .select(
-            "order_id",
-            "order_date",
-            "order_status",
-            "order_priority",
+            *ORDER_DETAILS,
             "customer_name",
             "market_segment",
             *geography_of("customer"),
@@ -131,19 +150,22 @@ def customer_lifetime_value(
     customers: DataFrame,
     nations: DataFrame,
     regions: DataFrame,
+    per_customer: DataFrame | None = None,
 ) -> DataFrame:
     """Spend, order frequency and variety per customer, those without orders included."""
-    totals = customer_totals(lines, orders).join(_variety(lines, orders), "customer_id", "left")
+    if per_customer is None:
+        per_customer = customer_totals(lines, orders)
+    variety = _variety(lines, orders, per_customer.select("customer_id", "line_count"))
+    totals = per_customer.join(variety, "customer_id", "left")
     profiles = customer_profiles(customers, nations, regions)
     return present_customers(profiles.join(totals, "customer_id", "left"))
 
 
-def _variety(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct parts and suppliers per customer.
+def _variety(lines: DataFrame, orders: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Distinct parts and suppliers per customer; `sizes` has each customer's number of lines.
 
     They don't add up over orders, so they travel as sets, which a large customer divides by value.
     """
-    sizes = orders_with_totals(lines, orders).groupBy("customer_id").agg(*sums("line_count"))
     ids = F.posexplode(F.array(*VARIETY.values())).alias("kind", "id")
     bought = lines.join(orders, "order_id").select("customer_id", ids)
     counts = [
@@ -164,20 +186,26 @@ def customer_profiles(customers: DataFrame, nations: DataFrame, regions: DataFra
     )
 
 
-def customer_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Totals per ordering customer. An order without lines still weighs 1 in the mean value."""
-    return (
-        orders_with_totals(lines, orders, "left")
-        .groupBy("customer_id")
-        .agg(
-            *named(
-                total_orders=F.count("*"),
-                first_order_date=F.min("order_date"),
-                last_order_date=F.max("order_date"),
-            ),
-            *sums("line_item_count", "total_quantity"),
-            *revenue_and_prices(F.coalesce("line_count", F.lit(1))),
-        )
+def customer_totals(
+    lines: DataFrame, orders: DataFrame, per_order: DataFrame | None = None
+) -> DataFrame:
+    """Totals per ordering customer.
+
+    An order without lines still weighs 1 in the mean value; only the `sold_` totals leave it out.
+    """
+    if per_order is None:
+        per_order = sales_per_order(lines, orders)
+    return per_order.groupBy("customer_id").agg(
+        *named(
+            total_orders=F.count("*"),
+            first_order_date=F.min("order_date"),
+            last_order_date=F.max("order_date"),
+            sold_orders=F.count("line_count"),
+            sold_price_sum=weighted_sum("total_price", "line_count"),
+            sold_price_weight=weight_of("total_price", "line_count"),
+        ),
+        *sums("line_count", "line_item_count", "total_quantity"),
+        *revenue_and_prices(F.coalesce("line_count", F.lit(1))),
     )
 
 

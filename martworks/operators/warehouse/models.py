@@ -17,21 +17,46 @@ SALES = (LINES, ORDERS, CUSTOMERS, NATIONS, REGIONS)
 SUPPLY = (LINES, OFFERS, SUPPLIERS, NATIONS, REGIONS)
 
 
+@dataclass(frozen=True)
+class Subtotal:
+    """Partial totals that several marts need. They take their inputs as a `Mart` does."""
+
+    compute: Callable[..., DataFrame]
+    reads: tuple[str, ...]
+    subtotal: str | None = None
+
+
 @dataclass(frozen=True)
 class Mart:
-    """`compute` takes the staging frames named in `reads`, in order. `key` identifies a row."""
+    """`compute` takes the staging frames named in `reads`, in order. `key` identifies a row.
+
+    It also takes its `subtotal` as a keyword, and works that out itself if it is not given.
+    """
 
     compute: Callable[..., DataFrame]
     reads: tuple[str, ...]
     key: Sequence[str]
     revenue_column: str = "net_revenue"
+    subtotal: str | None = None
 
 
+# Each comes after the subtotal from which it starts.
+SUBTOTALS = {
+    "per_order": Subtotal(customer_marts.sales_per_order, (LINES, ORDERS)),
+    "per_customer": Subtotal(customer_marts.customer_totals, (LINES, ORDERS), "per_order"),
+}
+
 MARTS = {
-    "revenue_by_region": Mart(customer_marts.revenue_by_region, SALES, PLACE),
-    "order_summary": Mart(customer_marts.order_summary, SALES, ["order_id"]),
+    "revenue_by_region": Mart(
+        customer_marts.revenue_by_region, SALES, PLACE, subtotal="per_customer"
+    ),
+    "order_summary": Mart(customer_marts.order_summary, SALES, ["order_id"], subtotal="per_order"),
     "customer_lifetime_value": Mart(
-        customer_marts.customer_lifetime_value, SALES, ["customer_id"], "lifetime_net_revenue"
+        customer_marts.customer_lifetime_value,
+        SALES,
+        ["customer_id"],
+        "lifetime_net_revenue",
+        subtotal="per_customer",
     ),
     "shipping_analysis": Mart(customer_marts.shipping_analysis, SALES, SHIPPING_GROUP),
     "supplier_performance": Mart(supply_marts.supplier_performance, SUPPLY, ["supplier_id"]),

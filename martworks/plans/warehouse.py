@@ -13,7 +13,6 @@ from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse.models import LINES, MARTS, SALES
 from martworks.operators.warehouse.staging import STAGING_MODELS
 from martworks.plans.inputs import read_staged
-from martworks.session import concurrently
 from martworks.storage.scratch import scratch_location
 
 # The incremental marts are first loaded with what is dated before this day.
@@ -109,12 +108,8 @@ def _published_twice(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
     warehouse.build(*STAGING_MODELS)
     early = {LINES: warehouse.read(LINES).where(F.col("ship_date") < INITIAL_LOAD_END)}
-
-    def publish_twice(mart: str) -> None:
-        warehouse.publish(mart, warehouse.compute(mart, early))
-        warehouse.build_model(mart)
-
-    concurrently(spark, publish_twice, MARTS)
+    warehouse.build_marts(early)
+    warehouse.build_marts()
     return warehouse
 
 
