catalog_refresh: count the search index's terms without shuffling postings

Symptom: Every reindex shuffled all postings three times: to count them per entry, to meet their term's count, and to be stored by term.
Evidence: At 10 times sf0.1 those shuffles wrote 221 of the query's 581 MB; it read 669 MB of shuffle and 8,435,665 rows, and the largest task held 67 MB.
Fix: Terms are counted within each entry's row, and added up over rows only if an entry is repeated. The counts of at most 10,000 commonest terms are broadcast, and only postings of other terms are shuffled to meet theirs. The stored layout is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 1084 s, shuffle 5.88 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 4725 -> 3656 s, shuffle 40.51 -> 24.35 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 8.87 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1190 -> 1118 s, shuffle 5.76 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -1,6 +1,6 @@
 """The catalog's inverted index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
@@ -9,29 +9,58 @@ from martworks.operators.catalog.crawls import RELATION
 from martworks.operators.skew import lookup
 from martworks.storage.scratch import materialize
 
+COMMON_TERMS = 10_000
+
+
+def _counted(terms: str) -> Column:
+    """Each `term` in a column of sorted lists once, with its `occurrences`."""
+
+    def places_unlike_neighbor(step: int) -> Column:
+        def place_if_unlike(term: Column, place: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(terms, place + step)), place)
+
+        return F.array_compact(F.transform(terms, place_if_unlike))
+
+    def count(first: Column, last: Column) -> Column:
+        occurrences = (last - first + 1).cast("long")
+        return F.struct(*named(term=F.get(terms, first), occurrences=occurrences))
+
+    return F.zip_with(places_unlike_neighbor(-1), places_unlike_neighbor(1), count)
+
+
+def _with_entry_count(postings: DataFrame) -> DataFrame:
+    """Add the number of entries that have a posting's term.
+
+    The vocabulary grows with the catalog, but a few terms hold most postings. Only the counts of
+    those are broadcast, and only the other postings are shuffled to meet theirs.
+    """
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("entry_count"))
+    common = F.broadcast(frequencies.orderBy(F.desc("entry_count"), "term").limit(COMMON_TERMS))
+    rare = lookup(postings.join(common, "term", "left_anti"), frequencies, "term")
+    return postings.join(common, "term").unionByName(rare)
+
 
 def search_index(entries: DataFrame) -> DataFrame:
     """One posting per term and live entry, over names, descriptions, tags and columns.
 
-    Postings stay rows instead of one list per term, since a common term is in most entries.
+    Postings stay rows instead of one list per term, since a common term is in most entries. An
+    entry's terms are counted within its row, and added up over rows only if an entry is repeated.
     """
     all_text = F.concat_ws(
         " ", "fqn", "description", "tags", "column_list.name", "column_list.description"
     )
-    postings = materialize(
-        entries.where("NOT deleted")
-        .withColumn("name_terms", search_terms(F.col("fqn")))
-        .withColumn("term", F.explode(search_terms(all_text)))
-        .groupBy("term", *RELATION)
-        .agg(
-            *named(
-                occurrences=F.count("*"),
-                in_name=F.bool_or(F.array_contains("name_terms", F.col("term"))),
-            )
-        )
+    terms = named(name_terms=search_terms(F.col("fqn")), terms=F.sort_array(search_terms(all_text)))
+    live = entries.where("NOT deleted").select(*RELATION, *terms)
+    counted = materialize(live.withColumn("terms", _counted("terms")))
+    postings = (
+        counted.select(*RELATION, "name_terms", F.inline("terms"))
+        .withColumn("in_name", F.array_contains("name_terms", F.col("term")))
+        .select("term", *RELATION, "occurrences", "in_name")
     )
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("entry_count"))
-    return lookup(postings, frequencies, "term")
+    if not counted.groupBy(*RELATION).count().where("count > 1").isEmpty():
+        merged = named(occurrences=F.sum("occurrences"), in_name=F.bool_or("in_name"))
+        postings = materialize(postings.groupBy("term", *RELATION).agg(*merged))
+    return _with_entry_count(postings)
 
 
 def find_entries(index: DataFrame, query: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from martworks.session import build_session
 from martworks.sources.schemas import SCHEMAS
@@ -54,3 +56,17 @@ def empty_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     awkward.write_tables(folder, {name: [] for name in SCHEMAS})
     return str(folder)
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[Path, str]:
+    """The physical plan behind each Parquet folder that the test writes."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, location: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plans[Path(urlparse(location).path)] = plan.toString()
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -1,9 +1,11 @@
 """The stored catalog, and waiting for its ingestions."""
 
+import re
+
 import pytest
 
 from martworks.jobs.catalog import Catalog
-from martworks.operators.catalog import ingestion
+from martworks.operators.catalog import ingestion, search
 from martworks.plans import catalog_sql
 from martworks.sources.tables import read_table, read_tables
 from tests.builders import NOON, failing_when_read, plan_of, result, table, upload
@@ -86,6 +88,42 @@ def test_search_needs_every_term_and_prefers_names(spark, tmp_path):
     assert "In(term, [daily,orders])" in plan_of(found)
 
 
+def test_the_index_shuffles_no_postings_to_count_terms(spark, small_dir, tmp_path, written):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    entries = read_table(session, small_dir, "catalog_entries")
+    Catalog(session, str(tmp_path), entries).rebuild_search_index()
+
+    counted, index = written.values()
+    assert "Exchange" not in counted and counted.count("sort_array") == 1
+    assert not re.search(r"hashpartitioning\(term#\d+, service", index)
+    assert index.count("BroadcastExchange") == index.count(f"limit={search.COMMON_TERMS}") == 2
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_the_index_keeps_null_keys_and_merges_repeats(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(search, "COMMON_TERMS", 1)
+    live = {"service": "s", "deleted": False}
+    entries = [
+        *[live | {"fqn": "a.b", "description": "B c, c b", "tags": ["C", None]}] * copies,
+        live | {"fqn": "a.b", "description": "gone", "deleted": True},
+        live | {"fqn": "unknown", "deleted": None},
+        live | {"fqn": "...", "description": "", "column_list": []},
+        live | {"fqn": "a", "service": None},
+        live | {"column_list": [None, ("c", "int", None)]},
+    ]
+    catalog = Catalog(spark, str(tmp_path), table(spark, "catalog_entries", *entries))
+    catalog.rebuild_search_index()
+    expected = [
+        ("a", "s", "a.b", copies, True, 2),
+        ("b", "s", "a.b", 3 * copies, True, 1),
+        ("c", "s", "a.b", 3 * copies, False, 2),
+        ("a", None, "a", 1, True, 2),
+        ("c", "s", None, 1, None, 2),
+    ]
+    assert_rows(catalog.search_index(), expected)
+
+
 def test_polling_sees_only_the_state_that_holds_at_a_poll(spark):
     cases = {
         "gone before a poll": ([(1000, "failed"), (9000, "running")], "timeout", 600, "running"),

@@ -1,10 +1,6 @@
 """Marts that are built together share their subtotals, and come out as when built alone."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
-import pytest
-from pyspark.sql import DataFrameWriter
+import re
 
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse.models import MARTS, SUBTOTALS
@@ -15,23 +11,10 @@ from tests import awkward
 from tests.compare import assert_rows
 
 
-@pytest.fixture
-def written(monkeypatch) -> dict[Path, str]:
-    """The optimized plan behind each Parquet folder that the test writes."""
-    plans, write = {}, DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, location: str) -> None:
-        plan = writer._df._jdf.queryExecution().optimizedPlan()
-        plans[Path(urlparse(location).path)] = plan.toString()
-        write(writer, location)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
 def test_each_version_totals_the_orders_once_and_frees_its_subtotals(spark, small_dir, written):
     mart_change_audit(spark, small_dir)
-    assert sum(plan.count("Aggregate [order_id#") for plan in written.values()) == 2
+    plans = "".join(written.values())
+    assert len(re.findall(r"keys=\[order_id#\d+L\], functions=\[partial_", plans)) == 2
     freed = [folder for folder in written if not folder.exists()]
     assert len(freed) == len(written) - 2 * len(MARTS) == 2 * len(SUBTOTALS)
 
