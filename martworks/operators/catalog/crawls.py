catalog_refresh: shuffle entries and listings once per sync

Symptom: A sync shuffled every listing and entry by service only to learn the time of its latest crawl, and then again by relation.
Evidence: At 10 times sf0.1 the two syncs wrote 110 of the query's 409 MB of shuffle; it read 413 MB.
Fix: The latest crawl per service is written to scratch once, so Spark knows its size and broadcasts it only if it fits; otherwise the join shuffles as before. Repeated listings are removed on the key of the merge, which then needs no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 1084 s, shuffle 5.88 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.54 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 4725 -> 3656 s, shuffle 40.51 -> 24.35 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 8.87 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1190 -> 1118 s, shuffle 5.76 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -5,15 +5,19 @@ twice, the greater `listing_id` counts. Windows run only after such repeats are
 hold at most one row per crawl.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import named
 from martworks.functions.text import list_length
 from martworks.operators.skew import last_per_key, lookup
+from martworks.storage.scratch import materialize
 
 CRAWL = ["service", "crawled_at"]
 RELATION = ["service", "fqn"]
+LISTING = [*RELATION, "crawled_at"]
 CONTENT = ["kind", "description", "column_list"]
 
 
@@ -21,13 +25,14 @@ def latest_crawls(crawls: DataFrame) -> DataFrame:
     return crawls.groupBy("service").agg(F.max("crawled_at").alias("crawled_at"))
 
 
-def in_latest_crawl(crawls: DataFrame) -> DataFrame:
-    """The listings of each service's latest crawl."""
-    return lookup(crawls, latest_crawls(crawls), CRAWL, "left_semi")
+def in_latest_crawl(crawls: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """The listings of each service's latest crawl; `latest` is their `latest_crawls`, if known."""
+    return lookup(crawls, latest_crawls(crawls) if latest is None else latest, CRAWL, "left_semi")
 
 
-def distinct_listings(crawls: DataFrame) -> DataFrame:
-    return last_per_key(crawls, [*RELATION, "crawled_at"], "listing_id")
+def distinct_listings(crawls: DataFrame, keys: Sequence[str] = LISTING) -> DataFrame:
+    """The listings that count. With one crawl per service, `RELATION` is enough as `keys`."""
+    return last_per_key(crawls, keys, "listing_id")
 
 
 def _column_named(column_list: Column, name: Column) -> Column:
@@ -42,8 +47,10 @@ def sync_entries(entries: DataFrame, crawls: DataFrame) -> DataFrame:
     wrote survives: tags, the descriptions of remaining columns, and a description where the
     crawler found none.
     """
-    listed = distinct_listings(in_latest_crawl(crawls))
-    crawled_services = latest_crawls(crawls).withColumnRenamed("crawled_at", "crawled")
+    # Knowing its true size, Spark broadcasts the list of services if it fits, before any shuffle.
+    latest = materialize(latest_crawls(crawls))
+    listed = distinct_listings(in_latest_crawl(crawls, latest), RELATION)
+    crawled_services = latest.withColumnRenamed("crawled_at", "crawled")
     merged = lookup(entries, crawled_services, "service", "left").join(
         listed.select(*RELATION, F.struct(*CONTENT).alias("listed")), RELATION, "full"
     )

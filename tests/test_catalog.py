@@ -1,6 +1,7 @@
 """The stored catalog, and waiting for its ingestions."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -40,6 +41,37 @@ def test_a_failed_or_repeated_sync_changes_no_entry(spark, awkward_dir, tmp_path
     assert_rows(catalog.entries().select(*entries.columns), synced)
 
 
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("1m", 2), ("1", 6)])
+def test_sync_shuffles_rows_once_if_the_services_fit_a_broadcast(
+    spark, tmp_path, written, broadcast_limit, shuffles
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    entry, listing = ORDERS | {"deleted": False}, ORDERS | {"listing_id": 1, "crawled_at": NOON}
+    earlier = listing | {"listing_id": 9, "crawled_at": NOON - timedelta(hours=6)}
+    entries = [entry, entry, entry | {"service": None}, entry | {"fqn": "db.gone"}]
+    listings = [
+        listing,
+        listing | {"listing_id": 2, "description": "last"},
+        listing | {"service": None},
+        listing | {"fqn": None},
+        listing | {"fqn": "db.undated", "crawled_at": None},
+        earlier,
+        earlier | {"fqn": "db.gone"},
+    ]
+    catalog = Catalog(session, str(tmp_path), table(session, "catalog_entries", *entries))
+    catalog.sync(table(session, "catalog_crawls", *listings))
+
+    expected = [
+        *[("s", "db.orders", "last", "refreshed")] * 2,
+        (None, "db.orders", None, "kept"),
+        ("s", "db.gone", None, "deleted"),
+        ("s", None, None, "added"),
+    ]
+    assert_rows(catalog.entries().select("service", "fqn", "description", "action"), expected)
+    assert [*written.values()][-1].count("Exchange hashpartitioning") == shuffles
+
+
 def test_import_stores_column_docs_and_lineage_and_is_repeatable(spark, awkward_dir, tmp_path):
     catalog = Catalog(spark, str(tmp_path), read_table(spark, awkward_dir, "catalog_entries"))
     nodes = read_table(spark, awkward_dir, "manifest_nodes")
