@@ -5,10 +5,11 @@ import re
 from martworks.jobs.warehouse import Warehouse
 from martworks.operators.warehouse.models import MARTS, SUBTOTALS
 from martworks.operators.warehouse.staging import STAGING_MODELS
-from martworks.plans.warehouse import mart_change_audit
+from martworks.plans.warehouse import mart_change_audit, mart_publish_versioned
+from martworks.plans.warehouse_sql import MART_PUBLISH_VERSIONED
 from martworks.session import concurrently
 from tests import awkward
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_each_version_totals_the_orders_once_and_frees_its_subtotals(spark, small_dir, written):
@@ -19,6 +20,13 @@ def test_each_version_totals_the_orders_once_and_frees_its_subtotals(spark, smal
     assert len(freed) == len(written) - 2 * len(MARTS) == 2 * len(SUBTOTALS)
 
 
+def test_publishing_twice_scans_the_lines_six_times_a_version(spark, awkward_dir, written):
+    history = mart_publish_versioned(spark, awkward_dir)
+    scanned = re.findall(r"FileScan parquet \S+\.(src_\w+)\[", "".join(written.values()))
+    assert (scanned.count("src_lineitem"), scanned.count("src_orders")) == (2 * 6, 2 * 3)
+    assert_matches_sql(history, MART_PUBLISH_VERSIONED, awkward_dir)
+
+
 def test_sharing_changes_no_mart_where_keys_are_null_or_repeated(spark, tmp_path):
     tables = awkward.make_tables(seed=2)
     for name in ("src_lineitem", "src_orders", "src_customer", "src_partsupp", "src_supplier"):
